@@ -52,7 +52,7 @@ def moments(counts: DataFrame, by: Sequence[str], value: str, weight: str) -> Da
 
     Deviations are taken from the mean in a second pass; a sum of squares would cancel.
     """
-    centred = with_totals(counts, by, _mean=f"sum({value} * {weight}) / sum({weight})")
+    centred = with_totals(counts, by, _mean=f"try_divide(sum({value} * {weight}), sum({weight}))")
     return centred.groupBy(*by).agg(
         *named(
             n=f"sum({weight})",

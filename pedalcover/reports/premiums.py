@@ -56,7 +56,11 @@ def risk_summary(priced: DataFrame) -> DataFrame:
     """Mean, deviation and exact quartiles of the trip risk score, per rider type and in total."""
     by = ["is_total", "member_casual"]
     counts = priced.groupBy("member_casual", "trip_risk_score").count()
-    counts = materialize(with_overall_group(counts, ["member_casual"]))
+    # A row of no weight keeps the total in the report when there are no trips.
+    no_trips = priced.sparkSession.sql("SELECT true AS is_total, 0L AS count")
+    counts = materialize(
+        with_overall_group(counts, ["member_casual"]).unionByName(no_trips, allowMissingColumns=True)
+    )
     spread = moments(counts, by, "trip_risk_score", "count").selectExpr(
         *by, "n AS trip_count", "mean AS mean_score", "std AS std_score"
     )

@@ -165,9 +165,11 @@ def decode_pieces(
 
 
 def _parse(content: bytes, headers: Sequence[str], reject: Callable[[str], None]) -> pa.Table:
-    if not content.removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n"):
+    # Arrow insists on a header with a line end, which an empty or header-only file may lack.
+    content = content.removeprefix(codecs.BOM_UTF8)
+    if not content.lstrip(b"\r\n"):
         content = ",".join(headers).encode()
-    if not content.endswith((b"\r", b"\n")):
+    if not _FIRST_RECORD.match(content):
         content += b"\n"
 
     def skip(row: csv.InvalidRow) -> str:
