@@ -16,7 +16,6 @@ from pedalcover.jobs import amendments, explore, full_run, ingest, preprocess, p
 from pedalcover.jobs.layout import Output
 from pedalcover.ml import ride_models
 from pedalcover.ml.classifiers import BOOSTED, LOGISTIC
-from pedalcover.operators.pilot import ride_outcomes
 from pedalcover.operators.portfolio import months_covered
 from pedalcover.plans.catalog import QUERIES
 from pedalcover.plans.study import Study
@@ -245,8 +244,8 @@ def _train(run: Invocation) -> Snapshot:
     """Fit a ride model into models/MODEL and judge it beside the formula."""
     study, folder = Study(run.spark, run.data_dir), f"{run.args.output}/models/{run.args.model}"
     if run.args.model == "claims":
-        outcomes = ride_outcomes(study.table("ride_policies"), study.table("ride_claims"))
-        return ride_models.train_claim_model(study.priced_trips, outcomes, study.weather_hours, folder)
+        inputs = study.together("priced_trips", "ride_outcomes", "weather_hours")
+        return ride_models.train_claim_model(*inputs, folder)
     inputs = study.together("priced_trips", "stations", "bike_history")
     return ride_models.train_proximity_model(*inputs, folder, run.args.model)
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted spellings: trip times, and the date and the time of day of a collision report.
-TRIP_TIME_PATTERN = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d++)?+\z"
-CRASH_DATE_PATTERN = r"\A\d\d/\d\d/\d\d\d\d\z"
+TRIP_TIME_PATTERN = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d++)?+\z"
+CRASH_DATE_PATTERN = r"\A\d\d/\d\d/(?!0000)\d\d\d\d\z"
 CRASH_TIME_PATTERN = r"\A(?:[01]?\d|2[0-3]):[0-5]\d\z"
 
 DAY_LABELS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")

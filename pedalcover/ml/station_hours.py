@@ -57,12 +57,12 @@ def predict_station_hours(
     chosen = _with_evidence(cells, "past_crashes").withColumns(
         {name: double(value) for name, value in strengths.items()}
     )
+    share = F.expr(f"station_share * profile / sum(profile) {_STATION}")
+    mean_log = "try_divide(sum(observed_crashes * ln({})), sum(observed_crashes))".format
     predicted, quality = measure(
-        _with_shares(chosen),
-        **{
-            f"{name}_quality": f"try_divide(sum(observed_crashes * ln({share})), sum(observed_crashes))"
-            for name, share in (("model", "predicted_share"), ("baseline", "station_share * hour_share"))
-        },
+        _with_profile(chosen).withColumn("predicted_share", share),
+        model_quality=mean_log("predicted_share"),
+        baseline_quality=mean_log("station_share * hour_share"),
     )
     table = predicted.select(
         "station_id", "hour_of_day", "past_crashes", "observed_crashes", "predicted_share"
@@ -77,9 +77,12 @@ def _best_strengths(cells: DataFrame) -> dict[str, float]:
     for name in names:
         trials = trials.withColumn(name, F.explode(F.lit(list(PRIOR_STRENGTHS))))
     best = (
-        _with_shares(trials)
+        _with_profile(trials)
+        .withColumn("recent", F.expr("past_crashes - older"))
+        .groupBy("station_id", *names)
+        .agg(*named(fit="sum(recent * ln(profile)) - sum(recent) * ln(sum(profile))"))
         .groupBy(*names)
-        .agg(*named(fit="round(sum((past_crashes - older) * ln(predicted_share)), 6)"))
+        .agg(*named(fit="round(sum(fit), 6)"))
         .orderBy(*map(F.desc, ("fit", *names)))
         .first()
     )
@@ -106,9 +109,11 @@ def _with_evidence(cells: DataFrame, crashes: str) -> DataFrame:
     )
 
 
-def _with_shares(evidence: DataFrame) -> DataFrame:
-    """A level's lift is its observed over its expected crashes, both padded with its prior."""
-    day = "OVER (PARTITION BY station_id, district_prior, station_prior)"
+def _with_profile(evidence: DataFrame) -> DataFrame:
+    """Add the hour's weight within its station, not yet scaled to a sum of 1.
+
+    A level's lift is its observed over its expected crashes, both padded with its prior.
+    """
     return evidence.selectExpr(
         "*",
         "(district_around + district_prior) / (district_total * share_around + district_prior)"
@@ -116,7 +121,7 @@ def _with_shares(evidence: DataFrame) -> DataFrame:
         "(station_around + station_prior)"
         " / (station_total * share_around * district_lift + station_prior) AS station_lift",
         "hour_share * district_lift * station_lift AS profile",
-    ).selectExpr("*", f"station_share * profile / sum(profile) {day} AS predicted_share")
+    )
 
 
 def _around(column: str) -> str:

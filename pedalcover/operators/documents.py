@@ -1,0 +1,93 @@
+"""Structured fields from the text of the repair invoices and medical reports attached to claims.
+
+Such documents are forms: a field is a label followed by a value on the same line. The rules here
+read whole texts with Spark's own pattern functions, which is cheap and can be audited. Whatever
+they cannot read, or what disagrees with the claim, is routed to an adjuster rather than guessed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pedalcover.operators.columns import with_columns_once
+from pedalcover.operators.joins import lookup_join
+
+INVOICE = "repair_invoice"
+MEDICAL_REPORT = "medical_report"
+
+# The wordings of each field's label, and the words that tell the two kinds of document apart.
+LABELS = {
+    "provider": "workshop|repairer|clinic|hospital|practice|provider|issued by",
+    "reference": r"(?:invoice|report|case) (?:no\.?|number|#)",
+    "service_day": "date of (?:service|treatment|repair)|(?:treated|repaired) on|date",
+    "diagnosis_code": "diagnosis|icd-10",
+    "total_cents": "total|total due|amount due|balance due|grand total",
+}
+KIND_WORDS = {MEDICAL_REPORT: "diagnosis|patient|icd-10", INVOICE: "invoice|repair"}
+
+# Spellings of a day, each with its pattern, and of a dollar amount and an ICD-10 code.
+DAY_FORMATS = {
+    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+    "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
+    "MMM d, yyyy": r"[A-Za-z]{3} \d\d?, \d{4}",
+}
+AMOUNT = r"(?<![\d.,-])(?:\d{1,3}(?:,\d{3})+|\d+)\.\d\d(?![\d,])"
+DIAGNOSIS_CODE = r"\b[A-Z]\d\d(?:\.[0-9A-Z]{1,4})?\b"
+
+# A billed item is a bulleted or numbered line that ends in an amount.
+ITEM_LINE = rf"(?m)^\h*(?:[-*]|\d+[.)])\h.*?({AMOUNT})(?:\h*USD)?\h*$"
+
+
+def extract_fields(documents: DataFrame) -> DataFrame:
+    """Replace each document's `text` by the fields in it. A field that it lacks is null."""
+    kind = F.coalesce(
+        *(F.when(F.col("text").rlike(rf"(?i)\b(?:{words})"), name) for name, words in KIND_WORDS.items())
+    )
+    lines = {field: _last_match(F.col("text"), _field_pattern(label)) for field, label in LABELS.items()}
+    items = F.regexp_extract_all("text", F.lit(ITEM_LINE))
+    raw = with_columns_once(documents, {"document_type": kind, **lines, "_items": items})
+
+    days = (
+        F.try_to_date(_last_match(F.col("service_day"), rf"\b({pattern})\b"), spelling)
+        for spelling, pattern in DAY_FORMATS.items()
+    )
+    return raw.withColumns(
+        {
+            "service_day": F.coalesce(*days),
+            "diagnosis_code": _last_match(F.col("diagnosis_code"), f"({DIAGNOSIS_CODE})"),
+            "total_cents": _cents(_last_match(F.col("total_cents"), f"({AMOUNT})")),
+            "item_count": F.coalesce(F.array_size("_items"), F.lit(0)),
+            "items_cents": F.aggregate("_items", F.lit(0).cast("bigint"), lambda sum_, item: sum_ + _cents(item)),
+        }
+    ).drop("text", "_items")
+
+
+def check_against_claims(fields: DataFrame, claims: DataFrame) -> DataFrame:
+    """Add review_reason, the first thing that needs an adjuster; null if the document is in order."""
+    facts = claims.selectExpr("claim_id", "true AS _known", "date(incident_at) AS _incident", "payout_cents AS _paid")
+    matched = lookup_join(fields, facts, ["claim_id"], facts.columns[1:], "left")
+    reason = f"""
+        CASE WHEN _known IS NULL THEN 'unknown_claim'
+             WHEN document_type IS NULL THEN 'unknown_document'
+             WHEN provider IS NULL OR service_day IS NULL OR total_cents IS NULL
+               OR document_type = '{MEDICAL_REPORT}' AND diagnosis_code IS NULL THEN 'missing_field'
+             WHEN item_count > 0 AND NOT items_cents <=> total_cents THEN 'items_do_not_add_up'
+             WHEN service_day < _incident THEN 'service_before_incident'
+             WHEN _paid > total_cents THEN 'payout_exceeds_total'
+        END"""
+    return matched.select(*fields.columns, F.expr(reason).alias("review_reason"))
+
+
+def _field_pattern(label: str) -> str:
+    """A line with the label, a colon or a wide gap, and the value."""
+    return rf"(?im)^\h*(?:{label})(?:\h*:|\t|\h\h)\h*(\S.*?)\h*$"
+
+
+def _last_match(text: Column, pattern: str) -> Column:
+    """The pattern's group in its last match, so that a correction further down wins."""
+    return F.try_element_at(F.regexp_extract_all(text, F.lit(pattern)), F.lit(-1))
+
+
+def _cents(amount: Column) -> Column:
+    return F.translate(amount, ",.", "").try_cast("bigint")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcover.functions.numbers import named
@@ -13,16 +13,16 @@ from pedalcover.operators.staging import materialize, measure, size_of
 BROADCAST_LIMIT_SETTING = "spark.pedalcover.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# A side of up to this many times the limit fits one task's hash table even if a third of it
+# shares a key, which spares sorting the facts. Beyond that the join sorts, and can spill.
+_HASH_JOIN_FACTOR = 8
+
 # Keys are counted in this many hash buckets, which bounds the table of hot buckets.
 _KEY_BUCKETS = 1 << 16
 
 Names = Sequence[str] | Mapping[str, str]
 
 
-def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
-    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -56,11 +56,16 @@ def balanced_join(
     one is shuffled, with the facts' hot keys salted. A stream cannot be counted ahead of time,
     so it is shuffled by key alone.
     """
-    if fits_broadcast(facts.sparkSession, side_bytes):
+    settings = facts.sparkSession.conf
+    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if side_bytes <= limit:
         side = F.broadcast(side)
     elif not facts.isStreaming:
-        facts, side = _salted(facts, side, keys)
+        tasks = int(settings.get("spark.sql.shuffle.partitions"))
+        facts, side = _salted(facts, side, keys, tasks)
         keys = [*keys, "_salt"]
+        if side_bytes <= _HASH_JOIN_FACTOR * limit:
+            side = side.hint("shuffle_hash")
     side_keys = {key: f"_side_{key}" for key in keys}
     equals = "<=>" if null_safe else "="
     condition = " AND ".join(f"`{key}` {equals} `{other}`" for key, other in side_keys.items())
@@ -86,7 +91,9 @@ def _as_mapping(names: Names) -> Mapping[str, str]:
     return names if isinstance(names, Mapping) else {name: name for name in names}
 
 
-def _salted(facts: DataFrame, side: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    facts: DataFrame, side: DataFrame, keys: Sequence[str], tasks: int
+) -> tuple[DataFrame, DataFrame]:
     """Spread hot keys of the facts over several salts, and repeat their side rows for each.
 
     A fact's salt is its input partition. That splits even identical rows, and a retried task
@@ -94,7 +101,6 @@ def _salted(facts: DataFrame, side: DataFrame, keys: Sequence[str]) -> tuple[Dat
     """
     bucket = _key_bucket(facts, keys)
     loads, totals = measure(facts.groupBy(bucket.alias("_bucket")).count(), rows="sum(count)")
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows_per_salt = max((totals["rows"] or 0) / (2 * tasks), 1.0)
     hot = loads.where(F.col("count") > rows_per_salt).select(
         "_bucket", F.ceil(F.col("count") / rows_per_salt).alias("_salts")

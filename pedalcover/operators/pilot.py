@@ -22,12 +22,40 @@ def insured_rides(policies: DataFrame) -> DataFrame:
 
 
 def ride_outcomes(policies: DataFrame, claims: DataFrame) -> DataFrame:
-    """One row per insured ride_id; has_paid_claim is 1 if any of its policies had a claim paid."""
-    paid = claims.where(_IS_PAID).select("policy_id").distinct()
-    covers = lookup_join(
-        policies.where("ride_id IS NOT NULL"), paid, ["policy_id"], {"paid": "policy_id"}, "left"
+    """One row per insured ride_id, with has_paid_claim and paid_cents over all its policies."""
+    paid = claims.where(_IS_PAID).groupBy("policy_id").agg(*named(paid="coalesce(sum(payout_cents), 0)"))
+    covers = policies.where("ride_id IS NOT NULL").select("policy_id", "ride_id").distinct()
+    return (
+        lookup_join(covers, paid, ["policy_id"], ["paid"], "left")
+        .groupBy("ride_id")
+        .agg(*named(has_paid_claim="int(count(paid) > 0)", paid_cents="coalesce(sum(paid), 0)"))
+    )
+
+
+def premium_adequacy(priced: DataFrame, outcomes: DataFrame, band_cents: int = 25) -> DataFrame:
+    """What insured rides cost in claims, per band of the premium that the model would have charged.
+
+    If the formula prices risk correctly, the loss ratio is about level across the bands. A ride
+    that was logged several times counts once, at its highest premium.
+    """
+    rides = (
+        lookup_join(priced, outcomes, ["ride_id"], ["has_paid_claim", "paid_cents"])
+        .groupBy("ride_id", "has_paid_claim", "paid_cents")
+        .agg(*named(cents="max(premium_cents)"))
+    )
+    bands = rides.groupBy(F.expr(f"(cents - pmod(cents, {int(band_cents)})) / 100 AS band_from_usd")).agg(
+        *named(
+            insured_rides="count(*)",
+            rides_with_paid_claim="sum(has_paid_claim)",
+            model_premium_usd="sum(cents) / 100",
+            paid_usd="sum(paid_cents) / 100",
+        )
+    )
+    return bands.selectExpr(
+        "*",
+        "rides_with_paid_claim / insured_rides AS claim_frequency",
+        "try_divide(paid_usd, model_premium_usd) AS loss_ratio",
     )
-    return covers.groupBy("ride_id").agg(*named(has_paid_claim="int(count(paid) > 0)"))
 
 
 def opt_in_rates(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcover.config import GROUND, METRICS, BoundingBox
@@ -14,7 +14,7 @@ from pedalcover.functions.numbers import finite
 from pedalcover.operators.joins import balanced_join
 from pedalcover.operators.staging import materialize, size_of
 
-# Cells are this much wider than they need to be, in metres or seconds, to absorb rounding.
+# A site reaches this much farther than it needs to, in metres or seconds, to absorb rounding.
 _MARGIN = 1.0
 _BYTES_PER_AXIS = 16
 
@@ -43,53 +43,55 @@ def radius_join(
     columns, site_lat, site_lng and distance_m. `centre` is roughly where the data lies; it makes
     ground joins tighter and never changes their result.
 
-    Cells are twice as wide as the reach, so a site reaches two cells along each axis and is
-    repeated for them. A point, on the larger side, has one cell and meets a site at most once.
+    A site is repeated for every cell that it reaches. A point, on the larger side, has one cell
+    and so meets a site at most once. Finer cells admit fewer false candidates but repeat the
+    sites more often, so a site spans 3 x 3 cells in space, or 2 x 2 x 2 in space and time.
     """
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}, not {metric!r}")
+    sites = materialize(sites)
+    targets = sites.selectExpr(*site_columns, "latitude AS site_lat", "longitude AS site_lng")
+    targets = _projected(targets, "_site", "site_lat", "site_lng", metric, centre)
+    probes = _projected(points, "_point", "latitude", "longitude", metric, centre)
     reach = {"x": radius_m + _MARGIN, "y": radius_m + _MARGIN}
     if window:
         reach["t"] = window.seconds + _MARGIN
+        targets = targets.withColumn("_site_t", times.epoch_seconds(window.site_time))
+        probes = probes.withColumn("_point_t", times.epoch_seconds(window.point_time))
 
-    def located(rows: DataFrame, side: str, lat: str, lng: str, time: str | None) -> DataFrame:
-        x, y = _plane(lat, lng, metric, centre)
-        axes = {f"_{side}_x": x, f"_{side}_y": y}
-        if time:
-            axes[f"_{side}_t"] = times.epoch_seconds(time)
-        return rows.where(finite(lat, lng)).withColumns(axes)
-
-    probes = located(points, "point", "latitude", "longitude", window and window.point_time)
-    cells = {f"_cell_{axis}": F.expr(f"floor(_point_{axis} / {2 * r}D)") for axis, r in reach.items()}
-    probes = probes.withColumns(cells)
-
-    sites = materialize(sites)
-    targets = sites.selectExpr(*site_columns, "latitude AS site_lat", "longitude AS site_lng")
-    targets = located(targets, "site", "site_lat", "site_lng", window and window.site_time)
-    for axis, r in reach.items():
-        first = f"floor((_site_{axis} - {r}D) / {2 * r}D)"
-        targets = targets.selectExpr(
-            "*", f"explode(array({first}, try_add({first}, 1))) AS _cell_{axis}"
-        )
+    span = 2 if window else 3
+    for axis, distance in reach.items():
+        width = 2 * distance / (span - 1)
+        first = f"floor((_site_{axis} - {distance}D) / {width}D)"
+        reached = ", ".join(f"try_add({first}, {step})" for step in range(span))
+        targets = targets.withColumn(f"_cell_{axis}", F.expr(f"explode(array({reached}))"))
+        probes = probes.withColumn(f"_cell_{axis}", F.expr(f"floor(_point_{axis} / {width}D)"))
 
     size = size_of(sites)
-    target_bytes = 2 ** len(reach) * (size.bytes + size.rows * len(reach) * _BYTES_PER_AXIS)
-    pairs = balanced_join(probes, targets, list(cells), target_bytes)
+    target_bytes = span ** len(reach) * (size.bytes + size.rows * len(reach) * _BYTES_PER_AXIS)
+    pairs = balanced_join(probes, targets, [f"_cell_{axis}" for axis in reach], target_bytes)
 
-    distance = F.expr("sqrt(pow(_point_x - _site_x, 2) + pow(_point_y - _site_y, 2))")
+    # Plain arithmetic weeds out most candidates before any trigonometry or calendar work.
+    squared = " + ".join(f"(_point_{axis} - _site_{axis}) * (_point_{axis} - _site_{axis})" for axis in "xy")
+    pairs = pairs.where(f"{squared} <= {reach['x'] ** 2}D")
     if window:
         pairs = pairs.where(f"abs(_point_t - _site_t) <= {reach['t']}D")
-    if metric == GROUND:
-        pairs = pairs.where(distance <= reach["x"])
-        distance = geo.great_circle_m("latitude", "longitude", "site_lat", "site_lng")
-    if window:
         pairs = pairs.where(times.within_seconds(window.point_time, window.site_time, window.seconds))
-    return pairs.where(distance <= radius_m).select(
-        *points.columns, *site_columns, "site_lat", "site_lng", distance.alias("distance_m")
+    if metric == GROUND:
+        distance_m = geo.great_circle_m("latitude", "longitude", "site_lat", "site_lng")
+    else:
+        distance_m = F.expr(f"sqrt({squared})")
+    return pairs.where(distance_m <= radius_m).select(
+        *points.columns, *site_columns, "site_lat", "site_lng", distance_m.alias("distance_m")
     )
 
 
-def _plane(lat: str, lng: str, metric: str, centre: tuple[float, float]) -> tuple[Column, Column]:
+def _projected(
+    rows: DataFrame, prefix: str, lat: str, lng: str, metric: str, centre: tuple[float, float]
+) -> DataFrame:
+    """Rows with a finite position, in a plane that understates the metric's distance if anything."""
     if metric == GROUND:
-        return geo.tangent_plane(lat, lng, centre)
-    return geo.mercator_x(lng), geo.mercator_y(lat)
+        x, y = geo.tangent_plane(lat, lng, centre)
+    else:
+        x, y = geo.mercator_x(lng), geo.mercator_y(lat)
+    return rows.where(finite(lat, lng)).withColumns({f"{prefix}_x": x, f"{prefix}_y": y})

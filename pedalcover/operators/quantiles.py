@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcover.functions.numbers import named
@@ -51,7 +51,7 @@ def exact_quantiles(
     """
     rows = materialize(rows)
     if not _has_long_group(rows, by, len(quantiles)):
-        return rows.groupBy(*by).agg(*_percentiles(quantiles, weight), *named(**aggregates))
+        return _percentiles(rows, by, quantiles, weight, aggregates)
 
     keys = list(by) or ["_all"]
     rows = rows.withColumn("_all", F.lit(0))
@@ -62,7 +62,7 @@ def exact_quantiles(
         counts = stage_table(values.agg(*named(_weight=f"sum({weight})")).where("_value IS NOT NULL"))
         while _has_long_group(counts, keys, len(quantiles)):
             counts = stage_table(_narrowed(counts, keys, [q.level for q in wanted.values()]))
-        found = counts.groupBy(*keys).agg(*_percentiles(wanted, "_weight"))
+        found = _percentiles(counts, keys, wanted, "_weight", {})
         result = lookup_join(materialize(result), found, keys, list(wanted), "left", null_safe=True)
     return result.select(*by, *quantiles, *aggregates)
 
@@ -86,10 +86,26 @@ def with_overall_group(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return doubled.withColumns({key: F.expr(f"IF(is_total, NULL, {key})") for key in by})
 
 
-def _percentiles(quantiles: Mapping[str, Quantile], weight: str) -> list[Column]:
-    return named(
-        **{name: f"percentile({q.column}, {q.level}D, {weight})" for name, q in quantiles.items()}
-    )
+def _percentiles(
+    rows: DataFrame,
+    by: Sequence[str],
+    quantiles: Mapping[str, Quantile],
+    weight: str,
+    aggregates: Mapping[str, str],
+) -> DataFrame:
+    """Aggregate groups that are known to be short.
+
+    Their rows are already distinct, so partial percentiles would shrink nothing and cost more to
+    ship than the rows. Asking for all levels at once lets a column's quantiles share one buffer.
+    """
+    levels = sorted({quantile.level for quantile in quantiles.values()})
+    all_levels = f"array({', '.join(f'{level}D' for level in levels)})"
+    picks = {
+        name: f"percentile({q.column}, {all_levels}, {weight})[{levels.index(q.level)}]"
+        for name, q in quantiles.items()
+    }
+    gathered = rows.repartition(*by) if by else rows
+    return gathered.groupBy(*by).agg(*named(**picks, **aggregates))
 
 
 def _has_long_group(rows: DataFrame, keys: Sequence[str], quantile_count: int) -> bool:

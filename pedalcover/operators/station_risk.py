@@ -24,6 +24,7 @@ EXPOSURE_TERMS = {
     "total_injuries": "persons_injured",
 }
 EXPOSURE_COLUMNS = tuple(EXPOSURE_TERMS)
+EXPOSURE_SUMS = {name: f"sum({name})" for name in EXPOSURE_COLUMNS}
 SEVERITY_COLUMNS = ("bike_severity", "severity_score", "bike_accident_rate")
 STATION_RISK_COLUMNS = (
     "station_id",

@@ -98,9 +98,9 @@ def daily_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_risk_index(study.bike_crashes, study.clean_trips)
 
 
-def crash_heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bicycle crashes per 250-metre cell, for the heat map."""
-    return hotspots.heat_grid(Study(spark, data_dir).bike_crashes)
+def crash_heat_grid(spark: SparkSession, data_dir: str, cell_m: float = hotspots.CELL_M) -> DataFrame:
+    """Bicycle crashes per square cell, for the heat map."""
+    return hotspots.heat_grid(Study(spark, data_dir).bike_crashes, cell_m)
 
 
 def crash_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pedalcover.ml.classifiers import BOOSTED, LOGISTIC
 from pedalcover.ml.explanations import explain
 from pedalcover.ml.features import PROXIMITY_FEATURES
 from pedalcover.ml.station_hours import predict_station_hours
-from pedalcover.operators.pilot import ride_outcomes
 from pedalcover.operators.staging import scratch_folder
 from pedalcover.plans.study import Study
 from pedalcover.sources.store import Snapshot
@@ -52,10 +51,8 @@ def station_time_crash_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_model_vs_formula(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned chance of a paid claim beside the formula premium, for held-out insured rides."""
-    study = Study(spark, data_dir)
-    priced, weather = study.together("priced_trips", "weather_hours")
-    outcomes = ride_outcomes(study.table("ride_policies"), study.table("ride_claims"))
-    saved = ride_models.train_claim_model(priced, outcomes, weather, scratch_folder(spark, "claims"))
+    inputs = Study(spark, data_dir).together("priced_trips", "ride_outcomes", "weather_hours")
+    saved = ride_models.train_claim_model(*inputs, scratch_folder(spark, "claims"))
     return _predictions(saved, "has_paid_claim")
 
 

@@ -20,6 +20,11 @@ def pilot_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return pilot.loss_ratios(study.table("ride_policies"), study.table("ride_claims"))
 
 
+def premium_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pilot's paid claims per band of the model's premium: does the price follow the risk?"""
+    return pilot.premium_adequacy(*Study(spark, data_dir).together("priced_trips", "ride_outcomes"))
+
+
 def claim_location_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each claim's reported place lies near the ride's GPS track, a signal of fraud."""
     study = Study(spark, data_dir)

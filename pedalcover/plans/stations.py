@@ -101,9 +101,12 @@ def destination_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.destination_lift(Study(spark, data_dir).station_risk)
 
 
-def station_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station as low, medium or high risk, for the risk map."""
-    return reports.risk_map(Study(spark, data_dir).tiers)
+def station_risk_tiers(
+    spark: SparkSession, data_dir: str, thresholds: tuple[float, float] | None = None
+) -> DataFrame:
+    """Every station as low, medium or high risk: by the quartiles, or by fixed thresholds."""
+    study = Study(spark, data_dir)
+    return reports.risk_map(risk.with_tiers(study.station_risk, thresholds) if thresholds else study.tiers)
 
 
 def top_risk_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcover.config import CrashScope, ScoringRules, Tariff
-from pedalcover.operators import crashes, multipliers, station_risk, stations, trips
+from pedalcover.operators import crashes, multipliers, pilot, station_risk, stations, trips
 from pedalcover.operators.pricing import PricingModel
 from pedalcover.operators.staging import concurrently, materialize
 from pedalcover.sources.tables import read_table
@@ -156,6 +156,11 @@ class Study:
     def priced_trips(self) -> DataFrame:
         return self.model.price(self.trips)
 
+    @_once
+    def ride_outcomes(self) -> DataFrame:
+        """What was paid for each ride that the pilot insured."""
+        return materialize(pilot.ride_outcomes(self.table("ride_policies"), self.table("ride_claims")))
+
     def _every_year(self) -> DataFrame:
         scope = replace(self.scope, year=None)
         return crashes.clean_crashes(self.table("crashes"), self.bike_ids, scope)

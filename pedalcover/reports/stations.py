@@ -26,10 +26,12 @@ _SCORE_COLUMNS = ("accident_count", "bike_accident_count", "cyclist_injuries", "
 
 def score_summary(station_risk: DataFrame) -> DataFrame:
     """The distributions of the local and the blended score, and the stations above p75."""
+    # A row without scores keeps both lines in the report when there is no station.
+    no_station = station_risk.sparkSession.sql("SELECT NULL, NULL")
     scores = materialize(
-        station_risk.selectExpr(
-            "stack(2, 'local', local_risk_score, 'blended', risk_score) AS (score, value)"
-        )
+        station_risk.select("local_risk_score", "risk_score")
+        .union(no_station)
+        .selectExpr("stack(2, 'local', local_risk_score, 'blended', risk_score) AS (score, value)")
     )
     cuts = quartiles("value")
     compared = lookup_join(scores, exact_quantiles(scores, ["score"], cuts), ["score"], list(cuts))
@@ -37,7 +39,7 @@ def score_summary(station_risk: DataFrame) -> DataFrame:
         compared.groupBy("score")
         .agg(
             *named(
-                station_count="count(*)",
+                station_count="count(value)",
                 mean_score="avg(value)",
                 std_score="stddev_samp(value)",
                 min_score="min(value)",
@@ -46,7 +48,7 @@ def score_summary(station_risk: DataFrame) -> DataFrame:
             ),
             F.count_if(comparable("value") > comparable("p75")).alias("high_risk_count"),
         )
-        .selectExpr("*", "high_risk_count / station_count AS high_risk_share")
+        .selectExpr("*", "try_divide(high_risk_count, station_count) AS high_risk_share")
     )
 
 
@@ -122,20 +124,26 @@ def radius_sensitivity(
     radii_m: Sequence[int] = (100, 250, 500),
     rules: ScoringRules = ScoringRules(),
 ) -> DataFrame:
-    """Local scores under each radius and metric. One join at the widest radius serves all radii."""
+    """Local scores under each radius and metric.
+
+    One join at the widest radius counts the rings between the radii, which then add up to discs.
+    """
     stations = materialize(stations)
     by = ("metric", "radius_m")
     radii = F.explode(F.lit(list(radii_m)))
-    pairs = reduce(
-        DataFrame.union,
-        (
-            risk.crash_pairs(crashes, stations, replace(rules, radius_m=max(radii_m), metric=metric))
-            .withColumn("metric", F.lit(metric))
-            .withColumn("radius_m", radii)
-            for metric in METRICS
-        ),
+    ring = F.coalesce(*(F.when(F.col("distance_m") < radius, radius) for radius in sorted(radii_m)))
+
+    def ringed_pairs(metric: str) -> DataFrame:
+        pairs = risk.crash_pairs(crashes, stations, replace(rules, radius_m=max(radii_m), metric=metric))
+        return pairs.withColumns({"metric": F.lit(metric), "ring": ring})
+
+    totals = (
+        risk.exposure_totals(reduce(DataFrame.union, map(ringed_pairs, METRICS)), ["metric", "ring"])
+        .withColumn("radius_m", radii)
+        .where("ring <= radius_m")
+        .groupBy("station_id", *by)
+        .agg(*named(**risk.EXPOSURE_SUMS))
     )
-    totals = risk.exposure_totals(pairs.where("distance_m < radius_m"), by)
     cases = stations.select("station_id", F.explode(F.lit(list(METRICS))).alias("metric"))
     exposure = risk.with_exposure(cases.withColumn("radius_m", radii), totals, by)
     return risk.with_local_score(exposure, rules, by).select("station_id", *by, *_SCORE_COLUMNS)

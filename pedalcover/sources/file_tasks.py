@@ -16,29 +16,19 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from typing import Any
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import csv, fs
 
-Task = dict[str, Any]
-
 # What broken content raises. An OSError is a storage failure instead, and fails the task so that
 # Spark retries it.
-DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    struct.error,
-    EOFError,
-    RuntimeError,
-    ValueError,
-)
+DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError)
 
 _CHUNK_BYTES = 1 << 20
 _MAX_PIECE_BYTES = 1 << 30
+_BATCH_ROWS = 1 << 15
 
 # One CSV record with its line end. A quote opens a quoted field only at the start of a field.
 _RECORD = rb'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+[\r\n]'
@@ -47,103 +37,128 @@ _WHOLE_RECORDS = re.compile(rb"(?:" + _RECORD + rb")*+")
 _LINE_END = re.compile(rb"[\r\n]")
 
 
-def for_each_task(
-    handle: Callable[[Task], Iterator[Task]], schema: pa.Schema
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adapt a generator of rows per task row for mapInArrow."""
+class Storage:
+    """One task's access to files. It reuses connections, and the directory of its last archive."""
+
+    def __init__(self) -> None:
+        self._systems: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
+        self._archive: tuple[str, zipfile.ZipFile] | None = None
+
+    def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
+        parts = urlsplit(uri)
+        host, path = (parts.scheme, parts.netloc), unquote(parts.path)
+        if host not in self._systems:
+            files, full_path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+            self._systems[host] = files, full_path.removesuffix(path)
+        files, bucket = self._systems[host]
+        return files, bucket + path
+
+    def open(self, uri: str) -> pa.NativeFile:
+        files, path = self.locate(uri)
+        return files.open_input_file(path)
+
+    def archive(self, uri: str) -> zipfile.ZipFile:
+        if self._archive is None or self._archive[0] != uri:
+            source = self.open(uri)
+            small = source.size() <= _CHUNK_BYTES
+            try:
+                self._archive = uri, zipfile.ZipFile(io.BytesIO(source.read()) if small else source)
+            except zipfile.BadZipFile as damage:
+                # zipfile reports a failed read of the directory as a bad file.
+                if isinstance(damage.__context__, OSError):
+                    raise damage.__context__ from None
+                raise
+        return self._archive[1]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for task in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(handle(task)), schema)
 
-    return run
+Task = dict[str, Any]
+Handler = Callable[[Storage, Task], Iterator[Task]]
 
 
-def file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+def run_tasks(batches: Iterator[pa.RecordBatch], handle: Handler, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """For mapInArrow: the rows that a handler yields for each input row."""
+    storage, rows = Storage(), []
+    for task in (task for batch in batches for task in batch.to_pylist()):
+        rows.extend(handle(storage, task))
+        if len(rows) >= _BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows = []
+    yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def list_files(entry: Task) -> Iterator[Task]:
+def list_files(storage: Storage, entry: Task) -> Iterator[Task]:
     """The files at or below one entry of the landing folder."""
-    files, root = file_system(entry["root"])
+    files, root = storage.locate(entry["root"])
     info = files.get_file_info(f"{root}/{entry['name']}")
-    below = [info] if info.is_file else files.get_file_info(fs.FileSelector(info.path, True, True))
-    for found in below:
+    below = fs.FileSelector(info.path, allow_not_found=True, recursive=True)
+    for found in [info] if info.is_file else files.get_file_info(below):
         if found.is_file:
-            path = found.path[len(root) + 1 :]
+            path = found.path.removeprefix(f"{root}/")
             yield {"file_path": path, "uri": f"{entry['root']}/{quote(path)}", "bytes": found.size}
 
 
-def list_members(archive: Task) -> Iterator[Task]:
+def list_members(storage: Storage, archive: Task) -> Iterator[Task]:
     """One piece per member of a ZIP file, from its directory alone."""
     try:
-        with _open_archive(archive["uri"]) as opened:
-            members = opened.infolist()
+        members = storage.archive(archive["uri"]).infolist()
     except DAMAGE as damage:
-        yield {**archive, "bytes": 0, "error": _describe(damage)}
+        yield _damaged(archive, damage)
         return
     for number, member in enumerate(members):
-        yield {
-            **archive,
-            "member_no": number,
-            "member_name": member.filename,
-            "bytes": member.file_size,
-        }
+        yield {**archive, "member_no": number, "member_name": member.filename, "bytes": member.file_size}
 
 
-def unpack_member(member: Task, scratch_uri: str) -> Iterator[Task]:
+def unpack_member(storage: Storage, member: Task, scratch_uri: str) -> Iterator[Task]:
     """Stream a member into a plain file, which unlike a deflate stream can be split."""
-    files, folder = file_system(scratch_uri)
+    files, folder = storage.locate(scratch_uri)
     files.create_dir(folder)
     name = f"{uuid.uuid4().hex}.csv"
     try:
         with files.open_output_stream(f"{folder}/{name}") as plain:
-            for chunk in _member_chunks(member):
+            for chunk in _member_chunks(storage, member):
                 plain.write(chunk)
     except DAMAGE as damage:
-        yield {**member, "bytes": 0, "error": _describe(damage)}
+        yield _damaged(member, damage)
         return
     yield {**member, "uri": f"{scratch_uri}/{name}", "start": 0}
 
 
-def probe_block(block: Task) -> Iterator[Task]:
+def probe_block(storage: Storage, block: Task) -> Iterator[Task]:
     """Scan the lines that begin in a block, as if begun outside quotes and as if inside them."""
-    files, path = file_system(block["uri"])
-    with files.open_input_file(path) as source:
+    with storage.open(block["uri"]) as source:
         start = _next_line(source, block["start"], block["stop"]) if block["start"] else 0
-        stop = _next_line(source, block["stop"], block["bytes"]) if start < block["stop"] else start
-        lines = source.read_at(stop - start, start)
-    if not lines:
-        return
+        if start == block["stop"]:
+            return
+        lines = source.read_at(_next_line(source, block["stop"], block["bytes"]) - start, start)
     unquoted = lines if start else lines.removeprefix(codecs.BOM_UTF8)
     quoted = b'"' + lines
     closing_record = _FIRST_RECORD.match(quoted)
     yield {
         **block,
         "start": start,
-        "start_if_quoted": closing_record and start + closing_record.end() - 1,
+        "start_if_quoted": start + closing_record.end() - 1 if closing_record else None,
         "ends_quoted": not _WHOLE_RECORDS.fullmatch(unquoted),
         "ends_quoted_if_quoted": not _WHOLE_RECORDS.fullmatch(quoted),
     }
 
 
-def audit_piece(piece: Task) -> Iterator[Task]:
+def audit_piece(storage: Storage, piece: Task) -> Iterator[Task]:
     """One row with the piece's record counts or its damage, then one per rejected record."""
+    if piece["error"]:
+        yield piece
+        return
     accepted, rejected = 0, []
     try:
-        if piece["error"]:
-            yield piece
-            return
         if piece["start"] is None and not piece["member_name"].endswith(".csv"):
             # Reading a member to its end verifies its checksum.
-            sum(map(len, _member_chunks(piece)))
+            sum(map(len, _member_chunks(storage, piece)))
         else:
-            content = _read_piece(piece)
-            content.decode()
+            content = _read_piece(storage, piece)
+            content.decode("utf-8", errors="strict")
+            # Asking only for a column that no file has counts the records without converting any.
             accepted = _parse(content, [uuid.uuid4().hex], rejected.append).num_rows
     except DAMAGE as damage:
-        yield {**piece, "error": _describe(damage)}
+        yield _damaged(piece, damage)
         return
     yield {**piece, "accepted_rows": accepted, "rejected_rows": len(rejected)}
     where = {key: piece[key] for key in ("file_path", "member_no", "member_name")}
@@ -153,15 +168,15 @@ def audit_piece(piece: Task) -> Iterator[Task]:
 def decode_pieces(
     batches: Iterator[pa.RecordBatch], headers: Sequence[str], names: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """The accepted records of audited pieces as text columns, with where they came from."""
-    for batch in batches:
-        for piece in batch.to_pylist():
-            table = _parse(_read_piece(piece), headers, lambda text: None).rename_columns(names)
-            for records in table.to_batches(max_chunksize=1 << 16):
-                for origin in ("file_path", "member_name"):
-                    value = pa.scalar(piece[origin], pa.string())
-                    records = records.append_column(origin, pa.repeat(value, records.num_rows))
-                yield records
+    """For mapInArrow: the accepted records of audited pieces as text, with where they stood."""
+    storage = Storage()
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        table = _parse(_read_piece(storage, piece), headers, lambda text: None).rename_columns(names)
+        for records in table.to_batches(max_chunksize=_BATCH_ROWS):
+            for origin in ("file_path", "member_name"):
+                value = pa.scalar(piece[origin], pa.string())
+                records = records.append_column(origin, pa.repeat(value, records.num_rows))
+            yield records
 
 
 def _parse(content: bytes, headers: Sequence[str], reject: Callable[[str], None]) -> pa.Table:
@@ -190,17 +205,14 @@ def _parse(content: bytes, headers: Sequence[str], reject: Callable[[str], None]
     )
 
 
-def _read_piece(piece: Task) -> bytes:
+def _read_piece(storage: Storage, piece: Task) -> bytes:
     """A whole member, or a range of a plain file behind a copy of the file's header."""
     if piece["bytes"] > _MAX_PIECE_BYTES:
         raise ValueError("a record runs for over a gigabyte; a quote is probably left open")
     if piece["start"] is None:
-        return b"".join(_member_chunks(piece))
-    files, path = file_system(piece["uri"])
-    with files.open_input_file(path) as source:
+        return b"".join(_member_chunks(storage, piece))
+    with storage.open(piece["uri"]) as source:
         records = source.read_at(piece["bytes"], piece["start"])
-        if piece["start"] == 0:
-            return records
         opening = source.read_at(min(piece["start"], _CHUNK_BYTES), 0)
     header = _FIRST_RECORD.match(opening.removeprefix(codecs.BOM_UTF8))
     if header is None and piece["start"] > _CHUNK_BYTES:
@@ -217,30 +229,15 @@ def _next_line(source: pa.NativeFile, position: int, limit: int) -> int:
     return limit
 
 
-def _member_chunks(member: Task) -> Iterator[bytes]:
-    with _open_archive(member["uri"]) as archive:
-        info = archive.infolist()[member["member_no"]]
-        if info.header_offset < 0:
-            raise zipfile.BadZipFile("bytes are missing before the directory")
-        with archive.open(info) as stream:
-            while chunk := stream.read(_CHUNK_BYTES):
-                yield chunk
-
-
-@contextmanager
-def _open_archive(uri: str) -> Iterator[zipfile.ZipFile]:
-    files, path = file_system(uri)
-    with files.open_input_file(path) as source:
-        small = source.size() <= _CHUNK_BYTES
-        try:
-            archive = zipfile.ZipFile(io.BytesIO(source.read()) if small else source)
-        except zipfile.BadZipFile as damage:
-            if isinstance(damage.__context__, OSError):
-                raise damage.__context__ from None
-            raise
-        with archive:
-            yield archive
-
-
-def _describe(damage: Exception) -> str:
-    return f"{type(damage).__name__}: {damage}"
+def _member_chunks(storage: Storage, member: Task) -> Iterator[bytes]:
+    archive = storage.archive(member["uri"])
+    info = archive.infolist()[member["member_no"]]
+    if not 0 <= info.header_offset < archive.start_dir:
+        raise zipfile.BadZipFile("the directory points outside the archive")
+    with archive.open(info) as stream:
+        while chunk := stream.read(_CHUNK_BYTES):
+            yield chunk
+
+
+def _damaged(task: Task, damage: Exception) -> Task:
+    return {**task, "bytes": 0, "error": f"{type(damage).__name__}: {damage}"}

@@ -9,7 +9,7 @@ rewrite.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -48,8 +48,8 @@ def list_files(spark: SparkSession, landing_dir: str, name_like: str) -> DataFra
     Executors walk the subfolders. Empty files are listed too, which Spark's own sources skip.
     """
     root = Folder(spark, landing_dir).uri.rstrip("/")
-    files, path = file_tasks.file_system(root)
-    names = [info.base_name for info in files.get_file_info(fs.FileSelector(path, True))]
+    files, path = file_tasks.Storage().locate(root)
+    names = [info.base_name for info in files.get_file_info(fs.FileSelector(path, allow_not_found=True))]
     entries = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
     entries = entries.withColumn("root", F.lit(root)).repartition(_tasks(spark, len(names)), "name")
     found = _run(entries, file_tasks.list_files, "file_path string, uri string, bytes bigint")
@@ -139,7 +139,8 @@ class CsvLoad:
         return self.files.withColumn("start", F.lit(0)).to(StructType.fromDDL(_PIECE))
 
     def _spread(self, pieces: DataFrame) -> DataFrame:
-        return pieces.repartition(self._task_count, "file_path", "member_no", "start")
+        place = ("file_path", "member_no", "start")
+        return pieces.repartition(self._task_count, *place).sortWithinPartitions(*place)
 
     def _unpack_large(self, members: DataFrame) -> DataFrame:
         large = F.expr(f"bytes > {self._piece_bytes} AND endswith(member_name, '.csv')")
@@ -190,11 +191,10 @@ def _tasks(spark: SparkSession, files: int, full_pieces: int = 0) -> int:
     return max(busy, files // _FILES_PER_TASK + full_pieces // 4)
 
 
-def _run(
-    tasks: DataFrame, handle: Callable[[file_tasks.Task], Iterator[file_tasks.Task]], ddl: str
-) -> DataFrame:
+def _run(tasks: DataFrame, handle: file_tasks.Handler, ddl: str) -> DataFrame:
     schema = StructType.fromDDL(ddl)
-    return tasks.mapInArrow(file_tasks.for_each_task(handle, to_arrow_schema(schema)), schema)
+    run = partial(file_tasks.run_tasks, handle=handle, schema=to_arrow_schema(schema))
+    return tasks.mapInArrow(run, schema)
 
 
 def _typed(field: Field) -> str:

@@ -26,9 +26,10 @@ from pedalcover.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
-# Upserts are folded together once there are this many, and into the table's first part once they
-# amount to this share of its rows.
-_MAX_CHANGE_PARTS = 8
+# A stream adds a part per batch. Once this many small appends or upserts have piled up they are
+# written again as one, and upserts join the first part once they reach a share of its rows.
+_PILE = 8
+_SMALL_PART_BYTES = 1 << 30
 _REWRITE_SHARE = 0.25
 
 
@@ -118,14 +119,20 @@ class Draft(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return just these rows as saved."""
-        return self._add(name, rows, ())
+        saved = self._add(name, rows, ())
+        table = self.tables[name]
+        small = [part for part in table.parts if part.bytes < _SMALL_PART_BYTES]
+        if len(small) >= _PILE:
+            large = (part for part in table.parts if part not in small)
+            self.tables[name] = Table(table.schema, (*large, self._write(name, self._scan(table, small))))
+        return saved
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert or replace rows by their unique, non-null keys, writing only those rows."""
         saved = self._add(name, rows, tuple(keys))
         table = self.tables[name]
         base, changes = table.parts[0], table.parts[1:]
-        if len(changes) >= _MAX_CHANGE_PARTS:
+        if len(changes) >= _PILE:
             if sum(part.rows for part in changes) >= _REWRITE_SHARE * base.rows:
                 parts = (self._write(name, self.read(name)),)
             else:

@@ -43,9 +43,8 @@ def track_station_exposure(
         new = amend_history(draft, batch)
         old = lookup_join(history, new, ["collision_id"], how="semi")
         signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
-        sums = {name: f"sum({name})" for name in risk.EXPOSURE_COLUMNS}
         moved = totals(signed.where("NOT withdrawn"), "sign")
-        fold_into(draft, "exposure", moved, ["station_id"], **sums)
+        fold_into(draft, "exposure", moved, ["station_id"], **risk.EXPOSURE_SUMS)
 
     store = Store(stations.sparkSession, folder)
     if not store.exists():

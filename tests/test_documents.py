@@ -1,0 +1,58 @@
+"""Reading claim documents. Every document here, with its names and diagnoses, is made up."""
+
+from __future__ import annotations
+
+from datetime import date, datetime
+
+from pedalcover.operators.documents import INVOICE, MEDICAL_REPORT, check_against_claims, extract_fields
+from tests.building import frame
+
+REPAIR = """Workshop:   Ünal & Daughters
+Invoice no.: 7/2025
+Repaired on\t6/9/2025
+ * Wheel, 27.50 in      $1,200.00
+ * Labour               $34.50
+Subtotal: $1,234.50
+TOTAL DUE    $1,234.50
+"""
+TREATMENT = "Clinic: Bay Health\r\nDate: Jun 7, 2025\r\nDiagnosis: wrist fracture, S52.5\r\nTotal: 80.00 USD\r\n"
+
+
+def documents(spark, texts):
+    return frame(spark, "claim_id bigint, text string", enumerate(texts))
+
+
+def test_fields_are_read_in_any_layout(spark):
+    repair, treatment = extract_fields(documents(spark, [REPAIR, TREATMENT])).collect()
+    assert repair == (0, INVOICE, "Ünal & Daughters", "7/2025", date(2025, 6, 9), None, 123450, 2, 123450)
+    assert treatment == (1, MEDICAL_REPORT, "Bay Health", None, date(2025, 6, 7), "S52.5", 8000, 0, 0)
+
+
+def test_a_correction_at_the_end_of_a_long_text_wins(spark):
+    small_print = "the total: 1.00 is not a field here, " * 30_000 + "\n" + " " * 100_000
+    (row,) = extract_fields(documents(spark, [f"{TREATMENT}{small_print}\nTotal: 95.00"])).collect()
+    assert row.total_cents == 9500
+
+
+def test_doubtful_documents_go_to_an_adjuster(spark):
+    cases = [
+        (REPAIR, None),
+        (TREATMENT, None),
+        (None, "unknown_document"),
+        ("", "unknown_document"),
+        (REPAIR.replace("6/9/2025", "2/30/2025"), "missing_field"),
+        (REPAIR.replace("DUE    $1,234.50", "DUE    $12,34.50"), "missing_field"),
+        (TREATMENT.replace("S52.5", ""), "missing_field"),
+        (REPAIR.replace("$34.50", "$43.50"), "items_do_not_add_up"),
+        (REPAIR.replace("$34.50", "$" + "9" * 30 + ".00"), "items_do_not_add_up"),
+        (TREATMENT.replace("Jun 7", "Jun 5"), "service_before_incident"),
+        (TREATMENT.replace("80.00", "8.00"), "payout_exceeds_total"),
+        (REPAIR, "unknown_claim"),
+    ]
+    claims = [
+        {"claim_id": number, "incident_at": datetime(2025, 6, 6, 23, 30), "payout_cents": 5000}
+        for number in range(len(cases) - 1)
+    ]
+    fields = extract_fields(documents(spark, [text for text, _ in cases]))
+    checked = check_against_claims(fields, frame(spark, "ride_claims", claims)).orderBy("claim_id")
+    assert [row.review_reason for row in checked.collect()] == [reason for _, reason in cases]

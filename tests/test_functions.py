@@ -39,7 +39,7 @@ def test_trip_times_are_read_in_one_spelling_only(spark):
     good = ["2025-03-09 02:30:07", "2024-02-29 23:59:59.25", "2025-11-02 01:30:00.123456789"]
     texts = {edit for text in good for edit in edits(text, "069 -:.TZ+\n\t\x00٣é")}
     texts |= {twice for text in good[:2] for once in edits(text, "1 -:.") for twice in edits(once, "1 -:.Z+")}
-    texts = sorted(text for text in texts if not text.startswith("0"))
+    texts = sorted({*texts, "0000-01-01 00:00:00", "0000-00-00 00:00:00", "2025-01-01 24:00:00", "now", ""})
     parsed = frame(spark, "text string", [(text,) for text in texts]).select("text", times.trip_time("text"))
     assert dict(parsed.collect()) == {text: read_strictly(text) for text in texts}
 

@@ -148,7 +148,7 @@ def test_a_load_without_a_matching_file_fails(spark, tmp_path, job):
 
 def test_a_storage_failure_is_not_taken_for_damage(tmp_path):
     with pytest.raises(OSError):
-        list(file_tasks.list_members({"uri": (tmp_path / "vanished.zip").as_uri()}))
+        list(file_tasks.list_members(file_tasks.Storage(), {"uri": (tmp_path / "vanished.zip").as_uri()}))
 
 
 def test_resumed_loads_neither_lose_nor_double_rows(spark, tmp_path, monkeypatch):

@@ -64,6 +64,14 @@ def test_rows_of_another_shape_are_refused(spark, store):
             draft.append("rows", frame(spark, "key bigint, value string", []))
 
 
+def test_small_appends_are_gathered_without_losing_a_row(spark, store):
+    with store.commit() as draft:
+        for number in range(10):
+            assert draft.append("rows", frame(spark, SCHEMA, [(number % 2, "a")])).count() == 1
+    assert len(store.latest().paths("rows")) == 3
+    assert_same_rows(store.read("rows"), 5 * [(0, "a"), (1, "a")])
+
+
 @pytest.mark.parametrize("base_rows", [4, 400])
 def test_upserts_keep_the_latest_row_and_few_parts(spark, store, base_rows):
     expected = dict.fromkeys(range(base_rows), "base")
