@@ -13,7 +13,7 @@ from pedalcover.operators.grids import WEEK_CELL, fill_grid, number_range, week_
 from pedalcover.operators.joins import lookup_join
 from pedalcover.operators.multipliers import week_cell_counts
 from pedalcover.operators.staging import materialize
-from pedalcover.operators.station_risk import crash_pairs
+from pedalcover.operators.station_risk import station_totals
 
 ELECTRIC_BIKE = "electric_bike"
 
@@ -48,8 +48,9 @@ def station_features(
     """
     stations = materialize(stations)
     cell = ["station_id", "band", "fold"]
-    pairs = crash_pairs(known_crashes, stations, ScoringRules(rule.radius_m, GROUND))
-    counts = materialize(pairs.withColumns(_band_and_fold("crash_dt", cutoff)).groupBy(*cell).count())
+    keyed = known_crashes.withColumns(_band_and_fold("crash_dt", cutoff))
+    reach = ScoringRules(rule.radius_m, GROUND)
+    counts = materialize(station_totals(keyed, stations, reach, {"count": "1"}, ["band", "fold"]))
 
     totals = counts.groupBy("station_id").agg(*named(at_end="sum(count)"))
     destinations = (

@@ -46,9 +46,9 @@ def predict_station_hours(
             stations,
             bike_history,
             rules,
-            older=f"count_if(year(crash_dt) < {year - 1})",
-            past_crashes=f"count_if(year(crash_dt) < {year})",
-            observed_crashes=f"count_if(year(crash_dt) = {year})",
+            older=f"year(crash_dt) < {year - 1}",
+            past_crashes=f"year(crash_dt) < {year}",
+            observed_crashes=f"year(crash_dt) = {year}",
         )
         .withColumns(geo.grid_cell("latitude", "longitude", DISTRICT_M))
         .drop("name", "latitude", "longitude")

@@ -92,7 +92,7 @@ def _describe(city: City, rules: ScoringRules) -> DataFrame:
         .groupBy("station_id")
         .agg(*named(nearby_departures="sum(rides)"))
     )
-    totals = risk.exposure_totals(risk.crash_pairs(city.bike_crashes, stations, rules))
+    totals = risk.station_totals(city.bike_crashes, stations, rules)
     described = with_totals(
         risk.with_severity(risk.with_exposure(stations, totals))
         .join(nearby, "station_id", "left")

@@ -4,27 +4,26 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcover.functions import geo
 from pedalcover.functions.numbers import named
 from pedalcover.operators.joins import lookup_join, with_totals
-from pedalcover.operators.staging import materialize, measure, stage_table
+from pedalcover.operators.staging import measure, size_of, stage_table
 
-# A key with up to this many places compares each of its points with all of them.
-DIRECT_PLACES = 32
+# The number of comparisons per input row that is cheap enough to just make.
+PAIRS_PER_ROW = 32
 
-# Cell edges of the search in degrees, from 2^2 (a region) down to 2^-18 (under half a metre).
-_CELL_DEGREES = tuple(2.0**power for power in range(2, -19, -2))
+# Cell edges of the search in degrees, from 2^2 (a region) down to 2^-24 (under a centimetre).
+_CELL_DEGREES = tuple(2.0**power for power in range(2, -25, -2))
 _METRES_PER_DEGREE = math.radians(geo.EARTH_RADIUS_M)
+_ROUNDING_M = 1e-6
 _PLACE = ("place_lat", "place_lng")
 _POINT = ("latitude", "longitude")
 
 
-def nearest_distances(
-    places: DataFrame, points: DataFrame, key: str, direct_places: int = DIRECT_PLACES
-) -> DataFrame:
+def nearest_distances(places: DataFrame, points: DataFrame, key: str) -> DataFrame:
     """nearest_m for each distinct key, place_lat and place_lng whose key has a point.
 
     Points have latitude and longitude; all coordinates are finite. Nearly every key has only a few
@@ -34,10 +33,10 @@ def nearest_distances(
     counted = with_totals(places.select(key, *_PLACE).distinct(), [key], _places="count(*)")
     counted, load = measure(counted, most="coalesce(max(_places), 0)")
     points = points.select(key, *_POINT)
-    if load["most"] <= direct_places:
+    if load["most"] <= PAIRS_PER_ROW:
         pairs = lookup_join(points, counted, [key], _PLACE)
     else:
-        few = F.col("_places") <= direct_places
+        few = F.col("_places") <= PAIRS_PER_ROW
         pairs = lookup_join(points, counted.where(few), [key], _PLACE).unionByName(
             _close_pairs(counted.where(~few).drop("_places"), points, key)
         )
@@ -48,30 +47,44 @@ def nearest_distances(
 def _close_pairs(places: DataFrame, points: DataFrame, key: str) -> DataFrame:
     """Pairs of a place and a point, among which is each place's nearest point.
 
-    Every cell is represented by one of its points. No point of the cell is farther from that one
-    than the cell's diagonal, so a cell is ruled out once its representative is more than a
-    diagonal behind the place's best representative.
+    Each place keeps a list of candidate cells. A pass splits them in 16 and rules out every cell
+    whose near edge lies beyond the far edge of another, until few enough pairs remain.
     """
     keys = places.select(key).distinct()
     points = stage_table(lookup_join(points, keys, [key], how="semi").distinct())
-    candidates, parent = places.withColumn("_parent", F.expr(_cell(math.inf, *_PLACE))), math.inf
-    for degrees in _CELL_DEGREES:
-        cells = points.groupBy(
-            key, *named(_parent=_cell(parent, *_POINT), _cell=_cell(degrees, *_POINT))
-        ).agg(F.min(F.struct(*_POINT)).alias("_sample"))
-        opened = lookup_join(candidates, cells, [key, "_parent"], ["_cell", "_sample"]).withColumn(
-            "_distance", geo.great_circle_m(*_PLACE, "_sample.latitude", "_sample.longitude")
+    edge = math.inf
+    candidates = places.withColumn("_cell", _cell(edge, *_PLACE))
+    for finer in _CELL_DEGREES:
+        parts = ["_part", "_points", "_lat", "_lng", "_radius"]
+        opened = lookup_join(candidates, _cell_parts(points, key, edge, finer), [key, "_cell"], parts)
+        opened = stage_table(opened.withColumn("_distance", geo.great_circle_m(*_PLACE, "_lat", "_lng")))
+        candidates, left = measure(
+            with_totals(opened, [key, *_PLACE], _bound="min(_distance + _radius)")
+            .where(f"_distance - _radius <= _bound + {_ROUNDING_M}D")
+            .selectExpr(key, *_PLACE, "_part AS _cell", "_points AS _pairs")
+            .repartition(key, *_PLACE, "_cell"),
+            pairs="coalesce(sum(_pairs), 0)",
         )
-        diagonal_m = 1.5 * degrees * _METRES_PER_DEGREE
-        ranked = with_totals(stage_table(opened), [key, *_PLACE], _best="min(_distance)")
-        candidates = ranked.where(f"_distance <= _best + {diagonal_m}D").selectExpr(
-            key, *_PLACE, "_cell AS _parent"
+        edge = finer
+        if left["pairs"] <= PAIRS_PER_ROW * size_of(candidates).rows:
+            break
+    located = points.withColumn("_cell", _cell(edge, *_POINT))
+    return lookup_join(candidates, located, [key, "_cell"], _POINT).select(key, *_PLACE, *_POINT)
+
+
+def _cell_parts(points: DataFrame, key: str, edge: float, finer: float) -> DataFrame:
+    """The occupied parts of each cell, each with a circle that holds all its points."""
+    diagonal = "hypot(max(latitude) - min(latitude), max(longitude) - min(longitude))"
+    cells = points.groupBy(key, _cell(edge, *_POINT).alias("_cell"), _cell(finer, *_POINT).alias("_part"))
+    return cells.agg(
+        *named(
+            _points="count(*)",
+            _lat="min(latitude) / 2 + max(latitude) / 2",
+            _lng="min(longitude) / 2 + max(longitude) / 2",
+            _radius=f"{diagonal} / 2 * {_METRES_PER_DEGREE}D",
         )
-        parent = degrees
-    located = points.withColumn("_parent", F.expr(_cell(parent, *_POINT)))
-    return lookup_join(located, materialize(candidates), [key, "_parent"], _PLACE).drop("_parent")
+    )
 
 
-def _cell(degrees: float, lat: str, lng: str) -> str:
-    edge = f"double('{degrees}')"
-    return f"named_struct('row', floor({lat} / {edge}), 'column', floor({lng} / {edge}))"
+def _cell(edge: float, lat: str, lng: str) -> Column:
+    return F.struct(F.floor(F.col(lat) / edge).alias("row"), F.floor(F.col(lng) / edge).alias("column"))

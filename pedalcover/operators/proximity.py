@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pedalcover.config import GROUND, METRICS, BoundingBox
 from pedalcover.functions import geo, times
 from pedalcover.functions.numbers import finite
+from pedalcover.operators.columns import with_columns_once
 from pedalcover.operators.joins import balanced_join
 from pedalcover.operators.staging import materialize, size_of
 
@@ -78,11 +79,12 @@ def radius_join(
         pairs = pairs.where(f"abs(_point_t - _site_t) <= {reach['t']}D")
         pairs = pairs.where(times.within_seconds(window.point_time, window.site_time, window.seconds))
     if metric == GROUND:
-        distance_m = geo.great_circle_m("latitude", "longitude", "site_lat", "site_lng")
+        on_ground = geo.great_circle_m("latitude", "longitude", "site_lat", "site_lng")
+        pairs = with_columns_once(pairs, {"distance_m": on_ground})
     else:
-        distance_m = F.expr(f"sqrt({squared})")
-    return pairs.where(distance_m <= radius_m).select(
-        *points.columns, *site_columns, "site_lat", "site_lng", distance_m.alias("distance_m")
+        pairs = pairs.withColumn("distance_m", F.expr(f"sqrt({squared})"))
+    return pairs.where(F.col("distance_m") <= radius_m).select(
+        *points.columns, *site_columns, "site_lat", "site_lng", "distance_m"
     )
 
 

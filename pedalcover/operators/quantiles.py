@@ -18,7 +18,7 @@ from pedalcover.operators.joins import lookup_join
 from pedalcover.operators.staging import materialize, size_of, stage_table
 
 GROUP_LIMIT_SETTING = "spark.pedalcover.quantileGroupRows"
-DEFAULT_GROUP_LIMIT = 500_000
+DEFAULT_GROUP_LIMIT = 200_000
 
 _SLICES_PER_QUANTILE = 32
 

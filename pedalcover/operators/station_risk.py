@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ from pedalcover.operators.staging import materialize, size_of, stage_table
 
 # What one crash adds to each exposure count of the stations near it.
 EXPOSURE_TERMS = {
-    "accident_count": "int(collision_id IS NOT NULL)",
-    "bike_accident_count": "int(is_bike_narrow)",
+    "accident_count": "collision_id IS NOT NULL",
+    "bike_accident_count": "is_bike_narrow",
     "cyclist_injuries": "cyclist_casualties",
     "total_injuries": "persons_injured",
 }
@@ -45,37 +45,55 @@ FIXED_THRESHOLDS = (0.33, 0.66)
 _HOPS_PER_STAGE = 5
 
 
+def near_stations(places: DataFrame, stations: DataFrame, rules: ScoringRules) -> DataFrame:
+    """Each place once for every station strictly within the radius, with its distance_m."""
+    pairs = radius_join(places, stations, ["station_id"], rules.radius_m, rules.metric)
+    return pairs.where(F.col("distance_m") < rules.radius_m)
+
+
 def crash_pairs(
     crashes: DataFrame, stations: DataFrame, rules: ScoringRules = ScoringRules()
 ) -> DataFrame:
-    """Each crash, with its scoring flags, once for every station strictly within the radius."""
-    pairs = radius_join(
-        with_scoring_flags(crashes), stations, ["station_id"], rules.radius_m, rules.metric
-    )
-    return pairs.where(F.col("distance_m") < rules.radius_m)
+    """Each crash, with its scoring flags, once for every station that it counts for."""
+    return near_stations(with_scoring_flags(crashes), stations, rules)
 
 
-def exposure_totals(pairs: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
-    """The four exposure counts for each station that has a pair."""
-    sums = {name: f"sum({weight} * {term})" for name, term in EXPOSURE_TERMS.items()}
-    return pairs.groupBy("station_id", *by).agg(*named(**sums))
+def crash_sites(
+    crashes: DataFrame, terms: Mapping[str, str] = EXPOSURE_TERMS, by: Sequence[str] = ()
+) -> DataFrame:
+    """Sums of SQL terms over the crashes at each exact position, within each `by` group.
+
+    Reports are pinned to junctions, so this comes before the join: however many crashes a
+    junction has, it meets the stations around it once.
+    """
+    sums = {name: f"sum(bigint({term}))" for name, term in terms.items()}
+    return with_scoring_flags(crashes).groupBy("latitude", "longitude", *by).agg(*named(**sums))
+
+
+def station_totals(
+    crashes: DataFrame,
+    stations: DataFrame,
+    rules: ScoringRules = ScoringRules(),
+    terms: Mapping[str, str] = EXPOSURE_TERMS,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Sums of SQL terms over the crashes near each station that has any, within each `by` group."""
+    pairs = near_stations(crash_sites(crashes, terms, by), stations, rules)
+    return pairs.groupBy("station_id", *by).agg(*named(**{name: f"sum({name})" for name in terms}))
 
 
 def with_exposure(stations: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Attach exposure_totals to all stations; those without a crash get zeros."""
+    """Attach station_totals to all stations; those without a crash get zeros."""
     return stations.join(totals, ["station_id", *by], "left").fillna(0, EXPOSURE_COLUMNS)
 
 
 def station_hours(
     stations: DataFrame, crashes: DataFrame, rules: ScoringRules = ScoringRules(), **counts: str
 ) -> DataFrame:
-    """Every station and hour_of_day, with SQL counts over its crash_pairs in that hour."""
+    """Every station and hour_of_day, with counts of the nearby crashes that meet SQL conditions."""
     stations = materialize(stations)
-    found = (
-        crash_pairs(crashes, stations, rules)
-        .groupBy("station_id", F.hour("crash_dt").alias("hour_of_day"))
-        .agg(*named(**counts))
-    )
+    timed = crashes.withColumn("hour_of_day", F.hour("crash_dt"))
+    found = station_totals(timed, stations, rules, counts, ["hour_of_day"])
     hours = stations.selectExpr("*", "explode(sequence(0, 23)) AS hour_of_day")
     return hours.join(found, ["station_id", "hour_of_day"], "left").fillna(0, list(counts))
 
@@ -118,7 +136,7 @@ def local_risk(
 ) -> DataFrame:
     """Every station with its exposure counts, severity ratios and local score."""
     stations = materialize(stations)
-    exposure = with_exposure(stations, exposure_totals(crash_pairs(crashes, stations, rules)))
+    exposure = with_exposure(stations, station_totals(crashes, stations, rules))
     return with_severity(with_local_score(exposure, rules))
 
 

@@ -132,13 +132,16 @@ def radius_sensitivity(
     by = ("metric", "radius_m")
     radii = F.explode(F.lit(list(radii_m)))
     ring = F.coalesce(*(F.when(F.col("distance_m") < radius, radius) for radius in sorted(radii_m)))
+    sites = risk.crash_sites(crashes)
 
     def ringed_pairs(metric: str) -> DataFrame:
-        pairs = risk.crash_pairs(crashes, stations, replace(rules, radius_m=max(radii_m), metric=metric))
+        pairs = risk.near_stations(sites, stations, replace(rules, radius_m=max(radii_m), metric=metric))
         return pairs.withColumns({"metric": F.lit(metric), "ring": ring})
 
     totals = (
-        risk.exposure_totals(reduce(DataFrame.union, map(ringed_pairs, METRICS)), ["metric", "ring"])
+        reduce(DataFrame.union, map(ringed_pairs, METRICS))
+        .groupBy("station_id", "metric", "ring")
+        .agg(*named(**risk.EXPOSURE_SUMS))
         .withColumn("radius_m", radii)
         .where("ring <= radius_m")
         .groupBy("station_id", *by)
@@ -156,10 +159,10 @@ def yearly_risk(
     stations = materialize(stations)
     crash_history, found = measure(crash_history, years="collect_set(year(crash_dt))")
     by = ["crash_year"]
-    pairs = risk.crash_pairs(crash_history, stations, rules).withColumn("crash_year", F.year("crash_dt"))
+    dated = crash_history.withColumn("crash_year", F.year("crash_dt"))
     years = F.explode(F.lit(found["years"]).cast("array<int>")).alias("crash_year")
     exposure = risk.with_exposure(
-        stations.select("station_id", years), risk.exposure_totals(pairs, by), by
+        stations.select("station_id", years), risk.station_totals(dated, stations, rules, by=by), by
     )
     year_before = Window.partitionBy("station_id").orderBy("crash_year").rangeBetween(-1, -1)
     return risk.with_local_score(exposure, rules, by).select(
@@ -177,7 +180,7 @@ def hourly_profiles(
     rules: ScoringRules = ScoringRules(),
 ) -> DataFrame:
     """Each station's own crash profile over the day, beside the city's that pricing applies."""
-    counts = risk.station_hours(stations, bike_crashes, rules, crash_count="count(*)")
+    counts = risk.station_hours(stations, bike_crashes, rules, crash_count="true")
     city = temporal.groupBy("hour_of_day").agg(*named(city_multiplier="avg(temporal_multiplier)"))
     station = "OVER (PARTITION BY station_id)"
     return lookup_join(counts, city, ["hour_of_day"], ["city_multiplier"]).selectExpr(
@@ -196,16 +199,17 @@ def seasonality(
     """Summer against winter bicycle crashes around each station, over all years."""
     stations = materialize(stations)
     seasons = {
-        "summer_crashes": f"count_if(month(crash_dt) IN {SUMMER_MONTHS})",
-        "winter_crashes": f"count_if(month(crash_dt) IN {WINTER_MONTHS})",
-        "all_crashes": "count(*)",
-        "years_with_crashes": "count(DISTINCT year(crash_dt))",
+        "summer_crashes": f"month(crash_dt) IN {SUMMER_MONTHS}",
+        "winter_crashes": f"month(crash_dt) IN {WINTER_MONTHS}",
+        "all_crashes": "true",
     }
-    counts = risk.crash_pairs(bike_history, stations, rules).groupBy("station_id").agg(*named(**seasons))
+    dated = bike_history.withColumn("crash_year", F.year("crash_dt"))
+    years = risk.station_totals(dated, stations, rules, seasons, ["crash_year"])
+    sums = {name: f"coalesce(sum({name}), 0)" for name in seasons}
     return (
-        stations.select("station_id")
-        .join(counts, "station_id", "left")
-        .fillna(0, list(seasons))
+        stations.join(years, "station_id", "left")
+        .groupBy("station_id")
+        .agg(*named(**sums, years_with_crashes="count(crash_year)"))
         .withColumn("summer_winter_ratio", F.try_divide("summer_crashes", "winter_crashes"))
     )
 

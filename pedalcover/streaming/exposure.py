@@ -35,8 +35,8 @@ def track_station_exposure(
     stations, bike_ids = materialize(stations), materialize(bike_collision_ids(vehicles))
 
     def totals(records: DataFrame, weight: str) -> DataFrame:
-        pairs = risk.crash_pairs(clean_crashes(records, bike_ids, scope), stations, rules)
-        return risk.exposure_totals(pairs, weight=weight)
+        terms = {name: f"{weight} * bigint({term})" for name, term in risk.EXPOSURE_TERMS.items()}
+        return risk.station_totals(clean_crashes(records, bike_ids, scope), stations, rules, terms)
 
     def amend(draft: Draft, batch: DataFrame) -> None:
         history = draft.read("history")
