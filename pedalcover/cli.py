@@ -241,7 +241,7 @@ def _stream(run: Invocation) -> None:
 
 @_command("train", "model", "--data", "--output")
 def _train(run: Invocation) -> Snapshot:
-    """Fit a ride model into models/MODEL and judge it beside the formula."""
+    """Fit a ride model into models/MODEL and evaluate it beside the formula."""
     study, folder = Study(run.spark, run.data_dir), f"{run.args.output}/models/{run.args.model}"
     if run.args.model == "claims":
         inputs = study.together("priced_trips", "ride_outcomes", "weather_hours")

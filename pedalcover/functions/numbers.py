@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 COMPARISON_DECIMALS = 9
 
 
-def named(**expressions: str) -> list[Column]:
-    """SQL expressions as columns, each named after its keyword."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
-
-
 def double(value: float | None) -> Column:
     """A double literal that keeps its type when the value is missing."""
     return F.lit(None).cast("double") if value is None else F.lit(float(value))

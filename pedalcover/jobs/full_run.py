@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -13,34 +14,17 @@ from pedalcover.jobs import explore, ingest, preprocess, pricing, scoring
 from pedalcover.jobs.layout import Output
 from pedalcover.operators.staging import concurrently
 from pedalcover.sources.landing import FILE_NAME, list_files
-from pedalcover.sources.store import Snapshot, Store
+from pedalcover.sources.store import Snapshot
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class _Progress:
-    """Remembers which commit each stage made, and from which inputs."""
+class Stage(NamedTuple):
+    """A job, the store that it writes, and the parameters and earlier stores that it depends on."""
 
-    spark: SparkSession
-    output_dir: str
-
-    def stage(self, output: Output, inputs: list[object], job: Callable[[], Snapshot]) -> Snapshot:
-        """Run a job, unless its store still holds what it made from these very inputs.
-
-        Inputs are parameters and the snapshots of earlier stages, so a stage that runs again
-        also renews those that depend on it.
-        """
-        described = [f"commit {i.number}" if isinstance(i, Snapshot) else repr(i) for i in inputs]
-        store = output.store(self.spark, self.output_dir)
-        progress = output.store(self.spark, f"{self.output_dir}/_progress")
-        if _is_current(store, progress, described):
-            log.info("keeping the finished stage %s", output.value)
-            return store.latest()
-        saved = job()
-        with progress.commit() as draft:
-            draft.figures = {"inputs": described, "commit": saved.number}
-        return saved
+    output: Output
+    inputs: Sequence[object]
+    job: Callable[[], Snapshot]
 
 
 def full_run(
@@ -59,89 +43,69 @@ def full_run(
     """
     if scope.year is None:
         raise ValueError("a full run needs a year, to choose the trip archives")
+
+    def run(*stages: Stage) -> list[Snapshot]:
+        return concurrently(spark, *(partial(_run_stage, spark, output_dir, stage) for stage in stages))
+
     archives, crash_files, vehicle_files = _fingerprints(spark, landing_dir, scope.year)
-    stage = _Progress(spark, output_dir).stage
-
-    loaded_trips, loaded_crashes, loaded_vehicles = concurrently(
-        spark,
-        lambda: stage(
-            Output.TRIPS,
-            [archives],
-            lambda: ingest.ingest_trips(spark, landing_dir, output_dir, scope.year),
-        ),
-        lambda: stage(
-            Output.CRASHES, [crash_files], lambda: ingest.ingest_crashes(spark, landing_dir, output_dir)
-        ),
-        lambda: stage(
-            Output.VEHICLES,
-            [vehicle_files],
-            lambda: ingest.ingest_vehicles(spark, landing_dir, output_dir),
-        ),
+    folders = (spark, landing_dir, output_dir)
+    trip_load, crash_load, vehicle_load = run(
+        Stage(Output.TRIPS, [archives], partial(ingest.ingest_trips, *folders, scope.year)),
+        Stage(Output.CRASHES, [crash_files], partial(ingest.ingest_crashes, *folders)),
+        Stage(Output.VEHICLES, [vehicle_files], partial(ingest.ingest_vehicles, *folders)),
     )
-    trips = loaded_trips.read("trips")
-    crashes, vehicles = loaded_crashes.read("crashes"), loaded_vehicles.read("vehicles")
-    crash_inputs = [loaded_crashes, loaded_vehicles, scope]
-
-    def business_case() -> Snapshot:
-        cleaned, stations = concurrently(
-            spark,
-            lambda: stage(
-                Output.CLEAN_CRASHES,
-                crash_inputs,
-                lambda: preprocess.preprocess_crashes(crashes, vehicles, output_dir, scope),
-            ),
-            lambda: stage(
-                Output.STATIONS, [loaded_trips], lambda: preprocess.build_stations(trips, output_dir)
-            ),
-        )
-        scores = stage(
-            Output.STATION_RISK,
-            [cleaned, stations, rules],
-            lambda: scoring.score_stations(trips, output_dir, rules),
-        )
-        model = stage(
-            Output.PRICING_MODEL, [scores, tariff], lambda: pricing.fit_model(trips, output_dir, tariff)
-        )
-        priced = stage(Output.PREMIUMS, [model], lambda: pricing.save_premiums(trips, output_dir))
-        months = ingest.months_loaded(loaded_trips)
-        return stage(
-            Output.PORTFOLIO,
-            [priced, assumptions],
-            lambda: pricing.report_portfolio(spark, output_dir, months, assumptions),
-        )
-
-    return concurrently(
-        spark,
-        business_case,
-        lambda: stage(
-            Output.TRIP_EXPLORATION, [loaded_trips], lambda: explore.explore_trips(trips, output_dir)
-        ),
-        lambda: stage(
-            Output.CRASH_EXPLORATION,
-            crash_inputs,
-            lambda: explore.explore_crashes(crashes, vehicles, output_dir, scope),
-        ),
-    )[0]
-
-
-def _is_current(store: Store, progress: Store, inputs: list[str]) -> bool:
-    if not (store.exists() and progress.exists()):
-        return False
-    return progress.latest().figures == {"inputs": inputs, "commit": store.latest().number}
 
+    trips = trip_load.read("trips")
+    collisions = (crash_load.read("crashes"), vehicle_load.read("vehicles"), output_dir, scope)
+    collision_inputs = [Output.CRASHES, Output.VEHICLES, scope]
+    run(
+        Stage(Output.CLEAN_CRASHES, collision_inputs, partial(preprocess.preprocess_crashes, *collisions)),
+        Stage(Output.CRASH_EXPLORATION, collision_inputs, partial(explore.explore_crashes, *collisions)),
+        Stage(Output.STATIONS, [Output.TRIPS], partial(preprocess.build_stations, trips, output_dir)),
+        Stage(Output.TRIP_EXPLORATION, [Output.TRIPS], partial(explore.explore_trips, trips, output_dir)),
+    )
 
-def _fingerprints(spark: SparkSession, landing_dir: str, year: int) -> list[int]:
-    """A digest of the paths and sizes of each kind of input. A missing kind is an error."""
-    kinds = [
-        ingest.ARCHIVE_NAME.format(year=year),
-        ingest.CRASH_EXPORT_NAME,
-        ingest.VEHICLE_EXPORT_NAME,
+    score = partial(scoring.score_stations, trips, output_dir, rules)
+    fit = partial(pricing.fit_model, trips, output_dir, tariff)
+    price = partial(pricing.save_premiums, trips, output_dir)
+    total = partial(pricing.report_portfolio, spark, output_dir, ingest.months_loaded(trip_load), assumptions)
+    run(Stage(Output.STATION_RISK, [Output.CLEAN_CRASHES, Output.STATIONS, rules], score))
+    run(Stage(Output.PRICING_MODEL, [Output.STATION_RISK, tariff], fit))
+    run(Stage(Output.PREMIUMS, [Output.PRICING_MODEL], price))
+    return run(Stage(Output.PORTFOLIO, [Output.PREMIUMS, assumptions], total))[0]
+
+
+def _run_stage(spark: SparkSession, output_dir: str, stage: Stage) -> Snapshot:
+    """Run a job, unless its store still holds what it made from these very inputs.
+
+    An earlier store counts by its latest commit, so a stage that runs again renews the later ones.
+    """
+    inputs = [
+        item.store(spark, output_dir).latest().number if isinstance(item, Output) else repr(item)
+        for item in stage.inputs
     ]
+    store = stage.output.store(spark, output_dir)
+    progress = stage.output.store(spark, f"{output_dir}/_progress")
+    if store.exists() and progress.exists():
+        finished = store.latest()
+        if progress.latest().figures == {"inputs": inputs, "commit": finished.number}:
+            log.info("keeping the finished stage %s", stage.output.value)
+            return finished
+    saved = stage.job()
+    with progress.commit() as draft:
+        draft.figures = {"inputs": inputs, "commit": saved.number}
+    return saved
+
+
+def _fingerprints(spark: SparkSession, landing_dir: str, year: int) -> list[int]:
+    """A digest of the files of each kind of input. A missing kind is an error."""
+    kinds = [ingest.ARCHIVE_NAME.format(year=year), ingest.CRASH_EXPORT_NAME, ingest.VEHICLE_EXPORT_NAME]
+    digest = "bit_xor(xxhash64(uri, bytes, modified_ns))"
     digests = list_files(spark, landing_dir, "%").selectExpr(
-        *(f"bit_xor(xxhash64(uri, bytes)) FILTER (WHERE {FILE_NAME} LIKE '{kind}')" for kind in kinds)
+        *(f"{digest} FILTER (WHERE {FILE_NAME} LIKE '{kind}')" for kind in kinds)
     )
     found = list(digests.first())
-    missing = [kind for kind, digest in zip(kinds, found, strict=True) if digest is None]
+    missing = [kind for kind, value in zip(kinds, found, strict=True) if value is None]
     if missing:
         raise FileNotFoundError(f"no file named like {' or '.join(missing)} in {landing_dir}")
     return found

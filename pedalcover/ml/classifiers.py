@@ -1,6 +1,6 @@
-"""Fitting, saving and judging a model of a rare yes-or-no outcome of a ride.
+"""Fitting, saving and evaluating a model of a rare yes-or-no outcome of a ride.
 
-Models are fitted on rides before a cutoff day and judged on the rides from that day on, as they
+Models are fitted on rides before a cutoff day and evaluated on the rides from that day on, as they
 would be used: to price the future.
 """
 
@@ -16,7 +16,8 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalcover.functions.numbers import double, named
+from pedalcover.functions.naming import named
+from pedalcover.functions.numbers import double
 from pedalcover.operators.distributions import roc_curve
 from pedalcover.operators.staging import concurrently, measure, size_of
 from pedalcover.sources.store import Draft, Snapshot
@@ -77,7 +78,7 @@ def with_probability(saved: Snapshot, rides: DataFrame) -> DataFrame:
     return scored.select(*rides.columns, probability.alias("probability"))
 
 
-def judge(draft: Draft, predictions: DataFrame, label: str) -> None:
+def evaluate(draft: Draft, predictions: DataFrame, label: str) -> None:
     """Save held-out predictions and their calibration; rank the model beside the formula."""
     saved = draft.replace("predictions", predictions).withColumn(
         "level", F.round("probability", _REPORTED_DECIMALS)
@@ -108,7 +109,7 @@ def _estimator(kind: str, rides: float) -> Estimator:
         return LogisticRegression(weightCol="weight", regParam=10 / rides, maxIter=50, tol=1e-5)
     if kind == BOOSTED:
         # Squared loss makes leaves estimate the rate itself. Spark's log-loss trees take plain
-        # gradient steps and would need hundreds of rounds to come down to a rate near 1%.
+        # gradient steps and would need hundreds of trees to come down to a rate near 1%.
         return GBTRegressor(
             weightCol="weight",
             maxIter=12,

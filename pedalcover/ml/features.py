@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcover.config import CASUAL, GROUND, Proximity, ScoringRules
-from pedalcover.functions.numbers import named
+from pedalcover.functions.naming import named
 from pedalcover.operators.grids import WEEK_CELL, fill_grid, number_range, week_cells
 from pedalcover.operators.joins import lookup_join
 from pedalcover.operators.multipliers import week_cell_counts

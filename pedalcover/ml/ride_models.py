@@ -1,4 +1,4 @@
-"""Models of a single ride's risk, each judged beside the formula on held-out rides.
+"""Models of a single ride's risk, each evaluated beside the formula on held-out rides.
 
 A job saves its model, its held-out `predictions` and their `calibration` in one store, and
 reports the area under the ROC curve of both the model and the formula premium.
@@ -84,7 +84,7 @@ def train_proximity_model(
         held_out = described.where(~is_training).select(
             *PREDICTION_COLUMNS, "accident_proximal", *features.PROXIMITY_FEATURES
         )
-        classifiers.judge(draft, classifiers.with_probability(draft, held_out), "accident_proximal")
+        classifiers.evaluate(draft, classifiers.with_probability(draft, held_out), "accident_proximal")
     return draft
 
 
@@ -119,7 +119,7 @@ def train_claim_model(
     with Store(priced.sparkSession, folder).commit() as draft:
         classifiers.fit(draft, LOGISTIC, rides.where(is_training), list(columns), "has_paid_claim")
         predictions = classifiers.with_probability(draft, rides.where(~is_training))
-        classifiers.judge(draft, predictions, "has_paid_claim")
+        classifiers.evaluate(draft, predictions, "has_paid_claim")
     return draft
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from pedalcover.config import MODEL_YEAR, ScoringRules
 from pedalcover.functions import geo
-from pedalcover.functions.numbers import double, named
+from pedalcover.functions.naming import named
+from pedalcover.functions.numbers import double
 from pedalcover.operators.joins import with_totals
 from pedalcover.operators.staging import materialize, measure
 from pedalcover.operators.station_risk import station_hours

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcover.config import CASUAL, GROUND, ScoringRules, Tariff
-from pedalcover.functions.numbers import double, min_max, named
+from pedalcover.functions.naming import named
+from pedalcover.functions.numbers import double, min_max
 from pedalcover.operators import station_risk as risk
 from pedalcover.operators.grids import WEEK_CELL, fill_grid
 from pedalcover.operators.joins import with_totals

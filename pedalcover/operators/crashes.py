@@ -58,7 +58,7 @@ def dated_crashes(
 def with_scoring_flags(crashes: DataFrame) -> DataFrame:
     """Add is_bike_narrow and cyclist_casualties, and count unknown injuries as none.
 
-    Crashes that were never matched to a vehicle table are judged by their own text.
+    Crashes that were never matched to a vehicle table are tested on their own text alone.
     """
     if "is_bike_narrow" in crashes.columns:
         return crashes

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalcover.functions.numbers import COMPARISON_DECIMALS, comparable, double, named
+from pedalcover.functions.naming import named
+from pedalcover.functions.numbers import COMPARISON_DECIMALS, comparable, double
 from pedalcover.operators.grids import fill_grid, number_range
 from pedalcover.operators.joins import lookup_join, with_totals
 from pedalcover.operators.staging import materialize, measure

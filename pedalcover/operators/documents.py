@@ -19,7 +19,7 @@ MEDICAL_REPORT = "medical_report"
 # The wordings of each field's label, and the words that tell the two kinds of document apart.
 LABELS = {
     "provider": "workshop|repairer|clinic|hospital|practice|provider|issued by",
-    "reference": r"(?:invoice|report|case) (?:no\.?|number|#)",
+    "document_no": r"(?:invoice|report|case) (?:no\.?|number|#)",
     "service_day": "date of (?:service|treatment|repair)|(?:treated|repaired) on|date",
     "diagnosis_code": "diagnosis|icd-10",
     "total_cents": "total|total due|amount due|balance due|grand total",
@@ -58,14 +58,16 @@ def extract_fields(documents: DataFrame) -> DataFrame:
             "diagnosis_code": _last_match(F.col("diagnosis_code"), f"({DIAGNOSIS_CODE})"),
             "total_cents": _cents(_last_match(F.col("total_cents"), f"({AMOUNT})")),
             "item_count": F.coalesce(F.array_size("_items"), F.lit(0)),
-            "items_cents": F.aggregate("_items", F.lit(0).cast("bigint"), lambda sum_, item: sum_ + _cents(item)),
+            "items_cents": F.aggregate("_items", F.expr("0L"), lambda so_far, item: so_far + _cents(item)),
         }
     ).drop("text", "_items")
 
 
 def check_against_claims(fields: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add review_reason, the first thing that needs an adjuster; null if the document is in order."""
-    facts = claims.selectExpr("claim_id", "true AS _known", "date(incident_at) AS _incident", "payout_cents AS _paid")
+    """Add referral_reason, the first thing that needs an adjuster; null if the document is in order."""
+    facts = claims.selectExpr(
+        "claim_id", "true AS _known", "date(incident_at) AS _incident", "payout_cents AS _paid"
+    )
     matched = lookup_join(fields, facts, ["claim_id"], facts.columns[1:], "left")
     reason = f"""
         CASE WHEN _known IS NULL THEN 'unknown_claim'
@@ -76,7 +78,7 @@ def check_against_claims(fields: DataFrame, claims: DataFrame) -> DataFrame:
              WHEN service_day < _incident THEN 'service_before_incident'
              WHEN _paid > total_cents THEN 'payout_exceeds_total'
         END"""
-    return matched.select(*fields.columns, F.expr(reason).alias("review_reason"))
+    return matched.select(*fields.columns, F.expr(reason).alias("referral_reason"))
 
 
 def _field_pattern(label: str) -> str:

@@ -10,7 +10,7 @@ import calendar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcover.functions.numbers import named
+from pedalcover.functions.naming import named
 from pedalcover.functions.times import DAY_LABELS
 
 WEEK_CELL = ("hour_of_day", "day_of_week")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pedalcover.config import BoundingBox
 from pedalcover.functions import geo
-from pedalcover.functions.numbers import named
+from pedalcover.functions.naming import named
 from pedalcover.operators.crashes import with_scoring_flags
 from pedalcover.operators.graph import connected_components
 from pedalcover.operators.joins import lookup_join
@@ -53,7 +53,8 @@ def hotspots(
     edges = lookup_join(ahead, dense, CELL, how="semi")
     components = connected_components(edges.selectExpr("node", "struct(cell_x, cell_y) AS neighbour"))
 
-    docks = geo_cells(stations, cell_m).groupBy(*CELL).agg(*named(stations="count(*)"))
+    placed = stations.withColumns(geo.grid_cell("latitude", "longitude", cell_m))
+    docks = placed.groupBy(*CELL).agg(*named(stations="count(*)"))
     cells = dense.join(docks, list(CELL), "left").withColumn("node", F.struct(*CELL))
     clusters = (
         lookup_join(cells, components, ["node"], ["component"], "left")
@@ -71,12 +72,6 @@ def hotspots(
     return clusters.select("corner.*", *clusters.columns[1:])
 
 
-def geo_cells(places: DataFrame, cell_m: float = CELL_M) -> DataFrame:
-    """The geocoded rows with the cell that each lies in."""
-    located = places.where(geo.is_geocoded("latitude", "longitude"))
-    return located.withColumns(geo.grid_cell("latitude", "longitude", cell_m))
-
-
 def route_risk(
     tracks: DataFrame, grid: DataFrame, box: BoundingBox = BoundingBox(), cell_m: float = CELL_M
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalcover.functions.numbers import named
+from pedalcover.functions.naming import named
 from pedalcover.operators.staging import materialize, measure, size_of
 
 BROADCAST_LIMIT_SETTING = "spark.pedalcover.broadcastLimitBytes"

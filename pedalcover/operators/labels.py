@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pedalcover.config import GROUND, Proximity
 from pedalcover.functions import geo, times
-from pedalcover.functions.numbers import named
+from pedalcover.functions.naming import named
 from pedalcover.operators.joins import lookup_join
 from pedalcover.operators.proximity import TimeWindow, radius_join
 from pedalcover.operators.trips import with_parsed_times

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcover.config import MODEL_YEAR
 from pedalcover.functions import times
-from pedalcover.functions.numbers import named
+from pedalcover.functions.naming import named
 from pedalcover.operators.grids import WEEK_CELL, days_in, fill_grid, number_range, week_cells
 from pedalcover.operators.joins import lookup_join, with_totals
 from pedalcover.operators.quantiles import exact_quantiles, median, with_overall_group
@@ -47,19 +47,17 @@ def temporal_multipliers(bike_crashes: DataFrame) -> DataFrame:
     return week_multipliers(week_cell_counts(bike_crashes))
 
 
-def duration_medians(
-    trips: DataFrame, by: Sequence[str], extremes: Mapping[str, str] | None = None
-) -> DataFrame:
+def duration_medians(trips: DataFrame, by: Sequence[str], ranges_of: Sequence[str] = ()) -> DataFrame:
     """Per segment: trip_count, all_trips, and the exact median_min and overall_median_min.
 
     Durations are whole seconds, so counting equal ones leaves a few thousand rows per segment.
-    For each named SQL expression in `extremes`, the same pass adds min_NAME and max_NAME.
+    For each column in `ranges_of`, the same pass adds its min_NAME and max_NAME.
     """
-    ends = [(end, name, sql) for name, sql in (extremes or {}).items() for end in ("min", "max")]
+    ends = [(end, name) for name in ranges_of for end in ("min", "max")]
     counts = (
         with_duration(trips)
         .groupBy(*by, "duration_min")
-        .agg(*named(trips="count(*)", **{f"{end}_{name}": f"{end}({sql})" for end, name, sql in ends}))
+        .agg(*named(trips="count(*)", **{f"{end}_{name}": f"{end}({name})" for end, name in ends}))
     )
     medians = exact_quantiles(
         with_overall_group(counts, by),
@@ -67,7 +65,7 @@ def duration_medians(
         {"median_min": median("duration_min")},
         weight="trips",
         trip_count="sum(trips)",
-        **{f"{end}_{name}": f"{end}({end}_{name})" for end, name, _ in ends},
+        **{f"{end}_{name}": f"{end}({end}_{name})" for end, name in ends},
     )
     compared = with_totals(
         medians,
@@ -78,13 +76,11 @@ def duration_medians(
 
 
 def rider_multipliers(
-    trips: DataFrame,
-    by: Sequence[str] = ("member_casual",),
-    extremes: Mapping[str, str] | None = None,
+    trips: DataFrame, by: Sequence[str] = ("member_casual",), ranges_of: Sequence[str] = ()
 ) -> DataFrame:
     """A segment's median duration over the overall one: time in traffic stands for exposure."""
     return (
-        duration_medians(trips, by, extremes)
+        duration_medians(trips, by, ranges_of)
         .withColumn("rider_multiplier", F.try_divide("median_min", "overall_median_min"))
         .drop("all_trips")
     )
@@ -92,13 +88,10 @@ def rider_multipliers(
 
 def hourly_weather(reports: DataFrame, year: int = MODEL_YEAR) -> DataFrame:
     """is_wet and is_freezing for every hour_no of the year; null where it has no reading."""
-    flags = (
-        reports.groupBy(times.hour_of_year("observed_at", year).alias("hour_no"))
-        .agg(
-            *named(
-                is_wet="bool_or(nanvl(precipitation_mm, NULL) > 0)",
-                is_freezing="bool_or(nanvl(temperature_c, NULL) <= 0)",
-            )
+    flags = reports.groupBy(times.hour_of_year("observed_at", year).alias("hour_no")).agg(
+        *named(
+            is_wet="bool_or(nanvl(precipitation_mm, NULL) > 0)",
+            is_freezing="bool_or(nanvl(temperature_c, NULL) <= 0)",
         )
     )
     return fill_grid(number_range(reports.sparkSession, "hour_no", 0, 24 * days_in(year) - 1), flags)
@@ -110,9 +103,9 @@ def weather_multipliers(
     """Crashes per hour in each kind of weather of hourly_weather, over those of the whole year."""
     counts = bike_crashes.groupBy(times.hour_of_year("crash_dt", year).alias("hour_no")).count()
     kinds = (
-        hours.join(F.broadcast(counts), "hour_no", "left")
+        fill_grid(hours, counts)
         .groupBy(*WEATHER_FLAGS)
-        .agg(*named(hour_count="count(*)", bike_crashes="coalesce(sum(count), 0)"))
+        .agg(*named(hour_count="count(*)", bike_crashes="sum(count)"))
     )
     yearly_rate = "sum(bike_crashes) OVER () / sum(hour_count) OVER ()"
     return kinds.withColumn(

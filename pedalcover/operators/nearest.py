@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcover.functions import geo
-from pedalcover.functions.numbers import named
+from pedalcover.functions.naming import named
 from pedalcover.operators.joins import lookup_join, with_totals
 from pedalcover.operators.staging import measure, size_of, stage_table
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pedalcover.config import CASUAL, MEMBER, Assumptions
 from pedalcover.functions import geo, times
-from pedalcover.functions.numbers import double, named
+from pedalcover.functions.naming import named
+from pedalcover.functions.numbers import double
+from pedalcover.operators import portfolio
 from pedalcover.operators.joins import lookup_join
 from pedalcover.operators.nearest import nearest_distances
 from pedalcover.operators.staging import materialize
@@ -77,6 +79,28 @@ def opt_in_rates(
     )
 
 
+def recalibrated_economics(
+    priced: DataFrame, outcomes: DataFrame, months: int, assumptions: Assumptions = Assumptions()
+) -> DataFrame:
+    """The business case on two bases: as assumed, and with the pilot's opt-in rates and losses."""
+    covered = lookup_join(priced, outcomes, ["ride_id"], ["paid_cents"], "left")
+    # A ride that was logged several times was still paid for once.
+    losses = covered.where("paid_cents != 0").select("ride_id", "paid_cents").distinct()
+    paid_cents = losses.agg(F.sum("paid_cents")).first()[0] or 0
+    opt_in = "avg(int(paid_cents IS NOT NULL)) FILTER (WHERE member_casual = '{}')".format
+    observed = {
+        "casual_opt_in": opt_in(CASUAL),
+        "member_opt_in": opt_in(MEMBER),
+        "loss_per_trip": f"try_divide({paid_cents} / 100, count(paid_cents))",
+    }
+    volumes = materialize(portfolio.volumes(covered, months, **observed))
+    as_assumed = portfolio.economics(volumes.drop(*observed), assumptions)
+    as_observed = portfolio.economics(volumes, assumptions)
+    return as_assumed.selectExpr("'assumed' AS basis", "*").unionByName(
+        as_observed.selectExpr("'observed' AS basis", "*")
+    )
+
+
 def loss_ratios(policies: DataFrame, claims: DataFrame) -> DataFrame:
     """Claim frequency and loss ratio per month of sale. A claim counts in its policy's month."""
     sales = policies.selectExpr(
@@ -112,7 +136,7 @@ def loss_ratios(policies: DataFrame, claims: DataFrame) -> DataFrame:
 def check_claim_locations(
     claims: DataFrame, policies: DataFrame, tracks: DataFrame, limit_m: float = PLAUSIBLE_DISTANCE_M
 ) -> DataFrame:
-    """Judge each claim by how far its reported place lies from the ride's nearest GPS fix."""
+    """A verdict on each claim, by how far its reported place lies from the ride's nearest GPS fix."""
     claimed = lookup_join(policies, claims.select("policy_id").distinct(), ["policy_id"], how="semi")
     covers = claimed.select("policy_id", "ride_id").distinct()
     reports = claims.selectExpr(
@@ -133,5 +157,5 @@ def check_claim_locations(
         .otherwise("implausible")
     )
     place = ["ride_id", "place_lat", "place_lng"]
-    judged = lookup_join(reports, nearest, place, {"nearest_fix_m": "nearest_m"}, "left")
-    return judged.select("claim_id", "ride_id", "nearest_fix_m", verdict.alias("verdict"))
+    measured = lookup_join(reports, nearest, place, {"nearest_fix_m": "nearest_m"}, "left")
+    return measured.select("claim_id", "ride_id", "nearest_fix_m", verdict.alias("verdict"))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcover.config import CASUAL, MEMBER, Assumptions
-from pedalcover.functions.numbers import double, named
+from pedalcover.functions.naming import named
+from pedalcover.functions.numbers import double
 
 # Each figure in terms of the volumes, the assumptions and the figures before it.
 FORMULAS = {
@@ -45,8 +46,8 @@ def months_covered(trips: DataFrame) -> int:
     return trips.agg(F.count_distinct("source_file")).first()[0]
 
 
-def volumes(priced: DataFrame, months: int) -> DataFrame:
-    """The one row of trip counts and mean premium that the business case rests on."""
+def volumes(priced: DataFrame, months: int, **observed: str) -> DataFrame:
+    """The one row of trip counts, mean premium and further SQL aggregates that a case rests on."""
     return priced.agg(
         *named(
             total_trips="count(*)",
@@ -54,6 +55,7 @@ def volumes(priced: DataFrame, months: int) -> DataFrame:
             member_trips=f"count_if(member_casual = '{MEMBER}')",
             avg_premium="avg(premium_cents) / 100",
             months=f"{int(months)}L",
+            **observed,
         )
     )
 
@@ -65,12 +67,13 @@ def economics(
 ) -> DataFrame:
     """The yearly figures in dollars, beside the assumptions behind them.
 
-    `vary` gives some assumptions several values; there is a row for every combination.
+    `vary` gives some assumptions several values; there is a row for every combination. An
+    assumption or figure that the volumes already have, as observed in a pilot, is kept.
     """
-    values = asdict(assumptions)
-    cases = trip_volumes.withColumns({name: double(value) for name, value in values.items()})
+    values, observed = asdict(assumptions), set(trip_volumes.columns)
+    cases = trip_volumes.withColumns({name: double(values[name]) for name in values if name not in observed})
     for name, choices in (vary or {}).items():
         if name not in values:
             raise ValueError(f"{name!r} is not one of the assumptions {list(values)}")
         cases = cases.withColumn(name, F.explode(F.array(*map(double, choices))))
-    return cases.select("*", *named(**FORMULAS))
+    return cases.select("*", *named(**{name: FORMULAS[name] for name in FORMULAS if name not in observed}))

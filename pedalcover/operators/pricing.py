@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcover.config import MODEL_YEAR, RIDER_TYPES, Tariff
-from pedalcover.functions.numbers import double, min_max, named
+from pedalcover.functions.naming import named
+from pedalcover.functions.numbers import double, min_max
 from pedalcover.operators import multipliers
 from pedalcover.operators.grids import WEEK_CELL
 from pedalcover.operators.joins import lookup_join
@@ -85,9 +86,10 @@ class PricingModel:
         station_risk, temporal = materialize(station_risk), materialize(temporal)
         started = lookup_join(trips.where(has_start()), station_risk, _START_KEY, _START_COLUMNS)
         timed = _with_temporal(with_start_parts(with_duration(started)), temporal)
-        ends = ", ".join(f"{end}_risk * coalesce(rider_multiplier, 1D)" for end in ("min", "max"))
+        timed = timed.withColumn("risk", F.expr(_PLACE_AND_TIME))
+        ends = "min_risk * coalesce(rider_multiplier, 1D), max_risk * coalesce(rider_multiplier, 1D)"
         riders, fitted = measure(
-            multipliers.rider_multipliers(timed, extremes={"risk": _PLACE_AND_TIME}),
+            multipliers.rider_multipliers(timed, ranges_of=["risk"]),
             raw_low=f"min(least({ends}))",
             raw_high=f"max(greatest({ends}))",
             fitted_trips="coalesce(sum(trip_count), 0)",
@@ -116,8 +118,8 @@ class PricingModel:
             .when(F.expr("NOT _known_rider"), UNKNOWN_RIDER_TYPE)
             .otherwise(PRICED)
         )
-        judged = self._with_multipliers(with_start_parts(started)).withColumn("outcome", outcome)
-        return self._with_premium(judged.drop("_known_rider"), only_if=f"outcome = '{PRICED}'")
+        quotes = self._with_multipliers(with_start_parts(started)).withColumn("outcome", outcome)
+        return self._with_premium(quotes.drop("_known_rider"), only_if=f"outcome = '{PRICED}'")
 
     def rate_card(self) -> DataFrame:
         """The premium for every station, hour, weekday and published rider type."""

@@ -18,7 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from pedalcover.functions.numbers import named
+from pedalcover.functions.naming import named
 
 _WORD_BYTES = 8
 

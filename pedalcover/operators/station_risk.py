@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcover.config import ScoringRules
-from pedalcover.functions.numbers import comparable, double, min_max, named, ratio_or_zero
+from pedalcover.functions.naming import named
+from pedalcover.functions.numbers import comparable, double, min_max, ratio_or_zero
 from pedalcover.operators.crashes import with_scoring_flags
 from pedalcover.operators.joins import balanced_join, lookup_join, with_totals
 from pedalcover.operators.proximity import radius_join

@@ -25,6 +25,24 @@ def premium_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return pilot.premium_adequacy(*Study(spark, data_dir).together("priced_trips", "ride_outcomes"))
 
 
+def recalibrated_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business case as assumed, beside the one that the pilot's opt-in and losses imply."""
+    study = Study(spark, data_dir)
+    priced, outcomes, months = study.together("priced_trips", "ride_outcomes", "months")
+    return pilot.recalibrated_economics(priced, outcomes, months).select(
+        "basis",
+        "casual_opt_in",
+        "member_opt_in",
+        "loss_per_trip",
+        "insured_trips",
+        "written_premium",
+        "claims_cost",
+        "net",
+        "loss_ratio",
+        "margin",
+    )
+
+
 def claim_location_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each claim's reported place lies near the ride's GPS track, a signal of fraud."""
     study = Study(spark, data_dir)

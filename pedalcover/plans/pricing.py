@@ -11,7 +11,6 @@ from pedalcover.jobs import pricing as jobs
 from pedalcover.operators import labels, multipliers, portfolio
 from pedalcover.operators.grids import week_matrix
 from pedalcover.operators.pricing import reprice_with_weather
-from pedalcover.operators.staging import concurrently
 from pedalcover.plans.stations import scored_output
 from pedalcover.plans.study import Study
 from pedalcover.reports import premiums as reports
@@ -146,7 +145,4 @@ def formula_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _volumes(study: Study) -> DataFrame:
-    priced, months = concurrently(
-        study.spark, lambda: study.priced_trips, lambda: portfolio.months_covered(study.trips)
-    )
-    return portfolio.volumes(priced, months)
+    return portfolio.volumes(*study.together("priced_trips", "months"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
-_TABLE_REFERENCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 def is_defined(name: str) -> bool:
@@ -24,6 +24,6 @@ def statement(name: str) -> str:
 def _with_sources(name: str) -> dict[str, str]:
     text = (files(__name__) / f"{name}.sql").read_text()
     ordered: dict[str, str] = {}
-    for source in filter(is_defined, _TABLE_REFERENCE.findall(text)):
+    for source in filter(is_defined, _TABLE_NAME.findall(text)):
         ordered.update(_with_sources(source))
     return {**ordered, name: text}

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcover.config import CrashScope, ScoringRules, Tariff
-from pedalcover.operators import crashes, multipliers, pilot, station_risk, stations, trips
+from pedalcover.operators import crashes, multipliers, pilot, portfolio, station_risk, stations, trips
 from pedalcover.operators.pricing import PricingModel
 from pedalcover.operators.staging import concurrently, materialize
 from pedalcover.sources.tables import read_table
@@ -77,6 +77,10 @@ class Study:
     def clean_trips(self) -> DataFrame:
         return trips.clean_trips(self.trips)
 
+    @_once
+    def months(self) -> int:
+        return portfolio.months_covered(self.trips)
+
     @_once
     def routes(self) -> DataFrame:
         return materialize(trips.route_counts(self.trips))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pedalcover.config import MODEL_YEAR
 from pedalcover.functions import times
-from pedalcover.functions.numbers import named
+from pedalcover.functions.naming import named
 from pedalcover.operators.crashes import with_scoring_flags
 from pedalcover.operators.grids import calendar_days, fill_grid, week_matrix
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pedalcover.config import RIDER_TYPES
 from pedalcover.functions import times
-from pedalcover.functions.numbers import named
+from pedalcover.functions.naming import named
 from pedalcover.operators.distributions import histogram, kernel_density, moments, roc_curve
 from pedalcover.operators.grids import WEEK_CELL, fill_grid, week_cells, week_matrix
 from pedalcover.operators.joins import lookup_join, with_totals

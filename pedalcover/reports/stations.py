@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcover.config import METRICS, ScoringRules
-from pedalcover.functions.numbers import comparable, named
+from pedalcover.functions.naming import named
+from pedalcover.functions.numbers import comparable
 from pedalcover.operators import station_risk as risk
 from pedalcover.operators.distributions import histogram
 from pedalcover.operators.joins import lookup_join, with_totals

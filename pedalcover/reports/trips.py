@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pedalcover.config import RIDER_TYPES
 from pedalcover.functions import times
-from pedalcover.functions.numbers import named
+from pedalcover.functions.naming import named
 from pedalcover.operators.distributions import kernel_density
 from pedalcover.operators.joins import with_totals
 from pedalcover.operators.multipliers import duration_medians

@@ -75,7 +75,9 @@ Task = dict[str, Any]
 Handler = Callable[[Storage, Task], Iterator[Task]]
 
 
-def run_tasks(batches: Iterator[pa.RecordBatch], handle: Handler, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def run_tasks(
+    batches: Iterator[pa.RecordBatch], handle: Handler, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     """For mapInArrow: the rows that a handler yields for each input row."""
     storage, rows = Storage(), []
     for task in (task for batch in batches for task in batch.to_pylist()):
@@ -94,7 +96,8 @@ def list_files(storage: Storage, entry: Task) -> Iterator[Task]:
     for found in [info] if info.is_file else files.get_file_info(below):
         if found.is_file:
             path = found.path.removeprefix(f"{root}/")
-            yield {"file_path": path, "uri": f"{entry['root']}/{quote(path)}", "bytes": found.size}
+            uri = f"{entry['root']}/{quote(path)}"
+            yield {"file_path": path, "uri": uri, "bytes": found.size, "modified_ns": found.mtime_ns}
 
 
 def list_members(storage: Storage, archive: Task) -> Iterator[Task]:

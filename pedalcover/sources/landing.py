@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pedalcover.functions.numbers import named
+from pedalcover.functions.naming import named
 from pedalcover.operators.joins import lookup_join
 from pedalcover.operators.staging import materialize, measure, scratch_folder, size_of
 from pedalcover.sources import file_tasks
@@ -34,6 +34,8 @@ DEFAULT_PIECE_BYTES = 32 * 1024 * 1024
 
 FILE_NAME = "substring_index(file_path, '/', -1)"
 
+_FILE = "file_path string, uri string, bytes bigint, modified_ns bigint"
+
 # A piece is a member of an archive if start is null, and otherwise a byte range of a plain file.
 _PIECE = (
     "file_path string, uri string, member_no int, member_name string, "
@@ -43,7 +45,7 @@ _FILES_PER_TASK = 500
 
 
 def list_files(spark: SparkSession, landing_dir: str, name_like: str) -> DataFrame:
-    """file_path, uri and bytes of every file, at any depth, whose name matches a LIKE pattern.
+    """Every file, at any depth, whose name matches a LIKE pattern; file_path is relative.
 
     Executors walk the subfolders. Empty files are listed too, which Spark's own sources skip.
     """
@@ -52,7 +54,7 @@ def list_files(spark: SparkSession, landing_dir: str, name_like: str) -> DataFra
     names = [info.base_name for info in files.get_file_info(fs.FileSelector(path, allow_not_found=True))]
     entries = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
     entries = entries.withColumn("root", F.lit(root)).repartition(_tasks(spark, len(names)), "name")
-    found = _run(entries, file_tasks.list_files, "file_path string, uri string, bytes bigint")
+    found = _run(entries, file_tasks.list_files, _FILE)
     return materialize(found.where(F.expr(FILE_NAME).like(name_like)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pedalcover.config import Assumptions, CrashScope
 from pedalcover.functions import times
-from pedalcover.functions.numbers import named
+from pedalcover.functions.naming import named
 from pedalcover.operators.crashes import bike_collision_ids, clean_crashes
 from pedalcover.operators.multipliers import week_cell_counts, week_multipliers
 from pedalcover.operators.staging import measure

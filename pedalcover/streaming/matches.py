@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pedalcover.config import CrashScope, Proximity
 from pedalcover.functions import times
-from pedalcover.functions.numbers import finite, named
+from pedalcover.functions.naming import named
+from pedalcover.functions.numbers import finite
 from pedalcover.operators.crashes import bike_collision_ids, clean_crashes
 from pedalcover.operators.labels import endpoint_matches, endpoints
 from pedalcover.sources.store import Draft

@@ -55,4 +55,4 @@ def test_doubtful_documents_go_to_an_adjuster(spark):
     ]
     fields = extract_fields(documents(spark, [text for text, _ in cases]))
     checked = check_against_claims(fields, frame(spark, "ride_claims", claims)).orderBy("claim_id")
-    assert [row.review_reason for row in checked.collect()] == [reason for _, reason in cases]
+    assert [row.referral_reason for row in checked.collect()] == [reason for _, reason in cases]

@@ -123,23 +123,23 @@ def test_radius_join_equals_brute_force_anywhere_on_earth(spark, either_join, me
     points = [place for centre in centres for place in scatter(chance, 80, *centre)]
     sites = [place for centre in centres for place in scatter(chance, 15, *centre)] + points[:2] * 2
     unusable = [(None, 1.0), (NAN, NAN), (INF, 1.0)]
-    pairs = radius_join(
-        frame(spark, "point int, latitude double, longitude double", [(n, *p) for n, p in enumerate(points + unusable)]),
-        frame(spark, "site int, latitude double, longitude double", [(n, *s) for n, s in enumerate(sites + unusable)]),
-        ["site"],
-        250,
-        metric,
-    )
+
+    def numbered(name, places):
+        rows = [(number, *place) for number, place in enumerate(places + unusable)]
+        return frame(spark, f"{name} int, latitude double, longitude double", rows)
+
+    pairs = radius_join(numbered("point", points), numbered("site", sites), ["site"], 250, metric)
     expected = [(i, j, distance(*p, *s)) for i, p in enumerate(points) for j, s in enumerate(sites)]
     assert_same_rows(pairs.select("point", "site", "distance_m"), [pair for pair in expected if pair[2] <= 250])
 
 
 def test_the_time_window_includes_its_limits_and_counts_fractions(spark, either_join):
-    noon, window = datetime(2025, 3, 9, 2, 15), timedelta(minutes=30)
+    moment, window = datetime(2025, 3, 9, 2, 15), timedelta(minutes=30)
     offsets = [-window, window, timedelta(0), window + timedelta(microseconds=1), -window - timedelta(seconds=0.5)]
     place = "latitude double, longitude double"
-    points = frame(spark, f"n int, at timestamp_ntz, {place}", [(n, noon + o, 40.7, -74.0) for n, o in enumerate(offsets)])
-    sites = frame(spark, f"happened timestamp_ntz, {place}", [(noon, 40.7, -74.0), (None, 40.7, -74.0)])
+    passes = [(number, moment + offset, 40.7, -74.0) for number, offset in enumerate(offsets)]
+    points = frame(spark, f"n int, at timestamp_ntz, {place}", passes)
+    sites = frame(spark, f"happened timestamp_ntz, {place}", [(moment, 40.7, -74.0), (None, 40.7, -74.0)])
     pairs = radius_join(points, sites, ["happened"], 250, GROUND, TimeWindow("at", "happened", 1800))
     assert sorted(row.n for row in pairs.collect()) == [0, 1, 2]
 
