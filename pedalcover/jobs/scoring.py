@@ -49,7 +49,7 @@ def score_stations(
             lambda: materialize(risk.local_risk(stations, cleaned.read("clean_crashes"), rules)),
             lambda: draft.replace("routes", route_counts(trips)),
         )
-        draft.tables.pop("changes", None)
+        draft.unlist("changes")
         draft.figures = {"rules": asdict(rules), "scope": cleaned.figures["scope"]}
         _save_scores(draft, risk.with_destination_risk(local, routes, rules))
     return draft

@@ -140,6 +140,10 @@ class Draft(Snapshot):
             self.tables[name] = Table(table.schema, parts, table.keys)
         return saved
 
+    def unlist(self, name: str) -> None:
+        """Leave a table out of this and later snapshots. Its files stay."""
+        self.tables.pop(name, None)
+
     def _add(self, name: str, rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         table = self.tables.get(name, Table(rows.schema.jsonValue(), ()))
         columns = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}

@@ -11,7 +11,7 @@ from pedalcover.functions import times
 from pedalcover.functions.naming import named
 from pedalcover.operators.crashes import bike_collision_ids, clean_crashes
 from pedalcover.operators.multipliers import week_cell_counts, week_multipliers
-from pedalcover.operators.staging import measure
+from pedalcover.operators.staging import materialize, measure
 from pedalcover.operators.trips import is_casual, with_start_parts
 from pedalcover.sources.store import Draft
 from pedalcover.streaming.running import commit_batches, fold_into
@@ -55,7 +55,8 @@ def track_temporal_multipliers(
     clean = clean_crashes(crashes, bike_collision_ids(vehicles), scope)
 
     def publish(draft: Draft, counts: DataFrame) -> None:
-        draft.replace("multipliers", week_multipliers(counts))
+        # The batch runs first, or it would have to finish within the broadcast timeout.
+        draft.replace("multipliers", week_multipliers(materialize(counts)))
 
     counts = week_cell_counts(clean.where("is_bike_crash"))
     return commit_batches(counts, folder, publish, every, mode="complete")
