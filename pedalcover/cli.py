@@ -38,7 +38,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--strict": {"action": "store_true", "help": "fail on a rider type that the model lacks"},
     "--every": {"help": "keep running, with a batch so often, such as '1 minute'"},
     "--to": {"help": "write the rows to this new Parquet folder instead of printing the first ones"},
-    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "a name from the list below"},
     "stream": {"choices": _STREAMS},
     "model": {"choices": (LOGISTIC, BOOSTED, "claims")},
     "store": {"help": "a job's folder below --output, such as station_risk"},
@@ -55,6 +55,7 @@ class Invocation:
     args: argparse.Namespace
 
     def settings(self, kind: type) -> Any:
+        """An instance of a settings class, from the options of the same names."""
         return kind(**{field.name: getattr(self.args, field.name) for field in fields(kind)})
 
     @property
@@ -71,6 +72,7 @@ class Invocation:
         return output.store(self.spark, self.args.output).latest()
 
     def table(self, name: str) -> DataFrame:
+        """An input table from --data, or else as it was ingested into --output."""
         ingested = {
             "trips": lambda: ingest.trip_log(self.saved(Output.TRIPS)),
             "crashes": lambda: self.saved(Output.CRASHES).read("crashes"),
@@ -87,6 +89,7 @@ class Invocation:
         return stream_table(self.spark, self.data_dir, name)
 
     def deliver(self, rows: DataFrame) -> None:
+        """Write rows to --to, or print the first ones."""
         if self.args.to:
             rows.write.parquet(self.args.to)
         else:
@@ -278,6 +281,9 @@ def build_parser() -> argparse.ArgumentParser:
                 group.add_argument(
                     flag, type=type(field.default), default=field.default, help="default: %(default)s"
                 )
+    listing = subcommands.choices["query"]
+    listing.formatter_class = argparse.RawDescriptionHelpFormatter
+    listing.epilog = "\n".join(f"{name:30}{query.__doc__}" for name, query in QUERIES.items())
     return parser
 
 

@@ -41,4 +41,5 @@ def is_bike_crash() -> Column:
 
 
 def cyclist_casualties() -> Column:
+    """Cyclists injured or killed; an unknown count is none."""
     return F.expr("coalesce(cyclists_injured, 0) + coalesce(cyclists_killed, 0)")

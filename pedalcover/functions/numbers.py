@@ -37,4 +37,5 @@ def min_max(value: Column, low: Column, high: Column) -> Column:
 
 
 def comparable(score: Column | str) -> Column:
+    """A score as it is compared with others and with thresholds."""
     return F.round(score, COMPARISON_DECIMALS)

@@ -56,6 +56,7 @@ def elapsed_seconds(start: str, end: str) -> Column:
 
 
 def epoch_seconds(moment: str) -> Column:
+    """Whole wall-clock seconds since 1970, as an axis for bucketing times."""
     return elapsed_seconds("TIMESTAMP_NTZ '1970-01-01 00:00:00'", moment)
 
 

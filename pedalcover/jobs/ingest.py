@@ -41,7 +41,7 @@ def ingest_trips(
     if unknown or not columns:
         raise ValueError(f"choose among the trip columns {TRIP_COLUMNS}, not {sorted(unknown)}")
     fields = [TRIP_FIELDS[TRIP_COLUMNS.index(name)] for name in columns]
-    load = CsvLoad(required_files(spark, landing_dir, ARCHIVE_NAME.format(year=year)), archives=True)
+    load = CsvLoad(_required_files(spark, landing_dir, ARCHIVE_NAME.format(year=year)), archives=True)
     with Output.TRIPS.store(spark, output_dir).commit() as draft:
         records = load.records(fields, first_member_only)
         _replace(draft, load, trips=records, loaded_archives=_loaded_archives(load, draft))
@@ -112,7 +112,8 @@ def months_loaded(saved: Snapshot) -> int:
     return saved.read("loaded_archives").agg(F.count_distinct(F.expr(FILE_NAME))).first()[0]
 
 
-def required_files(spark: SparkSession, landing_dir: str, name_like: str) -> DataFrame:
+def _required_files(spark: SparkSession, landing_dir: str, name_like: str) -> DataFrame:
+    """Like list_files, but finding none is an error, so that no table is replaced by nothing."""
     files = list_files(spark, landing_dir, name_like)
     if not size_of(files).rows:
         raise FileNotFoundError(f"no file named like {name_like} in {landing_dir}")
@@ -127,7 +128,7 @@ def _ingest_exports(
     output: Output,
     output_dir: str,
 ) -> Snapshot:
-    load = CsvLoad(required_files(spark, landing_dir, name_like), archives=False)
+    load = CsvLoad(_required_files(spark, landing_dir, name_like), archives=False)
     with output.store(spark, output_dir).commit() as draft:
         _replace(draft, load, **{output.value: load.records(fields).drop("member_name")})
     return draft

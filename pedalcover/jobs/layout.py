@@ -10,6 +10,8 @@ from pedalcover.sources.store import Store
 
 
 class Output(StrEnum):
+    """A job's store. Its folder is the name in lower case."""
+
     TRIPS = auto()
     CRASHES = auto()
     VEHICLES = auto()

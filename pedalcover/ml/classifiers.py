@@ -33,6 +33,7 @@ _REPORTED_DECIMALS = 5
 
 
 def before(moment: str, cutoff: date) -> str:
+    """A SQL condition: the time lies before the cutoff day begins."""
     return f"{moment} < TIMESTAMP_NTZ '{cutoff.isoformat()}'"
 
 

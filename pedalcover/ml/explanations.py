@@ -35,6 +35,8 @@ class Condition(NamedTuple):
 
 
 class Leaf(NamedTuple):
+    """What a tree predicts for rides that meet a condition on each of some features."""
+
     value: float
     conditions: Mapping[str, Condition]
 

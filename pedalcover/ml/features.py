@@ -28,6 +28,7 @@ _PRIOR_CRASHES = 20
 
 
 def ride_features() -> dict[str, Column]:
+    """RIDE_FEATURES as 0 or 1. An unknown rider or bike type is 0."""
     return {
         "is_casual": F.expr(f"double(member_casual <=> '{CASUAL}')"),
         "is_electric": F.expr(f"double(rideable_type <=> '{ELECTRIC_BIKE}')"),

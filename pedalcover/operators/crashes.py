@@ -86,6 +86,7 @@ def as_history(crashes: DataFrame) -> DataFrame:
 
 
 def standing_crashes(history: DataFrame) -> DataFrame:
+    """The records of a history that have not been withdrawn."""
     return history.where("NOT withdrawn").select(*CRASH_COLUMNS, "amendment_id")
 
 

@@ -17,6 +17,7 @@ WEEK_CELL = ("hour_of_day", "day_of_week")
 
 
 def number_range(spark: SparkSession, name: str, first: int, last: int) -> DataFrame:
+    """One int column from first to last, both included."""
     return spark.range(first, last + 1, numPartitions=1).selectExpr(f"int(id) AS {name}")
 
 
@@ -32,6 +33,7 @@ def days_in(year: int) -> int:
 
 
 def calendar_days(spark: SparkSession, year: int) -> DataFrame:
+    """Every calendar_day of a year."""
     days = number_range(spark, "day_no", 0, days_in(year) - 1)
     return days.selectExpr(f"date_add(make_date({int(year)}, 1, 1), day_no) AS calendar_day")
 

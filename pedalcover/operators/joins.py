@@ -62,8 +62,11 @@ def balanced_join(
         side = F.broadcast(side)
     elif not facts.isStreaming:
         tasks = int(settings.get("spark.sql.shuffle.partitions"))
-        facts, side = _salted(facts, side, keys, tasks)
-        keys = [*keys, "_salt"]
+        bucket = _key_bucket(facts, keys)
+        hot = _hot_buckets(facts, bucket, tasks)
+        if hot is not None:
+            facts, side = _salted(facts, side, bucket, hot)
+            keys = [*keys, "_salt"]
         if side_bytes <= _HASH_JOIN_FACTOR * limit:
             side = side.hint("shuffle_hash")
     side_keys = {key: f"_side_{key}" for key in keys}
@@ -91,20 +94,25 @@ def _as_mapping(names: Names) -> Mapping[str, str]:
     return names if isinstance(names, Mapping) else {name: name for name in names}
 
 
-def _salted(
-    facts: DataFrame, side: DataFrame, keys: Sequence[str], tasks: int
-) -> tuple[DataFrame, DataFrame]:
+def _hot_buckets(facts: DataFrame, bucket: Column, tasks: int) -> DataFrame | None:
+    """The buckets, if any, with over half a task's fair share of rows, and the salts each needs."""
+    loads, totals = measure(
+        facts.groupBy(bucket.alias("_bucket")).count(),
+        rows_per_salt=f"greatest(sum(count) / {2 * tasks}, 1D)",
+        heaviest="coalesce(max(count), 0)",
+    )
+    if totals["heaviest"] <= totals["rows_per_salt"]:
+        return None
+    salts = F.ceil(F.col("count") / totals["rows_per_salt"])
+    return loads.select("_bucket", salts.alias("_salts")).where("_salts > 1")
+
+
+def _salted(facts: DataFrame, side: DataFrame, bucket: Column, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Spread hot keys of the facts over several salts, and repeat their side rows for each.
 
     A fact's salt is its input partition. That splits even identical rows, and a retried task
     assigns the same salts again.
     """
-    bucket = _key_bucket(facts, keys)
-    loads, totals = measure(facts.groupBy(bucket.alias("_bucket")).count(), rows="sum(count)")
-    rows_per_salt = max((totals["rows"] or 0) / (2 * tasks), 1.0)
-    hot = loads.where(F.col("count") > rows_per_salt).select(
-        "_bucket", F.ceil(F.col("count") / rows_per_salt).alias("_salts")
-    )
 
     def with_salt(rows: DataFrame, salt: str) -> DataFrame:
         marked = rows.withColumn("_bucket", bucket).join(F.broadcast(hot), "_bucket", "left")

@@ -44,6 +44,7 @@ def week_multipliers(counts: DataFrame) -> DataFrame:
 
 
 def temporal_multipliers(bike_crashes: DataFrame) -> DataFrame:
+    """The time factor: a multiplier of 2 marks an hour of the week with twice the mean crashes."""
     return week_multipliers(week_cell_counts(bike_crashes))
 
 

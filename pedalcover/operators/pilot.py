@@ -20,6 +20,7 @@ _IS_PAID = "claim_status = 'paid'"
 
 
 def insured_rides(policies: DataFrame) -> DataFrame:
+    """Each ride_id that has a policy, once."""
     return policies.select("ride_id").dropna().distinct()
 
 

@@ -79,10 +79,12 @@ class Study:
 
     @_once
     def months(self) -> int:
+        """The number of monthly archives in the trip log."""
         return portfolio.months_covered(self.trips)
 
     @_once
     def routes(self) -> DataFrame:
+        """Trips per directed pair of station IDs."""
         return materialize(trips.route_counts(self.trips))
 
     @_once
@@ -96,6 +98,7 @@ class Study:
 
     @_once
     def bike_ids(self) -> DataFrame:
+        """The collisions with a bicycle in the vehicle table."""
         return materialize(crashes.bike_collision_ids(self.table("crash_vehicles")))
 
     @_once
@@ -129,12 +132,14 @@ class Study:
 
     @_once
     def local_risk(self) -> DataFrame:
+        """Stations with their crash exposure and local score."""
         return materialize(
             station_risk.local_risk(*self.together("stations", "crash_facts"), self.rules)
         )
 
     @_once
     def station_risk(self) -> DataFrame:
+        """Stations with their local, destination and blended scores."""
         return materialize(
             station_risk.with_destination_risk(*self.together("local_risk", "routes"), self.rules)
         )
@@ -146,18 +151,22 @@ class Study:
 
     @_once
     def temporal(self) -> DataFrame:
+        """The multiplier of each hour and weekday."""
         return materialize(multipliers.temporal_multipliers(self.crash_facts.where("is_bike_crash")))
 
     @_once
     def weather_hours(self) -> DataFrame:
+        """The weather flags of every hour of the year."""
         return materialize(multipliers.hourly_weather(self.table("weather_hours"), self.scope.year))
 
     @_once
     def model(self) -> PricingModel:
+        """The pricing model, fitted on all trips."""
         return PricingModel.fit(self.trips, *self.together("station_risk", "temporal"), self.tariff)
 
     @_once
     def priced_trips(self) -> DataFrame:
+        """The trips from known stations, with their factors and premium. They are not staged."""
         return self.model.price(self.trips)
 
     @_once

@@ -13,6 +13,7 @@ from pedalcover.operators.grids import calendar_days, fill_grid, week_matrix
 
 
 def casualty_totals(bike_crashes: DataFrame) -> DataFrame:
+    """One row: the crashes, and the cyclists injured and killed in them."""
     return bike_crashes.agg(
         *named(
             bike_crashes="count(*)",
@@ -23,6 +24,7 @@ def casualty_totals(bike_crashes: DataFrame) -> DataFrame:
 
 
 def by_borough(bike_crashes: DataFrame) -> DataFrame:
+    """Crashes without a borough count as UNKNOWN."""
     return _crash_counts(bike_crashes.fillna("UNKNOWN", ["borough"]), "borough")
 
 
@@ -32,6 +34,7 @@ def by_hour(dated_bike_crashes: DataFrame) -> DataFrame:
 
 
 def by_weekday(dated_bike_crashes: DataFrame) -> DataFrame:
+    """Crashes per weekday that has any, with its label."""
     return _crash_counts(dated_bike_crashes, "day_of_week").select(
         "day_of_week", times.day_label("day_of_week").alias("day_label"), "crash_count"
     )

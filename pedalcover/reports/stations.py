@@ -87,6 +87,7 @@ def risk_map(tiered: DataFrame) -> DataFrame:
 
 
 def top_risk_stations(station_risk: DataFrame, k: int = 10) -> DataFrame:
+    """The k highest blended scores with the crash figures behind them; ties go by station ID."""
     figures = station_risk.select(
         "station_id",
         "name",
@@ -100,6 +101,7 @@ def top_risk_stations(station_risk: DataFrame, k: int = 10) -> DataFrame:
 
 
 def score_histogram(station_risk: DataFrame, bins: int = 30) -> DataFrame:
+    """The blended scores in bins of equal width."""
     return histogram(station_risk, "risk_score", bins).withColumnRenamed("count", "station_count")
 
 

@@ -60,6 +60,7 @@ def weekday_profile(clean: DataFrame) -> DataFrame:
 
 
 def top_start_stations(clean: DataFrame, k: int = 20) -> DataFrame:
+    """The k start names with the most trips. Rides without a name count as one more name."""
     counts = clean.groupBy("start_station_name").agg(*named(trip_count="count(*)"))
     return top_k(counts, [F.desc("trip_count"), F.asc_nulls_last("start_station_name")], k)
 

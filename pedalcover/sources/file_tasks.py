@@ -45,6 +45,7 @@ class Storage:
         self._archive: tuple[str, zipfile.ZipFile] | None = None
 
     def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
+        """Arrow's file system for a URI, and the path within it."""
         parts = urlsplit(uri)
         host, path = (parts.scheme, parts.netloc), unquote(parts.path)
         if host not in self._systems:

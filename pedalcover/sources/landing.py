@@ -111,6 +111,7 @@ class CsvLoad:
         return text.selectExpr(*map(_typed, fields), "file_path", "member_name")
 
     def rejected_records(self) -> DataFrame:
+        """The raw text of each rejected record of an undamaged file, with where it stood."""
         return self._sound.where("record IS NOT NULL").select("file_path", "member_name", "record")
 
     def damaged_files(self) -> DataFrame:

@@ -107,6 +107,7 @@ class Draft(Snapshot):
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, writing them side by side."""
         concurrently(self.spark, *(partial(self.replace, *entry) for entry in tables.items()))
 
     def derive(self, source: DataFrame, tables: Mapping[str, Callable[[DataFrame], DataFrame]]) -> None:
@@ -169,9 +170,11 @@ class Store:
         self._commits = Folder(spark, f"{self.folder}/_commits")
 
     def exists(self) -> bool:
+        """Whether anything has been committed."""
         return self._commits.has(_commit_name(1))
 
     def latest(self) -> Snapshot:
+        """The newest commit. It stays readable, unchanged, after later ones."""
         number = self._last_commit()
         if not number:
             raise FileNotFoundError(f"nothing has been saved in {self.folder}; run its job first")

@@ -29,5 +29,6 @@ def quote_rides(
 
 
 def read_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """The quotes of all completed batches."""
     schema = ", ".join(f"{name} {kind}" for name, kind in _QUOTE.items())
     return spark.read.schema(schema).parquet(f"{folder}/quotes")

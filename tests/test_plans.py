@@ -7,6 +7,8 @@ import re
 import pytest
 
 from pedalcover.operators import station_risk, trips
+from pedalcover.operators.joins import lookup_join
+from pedalcover.operators.stations import trips_from_stations
 from pedalcover.plans.study import Study
 from pedalcover.reports import premiums
 from pedalcover.reports import trips as trip_reports
@@ -67,5 +69,11 @@ def test_the_radius_join_leaves_crashes_in_place(study, plan):
     assert shuffles(text) == 0
 
 
-def test_a_lookup_over_the_limit_is_shuffled_with_a_salt(study, plan, no_broadcast):
-    assert re.search(r"hashpartitioning\(.*_salt", plan(station_risk.crash_pairs(study.crash_facts, study.stations)))
+def test_a_lookup_over_the_limit_is_shuffled_and_salted_only_for_a_hub(study, plan, no_broadcast):
+    by_station = plan(trips_from_stations(study.trips, study.stations).select("member_casual"))
+    assert re.search(r"hashpartitioning\(start_station_id.*_salt", by_station)
+    assert columns_read(by_station) == {"start_station_id", "start_lat", "start_lng", "member_casual"}
+
+    by_ride = plan(lookup_join(study.trips, study.ride_outcomes, ["ride_id"], ["paid_cents"]))
+    assert shuffles(by_ride) == 2
+    assert "_salt" not in by_ride and "Broadcast" not in by_ride
