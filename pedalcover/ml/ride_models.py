@@ -53,17 +53,16 @@ def train_proximity_model(
         priced.where("started_at IS NOT NULL"),
         bike_history.where(F.year("crash_dt") == cutoff.year),
         rule,
-        known_near=before("crash_dt", cutoff),
+        only_if=f"{before('crash_dt', cutoff)} OR NOT {before('started_at', cutoff)}",
     )
     rides = stage_table(
-        labelled.selectExpr(
+        labelled.select(
             *PREDICTION_COLUMNS,
             "start_station_id",
             "end_station_id",
             "member_casual",
             "rideable_type",
             "accident_proximal",
-            "int(known_near > 0) AS known_label",
         )
     )
     is_training = F.expr(before("started_at", cutoff))
@@ -78,7 +77,7 @@ def train_proximity_model(
         draft.derive(known_crashes, dict(zip(_FEATURE_TABLES, builders, strict=True)))
         described = _with_features(draft, rides, cutoff)
         classifiers.fit(
-            draft, kind, described.where(is_training), features.PROXIMITY_FEATURES, "known_label"
+            draft, kind, described.where(is_training), features.PROXIMITY_FEATURES, "accident_proximal"
         )
         draft.figures["cutoff"] = cutoff.isoformat()
         held_out = described.where(~is_training).select(

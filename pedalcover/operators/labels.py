@@ -39,11 +39,11 @@ def endpoint_matches(
 
 
 def with_crashes_near(
-    trips: DataFrame, bike_crashes: DataFrame, rule: Proximity = Proximity(), **subsets: str
+    trips: DataFrame, bike_crashes: DataFrame, rule: Proximity = Proximity(), only_if: str = "true"
 ) -> DataFrame:
     """Add crashes_near, the distinct crashes near either end, and the label accident_proximal.
 
-    Each keyword adds one more count, of the crashes that meet a SQL condition on crash_dt.
+    `only_if` is a further SQL condition on crash_dt and the times of the ride.
     Identical journeys, and crashes at one place and minute, are matched only once.
     """
     trips = with_parsed_times(trips, "started_at", "ended_at")
@@ -51,16 +51,17 @@ def with_crashes_near(
     journeys = trips.select(*_JOURNEY).distinct()
     pairs = endpoint_matches(endpoints(journeys, *_JOURNEY), sites, ["crashes"], rule)
 
+    # A crash near both ends is counted at the start only, so plain sums count distinct crashes.
     near_start = times.within_seconds("started_at", "crash_dt", rule.window_s) & (
         geo.great_circle_m("start_lat", "start_lng", "site_lat", "site_lng") <= rule.radius_m
     )
-    counts = {"crashes_near": "true", **subsets}
     hits = (
         pairs.where(F.col("is_start") | ~near_start.eqNullSafe(True))
+        .where(only_if)
         .groupBy(*_JOURNEY)
-        .agg(*named(**{name: f"sum(IF({test}, crashes, 0))" for name, test in counts.items()}))
+        .agg(*named(crashes_near="sum(crashes)"))
     )
-    labelled = lookup_join(trips, hits, _JOURNEY, list(counts), "left", null_safe=True)
-    return labelled.fillna(0, list(counts)).withColumn(
+    labelled = lookup_join(trips, hits, _JOURNEY, ["crashes_near"], "left", null_safe=True)
+    return labelled.fillna(0, ["crashes_near"]).withColumn(
         "accident_proximal", F.expr("int(crashes_near > 0)")
     )

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from pedalcover.plans import sql
@@ -16,11 +17,12 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 
 def run_sql(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
+    """The tables go in through Arrow: DuckDB trusts Parquet's min and max, which leave out NaN."""
     connection = duckdb.connect()
     for table in TABLE_SCHEMAS:
         path = Path(data_dir, f"{table}.parquet")
         if path.exists():
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).to_view(table)
+            connection.from_arrow(pq.read_table(path)).to_table(table)
     return connection.sql(sql.statement(name))
 
 

@@ -24,7 +24,7 @@ from pedalcover.operators.crashes import with_crash_time
 from pedalcover.operators.pilot import ride_outcomes
 from pedalcover.plans.study import Study
 from pedalcover.sources.store import Store
-from tests.building import bike_crash, frame, trip
+from tests.building import add_file, bike_crash, frame, trip
 from tests.comparing import assert_same_rows, run_sql
 
 HELD_OUT = "started_at >= '2025-10-01'"
@@ -97,6 +97,15 @@ def test_later_crashes_change_labels_but_no_probability(small, tmp_path):
     assert_same_rows(blind.select("ride_id", "probability"), full.select("ride_id", "probability"))
 
 
+def test_a_crash_just_after_the_cutoff_labels_no_training_ride(spark, tmp_path):
+    add_file(tmp_path, "trips", [trip(at="2025-09-30 23:55:00"), trip(at="2025-10-01 00:00:00")])
+    add_file(tmp_path, "crashes", [bike_crash("A", "10/01/2025", "0:00")])
+    add_file(tmp_path, "crash_vehicles", [])
+    saved = train(Study(spark, str(tmp_path)), tmp_path / "model", LOGISTIC)
+    one_negative_ride = 0.5 / 2
+    assert saved.read("predictions").select("accident_proximal", "probability").collect() == [(1, one_negative_ride)]
+
+
 def test_without_anything_to_learn_from_the_model_is_a_constant(small, tmp_path):
     one_label = train(small, tmp_path / "a", BOOSTED, small.bike_history.where("false"))
     no_rides = train(small, tmp_path / "b", LOGISTIC, cutoff=date(2020, 1, 1))

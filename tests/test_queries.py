@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 import pytest
 
@@ -71,3 +71,15 @@ def test_results_hold_when_no_table_fits_in_memory(spark, hostile_dir, no_broadc
     ]
     for comparison in compare_all(spark, names, hostile_dir).values():
         comparison.result()
+
+
+def test_results_hold_when_shuffle_output_keeps_getting_lost(spark, hostile_dir, either_join):
+    """Forgetting an executor's map output is how Spark reacts to losing that executor."""
+    outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    names = ["crash_proximity_labels", "risk_concentration", "merge_crash_amendments", "rider_multipliers"]
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(compare_all, spark, names, hostile_dir)
+        while wait([running], timeout=1.5).not_done:
+            outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+    for comparison in running.result().values():
+        comparison.result()
