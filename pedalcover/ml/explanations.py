@@ -59,7 +59,9 @@ def explain(saved: Snapshot, predictions: DataFrame) -> DataFrame:
         for feature in leaf.conditions:
             terms[feature].append(_effect_sql(leaf, feature))
     effects = {f"{name}_effect": F.expr(_sum_sql(terms[name])) for name in features}
-    cases = predictions.select(*features).distinct().withColumns(effects)
+    # Distinct cases are few bytes but much arithmetic, so they are spread by count, not by size.
+    tasks = saved.spark.sparkContext.defaultParallelism
+    cases = predictions.select(*features).distinct().repartition(tasks, *features).withColumns(effects)
 
     sizes = ", ".join(f"(abs({name}_effect), '{name}')" for name in features)
     return lookup_join(predictions, cases, features, list(effects)).withColumns(

@@ -18,7 +18,9 @@ from pedalcover.operators.joins import lookup_join
 from pedalcover.operators.staging import materialize, size_of, stage_table
 
 GROUP_LIMIT_SETTING = "spark.pedalcover.quantileGroupRows"
-DEFAULT_GROUP_LIMIT = 200_000
+
+# Up to about this many values, one task is quicker than the extra jobs that narrowing takes.
+DEFAULT_GROUP_LIMIT = 500_000
 
 _SLICES_PER_QUANTILE = 32
 
@@ -50,21 +52,17 @@ def exact_quantiles(
     A row stands for `weight` equal rows. Null values are ignored and null keys form a group.
     """
     rows = materialize(rows)
-    if not _has_long_group(rows, by, len(quantiles)):
+    levels = _levels(quantiles)
+    long_groups = _long_groups(rows, by, levels)
+    if long_groups is None:
         return _percentiles(rows, by, quantiles, weight, aggregates)
-
-    keys = list(by) or ["_all"]
-    rows = rows.withColumn("_all", F.lit(0))
-    result = rows.groupBy(*keys).agg(*named(_rows="count(*)", **aggregates))
-    for column in dict.fromkeys(quantile.column for quantile in quantiles.values()):
-        wanted = {n: Quantile("_value", q.level) for n, q in quantiles.items() if q.column == column}
-        values = rows.groupBy(*keys, F.col(column).cast("double").alias("_value"))
-        counts = stage_table(values.agg(*named(_weight=f"sum({weight})")).where("_value IS NOT NULL"))
-        while _has_long_group(counts, keys, len(quantiles)):
-            counts = stage_table(_narrowed(counts, keys, [q.level for q in wanted.values()]))
-        found = _percentiles(counts, keys, wanted, "_weight", {})
-        result = lookup_join(materialize(result), found, keys, list(wanted), "left", null_safe=True)
-    return result.select(*by, *quantiles, *aggregates)
+    if not by:
+        one_group = rows.withColumn("_all", F.lit(0))
+        return _select(one_group, ["_all"], quantiles, weight, aggregates).drop("_all")
+    short, long = (lookup_join(rows, long_groups, by, how=how, null_safe=True) for how in ("anti", "semi"))
+    return _percentiles(short, by, quantiles, weight, aggregates).unionByName(
+        _select(long, by, quantiles, weight, aggregates)
+    )
 
 
 def values_at_ranks(counts: DataFrame, value: str, **ranks: str) -> DataFrame:
@@ -98,7 +96,7 @@ def _percentiles(
     Their rows are already distinct, so partial percentiles would shrink nothing and cost more to
     ship than the rows. Asking for all levels at once lets a column's quantiles share one buffer.
     """
-    levels = sorted({quantile.level for quantile in quantiles.values()})
+    levels = _levels(quantiles)
     all_levels = f"array({', '.join(f'{level}D' for level in levels)})"
     picks = {
         name: f"percentile({q.column}, {all_levels}, {weight})[{levels.index(q.level)}]"
@@ -108,13 +106,44 @@ def _percentiles(
     return gathered.groupBy(*by).agg(*named(**picks, **aggregates))
 
 
-def _has_long_group(rows: DataFrame, keys: Sequence[str], quantile_count: int) -> bool:
+def _select(
+    rows: DataFrame,
+    by: Sequence[str],
+    quantiles: Mapping[str, Quantile],
+    weight: str,
+    aggregates: Mapping[str, str],
+) -> DataFrame:
+    """Aggregate long groups, narrowing the values of all their columns together until they are short."""
+    columns = dict.fromkeys(quantile.column for quantile in quantiles.values())
+    stacked = ", ".join(f"'{column}', double({column})" for column in columns)
+    keys, levels = [*by, "_column"], _levels(quantiles)
+    counts = materialize(
+        rows.selectExpr("*", f"stack({len(columns)}, {stacked}) AS (_column, _value)")
+        .where("_value IS NOT NULL")
+        .groupBy(*keys, "_value")
+        .agg(*named(_weight=f"sum({weight})"))
+    )
+    while _long_groups(counts, keys, levels) is not None:
+        counts = stage_table(_narrowed(counts, keys, levels))
+
+    picks = {name: Quantile(f"IF(_column = '{q.column}', _value, NULL)", q.level) for name, q in quantiles.items()}
+    found = _percentiles(counts, by, picks, "_weight", {})
+    groups = materialize(rows.groupBy(*by).agg(*named(_length="count(*)", **aggregates)))
+    return lookup_join(groups, found, by, list(quantiles), "left", null_safe=True).select(*by, *quantiles, *aggregates)
+
+
+def _levels(quantiles: Mapping[str, Quantile]) -> list[float]:
+    return sorted({quantile.level for quantile in quantiles.values()})
+
+
+def _long_groups(rows: DataFrame, keys: Sequence[str], levels: Sequence[float]) -> DataFrame | None:
+    """The groups, if any, with more rows than the limit. Narrowing needs a limit above its slices."""
     setting = rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT))
-    limit = max(int(setting), 2 * _SLICES_PER_QUANTILE * quantile_count)
+    limit = max(int(setting), 2 * _SLICES_PER_QUANTILE * len(levels))
     if size_of(rows).rows <= limit:
-        return False
-    lengths = rows.groupBy(*keys).agg(*named(_length="count(*)"))
-    return not lengths.where(F.col("_length") > limit).isEmpty()
+        return None
+    found = materialize(rows.groupBy(*keys).agg(*named(_length="count(*)")).where(f"_length > {limit}"))
+    return found if size_of(found).rows else None
 
 
 def _narrowed(counts: DataFrame, keys: list[str], levels: Sequence[float]) -> DataFrame:

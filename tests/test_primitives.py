@@ -102,6 +102,13 @@ def test_exact_quantiles_do_not_depend_on_narrowing(spark, configure, group_limi
     }
 
 
+def test_a_long_group_without_values_keeps_its_row(spark, configure):
+    configure(GROUP_LIMIT_SETTING, 0)
+    rows = frame(spark, "key string, v double", 500 * [("blank", None)] + [("short", 1.0)])
+    found = exact_quantiles(rows, ["key"], {"middle": median("v")}, n="count(*)")
+    assert_same_rows(found, [("blank", None, 500), ("short", 1.0, 1)])
+
+
 def mercator_m(lat1, lng1, lat2, lng2):
     def project(lat, lng):
         return 6378137 * math.radians(lng), 6378137 * math.asinh(math.tan(math.radians(lat)))
