@@ -61,9 +61,8 @@ def balanced_join(
     if side_bytes <= limit:
         side = F.broadcast(side)
     elif not facts.isStreaming:
-        tasks = int(settings.get("spark.sql.shuffle.partitions"))
-        bucket = _key_bucket(facts, keys)
-        hot = _hot_buckets(facts, bucket, tasks)
+        bucket = key_bucket(facts, keys)
+        hot = hot_buckets(facts, bucket)
         if hot is not None:
             facts, side = _salted(facts, side, bucket, hot)
             keys = [*keys, "_salt"]
@@ -90,15 +89,21 @@ def with_totals(rows: DataFrame, by: Sequence[str] = (), **totals: str) -> DataF
     return rows.withColumns({f.name: F.lit(values[f.name]).cast(f.dataType) for f in fields})
 
 
-def _as_mapping(names: Names) -> Mapping[str, str]:
-    return names if isinstance(names, Mapping) else {name: name for name in names}
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def key_bucket(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """Hash keys in the facts' types, so that both sides agree on the bucket of equal keys."""
+    typed = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
+    return F.pmod(F.xxhash64(*typed), F.lit(_KEY_BUCKETS))
 
 
-def _hot_buckets(facts: DataFrame, bucket: Column, tasks: int) -> DataFrame | None:
-    """The buckets, if any, with over half a task's fair share of rows, and the salts each needs."""
+def hot_buckets(facts: DataFrame, bucket: Column) -> DataFrame | None:
+    """Each `_bucket`, if any, with over half a task's fair share of rows, and the `_salts` it needs."""
     loads, totals = measure(
         facts.groupBy(bucket.alias("_bucket")).count(),
-        rows_per_salt=f"greatest(sum(count) / {2 * tasks}, 1D)",
+        rows_per_salt=f"greatest(sum(count) / {2 * shuffle_tasks(facts)}, 1D)",
         heaviest="coalesce(max(count), 0)",
     )
     if totals["heaviest"] <= totals["rows_per_salt"]:
@@ -107,6 +112,10 @@ def _hot_buckets(facts: DataFrame, bucket: Column, tasks: int) -> DataFrame | No
     return loads.select("_bucket", salts.alias("_salts")).where("_salts > 1")
 
 
+def _as_mapping(names: Names) -> Mapping[str, str]:
+    return names if isinstance(names, Mapping) else {name: name for name in names}
+
+
 def _salted(facts: DataFrame, side: DataFrame, bucket: Column, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Spread hot keys of the facts over several salts, and repeat their side rows for each.
 
@@ -122,9 +131,3 @@ def _salted(facts: DataFrame, side: DataFrame, bucket: Column, hot: DataFrame) -
         with_salt(facts, "pmod(spark_partition_id(), coalesce(_salts, 1))"),
         with_salt(side, "explode(sequence(0L, coalesce(_salts, 1) - 1))"),
     )
-
-
-def _key_bucket(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """Hash keys in the facts' types, so that both sides agree on the bucket of equal keys."""
-    typed = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
-    return F.pmod(F.xxhash64(*typed), F.lit(_KEY_BUCKETS))
