@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -67,12 +68,7 @@ def measure(frame: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a frame to a new Parquet folder and return the measured table."""
-
-    def write(observed: DataFrame) -> DataFrame:
-        observed.write.parquet(path)
-        return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-    return _observed(frame, {}, write)[0]
+    return _observed(frame, {}, partial(_written, path))[0]
 
 
 def stage_table(frame: DataFrame) -> DataFrame:
@@ -83,6 +79,11 @@ def stage_table(frame: DataFrame) -> DataFrame:
     return write_table(frame, scratch_folder(frame.sparkSession, "table"))
 
 
+def measure_table(frame: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage a frame as Parquet and evaluate SQL aggregates over all of it in the same pass."""
+    return _observed(frame, totals, partial(_written, scratch_folder(frame.sparkSession, "table")))
+
+
 def size_of(frame: DataFrame) -> Size:
     """The size of a frame that materialize, measure or a table reader returned."""
     return _sizes[frame]
@@ -101,6 +102,11 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+def _written(path: str, frame: DataFrame) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _observed(
     frame: DataFrame, totals: dict[str, str], store: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, dict[str, Any]]:
