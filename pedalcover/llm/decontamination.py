@@ -20,15 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pedalcover.llm.kernels.fm_index import FMIndex
-from pedalcover.llm.kernels.words import LOWER_ALPHANUMERIC, Words, merged_spans, spread, text_slabs
+from pedalcover.llm.kernels.words import LOWER_ALPHANUMERIC, SPANS, Words, merged_spans, spread, text_slabs
 from pedalcover.llm.rows import column, staged_rows, text_or_empty, unused_name
 from pedalcover.operators.ranking import with_running_totals
 from pedalcover.operators.staging import measure, stage_table
 
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_FINDINGS = pa.struct(
-    {"n_words": pa.int64(), "spans": _SPANS, "item_ids": pa.list_(pa.string()), "rest": pa.binary()}
-)
+_FINDINGS = pa.struct({"n_words": pa.int64(), "spans": SPANS, "item_ids": pa.list_(pa.string()), "rest": pa.binary()})
 
 # Symbol 1 ends each document, so that no phrase is found across two. Words are numbered after it.
 _END_OF_TEXT, _FIRST_WORD = 1, 2
@@ -109,15 +106,16 @@ def _words(texts: pa.Array) -> Words:
 
 def _phrases(items: Sequence[Row], window: int) -> _Phrases:
     words = _words(pa.array([item.text for item in items], pa.binary()).view(pa.string()))
+    vocabulary, word_ids = words.encoded()
     places, item_ids = {}, defaultdict(set)
     for item, first, end in zip(items, words.bounds.tolist(), words.bounds[1:].tolist()):
         length = min(window, end - first)
         for start in range(first, end - length + 1) if length else ():
-            phrase = words.ids[start : start + length].tobytes()
+            phrase = word_ids[start : start + length].tobytes()
             places[phrase] = (start, start + length)
             item_ids[phrase].add(item.item_id)
     starts, ends = np.array(list(places.values()), np.int64).reshape(-1, 2).T
-    return _Phrases(words.vocabulary, words.ids, starts, ends, [tuple(ids - {None}) for ids in item_ids.values()])
+    return _Phrases(vocabulary, word_ids, starts, ends, [tuple(ids - {None}) for ids in item_ids.values()])
 
 
 def _searcher(phrases: Broadcast, shard_bytes: int) -> Callable[..., Column]:
@@ -136,7 +134,7 @@ def _search_shard(texts: pa.Array, phrases: _Phrases, earlier: pa.Array) -> pa.A
     """The findings of earlier blocks for each text, extended by this block's."""
     words = _words(texts)
     first_words, phrase_numbers = _occurrences(words, phrases)
-    last_words = first_words + (phrases.ends - phrases.starts)[phrase_numbers]
+    hit_spans = np.column_stack([first_words, first_words + (phrases.ends - phrases.starts)[phrase_numbers]])
     cuts = np.searchsorted(first_words, words.bounds)
     findings = [
         found or {"n_words": count, "spans": [], "item_ids": []}
@@ -144,20 +142,20 @@ def _search_shard(texts: pa.Array, phrases: _Phrases, earlier: pa.Array) -> pa.A
     ]
     for text in np.flatnonzero(np.diff(cuts)):
         found, hits, base = findings[text], slice(cuts[text], cuts[text + 1]), words.bounds[text]
-        known = np.array([(span["start"], span["end"]) for span in found["spans"]], np.int64).reshape(-1, 2) + base
-        starts, ends = merged_spans(np.append(first_words[hits], known[:, 0]), np.append(last_words[hits], known[:, 1]))
-        kept = zip([words.offsets[text], *words.ends[ends - 1]], [*words.starts[starts], words.offsets[text + 1] - 1])
+        known = np.array([(span["start"], span["end"]) for span in found["spans"]], np.int64).reshape(-1, 2)
+        starts, ends = merged_spans(*np.vstack([known, hit_spans[hits] - base]).T)
         items = (phrases.item_ids[phrase] for phrase in np.unique(phrase_numbers[hits]))
-        found["spans"] = list(zip((starts - base).tolist(), (ends - base).tolist()))
+        found["spans"] = list(zip(starts.tolist(), ends.tolist()))
         found["item_ids"] = sorted(set(found["item_ids"]).union(*items))
-        found["rest"] = b"".join(words.data[start:end] for start, end in kept)
+        found["rest"] = words.without(text, starts, ends)
     return pa.array(findings, _FINDINGS)
 
 
 def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the phrase of every occurrence in a shard, in the order of the text."""
-    index = FMIndex(np.insert(words.ids + _FIRST_WORD, words.bounds[1:], _END_OF_TEXT))
-    symbols = pc.add(pc.index_in(phrases.vocabulary, words.vocabulary), _FIRST_WORD).fill_null(-1).to_numpy()
+    vocabulary, word_ids = words.encoded()
+    index = FMIndex(np.insert(word_ids + _FIRST_WORD, words.bounds[1:], _END_OF_TEXT))
+    symbols = pc.add(pc.index_in(phrases.vocabulary, vocabulary), _FIRST_WORD).fill_null(-1).to_numpy()
     phrase_numbers, rows = spread(*index.search(symbols[phrases.word_ids], phrases.starts, phrases.ends))
     positions = index.locate(rows)
     text_ends = words.bounds[1:] + np.arange(len(words.counts))

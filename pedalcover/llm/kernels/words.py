@@ -18,12 +18,14 @@ def byte_class(pattern: bytes) -> bytes:
 NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 LOWER_ALPHANUMERIC = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 
+SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+
 
 class Words:
     """The words of several texts, laid end to end.
 
-    Word i is `data[starts[i]:ends[i]]`, or `vocabulary[ids[i]]`. Text t begins at byte `offsets[t]`,
-    is followed by one added space, and holds the words from `bounds[t]` up to `bounds[t + 1]`.
+    Word i is `data[starts[i]:ends[i]]`. Text t begins at byte `offsets[t]`, is followed by one added
+    space, and holds the words from `bounds[t]` up to `bounds[t + 1]`.
     """
 
     def __init__(self, texts: pa.Array, word_bytes: bytes) -> None:
@@ -33,14 +35,23 @@ class Words:
         self.data = spaced.buffers()[2][: self.offsets[-1]].to_pybytes()
 
         inside = np.frombuffer(self.data.translate(word_bytes), np.bool_)
-        edges = np.flatnonzero(np.diff(inside, prepend=False))
-        self.starts, self.ends = edges[0::2], edges[1::2]
+        self._edges = np.flatnonzero(np.diff(inside, prepend=False))
+        self.starts, self.ends = self._edges[0::2], self._edges[1::2]
         self.bounds = np.searchsorted(self.starts, self.offsets)
 
-        buffers = [None, pa.py_buffer(np.append(edges, len(self.data))), pa.py_buffer(self.data)]
-        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges), buffers)
-        encoded = words_and_gaps.take(np.arange(0, len(edges), 2)).dictionary_encode()
-        self.vocabulary, self.ids = encoded.dictionary, encoded.indices.to_numpy()
+    def encoded(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words, and the number of each word among them."""
+        buffers = [None, pa.py_buffer(np.append(self._edges, len(self.data))), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(self._edges), buffers)
+        encoded = words_and_gaps.take(np.arange(0, len(self._edges), 2)).dictionary_encode()
+        return encoded.dictionary, encoded.indices.to_numpy()
+
+    def without(self, text: int, starts: np.ndarray, ends: np.ndarray) -> bytes:
+        """One text with ordered spans of its own word numbers cut out. What lies around them stays."""
+        base = self.bounds[text]
+        resumes = [self.offsets[text], *self.ends[base + ends - 1]]
+        stops = [*self.starts[base + starts], self.offsets[text + 1] - 1]
+        return b"".join(self.data[resume:stop] for resume, stop in zip(resumes, stops))
 
     @property
     def counts(self) -> np.ndarray:

@@ -11,12 +11,30 @@ from pyspark.sql import functions as F
 from pedalcover.llm import recipe
 from pedalcover.llm.chat import format_chats
 from pedalcover.llm.exact_dedup import collapse_spaces, mark_exact_duplicates
+from pedalcover.llm.html_extraction import extract_main_text
 from pedalcover.llm.recipe import read_corpus_table
 from pedalcover.llm.rows import text_or_empty
+from pedalcover.llm.substring_dedup import remove_repeated_spans
 
 RECORD_OVERHEAD_BYTES = 16
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of earlier ones, and a digest of those left."""
+    cut = remove_repeated_spans(read_corpus_table(spark, data_dir, "documents"), recipe.REPEAT_WORDS)
+    return cut.select(
+        "doc_id",
+        "n_words",
+        _words_in("removed_spans").alias("n_removed"),
+        F.sha2(F.trim(collapse_spaces(F.col("kept_text"))), 256).alias("kept_sha256"),
+    )
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good text, and whether its label was held out."""
+    return _predictions(recipe.with_quality_score(read_corpus_table(spark, data_dir, "documents"), data_dir), "quality")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text, white space aside."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -24,6 +42,23 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the first document of its group of near copies."""
+    marked = recipe.with_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+    return marked.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was held out."""
+    return _predictions(recipe.with_toxicity_score(read_corpus_table(spark, data_dir, "documents"), data_dir), "toxic")
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, and its source's target."""
     plan = recipe.planned_mix(read_corpus_table(spark, data_dir, "documents"))
@@ -62,5 +97,10 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _predictions(scored: DataFrame, label: str) -> DataFrame:
+    predicted = (F.col("score") >= recipe.SCORE_THRESHOLD).cast("int")
+    return scored.select("doc_id", recipe.is_held_out(label).alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _words_in(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

@@ -2,25 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcover.llm.decontamination import mark_contamination
 from pedalcover.llm.mixing import cyclic_weights, letter_share, plan_mix
+from pedalcover.llm.quality import fit_quality
 from pedalcover.llm.sharding import shuffle_into_shards
+from pedalcover.llm.simhash import mark_near_duplicates
+from pedalcover.llm.toxicity import fit_toxicity
 from pedalcover.sources.tables import table_path
 
+REPEAT_WORDS = 13
+SCORE_THRESHOLD = 0.3
+SHINGLE_WORDS = 4
+MAX_BIT_DISTANCE = 4
 BENCHMARK_WINDOW_WORDS = 10
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 SHARDS = 40
 
+# By label: the number of folds, and the fold whose labels are held out of fitting.
+HELD_OUT_FOLDS = {"quality": (5, 0), "toxic": (4, 2)}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_held_out(label: str) -> Column:
+    """Whether a row's label is kept from the classifier. A null id has no fold and no label."""
+    folds, held_out = HELD_OUT_FOLDS[label]
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(held_out)
+
+
+def with_quality_score(docs: DataFrame, data_dir: str) -> DataFrame:
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return fit_quality(docs, labels.where(~is_held_out("quality"))).score(docs)
+
+
+def with_toxicity_score(docs: DataFrame, data_dir: str) -> DataFrame:
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity(docs, labels.where(~is_held_out("toxic"))).score(docs)
+
+
+def with_near_duplicates(docs: DataFrame) -> DataFrame:
+    return mark_near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
+
+
 def with_contamination(docs: DataFrame, data_dir: str) -> DataFrame:
     benchmark = read_corpus_table(docs.sparkSession, data_dir, "benchmark")
     return mark_contamination(docs, benchmark, BENCHMARK_WINDOW_WORDS)

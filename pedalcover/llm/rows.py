@@ -7,9 +7,10 @@ hash of the content, which keeps rows apart that share an id or have none.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalcover.operators.staging import size_of, stage_table, with_size
@@ -17,6 +18,8 @@ from pedalcover.operators.staging import size_of, stage_table, with_size
 KEY = ["doc_id", "variant"]
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
@@ -55,6 +58,17 @@ def staged_rows(rows: DataFrame) -> DataFrame:
     return with_size(staged.toDF(*rows.columns), size_of(staged))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files as it ends. For steps whose results are staged anyway."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Add the named fields of a struct as columns."""
     held = unused_name(rows, "_fields")
