@@ -37,6 +37,9 @@ DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _MAX_DEPTH = 60
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# Python refuses to convert thousands of digits, so such a character reference is shortened to an equivalent.
+_ENDLESS_REFERENCE = re.compile(r"&#([0-9]{10,})")
+
 
 @dataclass(eq=False)
 class Node:
@@ -141,7 +144,7 @@ class _TreeBuilder(HTMLParser):
 def parse(html: str) -> Node:
     """Read any text as HTML. Elements nested deeper than a limit lose their structure but not their text."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_ENDLESS_REFERENCE.sub(lambda number: f"&#0{number[1].lstrip('0')[:9]}", html))
     builder.close()
     builder.end_block()
     return _tidied(builder.stack[0].node, 0)
@@ -156,7 +159,7 @@ def _wraps_the_page(suspect: Node, chars_outside: int) -> bool:
     tags = {node.tag for node in suspect.walk()}
     is_titled = "h1" in tags and "p" in tags
     holds_article = is_titled or "main" in tags or "article" in tags and not chars_outside
-    return holds_article and _plain_chars(suspect) > chars_outside
+    return holds_article and any(_plain_chars(node) > chars_outside for node in suspect.walk() if node.suspect)
 
 
 def _tidied(node: Node, chars_outside: int) -> Node:
