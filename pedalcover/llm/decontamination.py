@@ -145,7 +145,7 @@ def _search_shard(texts: pa.Array, phrases: _Phrases, earlier: pa.Array) -> pa.A
         known = np.array([(span["start"], span["end"]) for span in found["spans"]], np.int64).reshape(-1, 2)
         starts, ends = merged_spans(*np.vstack([known, hit_spans[hits] - base]).T)
         items = (phrases.item_ids[phrase] for phrase in np.unique(phrase_numbers[hits]))
-        found["spans"] = list(zip(starts.tolist(), ends.tolist()))
+        found["spans"] = [{"start": start, "end": end} for start, end in zip(starts.tolist(), ends.tolist())]
         found["item_ids"] = sorted(set(found["item_ids"]).union(*items))
         found["rest"] = words.without(text, starts, ends)
     return pa.array(findings, _FINDINGS)
