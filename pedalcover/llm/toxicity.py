@@ -42,7 +42,7 @@ _TYPOGRAPHIC_MARKS = "«»‹›“”„‘’‚–—…¡¿· "
 _SLAB_BYTES = 2 << 20
 _FEATURES_SCHEMA = "terms array<bigint>, values array<double>"
 _STEPS = 400
-_RIDGE = 0.001
+_RIDGE = 0.1
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ def fit_toxicity(
     label_column: str = "toxic",
     pairing_strength: float = 5.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
-    sparsity: float = 5.0,
+    sparsity: float = 4.0,
     rows_per_label: int = 10_000,
     max_terms: int = 2048,
     max_pairs: int = 50_000,
@@ -236,7 +236,7 @@ def _in_slabs(pairs: Iterator[tuple[str, str]]) -> Iterator[list[tuple[str, str]
 def _minimise(
     examples: pa.Table, changes: pa.Table, pairing_strength: float, penalties: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Weights and intercept for log loss plus pairing and L1 penalties, by resilient backpropagation.
+    """Weights and intercept for log loss plus pairing, L1 and L2 penalties, by resilient backpropagation.
 
     Each coordinate has a step of its own, which grows while its gradient keeps its sign. That suits terms
     whose frequencies differ by orders of magnitude.
