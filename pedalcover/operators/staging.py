@@ -32,6 +32,17 @@ class Size:
     bytes: int
 
 
+@dataclass(frozen=True)
+class Written:
+    """A Parquet folder, and the measured table in it."""
+
+    path: str
+    rows: DataFrame
+
+    def select(self, *columns: str) -> Written:
+        return Written(self.path, with_size(self.rows.select(*columns), size_of(self.rows)))
+
+
 _sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 
 
@@ -71,6 +82,25 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return _observed(frame, {}, partial(_written, path))[0]
 
 
+def write_split(frame: DataFrame, condition: str, path: str) -> tuple[Written, Written]:
+    """In one pass, write the rows that meet an SQL condition and all others as two tables below a new folder."""
+    sides = frame.selectExpr("*", f"IF({condition}, 'yes', 'no') AS side")
+    chosen = {"rows": "count_if(side = 'yes')", "bytes": f"coalesce(sum(IF(side = 'yes', {_row_bytes(sides)}, 0)), 0)"}
+
+    def write(observed: DataFrame) -> DataFrame:
+        observed.write.partitionBy("side").parquet(path)
+        return observed
+
+    def table(side: str, size: Size) -> Written:
+        folder, reader = f"{path}/side={side}", frame.sparkSession.read.schema(frame.schema)
+        rows = reader.parquet(folder) if size.rows else _written(folder, frame.limit(0))
+        return Written(folder, with_size(rows, size))
+
+    whole, totals = _observed(sides, chosen, write)
+    met, total = Size(**totals), size_of(whole)
+    return table("yes", met), table("no", Size(total.rows - met.rows, total.bytes - met.bytes))
+
+
 def stage_table(frame: DataFrame) -> DataFrame:
     """Materialize as Parquet, whose readers prune columns and start from true statistics.
 
@@ -110,14 +140,17 @@ def _written(path: str, frame: DataFrame) -> DataFrame:
 def _observed(
     frame: DataFrame, totals: dict[str, str], store: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, dict[str, Any]]:
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
-    metrics = named(_rows="count(*)", _bytes=f"sum({_WORD_BYTES}L + {row_bytes})", **totals)
+    metrics = named(_rows="count(*)", _bytes=f"sum({_row_bytes(frame)})", **totals)
     observation = Observation()
     stored = store(frame.observe(observation, *metrics))
     values = dict(observation.get)
     return with_size(stored, Size(values.pop("_rows"), values.pop("_bytes") or 0)), values
 
 
+def _row_bytes(frame: DataFrame) -> str:
+    return " + ".join([f"{_WORD_BYTES}L", *(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)])
+
+
 def _bytes_sql(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StructType):
         return " + ".join(_bytes_sql(f"{value}.`{f.name}`", f.dataType) for f in data_type)

@@ -13,7 +13,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from typing import Any
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pedalcover.operators.staging import Size, concurrently, size_of, with_size, write_table
+from pedalcover.operators.staging import Size, Written, concurrently, measure, size_of, with_size, write_table
 from pedalcover.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -32,23 +32,30 @@ _PILE = 8
 _SMALL_PART_BYTES = 1 << 30
 _REWRITE_SHARE = 0.25
 
+_TASK_BYTES = 256 << 20
+
 
 @dataclass(frozen=True)
 class Part:
-    """One Parquet folder, relative to the store."""
+    """One Parquet folder, relative to the store, and its subfolders if the table is partitioned."""
 
     path: str
     rows: int
     bytes: int
+    slices: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Table:
-    """Without keys, the union of the parts. With keys, each key's row from the latest part."""
+    """Without keys, the union of the parts. With keys, each key's row from the latest part.
+
+    `partition` is SQL for a date or whole number, the same for all rows of a key, that names a row's slice.
+    """
 
     schema: dict[str, Any]
     parts: tuple[Part, ...]
     keys: tuple[str, ...] = ()
+    partition: str | None = None
 
 
 @dataclass
@@ -61,11 +68,16 @@ class Snapshot:
     tables: dict[str, Table] = field(default_factory=dict)
     figures: dict[str, Any] = field(default_factory=dict)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, slices_of: DataFrame | None = None) -> DataFrame:
+        """A table; if it is partitioned, optionally only the slices that some other rows would lie in."""
         if name not in self.tables:
             raise FileNotFoundError(f"{self.folder} holds no table {name!r}")
         table = self.tables[name]
-        if not table.keys or len(table.parts) == 1:
+        if table.partition and slices_of is not None:
+            wanted = set(slices_of.selectExpr(f"collect_set({_slice(table)})").first()[0])
+            narrowed = (replace(part, slices=sorted(wanted.intersection(part.slices))) for part in table.parts)
+            table = replace(table, parts=tuple(part for part in narrowed if part.slices))
+        if not table.keys or len(table.parts) <= 1:
             return self._scan(table, table.parts)
         changes = self._newest_rows(table, table.parts[1:])
         changed_keys = self._scan(table, table.parts[1:]).select(*table.keys)
@@ -81,8 +93,13 @@ class Snapshot:
         return [f"{self.folder}/{part.path}" for part in self.tables[name].parts]
 
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(table.schema))
-        rows = reader.parquet(*(f"{self.folder}/{part.path}" for part in parts))
+        schema = StructType.fromJson(table.schema)
+        folders = [
+            f"{self.folder}/{part.path}{below}"
+            for part in parts
+            for below in [f"/slice={value}" for value in part.slices] or [""]
+        ]
+        rows = self.spark.read.schema(schema).parquet(*folders)
         return with_size(rows, Size(sum(p.rows for p in parts), sum(p.bytes for p in parts)))
 
     def _newest_rows(self, table: Table, parts: Sequence[Part]) -> DataFrame:
@@ -101,64 +118,77 @@ class Draft(Snapshot):
         """An unused place in the store, relative to it."""
         return f"{name}/{self.number:06d}-{uuid.uuid4().hex[:12]}"
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make these rows the whole table, and return it as saved."""
-        self.tables[name] = Table(rows.schema.jsonValue(), (self._write(name, rows),))
+    def replace(self, name: str, rows: DataFrame | Written, partition: str | None = None) -> DataFrame:
+        """Make these rows the whole table, and return it as saved. Rows written to a new_path stay there."""
+        table = Table(_frame(rows).schema.jsonValue(), (), (), partition)
+        self.tables[name] = replace(table, parts=(self._write(name, table, rows),))
         return self.read(name)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace_all(self, tables: Mapping[str, DataFrame | Written]) -> None:
         """Replace several tables, writing them side by side."""
         concurrently(self.spark, *(partial(self.replace, *entry) for entry in tables.items()))
 
     def derive(self, source: DataFrame, tables: Mapping[str, Callable[[DataFrame], DataFrame]]) -> None:
         """Compute several tables from one source side by side, and replace them."""
 
-        def replace(name: str) -> None:
+        def compute(name: str) -> None:
             self.replace(name, tables[name](source))
 
-        concurrently(self.spark, *(partial(replace, name) for name in tables))
+        concurrently(self.spark, *(partial(compute, name) for name in tables))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return just these rows as saved."""
-        saved = self._add(name, rows, ())
+    def append(self, name: str, rows: DataFrame | Written, partition: str | None = None) -> DataFrame:
+        """Add rows to a table, and return just these rows as saved. Only a new table takes on `partition`."""
+        saved = self._add(name, rows, (), partition)
         table = self.tables[name]
         small = [part for part in table.parts if part.bytes < _SMALL_PART_BYTES]
         if len(small) >= _PILE:
             large = (part for part in table.parts if part not in small)
-            self.tables[name] = Table(table.schema, (*large, self._write(name, self._scan(table, small))))
+            self.tables[name] = replace(table, parts=(*large, self._write(name, table, self._scan(table, small))))
         return saved
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], partition: str | None = None) -> DataFrame:
         """Insert or replace rows by their unique, non-null keys, writing only those rows."""
-        saved = self._add(name, rows, tuple(keys))
+        saved = self._add(name, rows, tuple(keys), partition)
         table = self.tables[name]
         base, changes = table.parts[0], table.parts[1:]
         if len(changes) >= _PILE:
             if sum(part.rows for part in changes) >= _REWRITE_SHARE * base.rows:
-                parts = (self._write(name, self.read(name)),)
+                parts = (self._write(name, table, self.read(name)),)
             else:
-                parts = (base, self._write(name, self._newest_rows(table, changes)))
-            self.tables[name] = Table(table.schema, parts, table.keys)
+                parts = (base, self._write(name, table, self._newest_rows(table, changes)))
+            self.tables[name] = replace(table, parts=parts)
         return saved
 
     def unlist(self, name: str) -> None:
         """Leave a table out of this and later snapshots. Its files stay."""
         self.tables.pop(name, None)
 
-    def _add(self, name: str, rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        table = self.tables.get(name, Table(rows.schema.jsonValue(), ()))
+    def _add(self, name: str, rows: DataFrame | Written, keys: tuple[str, ...], partition: str | None) -> DataFrame:
+        table = self.tables.get(name, Table(_frame(rows).schema.jsonValue(), (), keys, partition))
         columns = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
-        if columns != dict(rows.dtypes):
-            raise ValueError(f"table {name!r} has the columns {columns}, not {dict(rows.dtypes)}")
-        part = self._write(name, rows)
+        if columns != dict(_frame(rows).dtypes):
+            raise ValueError(f"table {name!r} has the columns {columns}, not {dict(_frame(rows).dtypes)}")
+        part = self._write(name, table, rows)
         if part.rows or not table.parts:
-            self.tables[name] = Table(table.schema, (*table.parts, part), keys)
+            self.tables[name] = replace(table, parts=(*table.parts, part), keys=keys)
         return self._scan(table, [part])
 
-    def _write(self, name: str, rows: DataFrame) -> Part:
+    def _write(self, name: str, table: Table, rows: DataFrame | Written) -> Part:
+        if isinstance(rows, Written):
+            if table.partition or not rows.path.startswith(f"{self.folder}/"):
+                raise ValueError(f"{rows.path} cannot become a part of table {name!r}")
+            return Part(rows.path.removeprefix(f"{self.folder}/"), **asdict(size_of(rows.rows)))
         path = self.new_path(name)
-        size = size_of(write_table(rows, f"{self.folder}/{path}"))
-        return Part(path, size.rows, size.bytes)
+        if not table.partition:
+            return Part(path, **asdict(size_of(write_table(rows, f"{self.folder}/{path}"))))
+        # Ranges keep a slice in few files, and still let a large one be written by many tasks.
+        rows, found = measure(rows, slices=f"sort_array(collect_set({_slice(table)}))")
+        size = size_of(rows)
+        tasks = max(min(len(found["slices"]), self.spark.sparkContext.defaultParallelism), size.bytes // _TASK_BYTES, 1)
+        sliced = rows.withColumn("slice", F.expr(_slice(table)))
+        ranges = sliced.repartitionByRange(tasks, "slice", F.xxhash64(*rows.columns))
+        ranges.write.partitionBy("slice").parquet(f"{self.folder}/{path}")
+        return Part(path, **asdict(size), **found)
 
 
 class Store:
@@ -178,9 +208,13 @@ class Store:
         number = self._last_commit()
         if not number:
             raise FileNotFoundError(f"nothing has been saved in {self.folder}; run its job first")
+        return self.as_of(number)
+
+    def as_of(self, number: int) -> Snapshot:
+        """The store as it was after a commit."""
         commit = json.loads(self._commits.read_text(_commit_name(number)))
         tables = {
-            name: Table(t["schema"], tuple(Part(**part) for part in t["parts"]), tuple(t["keys"]))
+            name: Table(t["schema"], tuple(Part(**part) for part in t["parts"]), tuple(t["keys"]), t.get("partition"))
             for name, t in commit["tables"].items()
         }
         return Snapshot(self.spark, self.folder, number, tables, commit["figures"])
@@ -213,5 +247,13 @@ class Store:
         return known
 
 
+def _frame(rows: DataFrame | Written) -> DataFrame:
+    return rows.rows if isinstance(rows, Written) else rows
+
+
+def _slice(table: Table) -> str:
+    return f"coalesce(string({table.partition}), 'none')"
+
+
 def _commit_name(number: int) -> str:
     return f"{number:09d}.json"
