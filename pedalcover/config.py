@@ -17,6 +17,15 @@ GROUND = "ground"
 METRICS = (MERCATOR, GROUND)
 
 
+@dataclass(frozen=True)
+class FileNames:
+    """Names of the landed files, with the wildcards * and ?. {year} stands for the model year."""
+
+    trip_archives: str = "{year}??-tripdata.zip"
+    crash_exports: str = "crashes.csv"
+    vehicle_exports: str = "vehicles.csv"
+
+
 @dataclass(frozen=True)
 class BoundingBox:
     """The city's extent in degrees, edges included."""

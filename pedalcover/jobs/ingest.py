@@ -1,28 +1,63 @@
 """Load landed trip archives and collision exports into tables.
 
-Every load saves its records together with a quarantine: rejected_records and damaged_files, each
-with the paths that they came from.
+Every load saves its records together with a list of the files that they came from, and a quarantine:
+rejected_records and damaged_files, each with their paths.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalcover.config import MODEL_YEAR
+from pedalcover.config import MODEL_YEAR, FileNames
 from pedalcover.jobs.layout import Output
 from pedalcover.operators.joins import with_totals
-from pedalcover.operators.staging import concurrently, size_of
+from pedalcover.operators.staging import concurrently, materialize, size_of
 from pedalcover.sources.landing import FILE_NAME, CsvLoad, list_files
 from pedalcover.sources.schemas import CRASH_FIELDS, TRIP_COLUMNS, TRIP_FIELDS, VEHICLE_FIELDS, Field
-from pedalcover.sources.store import Draft, Snapshot
+from pedalcover.sources.store import Snapshot
 
-# Names of the landed files, as LIKE patterns.
-ARCHIVE_NAME = "{year}__-tripdata.zip"
-CRASH_EXPORT_NAME = "crashes.csv"
-VEHICLE_EXPORT_NAME = "vehicles.csv"
+QUARANTINE = ("rejected_records", "damaged_files")
+
+# What tells a file from another version of itself.
+_VERSION = ["file_path", "bytes", "modified_ns"]
+
+
+class UnreadableInput(Exception):
+    """Files of a kind have landed, but none of them can be read."""
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A kind of landed file: its store, whose main table has the same name, and its field in FileNames."""
+
+    output: Output
+    fields: Sequence[Field]
+    name_field: str
+    archives: bool = False
+    first_member_only: bool = False
+
+    @property
+    def loaded_files(self) -> str:
+        """The table that lists what has been loaded."""
+        return "loaded_archives" if self.archives else "loaded_exports"
+
+    @property
+    def is_partial(self) -> bool:
+        return self.archives and (self.first_member_only or set(self.fields) != set(TRIP_FIELDS))
+
+    def pattern(self, names: FileNames, year: int) -> str:
+        return getattr(names, self.name_field).replace("{year}", str(year))
+
+
+TRIP_FEED = Feed(Output.TRIPS, TRIP_FIELDS, "trip_archives", archives=True)
+CRASH_FEED = Feed(Output.CRASHES, CRASH_FIELDS, "crash_exports")
+VEHICLE_FEED = Feed(Output.VEHICLES, VEHICLE_FIELDS, "vehicle_exports")
+FEEDS = (TRIP_FEED, CRASH_FEED, VEHICLE_FEED)
 
 
 def ingest_trips(
@@ -32,6 +67,7 @@ def ingest_trips(
     year: int = MODEL_YEAR,
     columns: Sequence[str] = TRIP_COLUMNS,
     first_member_only: bool = False,
+    names: FileNames = FileNames(),
 ) -> Snapshot:
     """Replace the trips table with the records of all the year's archives.
 
@@ -41,54 +77,62 @@ def ingest_trips(
     if unknown or not columns:
         raise ValueError(f"choose among the trip columns {TRIP_COLUMNS}, not {sorted(unknown)}")
     fields = [TRIP_FIELDS[TRIP_COLUMNS.index(name)] for name in columns]
-    load = CsvLoad(_required_files(spark, landing_dir, ARCHIVE_NAME.format(year=year)), archives=True)
-    with Output.TRIPS.store(spark, output_dir).commit() as draft:
-        records = load.records(fields, first_member_only)
-        _replace(draft, load, trips=records, loaded_archives=_loaded_archives(load, draft))
-    return draft
+    feed = replace(TRIP_FEED, fields=fields, first_member_only=first_member_only)
+    return _load(feed, _required_files(spark, landing_dir, feed.pattern(names, year)), output_dir)
+
+
+def ingest_crashes(
+    spark: SparkSession, landing_dir: str, output_dir: str, year: int = MODEL_YEAR, names: FileNames = FileNames()
+) -> Snapshot:
+    """Replace the crashes table with the records of all crash exports."""
+    return _load(CRASH_FEED, _required_files(spark, landing_dir, CRASH_FEED.pattern(names, year)), output_dir)
+
+
+def ingest_vehicles(
+    spark: SparkSession, landing_dir: str, output_dir: str, year: int = MODEL_YEAR, names: FileNames = FileNames()
+) -> Snapshot:
+    """Replace the vehicles table with the records of all vehicle exports."""
+    return _load(VEHICLE_FEED, _required_files(spark, landing_dir, VEHICLE_FEED.pattern(names, year)), output_dir)
 
 
 def load_new_trips(
-    spark: SparkSession, landing_dir: str, output_dir: str, year: int = MODEL_YEAR
+    spark: SparkSession, landing_dir: str, output_dir: str, year: int = MODEL_YEAR, names: FileNames = FileNames()
 ) -> Snapshot:
     """Append the archives that loaded_archives does not list yet to the trips table.
 
     The records and the list change in one commit, so a stopped run can simply be repeated.
-    Damaged archives are never listed and are tried again by the next run.
+    Damaged archives are never listed and are tried again by the next run. A table that holds only
+    some columns or only first members cannot be continued, since the rest would never be loaded.
     """
-    files = list_files(spark, landing_dir, ARCHIVE_NAME.format(year=year))
-    with Output.TRIPS.store(spark, output_dir).commit() as draft:
-        if "loaded_archives" in draft.tables:
-            files = files.join(draft.read("loaded_archives"), "file_path", "anti")
-        load = CsvLoad(files, archives=True)
-        concurrently(
-            spark,
-            lambda: draft.append("trips", load.records(TRIP_FIELDS)),
-            lambda: draft.append("loaded_archives", _loaded_archives(load, draft)),
-            lambda: draft.append("rejected_records", load.rejected_records()),
-            lambda: draft.replace("damaged_files", load.damaged_files()),
-        )
-        _count_tables(draft)
-    return draft
+    files = list_files(spark, landing_dir, TRIP_FEED.pattern(names, year))
+    store = Output.TRIPS.store(spark, output_dir)
+    if store.exists():
+        saved = store.latest()
+        if saved.figures.get("partial"):
+            raise ValueError(f"{saved.folder} holds only part of its archives; load them whole first")
+        files = files.join(saved.read(TRIP_FEED.loaded_files), "file_path", "anti")
+    return _load(TRIP_FEED, files, output_dir, append=True)
 
 
-def ingest_crashes(spark: SparkSession, landing_dir: str, output_dir: str) -> Snapshot:
-    """Replace the crashes table with the records of all crash exports."""
-    return _ingest_exports(
-        spark, landing_dir, CRASH_EXPORT_NAME, CRASH_FIELDS, Output.CRASHES, output_dir
-    )
-
-
-def ingest_vehicles(spark: SparkSession, landing_dir: str, output_dir: str) -> Snapshot:
-    """Replace the vehicles table with the records of all vehicle exports."""
-    return _ingest_exports(
-        spark, landing_dir, VEHICLE_EXPORT_NAME, VEHICLE_FIELDS, Output.VEHICLES, output_dir
-    )
+def synchronise(feed: Feed, files: DataFrame, output_dir: str, required: bool = True) -> Snapshot:
+    """Make a feed's table hold just these files, from list_files.
 
-
-def archive_manifest(spark: SparkSession, landing_dir: str, year: int = MODEL_YEAR) -> DataFrame:
+    If files were only added since the last load, only those are read. If one has changed or gone, all are.
+    """
+    files, store = materialize(files), feed.output.store(files.sparkSession, output_dir)
+    saved = store.latest() if store.exists() else None
+    if saved and saved.figures.get("partial") is False and saved.figures[feed.loaded_files]:
+        loaded = saved.read(feed.loaded_files)
+        if loaded.join(files, _VERSION, "anti").isEmpty():
+            return _load(feed, files.join(loaded, "file_path", "anti"), output_dir, append=True)
+    return _load(feed, files, output_dir, required=required)
+
+
+def archive_manifest(
+    spark: SparkSession, landing_dir: str, year: int = MODEL_YEAR, names: FileNames = FileNames()
+) -> DataFrame:
     """Account for every archive of the year without loading it."""
-    load = CsvLoad(list_files(spark, landing_dir, ARCHIVE_NAME.format(year=year)), archives=True)
+    load = CsvLoad(list_files(spark, landing_dir, TRIP_FEED.pattern(names, year)), [], archives=True)
     manifest = load.manifest().withColumnRenamed("accepted_rows", "trip_rows")
     return with_totals(manifest, total_rows="sum(trip_rows)", archive_count="count(*)")
 
@@ -112,38 +156,37 @@ def months_loaded(saved: Snapshot) -> int:
     return saved.read("loaded_archives").agg(F.count_distinct(F.expr(FILE_NAME))).first()[0]
 
 
-def _required_files(spark: SparkSession, landing_dir: str, name_like: str) -> DataFrame:
+def quarantine_counts(spark: SparkSession, output_dir: str) -> dict[str, dict[str, int]]:
+    """For each kind of input, the rejected records and damaged files that its table is without."""
+    figures = {feed.output.value: feed.output.store(spark, output_dir).latest().figures for feed in FEEDS}
+    return {kind: {name: counts[name] for name in QUARANTINE} for kind, counts in figures.items()}
+
+
+def _required_files(spark: SparkSession, landing_dir: str, pattern: str) -> DataFrame:
     """Like list_files, but finding none is an error, so that no table is replaced by nothing."""
-    files = list_files(spark, landing_dir, name_like)
+    files = list_files(spark, landing_dir, pattern)
     if not size_of(files).rows:
-        raise FileNotFoundError(f"no file named like {name_like} in {landing_dir}")
+        raise FileNotFoundError(f"no file named like {pattern} in {landing_dir}")
     return files
 
 
-def _ingest_exports(
-    spark: SparkSession,
-    landing_dir: str,
-    name_like: str,
-    fields: Sequence[Field],
-    output: Output,
-    output_dir: str,
-) -> Snapshot:
-    load = CsvLoad(_required_files(spark, landing_dir, name_like), archives=False)
-    with output.store(spark, output_dir).commit() as draft:
-        _replace(draft, load, **{output.value: load.records(fields).drop("member_name")})
+def _load(feed: Feed, files: DataFrame, output_dir: str, append: bool = False, required: bool = True) -> Snapshot:
+    """Replace a feed's tables, which takes a readable file if `required`, or append to them."""
+    spark, table = files.sparkSession, feed.output.value
+    with feed.output.store(spark, output_dir).commit() as draft:
+        folder = f"{draft.folder}/{draft.new_path(table)}"
+        load = CsvLoad(files, feed.fields, feed.archives, folder, feed.first_member_only)
+        origin = ["file_path", "member_name"] if feed.archives else ["file_path"]
+        readable = load.manifest().where("readable").drop("readable").join(load.files.select(_VERSION), "file_path")
+        save = draft.append if append else draft.replace
+        concurrently(
+            spark,
+            partial(save, table, load.records.select(*(field.name for field in feed.fields), *origin)),
+            partial(save, feed.loaded_files, readable.withColumn("loaded_in_run", F.lit(draft.number))),
+            partial(save, "rejected_records", load.rejected_records()),
+            partial(draft.replace, "damaged_files", load.damaged_files()),
+        )
+        if required and not append and not draft.stored_rows(feed.loaded_files):
+            raise UnreadableInput(f"no file for {table} is readable: {draft.read('damaged_files').take(3)}")
+        draft.figures = {name: draft.stored_rows(name) for name in sorted(draft.tables)} | {"partial": feed.is_partial}
     return draft
-
-
-def _replace(draft: Draft, load: CsvLoad, **tables: DataFrame) -> None:
-    quarantine = {"rejected_records": load.rejected_records(), "damaged_files": load.damaged_files()}
-    draft.replace_all({**tables, **quarantine})
-    _count_tables(draft)
-
-
-def _loaded_archives(load: CsvLoad, draft: Draft) -> DataFrame:
-    readable = load.manifest().where("readable").drop("readable")
-    return readable.withColumn("loaded_in_run", F.lit(draft.number))
-
-
-def _count_tables(draft: Draft) -> None:
-    draft.figures = {name: draft.stored_rows(name) for name in sorted(draft.tables)}

@@ -15,27 +15,65 @@ import struct
 import uuid
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import batched
 from typing import Any
 from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import csv, fs
 
-# What broken content raises. An OSError is a storage failure instead, and fails the task so that
-# Spark retries it.
-DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError)
-
 _CHUNK_BYTES = 1 << 20
-_MAX_PIECE_BYTES = 1 << 30
 _BATCH_ROWS = 1 << 15
+_OPEN_HEADER = "a quote in the header is never closed"
 
 # One CSV record with its line end. A quote opens a quoted field only at the start of a field.
 _RECORD = rb'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+[\r\n]'
 _FIRST_RECORD = re.compile(rb"[\r\n]*+" + _RECORD)
 _WHOLE_RECORDS = re.compile(rb"(?:" + _RECORD + rb")*+")
+_NEXT_RECORD = re.compile(_RECORD + rb"|.+", re.DOTALL)
 _LINE_END = re.compile(rb"[\r\n]")
 
+# What zipfile and the decompressors raise for broken content, encryption and unknown methods.
+_ZIP_ERRORS = (
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError
+)
+
+
+class Damage(Exception):
+    """A file's own bytes are broken, so trying again would not help."""
+
+
+class StorageFailure(Exception):
+    """Storage did not deliver. This fails the task, which Spark then retries."""
+
+
+class _ArchiveSource(io.RawIOBase):
+    """A stored file for zipfile, whose read errors cannot be mistaken for those of a decompressor."""
+
+    def __init__(self, source: pa.NativeFile) -> None:
+        self._source, self._size, self._position = source, source.size(), 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("the position lies before the start of the file")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._size - self._position, 0)
+        try:
+            content = self._source.read_at(left if size < 0 else min(size, left), self._position) if left else b""
+        except OSError as failure:
+            raise StorageFailure(str(failure)) from failure
+        self._position += len(content)
+        return content
+
 
 class Storage:
     """One task's access to files. It reuses connections, and the directory of its last archive."""
@@ -61,14 +99,9 @@ class Storage:
     def archive(self, uri: str) -> zipfile.ZipFile:
         if self._archive is None or self._archive[0] != uri:
             source = self.open(uri)
-            small = source.size() <= _CHUNK_BYTES
-            try:
-                self._archive = uri, zipfile.ZipFile(io.BytesIO(source.read()) if small else source)
-            except zipfile.BadZipFile as damage:
-                # zipfile reports a failed read of the directory as a bad file.
-                if isinstance(damage.__context__, OSError):
-                    raise damage.__context__ from None
-                raise
+            content = io.BytesIO(source.read()) if source.size() <= _CHUNK_BYTES else _ArchiveSource(source)
+            with _unzipping():
+                self._archive = uri, zipfile.ZipFile(content)
         return self._archive[1]
 
 
@@ -80,51 +113,64 @@ def run_tasks(
     batches: Iterator[pa.RecordBatch], handle: Handler, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """For mapInArrow: the rows that a handler yields for each input row."""
-    storage, rows = Storage(), []
-    for task in (task for batch in batches for task in batch.to_pylist()):
-        rows.extend(handle(storage, task))
-        if len(rows) >= _BATCH_ROWS:
-            yield pa.RecordBatch.from_pylist(rows, schema)
-            rows = []
-    yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def list_files(storage: Storage, entry: Task) -> Iterator[Task]:
-    """The files at or below one entry of the landing folder."""
-    files, root = storage.locate(entry["root"])
-    info = files.get_file_info(f"{root}/{entry['name']}")
-    below = fs.FileSelector(info.path, allow_not_found=True, recursive=True)
-    for found in [info] if info.is_file else files.get_file_info(below):
+    storage = Storage()
+    rows = (row for batch in batches for task in batch.to_pylist() for row in handle(storage, task))
+    for some in batched(rows, _BATCH_ROWS):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def list_folder(storage: Storage, folder: Task, root_uri: str) -> Iterator[Task]:
+    """The files and folders directly in one folder, whose file_path is relative to the root."""
+    files, root = storage.locate(root_uri)
+    for found in files.get_file_info(fs.FileSelector(f"{root}/{folder['file_path']}", allow_not_found=True)):
+        path = found.path.removeprefix(f"{root}/")
         if found.is_file:
-            path = found.path.removeprefix(f"{root}/")
-            uri = f"{entry['root']}/{quote(path)}"
+            uri = f"{root_uri}/{quote(path)}"
             yield {"file_path": path, "uri": uri, "bytes": found.size, "modified_ns": found.mtime_ns}
+        elif found.type == fs.FileType.Directory:
+            yield {"file_path": path}
 
 
-def list_members(storage: Storage, archive: Task) -> Iterator[Task]:
-    """One piece per member of a ZIP file, from its directory alone."""
+def plan_archive(storage: Storage, archive: Task, piece_bytes: int) -> Iterator[Task]:
+    """From its directory alone: the archive as one piece if it is small, or else each of its members."""
     try:
         members = storage.archive(archive["uri"]).infolist()
-    except DAMAGE as damage:
+    except Damage as damage:
         yield _damaged(archive, damage)
         return
-    for number, member in enumerate(members):
-        yield {**archive, "member_no": number, "member_name": member.filename, "bytes": member.file_size}
+    inflated_bytes = sum(member.file_size for member in members)
+    yield from _members(storage, archive) if inflated_bytes > piece_bytes else [{**archive, "bytes": inflated_bytes}]
 
 
 def unpack_member(storage: Storage, member: Task, scratch_uri: str) -> Iterator[Task]:
-    """Stream a member into a plain file, which unlike a deflate stream can be split."""
+    """Verify a member, and if it is CSV, stream it into a plain file, which unlike a deflate stream can be split."""
     files, folder = storage.locate(scratch_uri)
     files.create_dir(folder)
     name = f"{uuid.uuid4().hex}.csv"
     try:
-        with files.open_output_stream(f"{folder}/{name}") as plain:
+        with files.open_output_stream(f"{folder}/{name}") if _is_csv(member) else pa.MockOutputStream() as plain:
             for chunk in _member_chunks(storage, member):
                 plain.write(chunk)
-    except DAMAGE as damage:
+    except Damage as damage:
         yield _damaged(member, damage)
         return
-    yield {**member, "uri": f"{scratch_uri}/{name}", "start": 0}
+    if _is_csv(member):
+        yield from find_header(storage, {**member, "uri": f"{scratch_uri}/{name}", "start": 0})
+
+
+def find_header(storage: Storage, plain: Task) -> Iterator[Task]:
+    """Add the byte range of a plain file's header, however many blank lines come before it."""
+    with storage.open(plain["uri"]) as source:
+        end = len(codecs.BOM_UTF8) if source.read_at(len(codecs.BOM_UTF8), 0) == codecs.BOM_UTF8 else 0
+        opening, header = b"", None
+        while not header and end < plain["bytes"]:
+            wanted = min(max(_CHUNK_BYTES, len(opening)), plain["bytes"] - end)
+            opening = (opening + source.read_at(wanted, end)).lstrip(b"\r\n")
+            header, end = _FIRST_RECORD.match(opening), end + wanted
+    if opening and not header and not _FIRST_RECORD.match(opening + b"\n"):
+        yield _damaged(plain, Damage(_OPEN_HEADER))
+    else:
+        yield {**plain, "header_start": end - len(opening), "header_bytes": header.end() if header else len(opening)}
 
 
 def probe_block(storage: Storage, block: Task) -> Iterator[Task]:
@@ -146,56 +192,62 @@ def probe_block(storage: Storage, block: Task) -> Iterator[Task]:
     }
 
 
-def audit_piece(storage: Storage, piece: Task) -> Iterator[Task]:
-    """One row with the piece's record counts or its damage, then one per rejected record."""
-    if piece["error"]:
-        yield piece
-        return
-    accepted, rejected = 0, []
-    try:
-        if piece["start"] is None and not piece["member_name"].endswith(".csv"):
-            # Reading a member to its end verifies its checksum.
-            sum(map(len, _member_chunks(storage, piece)))
-        else:
-            content = _read_piece(storage, piece)
-            content.decode("utf-8", errors="strict")
-            # Asking only for a column that no file has counts the records without converting any.
-            accepted = _parse(content, [uuid.uuid4().hex], rejected.append).num_rows
-    except DAMAGE as damage:
-        yield _damaged(piece, damage)
-        return
-    yield {**piece, "accepted_rows": accepted, "rejected_rows": len(rejected)}
-    where = {key: piece[key] for key in ("file_path", "member_no", "member_name")}
-    yield from ({**where, "record": text} for text in rejected)
-
-
 def decode_pieces(
-    batches: Iterator[pa.RecordBatch], headers: Sequence[str], names: Sequence[str]
+    batches: Iterator[pa.RecordBatch], columns: Mapping[str, str], first_member_only: bool, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """For mapInArrow: the accepted records of audited pieces as text, with where they stood."""
-    storage = Storage()
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        table = _parse(_read_piece(storage, piece), headers, lambda text: None).rename_columns(names)
-        for records in table.to_batches(max_chunksize=_BATCH_ROWS):
-            for origin in ("file_path", "member_name"):
-                value = pa.scalar(piece[origin], pa.string())
-                records = records.append_column(origin, pa.repeat(value, records.num_rows))
-            yield records
-
+    """For mapInArrow: accepted records as text, under the names that `columns` gives to headers.
 
-def _parse(content: bytes, headers: Sequence[str], reject: Callable[[str], None]) -> pa.Table:
+    Rows whose is_record is null are the audit: rejected records, counts by piece, and damage.
+    """
+    storage, audit = Storage(), []
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        try:
+            parsed = [
+                (origin, *_parse(content, list(columns)))
+                for origin, content in _contents(storage, piece)
+                if not (first_member_only and origin["member_no"])
+            ]
+        except Damage as damage:
+            audit.append(_damaged(piece, damage))
+            continue
+        for origin, table, rejected in parsed:
+            audit.append({**origin, "accepted_rows": table.num_rows, "rejected_rows": len(rejected)})
+            audit += ({**origin, "record": text} for text in rejected)
+            constants = {"file_path": origin["file_path"], "member_name": origin["member_name"], "is_record": True}
+            for records in table.rename_columns(dict(columns)).to_batches(_BATCH_ROWS) if columns else ():
+                yield _widened(records, constants, schema)
+        if len(audit) >= _BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(audit, schema)
+            audit = []
+    yield pa.RecordBatch.from_pylist(audit, schema)
+
+
+def _widened(records: pa.RecordBatch, constants: Task, schema: pa.Schema) -> pa.RecordBatch:
+    def column(field: pa.Field) -> pa.Array:
+        if field.name in records.schema.names:
+            return records[field.name]
+        return pa.repeat(pa.scalar(constants.get(field.name), field.type), records.num_rows)
+
+    return pa.record_batch([column(field) for field in schema], schema)
+
+
+def _parse(content: bytes, headers: Sequence[str]) -> tuple[pa.Table, list[str]]:
+    """The accepted records of CSV text without a byte-order mark, and the text of the rejected ones."""
     # Arrow insists on a header with a line end, which an empty or header-only file may lack.
-    content = content.removeprefix(codecs.BOM_UTF8)
-    if not content.lstrip(b"\r\n"):
-        content = ",".join(headers).encode()
+    content = content.lstrip(b"\r\n") or b","
     if not _FIRST_RECORD.match(content):
         content += b"\n"
+    if not _FIRST_RECORD.match(content):
+        raise Damage(_OPEN_HEADER)
+    content, rejected = _decodable(content, headers)
 
     def skip(row: csv.InvalidRow) -> str:
-        reject(row.text)
+        rejected.append(row.text)
         return "skip"
 
-    return csv.read_csv(
+    # Asking only for a column that no file has counts the records without converting any.
+    headers = headers or [uuid.uuid4().hex]
+    table = csv.read_csv(
         pa.BufferReader(content),
         csv.ReadOptions(use_threads=False, block_size=len(content) + 1),
         csv.ParseOptions(newlines_in_values=True, invalid_row_handler=skip),
@@ -207,21 +259,47 @@ def _parse(content: bytes, headers: Sequence[str], reject: Callable[[str], None]
             strings_can_be_null=True,
         ),
     )
+    return table, rejected
+
+
+def _decodable(content: bytes, headers: Sequence[str]) -> tuple[bytes, list[str]]:
+    """CSV text without the records that are not UTF-8, and those records with their bad bytes escaped."""
+    if _is_utf8(content):
+        return content, []
+    header, *records = _NEXT_RECORD.findall(content)
+    if not _is_utf8(header) and not all(name.encode() in header for name in headers):
+        raise Damage("the header is not UTF-8, and not all columns can be found in it")
+    sound, rejected = [header.decode(errors="replace").encode()], []
+    for record in records:
+        if _is_utf8(record):
+            sound.append(record)
+        else:
+            rejected.append(record.rstrip(b"\r\n").decode(errors="backslashreplace"))
+    return b"".join(sound), rejected
 
 
-def _read_piece(storage: Storage, piece: Task) -> bytes:
-    """A whole member, or a range of a plain file behind a copy of the file's header."""
-    if piece["bytes"] > _MAX_PIECE_BYTES:
-        raise ValueError("a record runs for over a gigabyte; a quote is probably left open")
+def _is_utf8(content: bytes) -> bool:
+    try:
+        content.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _contents(storage: Storage, piece: Task) -> list[tuple[Task, bytes]]:
+    """Each CSV member of a small archive, once all are verified; or a range of a plain file behind its header."""
+    if piece["error"]:
+        raise Damage(piece["error"])
     if piece["start"] is None:
-        return b"".join(_member_chunks(storage, piece))
+        members = [(member, b"".join(_member_chunks(storage, member))) for member in _members(storage, piece)]
+        return [(member, content.removeprefix(codecs.BOM_UTF8)) for member, content in members if _is_csv(member)]
     with storage.open(piece["uri"]) as source:
-        records = source.read_at(piece["bytes"], piece["start"])
-        opening = source.read_at(min(piece["start"], _CHUNK_BYTES), 0)
-    header = _FIRST_RECORD.match(opening.removeprefix(codecs.BOM_UTF8))
-    if header is None and piece["start"] > _CHUNK_BYTES:
-        raise ValueError("no header in the first megabyte")
-    return header.group() + records if header else records
+        content = source.read_at(piece["bytes"], piece["start"])
+        if not piece["start"]:
+            content = content.removeprefix(codecs.BOM_UTF8)
+        elif piece["start"] > piece["header_start"]:
+            content = source.read_at(piece["header_bytes"], piece["header_start"]) + content
+    return [(piece, content)]
 
 
 def _next_line(source: pa.NativeFile, position: int, limit: int) -> int:
@@ -233,15 +311,36 @@ def _next_line(source: pa.NativeFile, position: int, limit: int) -> int:
     return limit
 
 
+def _members(storage: Storage, archive: Task) -> Iterator[Task]:
+    for number, member in enumerate(storage.archive(archive["uri"]).infolist()):
+        yield {**archive, "member_no": number, "member_name": member.filename, "bytes": member.file_size}
+
+
+def _is_csv(member: Task) -> bool:
+    return member["member_name"].endswith(".csv")
+
+
 def _member_chunks(storage: Storage, member: Task) -> Iterator[bytes]:
+    """Reading to the end verifies the member's checksum, and that CSV text is UTF-8."""
     archive = storage.archive(member["uri"])
     info = archive.infolist()[member["member_no"]]
     if not 0 <= info.header_offset < archive.start_dir:
-        raise zipfile.BadZipFile("the directory points outside the archive")
-    with archive.open(info) as stream:
+        raise Damage("the directory points outside the archive")
+    text = codecs.getincrementaldecoder("utf-8" if _is_csv(member) else "latin-1")()
+    with _unzipping(), archive.open(info) as stream:
         while chunk := stream.read(_CHUNK_BYTES):
+            text.decode(chunk)
             yield chunk
+        text.decode(b"", final=True)
+
+
+@contextmanager
+def _unzipping() -> Iterator[None]:
+    try:
+        yield
+    except _ZIP_ERRORS as error:
+        raise Damage(f"{type(error).__name__}: {error}") from error
 
 
-def _damaged(task: Task, damage: Exception) -> Task:
-    return {**task, "bytes": 0, "error": f"{type(damage).__name__}: {damage}"}
+def _damaged(task: Task, damage: Damage) -> Task:
+    return {**task, "bytes": 0, "error": str(damage)}

@@ -1,28 +1,26 @@
 """Landed CSV files and ZIP archives of them, as tables.
 
-A load runs in three distributed steps. Files are cut into pieces of a bounded size, so that one
-huge file is read by many tasks. An audit then reads every piece and keeps only counts, rejected
-records and damage. Last, the pieces of undamaged files are decoded. Damage can show up in a
-file's final bytes, so auditing first lets records flow to their table without a shuffle or a
-rewrite.
+Files are cut into pieces of a bounded size, so that one huge file is read by many tasks. Each piece
+is then parsed once, and its records flow to their table without a shuffle. Damage can show up in an
+archive's final bytes, so an archive is verified before any of its records is let out: a small one in
+memory, and a large one while its members are unpacked. Nothing that was written has to be taken back.
 """
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pedalcover.functions.naming import named
 from pedalcover.operators.joins import lookup_join
-from pedalcover.operators.staging import materialize, measure, scratch_folder, size_of
+from pedalcover.operators.staging import Written, materialize, measure, scratch_folder, size_of, write_split
 from pedalcover.sources import file_tasks
 from pedalcover.sources.folders import Folder
 from pedalcover.sources.schemas import Field
@@ -36,87 +34,101 @@ FILE_NAME = "substring_index(file_path, '/', -1)"
 
 _FILE = "file_path string, uri string, bytes bigint, modified_ns bigint"
 
-# A piece is a member of an archive if start is null, and otherwise a byte range of a plain file.
+# A piece is a byte range of a plain file, or if start is null, an archive or one of its members.
 _PIECE = (
     "file_path string, uri string, member_no int, member_name string, "
-    "start bigint, bytes bigint, error string"
+    "start bigint, bytes bigint, header_start bigint, header_bytes bigint, error string"
+)
+_AUDIT = (
+    "file_path string, member_name string, is_record boolean, member_no int, start bigint, "
+    "accepted_rows bigint, rejected_rows bigint, record string, error string"
 )
 _FILES_PER_TASK = 500
+_BYTES_PER_TASK = 128 << 20
+
+# Spark's cast would also take Java's 12f, 40.7D and 0x1p3.
+_PLAIN_NUMBER = r"(?i)^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|inf|infinity)\s*$"
+
 
+def is_named(pattern: str) -> Column:
+    """Whether the last part of file_path matches a pattern with the shell's wildcards."""
+    return F.expr(FILE_NAME).rlike(rf"\A{fnmatch.translate(pattern)}")
 
-def list_files(spark: SparkSession, landing_dir: str, name_like: str) -> DataFrame:
-    """Every file, at any depth, whose name matches a LIKE pattern; file_path is relative.
 
-    Executors walk the subfolders. Empty files are listed too, which Spark's own sources skip.
+def list_files(spark: SparkSession, landing_dir: str, pattern: str = "*") -> DataFrame:
+    """Every file, at any depth, whose name matches a pattern; file_path is relative.
+
+    Executors list the folders of each depth side by side. Empty files count, which Spark's own sources skip.
     """
-    root = Folder(spark, landing_dir).uri.rstrip("/")
-    files, path = file_tasks.Storage().locate(root)
-    names = [info.base_name for info in files.get_file_info(fs.FileSelector(path, allow_not_found=True))]
-    entries = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-    entries = entries.withColumn("root", F.lit(root)).repartition(_tasks(spark, len(names)), "name")
-    found = _run(entries, file_tasks.list_files, _FILE)
-    return materialize(found.where(F.expr(FILE_NAME).like(name_like)))
+    list_folder = partial(file_tasks.list_folder, root_uri=Folder(spark, landing_dir).uri.rstrip("/"))
+    is_folder, levels = "uri IS NULL", []
+    folders = spark.range(1, numPartitions=1).selectExpr("'' AS file_path")
+    while True:
+        entries = _run(folders, list_folder, _FILE).where(F.expr(is_folder) | is_named(pattern))
+        entries, found = measure(entries, folders=f"count_if({is_folder})")
+        if not found["folders"]:
+            return materialize(reduce(DataFrame.union, levels, entries))
+        if found["folders"] < size_of(entries).rows:
+            levels.append(entries.where(f"NOT {is_folder}"))
+        folders = entries.where(is_folder).repartition(_tasks(spark, found["folders"]), "file_path")
 
 
 class CsvLoad:
-    """An audit of landed files from list_files, which are all ZIP archives or all plain CSV.
+    """Reads landed files from list_files, which are all ZIP archives or all plain CSV, into a new folder.
+
+    `records` holds the accepted records, bound by header name, with file_path and member_name. Text is
+    kept exactly. Empty fields, missing columns and unreadable numbers are null. Without fields, records
+    are only counted.
 
-    A record whose field count differs from its header's is rejected. A file that cannot be read
-    whole, or whose CSV text is not UTF-8, is damaged and contributes no record at all.
+    A record is rejected if its field count differs from its header's, or if it is not UTF-8. A file is
+    damaged, and contributes no record at all, if its header cannot be read, or if it is an archive
+    that cannot be read whole as UTF-8 text. A single record of 2 GiB or more fails the load.
     """
 
-    def __init__(self, files: DataFrame, archives: bool) -> None:
+    def __init__(
+        self,
+        files: DataFrame,
+        fields: Sequence[Field],
+        archives: bool,
+        folder: str | None = None,
+        first_member_only: bool = False,
+    ) -> None:
         self.spark = files.sparkSession
         self.files = materialize(files)
         self._piece_bytes = int(self.spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
 
         pieces, extent = measure(
-            self._members() if archives else self._whole_files(),
+            self._planned_archives() if archives else self._whole_files(),
             total="coalesce(sum(bytes), 0)",
             largest="coalesce(max(bytes), 0)",
+            members="count(member_no)",
         )
-        self._task_count = _tasks(
-            self.spark, size_of(pieces).rows, extent["total"] // self._piece_bytes
-        )
+        self._task_count = _tasks(self.spark, size_of(pieces).rows, extent["total"], self._piece_bytes)
+        if extent["members"]:
+            pieces = self._unpack_members(pieces)
         if extent["largest"] > self._piece_bytes:
-            pieces = self._split_large(self._unpack_large(pieces) if archives else pieces)
-        self._audit, found = measure(
-            _run(
-                self._spread(pieces),
-                file_tasks.audit_piece,
-                f"{_PIECE}, accepted_rows bigint, rejected_rows bigint, record string",
-            ),
-            damaged_pieces="count(error)",
-        )
-        damage = self._audit.where("error IS NOT NULL")
-        self._damaged = damage.groupBy("file_path").agg(*named(error="min(error)"))
-        self._sound = self._audit
-        if found["damaged_pieces"]:
-            self._damaged = materialize(self._damaged)
-            self._sound = lookup_join(self._audit, self._damaged, ["file_path"], how="anti")
-
-    def records(self, fields: Sequence[Field], first_member_only: bool = False) -> DataFrame:
-        """The accepted records, bound by header name, with file_path and member_name.
-
-        Text is kept exactly. Empty fields, missing columns and unreadable numbers are null.
-        """
-        pieces = self._sound.where("accepted_rows > 0")
-        if first_member_only:
-            pieces = pieces.where("member_no = 0")
-        names = [field.name for field in fields]
-        text = self._spread(pieces).mapInArrow(
-            partial(file_tasks.decode_pieces, headers=[f.header for f in fields], names=names),
-            ", ".join(f"{name} string" for name in [*names, "file_path", "member_name"]),
+            pieces = self._split_large(pieces)
+
+        names, audit = [field.name for field in fields], StructType.fromDDL(_AUDIT).names
+        schema = StructType.fromDDL(", ".join([*(f"{name} string" for name in names), _AUDIT]))
+        decode = partial(
+            file_tasks.decode_pieces,
+            columns={field.header: field.name for field in fields},
+            first_member_only=first_member_only,
+            schema=to_arrow_schema(schema),
         )
-        return text.selectExpr(*map(_typed, fields), "file_path", "member_name")
+        decoded = self._spread(pieces).mapInArrow(decode, schema).select(*map(_typed, fields), *audit)
+        records, others = write_split(decoded, "is_record", folder or scratch_folder(self.spark, "load"))
+        self.records: Written = records.select(*names, "file_path", "member_name")
+        self._audit = others.rows.select(*audit)
 
     def rejected_records(self) -> DataFrame:
         """The raw text of each rejected record of an undamaged file, with where it stood."""
-        return self._sound.where("record IS NOT NULL").select("file_path", "member_name", "record")
+        return self._audit.where("record IS NOT NULL").select("file_path", "member_name", "record")
 
     def damaged_files(self) -> DataFrame:
         """file_path and error of each damaged file."""
-        return self._damaged
+        return self._audit.where("error IS NOT NULL").groupBy("file_path").agg(*named(error="min(error)"))
 
     def manifest(self) -> DataFrame:
         """One row per file: whether it is readable, and its members and records if so."""
@@ -134,9 +146,9 @@ class CsvLoad:
             .agg(*named(readable="count(error) = 0", **if_readable))
         )
 
-    def _members(self) -> DataFrame:
+    def _planned_archives(self) -> DataFrame:
         spread = self.files.repartition(_tasks(self.spark, size_of(self.files).rows), "file_path")
-        return _run(spread, file_tasks.list_members, _PIECE)
+        return _run(spread, partial(file_tasks.plan_archive, piece_bytes=self._piece_bytes), _PIECE)
 
     def _whole_files(self) -> DataFrame:
         return self.files.withColumn("start", F.lit(0)).to(StructType.fromDDL(_PIECE))
@@ -145,12 +157,14 @@ class CsvLoad:
         place = ("file_path", "member_no", "start")
         return pieces.repartition(self._task_count, *place).sortWithinPartitions(*place)
 
-    def _unpack_large(self, members: DataFrame) -> DataFrame:
-        large = F.expr(f"bytes > {self._piece_bytes} AND endswith(member_name, '.csv')")
+    def _unpack_members(self, pieces: DataFrame) -> DataFrame:
+        """Turn the members of large archives into plain files. Of a damaged archive only the damage stays."""
         scratch = Folder(self.spark, scratch_folder(self.spark, "unpacked")).uri
         unpack = partial(file_tasks.unpack_member, scratch_uri=scratch)
-        unpacked = _run(self._spread(members.where(large)), unpack, _PIECE)
-        return materialize(unpacked).unionByName(members.where(~large))
+        unpacked = materialize(_run(self._spread(pieces.where("member_no IS NOT NULL")), unpack, _PIECE))
+        damage = unpacked.where("error IS NOT NULL")
+        sound = lookup_join(unpacked, damage, ["file_path"], how="anti")
+        return pieces.where("member_no IS NULL").union(damage).union(sound)
 
     def _split_large(self, pieces: DataFrame) -> DataFrame:
         """Cut large plain files at record boundaries, which a quoted line break is not.
@@ -162,8 +176,10 @@ class CsvLoad:
         """
         step = self._piece_bytes
         large = F.expr(f"bytes > {step} AND start IS NOT NULL")
+        headed = materialize(_run(self._spread(pieces.where(large)), file_tasks.find_header, _PIECE))
+        pieces = headed.union(pieces.where(~large))
         blocks = (
-            pieces.where(large)
+            headed.where(large)
             .withColumn("start", F.expr(f"explode(sequence(0L, bytes - 1, {step}L))"))
             .withColumn("stop", F.expr(f"least(start + {step}, bytes)"))
         )
@@ -188,10 +204,10 @@ class CsvLoad:
         return materialize(ranges.select(pieces.columns).union(pieces.where(~large)))
 
 
-def _tasks(spark: SparkSession, files: int, full_pieces: int = 0) -> int:
+def _tasks(spark: SparkSession, files: int, total_bytes: int = 0, piece_bytes: int = DEFAULT_PIECE_BYTES) -> int:
     """Enough tasks to keep the cluster busy, and more once each would get too much to read."""
-    busy = min(spark.sparkContext.defaultParallelism, 1 + files // 16 + 4 * full_pieces)
-    return max(busy, files // _FILES_PER_TASK + full_pieces // 4)
+    busy = min(spark.sparkContext.defaultParallelism, 1 + files // 16 + 4 * (total_bytes // piece_bytes))
+    return max(busy, files // _FILES_PER_TASK + total_bytes // _BYTES_PER_TASK)
 
 
 def _run(tasks: DataFrame, handle: file_tasks.Handler, ddl: str) -> DataFrame:
@@ -200,8 +216,8 @@ def _run(tasks: DataFrame, handle: file_tasks.Handler, ddl: str) -> DataFrame:
     return tasks.mapInArrow(run, schema)
 
 
-def _typed(field: Field) -> str:
-    value = f"try_cast({field.name} AS {field.type})"
+def _typed(field: Field) -> Column:
+    text = F.col(field.name)
     if field.type == "double":
-        value = f"nanvl({value}, NULL)"
-    return f"{value} AS {field.name}"
+        text = F.when(text.rlike(_PLAIN_NUMBER), text)
+    return text.try_cast(field.type).alias(field.name)

@@ -5,18 +5,23 @@ from __future__ import annotations
 import codecs
 import random
 import zipfile
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from pedalcover.jobs import ingest
 from pedalcover.sources import file_tasks
 from pedalcover.sources.folders import Folder
 from pedalcover.sources.landing import PIECE_BYTES_SETTING, CsvLoad, list_files
 from pedalcover.sources.schemas import CRASH_COLUMNS, CRASH_FIELDS, VEHICLE_COLUMNS, VEHICLE_FIELDS, Field
+from pedalcover.sources.store import Store
 from tests.building import csv_bytes, land, zip_bytes
 from tests.comparing import assert_same_rows
 from tests.plain_reading import landed_files, read_archives, read_csv, read_exports
 
+VEHICLE_HEADER = b"COLLISION_ID,VEHICLE_TYPE\n"
+
 
 def rides(*ride_ids: str) -> bytes:
     return csv_bytes(["start_station_id", "ride_id", "start_lat"], [("5000.10", r, "40.7") for r in ride_ids])
@@ -63,7 +68,7 @@ def test_any_text_reads_the_same_however_it_is_split(spark, tmp_path, configure,
     texts = [chance.choice(openings) + "".join(chance.choices(tokens, k=40)) for _ in range(150)]
     files = {f"{number}.csv": text.encode() for number, text in enumerate([*texts, "", "\ufeff", "\n", "a,b"])}
     fields = [Field("a", "string", "a"), Field("b", "string", "b")]
-    load = CsvLoad(list_files(spark, land(tmp_path, files), "%.csv"), archives=False)
+    load = CsvLoad(list_files(spark, land(tmp_path, files), "*.csv"), fields, archives=False)
 
     plain = {path: read_csv(content, fields) for path, content in files.items()}
     assert_same_rows(
@@ -71,7 +76,7 @@ def test_any_text_reads_the_same_however_it_is_split(spark, tmp_path, configure,
         [(path, True, len(rows), rejected) for path, (rows, rejected) in plain.items()],
     )
     assert_same_rows(
-        load.records(fields), [(*row, path, None) for path, (rows, _) in plain.items() for row in rows]
+        load.records.rows, [(*row, path, None) for path, (rows, _) in plain.items() for row in rows]
     )
 
 
@@ -118,9 +123,9 @@ def test_odd_archives(spark, tmp_path, configure, size):
 def test_a_large_archive_is_streamed_and_shared_among_tasks(spark, tmp_path, configure):
     configure(PIECE_BYTES_SETTING, 200_000)
     archive = zip_bytes({"big.csv": rides(*map(str, range(100_000)))}, zipfile.ZIP_STORED)
-    load = CsvLoad(list_files(spark, land(tmp_path, {"big.zip": archive}), "%.zip"), archives=True)
-    records = load.records([Field("ride", "bigint", "ride_id")])
-    tasks = records.selectExpr("spark_partition_id() AS task", "ride").groupBy("task").sum("ride").collect()
+    files = list_files(spark, land(tmp_path, {"big.zip": archive}), "*.zip")
+    records = CsvLoad(files, [Field("ride", "bigint", "ride_id")], archives=True).records.rows
+    tasks = records.selectExpr("input_file_name() AS task", "ride").groupBy("task").sum("ride").collect()
     assert sum(total for _, total in tasks) == sum(range(100_000))
     assert len(tasks) > 1
 
@@ -134,6 +139,8 @@ def test_chosen_columns_and_first_members_replace_the_earlier_table(spark, tmp_p
     assert ingest.ingest_trips(spark, *folders).figures["trips"] == 4
     trips = ingest.ingest_trips(spark, *folders, columns=["ride_id"], first_member_only=True).read("trips")
     assert_same_rows(trips, [(ride, "202501-tripdata.zip", "1.csv") for ride in "ab"])
+    with pytest.raises(ValueError, match="only part"):
+        ingest.load_new_trips(spark, *folders)
     with pytest.raises(ValueError, match="fleet"):
         ingest.ingest_trips(spark, *folders, columns=["fleet"])
 
@@ -146,9 +153,95 @@ def test_a_load_without_a_matching_file_fails(spark, tmp_path, job):
             job(spark, folder, str(tmp_path / "out"))
 
 
+@pytest.mark.parametrize("job", [ingest.ingest_trips, ingest.ingest_vehicles])
+def test_a_load_without_a_readable_file_fails_and_leaves_the_table(spark, tmp_path, job):
+    landing, output = tmp_path / "landing", str(tmp_path / "out")
+    sound = {"202501-tripdata.zip": zip_bytes({"1.csv": rides("a")}), "vehicles.csv": VEHICLE_HEADER + b"1,Bike\n"}
+    saved = job(spark, land(landing, sound), output)
+    land(landing, {"202501-tripdata.zip": b"PK", "vehicles.csv": sound["vehicles.csv"].decode().encode("utf-16")})
+    with pytest.raises(ingest.UnreadableInput):
+        job(spark, str(landing), output)
+    assert Store(spark, saved.folder).latest().figures == saved.figures
+
+
+def test_size_does_not_decide_what_an_export_yields(spark, tmp_path, configure):
+    records = b"".join(b"%d,Bike\n" % number for number in range(30_000))
+    files = {
+        "late header/vehicles.csv": codecs.BOM_UTF8 + b"\r\n" * 600_000 + VEHICLE_HEADER + records,
+        "open quote/vehicles.csv": VEHICLE_HEADER + records + b'"never closed\n' + records,
+        "bad byte/vehicles.csv": VEHICLE_HEADER + b'1,"V\xe9lo\nde ville"\n' + records,
+        "bad header byte/vehicles.csv": b"COLLISION_ID,VEHICLE_TYPE,N\xb0\n" + records.replace(b"\n", b",\n"),
+    }
+    landing = land(tmp_path / "landing", files)
+    for size in (1 << 25, 200_000):
+        configure(PIECE_BYTES_SETTING, size)
+        saved = ingest.ingest_vehicles(spark, landing, str(tmp_path / "out"))
+        loaded = saved.read("vehicles").groupBy("file_path").agg(F.count("*"), F.sum("collision_id"))
+        assert_same_rows(loaded, [(path, 30_000, sum(range(30_000))) for path in files])
+        assert_same_rows(
+            saved.read("rejected_records").select("file_path", "record"),
+            [
+                ("bad byte/vehicles.csv", '1,"V\\xe9lo\nde ville"'),
+                ("open quote/vehicles.csv", '"never closed\n' + records.decode().rstrip()),
+            ],
+        )
+
+
+def test_only_plain_numbers_are_numbers(spark, tmp_path):
+    texts = {"12f": None, "40.7D": None, "0x1p3": None, "NaN": None, " -7.5e1 ": -75.0, ".5": 0.5, "+3.": 3.0}
+    files = list_files(spark, land(tmp_path, {"a.csv": csv_bytes(["t", "n"], zip(texts, texts, strict=True))}))
+    load = CsvLoad(files, [Field("text", "string", "t"), Field("number", "double", "n")], archives=False)
+    assert_same_rows(load.records.rows.select("text", "number"), texts.items())
+
+
+def test_a_corrupt_member_of_any_compression_costs_only_its_archive(spark, tmp_path, piece_bytes):
+    files, content = {}, rides(*map(str, range(500)))
+    for method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA):
+        sound = zip_bytes({"1.csv": content, "2.csv": rides("after")}, method)
+        files[f"sound/2025{method:02d}-tripdata.zip"] = sound
+        files[f"corrupt/2025{method:02d}-tripdata.zip"] = sound[:50] + b"\x7f" * 30 + sound[80:]
+    saved = ingest.ingest_trips(spark, land(tmp_path / "landing", files), str(tmp_path / "out"))
+    assert_same_rows(saved.read("trips").groupBy("file_path").count(), [(p, 501) for p in files if "sound" in p])
+    assert_same_rows(saved.read("damaged_files").select("file_path"), [(p,) for p in files if "corrupt" in p])
+
+
 def test_a_storage_failure_is_not_taken_for_damage(tmp_path):
     with pytest.raises(OSError):
-        list(file_tasks.list_members(file_tasks.Storage(), {"uri": (tmp_path / "vanished.zip").as_uri()}))
+        list(file_tasks.plan_archive(file_tasks.Storage(), {"uri": (tmp_path / "vanished.zip").as_uri()}, 1))
+
+    archive = zip_bytes({"1.csv": b"x" * (2 << 20)}, zipfile.ZIP_STORED)
+
+    def read_at(size, position):
+        if size > 1 << 17:
+            raise OSError("connection reset")
+        return archive[position : position + size]
+
+    storage = file_tasks.Storage()
+    storage.open = lambda uri: SimpleNamespace(size=lambda: len(archive), read_at=read_at)
+    (member,) = file_tasks.plan_archive(storage, {"uri": "remote"}, 1)
+    with pytest.raises(file_tasks.StorageFailure):
+        list(file_tasks.unpack_member(storage, member, tmp_path.as_uri()))
+
+
+def test_a_member_is_parsed_once_and_its_records_are_written_once(spark, tmp_path, monkeypatch):
+    parses, parse = spark.sparkContext.accumulator(0), file_tasks._parse
+
+    def counted_parse(*arguments):
+        parses.add(1)
+        return parse(*arguments)
+
+    monkeypatch.setattr(file_tasks, "_parse", counted_parse)
+    files = {"202501-tripdata.zip": zip_bytes({"1.csv": rides("a") + b"rejected\n", "2.csv": rides("b")})}
+    saved = ingest.ingest_trips(spark, land(tmp_path / "landing", files), str(tmp_path / "out"))
+    assert (parses.value, saved.figures["trips"], saved.figures["rejected_records"]) == (2, 2, 1)
+    assert len(list((tmp_path / "out" / "trips" / "trips").iterdir())) == 1
+
+
+def test_one_deep_subfolder_is_listed_by_several_tasks(spark, tmp_path):
+    files = {f"2025/deliveries/{number}/a.csv": b"" for number in range(64)}
+    listed = list_files(spark, land(tmp_path, {**files, "a.txt": b""}), "?.csv")
+    assert_same_rows(listed.select("file_path"), [(path,) for path in files])
+    assert listed.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_resumed_loads_neither_lose_nor_double_rows(spark, tmp_path, monkeypatch):
@@ -182,3 +275,10 @@ def test_resumed_loads_neither_lose_nor_double_rows(spark, tmp_path, monkeypatch
     )
     whole = ingest.ingest_trips(spark, str(landing), str(tmp_path / "whole"))
     assert_same_rows(saved.read("trips"), whole.read("trips"))
+
+
+def test_a_changed_file_is_loaded_again_in_place_of_its_old_records(spark, tmp_path):
+    for files, expected in [({"1.csv": b"1,a\n"}, [1]), ({"2.csv": b"2,b\n"}, [1, 2]), ({"1.csv": b"30,c\n"}, [2, 30])]:
+        landing = land(tmp_path / "landing", {name: VEHICLE_HEADER + content for name, content in files.items()})
+        saved = ingest.synchronise(ingest.VEHICLE_FEED, list_files(spark, landing), str(tmp_path / "out"))
+        assert sorted(row.collision_id for row in saved.read("vehicles").collect()) == expected
