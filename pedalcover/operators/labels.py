@@ -14,10 +14,12 @@ from pedalcover.config import GROUND, Proximity
 from pedalcover.functions import geo, times
 from pedalcover.functions.naming import named
 from pedalcover.operators.joins import lookup_join
-from pedalcover.operators.proximity import TimeWindow, radius_join
+from pedalcover.operators.proximity import TimeWindow, radius_join, with_site_in_reach
+from pedalcover.operators.staging import materialize
 from pedalcover.operators.trips import with_parsed_times
 
 _JOURNEY = ("started_at", "start_lat", "start_lng", "ended_at", "end_lat", "end_lng")
+_ENDS = (("start_lat", "start_lng", "started_at"), ("end_lat", "end_lng", "ended_at"))
 
 
 def endpoints(trips: DataFrame, *keep: str) -> DataFrame:
@@ -44,11 +46,14 @@ def with_crashes_near(
     """Add crashes_near, the distinct crashes near either end, and the label accident_proximal.
 
     `only_if` is a further SQL condition on crash_dt and the times of the ride.
-    Identical journeys, and crashes at one place and minute, are matched only once.
+    Only the few trips that start or end in a space-time cell with a crash are ever shuffled. Among
+    them, identical journeys, and crashes at one place and minute, are matched only once.
     """
     trips = with_parsed_times(trips, "started_at", "ended_at")
-    sites = bike_crashes.groupBy("latitude", "longitude", "crash_dt").agg(*named(crashes="count(*)"))
-    journeys = trips.select(*_JOURNEY).distinct()
+    sites = materialize(bike_crashes.groupBy("latitude", "longitude", "crash_dt").agg(*named(crashes="count(*)")))
+    screened = with_site_in_reach(trips, _ENDS, sites, rule.radius_m, "crash_dt", rule.window_s)
+    candidates = materialize(screened.where("site_in_reach"))
+    journeys = candidates.select(*_JOURNEY).distinct()
     pairs = endpoint_matches(endpoints(journeys, *_JOURNEY), sites, ["crashes"], rule)
 
     # A crash near both ends is counted at the start only, so plain sums count distinct crashes.
@@ -61,7 +66,8 @@ def with_crashes_near(
         .groupBy(*_JOURNEY)
         .agg(*named(crashes_near="sum(crashes)"))
     )
-    labelled = lookup_join(trips, hits, _JOURNEY, ["crashes_near"], "left", null_safe=True)
+    near = lookup_join(candidates, hits, _JOURNEY, ["crashes_near"], "left", null_safe=True)
+    labelled = near.unionByName(screened.where("NOT site_in_reach"), allowMissingColumns=True).drop("site_in_reach")
     return labelled.fillna(0, ["crashes_near"]).withColumn(
         "accident_proximal", F.expr("int(crashes_near > 0)")
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcover.config import GROUND, METRICS, BoundingBox
@@ -19,6 +19,9 @@ from pedalcover.operators.staging import materialize, size_of
 _MARGIN = 1.0
 _BYTES_PER_AXIS = 16
 
+# Occupied cells are hashed into this many marks, which bounds the table of them at 32 MiB.
+_CELL_MARKS = 1 << 21
+
 
 @dataclass(frozen=True)
 class TimeWindow:
@@ -54,19 +57,16 @@ def radius_join(
     targets = sites.selectExpr(*site_columns, "latitude AS site_lat", "longitude AS site_lng")
     targets = _projected(targets, "_site", "site_lat", "site_lng", metric, centre)
     probes = _projected(points, "_point", "latitude", "longitude", metric, centre)
-    reach = {"x": radius_m + _MARGIN, "y": radius_m + _MARGIN}
+    reach = _reach(radius_m, window.seconds if window else None)
     if window:
-        reach["t"] = window.seconds + _MARGIN
         targets = targets.withColumn("_site_t", times.epoch_seconds(window.site_time))
         probes = probes.withColumn("_point_t", times.epoch_seconds(window.point_time))
 
     span = 2 if window else 3
-    for axis, distance in reach.items():
-        width = 2 * distance / (span - 1)
-        first = f"floor((_site_{axis} - {distance}D) / {width}D)"
-        reached = ", ".join(f"try_add({first}, {step})" for step in range(span))
-        targets = targets.withColumn(f"_cell_{axis}", F.expr(f"explode(array({reached}))"))
-        probes = probes.withColumn(f"_cell_{axis}", F.expr(f"floor(_point_{axis} / {width}D)"))
+    targets = _in_reached_cells(targets, reach, span)
+    probes = probes.withColumns(
+        {f"_cell_{axis}": _cell(F.col(f"_point_{axis}"), distance, span) for axis, distance in reach.items()}
+    )
 
     size = size_of(sites)
     target_bytes = span ** len(reach) * (size.bytes + size.rows * len(reach) * _BYTES_PER_AXIS)
@@ -88,6 +88,56 @@ def radius_join(
     )
 
 
+def with_site_in_reach(
+    rows: DataFrame,
+    events: Sequence[tuple[str, str, str]],
+    sites: DataFrame,
+    radius_m: float,
+    site_time: str,
+    seconds: int,
+    centre: tuple[float, float] = BoundingBox().centre,
+) -> DataFrame:
+    """Add site_in_reach, which is false only if no site is near any of a row's events on the ground and in time.
+
+    An event names the row's latitude, longitude and time. The rows do not move: their cells are looked
+    up among marks for the cells that sites occupy, and two cells with one mark only cost a false alarm.
+    """
+    reach, span = _reach(radius_m, seconds), 2
+
+    def mark(*cell: Column | str) -> Column:
+        return F.pmod(F.xxhash64(*cell), F.lit(_CELL_MARKS))
+
+    placed = _projected(sites, "_site", "latitude", "longitude", GROUND, centre)
+    occupied = _in_reached_cells(placed.withColumn("_site_t", times.epoch_seconds(site_time)), reach, span)
+    marks = materialize(occupied.select(mark(*(f"_cell_{axis}" for axis in reach)).alias("_mark")).distinct())
+
+    rows = rows.withColumn("site_in_reach", F.lit(False))
+    for lat, lng, moment in events:
+        position = (*geo.tangent_plane(lat, lng, centre), times.epoch_seconds(moment))
+        own = mark(*(_cell(value, distance, span) for value, distance in zip(position, reach.values(), strict=True)))
+        rows = rows.withColumn("_own", own).join(F.broadcast(marks), F.expr("_own = _mark"), "left")
+        rows = rows.withColumn("site_in_reach", F.expr("site_in_reach OR _mark IS NOT NULL")).drop("_own", "_mark")
+    return rows
+
+
+def _reach(radius_m: float, seconds: int | None) -> dict[str, float]:
+    in_time = {} if seconds is None else {"t": seconds + _MARGIN}
+    return {"x": radius_m + _MARGIN, "y": radius_m + _MARGIN, **in_time}
+
+
+def _cell(value: Column, reach: float, span: int) -> Column:
+    """The cell along one axis of a grid in which a site's reach covers at most `span` cells."""
+    return F.floor(value / (2 * reach / (span - 1)))
+
+
+def _in_reached_cells(sites: DataFrame, reach: Mapping[str, float], span: int) -> DataFrame:
+    for axis, distance in reach.items():
+        first = _cell(F.col(f"_site_{axis}") - distance, distance, span)
+        reached = F.array(*(F.try_add(first, F.lit(step)) for step in range(span)))
+        sites = sites.withColumn(f"_cell_{axis}", F.explode(reached))
+    return sites
+
+
 def _projected(
     rows: DataFrame, prefix: str, lat: str, lng: str, metric: str, centre: tuple[float, float]
 ) -> DataFrame:
