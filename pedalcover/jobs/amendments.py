@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalcover.jobs.layout import Output
 from pedalcover.operators.crashes import as_history, effective_amendments, standing_crashes
-from pedalcover.sources.store import Draft, Snapshot
+from pedalcover.operators.staging import materialize, size_of
+from pedalcover.sources.store import Snapshot
+
+# Collisions are numbered in the order of their reports, and amendments mostly concern recent ones.
+# Wrapping the ranges around bounds the number of folders, however sparse the IDs are.
+HISTORY_PARTITION = "pmod(collision_id div 65536, 1024)"
 
 
 def store_crash_history(crashes: DataFrame, output_dir: str) -> Snapshot:
     """Start the history afresh from a full export, which has each collision once."""
     with Output.CRASH_HISTORY.store(crashes.sparkSession, output_dir).commit() as draft:
-        draft.replace("history", as_history(crashes))
+        draft.replace("history", as_history(crashes), HISTORY_PARTITION)
         draft.figures = {"collisions_changed": draft.stored_rows("history")}
     return draft
 
@@ -24,16 +29,12 @@ def store_crash_history(crashes: DataFrame, output_dir: str) -> Snapshot:
 def merge_amendments(amendments: DataFrame, output_dir: str) -> Snapshot:
     """Update, insert and withdraw collisions. Only the changed rows are written."""
     with Output.CRASH_HISTORY.store(amendments.sparkSession, output_dir).commit() as draft:
-        draft.figures = {"collisions_changed": amend_history(draft, amendments).count()}
+        changes = materialize(effective_amendments(amendments, draft.read("history", slices_of=amendments)))
+        draft.upsert("history", changes, ["collision_id"])
+        draft.figures = {"collisions_changed": size_of(changes).rows}
     return draft
 
 
-def amend_history(draft: Draft, amendments: DataFrame) -> DataFrame:
-    """Apply amendments to a draft's history table and return the rows that changed."""
-    changes = effective_amendments(amendments, draft.read("history"))
-    return draft.upsert("history", changes, ["collision_id"])
-
-
 def current_crashes(spark: SparkSession, output_dir: str) -> DataFrame:
     """The collisions as they now stand, each with the amendment_id that last changed it."""
     return standing_crashes(Output.CRASH_HISTORY.store(spark, output_dir).read("history"))

@@ -31,12 +31,16 @@ def with_crash_time(crashes: DataFrame) -> DataFrame:
     return with_columns_once(crashes, {"crash_dt": times.crash_moment("crash_date", "crash_time")})
 
 
+def timed_crashes(crashes: DataFrame, scope: CrashScope = CrashScope()) -> DataFrame:
+    """The crashes inside the scope that have a crash_dt."""
+    return with_crash_time(_in_scope(crashes, scope)).where("crash_dt IS NOT NULL")
+
+
 def clean_crashes(
     crashes: DataFrame, bike_ids: DataFrame, scope: CrashScope = CrashScope()
 ) -> DataFrame:
     """The crashes that the model uses: timed, inside the scope, and flagged for bicycles."""
-    timed = with_crash_time(_in_scope(crashes, scope)).where("crash_dt IS NOT NULL")
-    return with_bike_flags(timed, bike_ids).select(
+    return with_bike_flags(timed_crashes(crashes, scope), bike_ids).select(
         *crashes.columns, "has_bike_vehicle", "crash_dt", "is_bike_crash"
     )
 

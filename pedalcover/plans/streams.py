@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcover.jobs.pricing import load_model
@@ -32,7 +34,7 @@ def stream_temporal_multipliers(spark: SparkSession, data_dir: str) -> DataFrame
     """The hour by weekday multipliers, kept current as crash reports arrive."""
     folder = scratch_folder(spark, "multipliers")
     counts.track_temporal_multipliers(
-        stream_table(spark, data_dir, "crashes"), read_table(spark, data_dir, "crash_vehicles"), folder
+        stream_table(spark, data_dir, "crashes"), partial(read_table, spark, data_dir, "crash_vehicles"), folder
     ).awaitTermination()
     return Store(spark, folder).read("multipliers")
 
@@ -44,7 +46,7 @@ def stream_station_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     exposure.track_station_exposure(
         stream_table(spark, data_dir, "crash_amendments"),
         study.table("crashes"),
-        study.table("crash_vehicles"),
+        partial(study.table, "crash_vehicles"),
         study.stations,
         folder,
     ).awaitTermination()
@@ -57,7 +59,7 @@ def stream_crash_trip_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     matches.match_crashes_to_rides(
         stream_table(spark, data_dir, "trips"),
         stream_table(spark, data_dir, "crashes"),
-        read_table(spark, data_dir, "crash_vehicles"),
+        partial(read_table, spark, data_dir, "crash_vehicles"),
         folder,
     ).awaitTermination()
     return Store(spark, folder).read("matches")

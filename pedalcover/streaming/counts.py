@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pedalcover.config import Assumptions, CrashScope
 from pedalcover.functions import times
 from pedalcover.functions.naming import named
-from pedalcover.operators.crashes import bike_collision_ids, clean_crashes
+from pedalcover.operators.crashes import clean_crashes
+from pedalcover.operators.grids import WEEK_CELL
 from pedalcover.operators.multipliers import week_cell_counts, week_multipliers
-from pedalcover.operators.staging import materialize, measure
+from pedalcover.operators.staging import materialize
 from pedalcover.operators.trips import is_casual, with_start_parts
 from pedalcover.sources.store import Draft
-from pedalcover.streaming.running import commit_batches, fold_into
+from pedalcover.streaming.running import StoredTable, bike_ids_for, commit_batches, fold_into
 
 
 def count_departures(trips: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -43,23 +44,25 @@ def count_departures(trips: DataFrame, folder: str, every: str | None = None) ->
 
 def track_temporal_multipliers(
     crashes: DataFrame,
-    vehicles: DataFrame,
+    vehicles: StoredTable,
     folder: str,
     scope: CrashScope = CrashScope(),
     every: str | None = None,
 ) -> StreamingQuery:
     """Republish the 168 rows of `multipliers` after each batch of crash reports.
 
-    The stored vehicle table is read when the query starts.
+    A crash is tested against the vehicles that are stored when it arrives.
     """
-    clean = clean_crashes(crashes, bike_collision_ids(vehicles), scope)
 
-    def publish(draft: Draft, counts: DataFrame) -> None:
+    def publish(draft: Draft, batch: DataFrame) -> None:
+        counts = week_cell_counts(clean_crashes(batch, bike_ids_for(batch, vehicles), scope).where("is_bike_crash"))
+        if "multipliers" in draft.tables:
+            counts = counts.union(draft.read("multipliers").select(counts.columns))
+        totals = counts.groupBy(*WEEK_CELL).agg(*named(accident_count="sum(accident_count)"))
         # The batch runs first, or it would have to finish within the broadcast timeout.
-        draft.replace("multipliers", week_multipliers(materialize(counts)))
+        draft.replace("multipliers", week_multipliers(materialize(totals)))
 
-    counts = week_cell_counts(clean.where("is_bike_crash"))
-    return commit_batches(counts, folder, publish, every, mode="complete")
+    return commit_batches(crashes, folder, publish, every)
 
 
 def keep_premium_ledger(
@@ -76,12 +79,11 @@ def keep_premium_ledger(
     """
 
     def book(draft: Draft, batch: DataFrame) -> None:
-        sales, found = measure(batch.distinct(), days="collect_set(sale_day)")
+        sales = materialize(batch.distinct())
         if "sales" in draft.tables:
-            booked = draft.read("sales").where(F.col("sale_day").isin(found["days"]))
-            sales = sales.join(booked, "policy_id", "anti")
-        fresh = draft.append("sales", sales.sortWithinPartitions("sale_day"))
-        days = fresh.groupBy("sale_day").agg(
+            sales = materialize(sales.join(draft.read("sales", slices_of=sales), "policy_id", "anti"))
+        draft.append("sales", sales, partition="sale_day")
+        days = sales.groupBy("sale_day").agg(
             *named(policy_count="count(*)", premium_cents="coalesce(sum(charged_cents), 0)")
         )
         fold_into(

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalcover.config import CrashScope, ScoringRules
-from pedalcover.jobs.amendments import amend_history
+from pedalcover.jobs.amendments import HISTORY_PARTITION
 from pedalcover.operators import station_risk as risk
-from pedalcover.operators.crashes import as_history, bike_collision_ids, clean_crashes
+from pedalcover.operators.crashes import as_history, effective_amendments, timed_crashes, with_bike_flags
 from pedalcover.operators.joins import lookup_join
 from pedalcover.operators.staging import materialize
 from pedalcover.sources.store import Draft, Store
-from pedalcover.streaming.running import commit_batches, fold_into
+from pedalcover.streaming.running import StoredTable, bike_ids_for, commit_batches, fold_into
 
 
 def track_station_exposure(
     amendments: DataFrame,
     crashes: DataFrame,
-    vehicles: DataFrame,
+    vehicles: StoredTable,
     stations: DataFrame,
     folder: str,
     scope: CrashScope = CrashScope(),
@@ -30,17 +30,22 @@ def track_station_exposure(
 
     The first start counts the stored crashes. After that, exposure being a sum, each changed
     collision is subtracted as it stood and added as it now stands, and only the stations near
-    either version are written.
+    either version are written. The history keeps whether a version had a bicycle among its vehicles
+    when it was counted, so that exactly the same is subtracted later.
     """
-    stations, bike_ids = materialize(stations), materialize(bike_collision_ids(vehicles))
+    stations = materialize(stations)
+
+    def flagged(records: DataFrame) -> DataFrame:
+        return materialize(with_bike_flags(records, bike_ids_for(records, vehicles)))
 
     def totals(records: DataFrame, weight: str) -> DataFrame:
         terms = {name: f"{weight} * bigint({term})" for name, term in risk.EXPOSURE_TERMS.items()}
-        return risk.station_totals(clean_crashes(records, bike_ids, scope), stations, rules, terms)
+        return risk.station_totals(timed_crashes(records, scope), stations, rules, terms)
 
     def amend(draft: Draft, batch: DataFrame) -> None:
-        history = draft.read("history")
-        new = amend_history(draft, batch)
+        history = draft.read("history", slices_of=batch)
+        new = flagged(materialize(effective_amendments(batch, history)))
+        draft.upsert("history", new, ["collision_id"])
         old = lookup_join(history, new, ["collision_id"], how="semi")
         signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
         moved = totals(signed.where("NOT withdrawn"), "sign")
@@ -48,7 +53,8 @@ def track_station_exposure(
 
     store = Store(stations.sparkSession, folder)
     if not store.exists():
-        exposure = risk.with_exposure(stations.select("station_id"), totals(crashes, "1"))
+        history = flagged(as_history(crashes))
         with store.commit() as draft:
-            draft.replace_all({"history": as_history(crashes), "exposure": exposure})
+            draft.replace("history", history, HISTORY_PARTITION)
+            draft.replace("exposure", risk.with_exposure(stations.select("station_id"), totals(history, "1")))
     return commit_batches(amendments, folder, amend, every)

@@ -12,10 +12,11 @@ from pedalcover.config import CrashScope, Proximity
 from pedalcover.functions import times
 from pedalcover.functions.naming import named
 from pedalcover.functions.numbers import finite
-from pedalcover.operators.crashes import bike_collision_ids, clean_crashes
+from pedalcover.operators.crashes import clean_crashes
 from pedalcover.operators.labels import endpoint_matches, endpoints
+from pedalcover.operators.staging import materialize
 from pedalcover.sources.store import Draft
-from pedalcover.streaming.running import commit_batches, fold_into
+from pedalcover.streaming.running import StoredTable, bike_ids_for, commit_batches, fold_into
 
 _DAY_S = int(timedelta(days=1).total_seconds())
 _IS_RIDE = "ride_id IS NOT NULL"
@@ -25,7 +26,7 @@ _IS_CRASH = "collision_id IS NOT NULL"
 def match_crashes_to_rides(
     trips: DataFrame,
     crashes: DataFrame,
-    vehicles: DataFrame,
+    vehicles: StoredTable,
     folder: str,
     scope: CrashScope = CrashScope(),
     rule: Proximity = Proximity(),
@@ -34,37 +35,36 @@ def match_crashes_to_rides(
     """Keep the table `matches` current: one row per ride and crash near its start or end.
 
     Either side may be months late, so a stream-stream join could never drop a ride from executor
-    state. Both streams are saved to the table `arrivals` instead, sorted by day. A batch is joined
+    state. Both streams are saved to the table `arrivals` instead, partitioned by day. A batch is joined
     with itself and with the other side's saved rows of the days around its own.
     """
     ends = endpoints(trips.where(_IS_RIDE), "ride_id").where(finite("latitude", "longitude"))
-    bike_crashes = clean_crashes(crashes, bike_collision_ids(vehicles), scope).where("is_bike_crash")
-    arrivals = ends.unionByName(
-        bike_crashes.selectExpr("collision_id", "crash_dt AS passed_at", "latitude", "longitude"),
-        allowMissingColumns=True,
-    ).withColumn("day_no", F.floor(times.epoch_seconds("passed_at") / _DAY_S))
 
     def match(draft: Draft, batch: DataFrame) -> None:
-        earlier = draft.read("arrivals") if "arrivals" in draft.tables else None
-        new = draft.append("arrivals", batch.sortWithinPartitions("day_no"))
+        reports = materialize(batch.where(_IS_CRASH).select(crashes.columns))
+        bike_crashes = clean_crashes(reports, bike_ids_for(reports, vehicles), scope).where("is_bike_crash")
+        sites = bike_crashes.selectExpr("collision_id", "crash_dt AS passed_at", "latitude", "longitude")
+        new = batch.where(_IS_RIDE).select(ends.columns).unionByName(sites, allowMissingColumns=True)
+        new = materialize(new.withColumn("day_no", F.floor(times.epoch_seconds("passed_at") / _DAY_S)))
         new_rides, new_crashes = new.where(_IS_RIDE), new.where(_IS_CRASH)
-        if earlier is None:
-            pairs = _pairs(new_rides, new_crashes, rule)
-        else:
-            old_crashes = _around(earlier.where(_IS_CRASH), new_rides, rule)
-            old_rides = _around(earlier.where(_IS_RIDE), new_crashes, rule)
+        if "arrivals" in draft.tables:
+            old_crashes = _saved_around(draft, new_rides, rule).where(_IS_CRASH)
+            old_rides = _saved_around(draft, new_crashes, rule).where(_IS_RIDE)
             pairs = _pairs(new_rides, new_crashes.union(old_crashes), rule).union(
                 _pairs(old_rides, new_crashes, rule)
             )
+        else:
+            pairs = _pairs(new_rides, new_crashes, rule)
+        draft.append("arrivals", new, partition="day_no")
         keys = ["ride_id", "collision_id"]
         combine = {
             "crash_dt": "max(crash_dt)",
             "at_start": "bool_or(at_start)",
             "at_end": "bool_or(at_end)",
         }
-        fold_into(draft, "matches", pairs.groupBy(*keys).agg(*named(**combine)), keys, **combine)
+        fold_into(draft, "matches", pairs.groupBy(*keys).agg(*named(**combine)), keys, "date(crash_dt)", **combine)
 
-    return commit_batches(arrivals, folder, match, every)
+    return commit_batches(ends.unionByName(crashes, allowMissingColumns=True), folder, match, every)
 
 
 def _pairs(rides: DataFrame, crashes: DataFrame, rule: Proximity) -> DataFrame:
@@ -74,12 +74,8 @@ def _pairs(rides: DataFrame, crashes: DataFrame, rule: Proximity) -> DataFrame:
     )
 
 
-def _around(saved: DataFrame, arrived: DataFrame, rule: Proximity) -> DataFrame:
-    """Saved rows within the time window's reach of any day that has arrivals.
-
-    The days go into the filter as literals, which lets the scan skip the other days' pages.
-    """
+def _saved_around(draft: Draft, arrived: DataFrame, rule: Proximity) -> DataFrame:
+    """The saved arrivals of the days within the time window's reach of any new row's day."""
     reach = rule.window_s // _DAY_S + 1
-    days = arrived.agg(F.collect_set("day_no")).first()[0]
-    wanted = {day + step for day in days for step in range(-reach, reach + 1)}
-    return saved.where(F.col("day_no").isin(sorted(wanted)))
+    days = arrived.selectExpr(f"explode(sequence(day_no - {reach}, day_no + {reach})) AS day_no")
+    return draft.read("arrivals", slices_of=days)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalcover.operators.pricing import PricingModel
-from pedalcover.streaming.running import start
+from pedalcover.sources.store import Draft, Store
+from pedalcover.streaming.running import commit_batches
 
+_KNOWN_AT_START = ("ride_id", "started_at", "start_station_id", "start_lat", "start_lng", "member_casual")
 _QUOTE = {
     "ride_id": "string",
     "start_station_id": "string",
@@ -22,13 +24,19 @@ def quote_rides(
 ) -> StreamingQuery:
     """Append a quote from a frozen model for every arriving ride.
 
-    The query has no state. Spark's file sink records each batch's files once, across restarts.
+    The query has no state. Each batch is priced as a table, so that a hub's rides are spread over
+    tasks when the stations are too many to broadcast.
     """
-    quotes = model.quote(trips).select(*_QUOTE)
-    return start(quotes.writeStream.format("parquet").option("path", f"{folder}/quotes"), folder, every)
+
+    def quote(draft: Draft, batch: DataFrame) -> None:
+        draft.append("quotes", model.quote(batch).select(*_QUOTE))
+
+    return commit_batches(trips.select(*_KNOWN_AT_START), folder, quote, every)
 
 
 def read_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """The quotes of all completed batches."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in _QUOTE.items())
-    return spark.read.schema(schema).parquet(f"{folder}/quotes")
+    store = Store(spark, folder)
+    if store.exists():
+        return store.read("quotes")
+    return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in _QUOTE.items()))

@@ -1,7 +1,7 @@
 """What the streaming jobs share: starting a query, and folding a batch into a saved table.
 
 Each job keeps its stream checkpoint and its tables in one folder. A batch's tables change in one
-commit, and every batch step gives the same result when it is replayed after a stop.
+commit, which records the batch's number, so a batch that is replayed after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -9,18 +9,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pedalcover.functions.naming import named
+from pedalcover.operators.crashes import bike_collision_ids
 from pedalcover.operators.joins import lookup_join
 from pedalcover.operators.staging import materialize
 from pedalcover.sources.store import Draft, Store
 
-
-def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Run a batch `every` so often, such as "1 minute"; without it, catch up and stop."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
+# Reads a stored table as it stands now. A DataFrame would keep the list of files that it began with.
+StoredTable = Callable[[], DataFrame]
 
 
 def commit_batches(
@@ -30,23 +29,38 @@ def commit_batches(
     every: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that applies each batch to the folder's store in one commit."""
+    """Start a query that applies each batch to the folder's store in one commit.
+
+    It runs a batch `every` so often, such as "1 minute"; without that, it catches up and stops.
+    """
     store = Store(stream.sparkSession, folder)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        if store.exists() and store.latest().figures.get("batch_id") == batch_id:
+            # The stream's own state only advances if the batch is read.
+            batch.write.format("noop").mode("append").save()
+            return
         with store.commit() as draft:
             apply(draft, batch)
             draft.figures = {"batch_id": batch_id}
 
-    return start(stream.writeStream.outputMode(mode).foreachBatch(commit), folder, every)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(commit).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
 
 
 def fold_into(
-    draft: Draft, table: str, changes: DataFrame, keys: Sequence[str], **combine: str
+    draft: Draft, table: str, changes: DataFrame, keys: Sequence[str], partition: str | None = None, **combine: str
 ) -> None:
     """Combine changes, unique by key, with the saved rows of the same keys, and upsert them."""
     if table in draft.tables:
         changes = materialize(changes)
-        saved = lookup_join(draft.read(table), changes, keys, how="semi")
+        saved = lookup_join(draft.read(table, slices_of=changes), changes, keys, how="semi")
         changes = changes.union(saved.select(changes.columns))
-    draft.upsert(table, changes.groupBy(*keys).agg(*named(**combine)), keys)
+    draft.upsert(table, changes.groupBy(*keys).agg(*named(**combine)), keys, partition)
+
+
+def bike_ids_for(crashes: DataFrame, vehicles: StoredTable) -> DataFrame:
+    """The collisions with a bicycle, within the range of these crashes' IDs, which the scan can skip to."""
+    low, high = crashes.agg(F.min("collision_id"), F.max("collision_id")).first()
+    return bike_collision_ids(vehicles().where(F.col("collision_id").between(F.lit(low), F.lit(high))))

@@ -39,11 +39,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping])
 
 
 def add_file(data_dir: Path, table: str, rows: Iterable[Sequence | Mapping]) -> None:
-    """Land one more Parquet file in an input table."""
+    """Land one more Parquet file in an input table, so that a running stream sees it whole or not at all."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = _arrow_table(StructType.fromDDL(TABLE_SCHEMAS[table]), rows)
-    pq.write_table(content, folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(content, folder / "_landing")
+    (folder / "_landing").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def table_rows(data_dir: Path, table: str) -> list[dict]:

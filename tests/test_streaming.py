@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pedalcover.plans.study import Study
 from pedalcover.sources.folders import Folder
 from pedalcover.sources.store import Store
-from pedalcover.sources.tables import stream_table
+from pedalcover.sources.tables import read_table, stream_table
 from pedalcover.streaming import counts, exposure, matches, quotes
-from tests.building import add_file, bike_crash, frame, table_rows, trip
+from tests.building import PLACES, add_file, bike_crash, crash, frame, table_rows, trip
 from tests.comparing import assert_matches_sql
 
 DELIVERIES = 3
@@ -28,7 +32,7 @@ JOBS = {
         ["crashes"],
         "multipliers",
         lambda study, folder, crashes: counts.track_temporal_multipliers(
-            crashes, study.table("crash_vehicles"), folder
+            crashes, vehicles(study), folder
         ),
     ),
     "stream_premium_ledger": (
@@ -40,14 +44,14 @@ JOBS = {
         ["crash_amendments"],
         "exposure",
         lambda study, folder, amendments: exposure.track_station_exposure(
-            amendments, study.table("crashes"), study.table("crash_vehicles"), study.stations, folder
+            amendments, study.table("crashes"), vehicles(study), study.stations, folder
         ),
     ),
     "stream_crash_trip_matches": (
         ["trips", "crashes"],
         "matches",
         lambda study, folder, trips, crashes: matches.match_crashes_to_rides(
-            trips, crashes, study.table("crash_vehicles"), folder
+            trips, crashes, vehicles(study), folder
         ),
     ),
 }
@@ -58,6 +62,18 @@ def study(spark, data_root):
     return Study(spark, str(data_root / "sf0.01"))
 
 
+def vehicles(study):
+    return partial(study.table, "crash_vehicles")
+
+
+def spoil_slices(folder, table, *but):
+    """Corrupt, on purpose, the files of a saved table's other slices, so that opening one fails."""
+    others = [path for path in Path(folder, table).glob("*/slice=*/*.parquet") if path.parent.name[6:] not in but]
+    assert others
+    for path in others:
+        path.write_bytes(b"not to be opened")
+
+
 def deliver(data_root, inbox, table, number):
     rows = table_rows(data_root / "sf0.01", table)
     random.Random(8).shuffle(rows)
@@ -87,7 +103,9 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, study, d
             with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException):
                 stopped.setattr(Folder, "create_text", stop)
                 run()
+        committed = Store(spark, folder).latest() if stop is stop_after_commit else None
         run()
+    assert Store(spark, folder).latest() == committed
     assert_matches_sql(Store(spark, folder).read(output), name, study.data_dir)
 
 
@@ -116,7 +134,7 @@ def test_a_match_grows_when_a_ride_is_filed_again_across_midnight(spark, tmp_pat
         add_file(inbox, "trips", trips)
         add_file(inbox, "crashes", crashes)
         streams = [stream_table(spark, str(inbox), table) for table in ("trips", "crashes")]
-        matches.match_crashes_to_rides(*streams, frame(spark, "crash_vehicles", []), folder).awaitTermination()
+        matches.match_crashes_to_rides(*streams, lambda: frame(spark, "crash_vehicles", []), folder).awaitTermination()
         return Store(spark, folder).read("matches").drop("crash_dt").collect()
 
     late_ride = {"at": "2025-06-06 23:50:00", "ride_id": "r"}
@@ -132,3 +150,75 @@ def test_a_batch_writes_only_the_days_that_it_changed(spark, data_root, tmp_path
         add_file(inbox, "ride_policies", delivery)
         counts.keep_premium_ledger(stream_table(spark, str(inbox), "ride_policies"), folder).awaitTermination()
     assert spark.read.parquet(Store(spark, folder).latest().paths("ledger")[-1]).count() == 1
+
+
+def test_a_batch_opens_only_the_days_within_its_reach(spark, tmp_path):
+    inbox, matched, booked = tmp_path / "inbox", str(tmp_path / "matches"), str(tmp_path / "ledger")
+    add_file(inbox, "crash_vehicles", [])
+
+    def run(*days):
+        add_file(inbox, "trips", [trip(at=f"2025-06-{day} 16:00:00", ride_id=f"r{day}") for day in days])
+        add_file(inbox, "crashes", [bike_crash("A", f"06/{day}/2025") for day in days])
+        add_file(inbox, "ride_policies", [(day, "r", datetime(2025, 6, day), 99) for day in days])
+        trips, crashes, policies = (stream_table(spark, str(inbox), t) for t in ("trips", "crashes", "ride_policies"))
+        running = [
+            matches.match_crashes_to_rides(trips, crashes, vehicles(Study(spark, str(inbox))), matched),
+            counts.keep_premium_ledger(policies, booked),
+        ]
+        for query in running:
+            query.awaitTermination()
+
+    run(10, 18, 20)
+    spoil_slices(matched, "arrivals", str((datetime(2025, 6, 20) - datetime(1970, 1, 1)).days))
+    spoil_slices(matched, "matches", "2025-06-20")
+    spoil_slices(booked, "sales", "2025-06-20")
+    run(20)
+    that_day = spark.sql("SELECT TIMESTAMP_NTZ '2025-06-20' AS crash_dt")
+    assert Store(spark, matched).latest().read("matches", slices_of=that_day).count() == 2
+    assert [row.policy_count for row in Store(spark, booked).read("ledger").collect()] == [1, 1, 1]
+
+
+def test_running_streams_see_vehicles_that_are_stored_later(spark, tmp_path):
+    inbox, often = tmp_path / "inbox", "200 milliseconds"
+    folders = {name: str(tmp_path / name) for name in ("multipliers", "matches", "exposure")}
+    for table, rows in {"crash_vehicles": [], "crashes": [], "crash_amendments": [], "trips": [trip("A")]}.items():
+        add_file(inbox, table, rows)
+    stream, stored = partial(stream_table, spark, str(inbox)), partial(read_table, spark, str(inbox), "crash_vehicles")
+    history = frame(spark, "crashes", [crash("A", collision_id=1), crash("A", collision_id=10**6)])
+    stations = frame(spark, "station_id string, latitude double, longitude double", [("A", *PLACES["A"])])
+    running = [
+        counts.track_temporal_multipliers(stream("crashes"), stored, folders["multipliers"], every=often),
+        matches.match_crashes_to_rides(stream("trips"), stream("crashes"), stored, folders["matches"], every=often),
+        exposure.track_station_exposure(
+            stream("crash_amendments"), history, stored, stations, folders["exposure"], every=often
+        ),
+    ]
+    try:
+        for query in running:
+            query.processAllAvailable()
+        spoil_slices(folders["exposure"], "history", "0")
+        add_file(inbox, "crash_vehicles", [(1, "Bike"), (2, "Bike")])
+        add_file(inbox, "crashes", [crash("A", collision_id=2)])
+        withdrawal = crash("A", collision_id=1, amendment_id=2, withdrawn=True)
+        add_file(inbox, "crash_amendments", [crash("A", collision_id=2, amendment_id=1), withdrawal])
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    saved = {name: Store(spark, folder).read(name).collect() for name, folder in folders.items()}
+    assert sum(row.accident_count for row in saved["multipliers"]) == 1
+    assert [row.collision_id for row in saved["matches"]] == [2]
+    assert saved["exposure"] == [("A", 2, 1, 0, 0)]
+
+
+def test_a_hub_is_quoted_by_several_tasks_when_stations_cannot_be_broadcast(spark, study, tmp_path, request, configure):
+    model, inbox, folder = study.model, tmp_path / "inbox", tmp_path / "out"
+    hub = model.stations.first().station_id
+    request.getfixturevalue("no_broadcast")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for _ in range(8):
+        add_file(inbox, "trips", [trip(start_station_id=hub)] * 50)
+    quotes.quote_rides(stream_table(spark, str(inbox), "trips"), model, str(folder)).awaitTermination()
+    by_task = [pq.read_metadata(path).num_rows for path in folder.glob("quotes/*/*.parquet")]
+    assert max(by_task) < sum(by_task) == 400
