@@ -27,6 +27,9 @@ class Output(StrEnum):
     PORTFOLIO = auto()
     RATE_CARD = auto()
     NEW_PREMIUMS = auto()
+    RATE_REVISION = auto()
+    STUDY_REPORTS = auto()
+    CLAIM_INTAKE = auto()
 
     def store(self, spark: SparkSession, output_dir: str) -> Store:
         return Store(spark, f"{output_dir}/{self.value}")

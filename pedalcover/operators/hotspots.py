@@ -13,6 +13,7 @@ from pedalcover.operators.graph import connected_components
 from pedalcover.operators.joins import lookup_join
 from pedalcover.operators.quantiles import values_at_ranks
 from pedalcover.operators.staging import materialize
+from pedalcover.operators.tracks import legs
 
 CELL_M = 250.0
 CELL = ("cell_x", "cell_y")
@@ -92,3 +93,32 @@ def route_risk(
         )
         .withColumn("crashes_per_cell", F.try_divide("route_crashes", "cells_visited"))
     )
+
+
+def exposure_map(
+    tracks: DataFrame,
+    grid: DataFrame,
+    top_speed_kmh: float = 60.0,
+    box: BoundingBox = BoundingBox(),
+    cell_m: float = CELL_M,
+) -> DataFrame:
+    """Per cell with a leg or a heat_grid row: the rides and kilometres in it, and its crashes per kilometre.
+
+    A leg belongs to the cell that it starts in. One above the top speed is a GPS jump, and is only counted.
+    """
+    cell = geo.grid_cell("origin.latitude", "origin.longitude", cell_m)
+    length_m = geo.great_circle_m("origin.latitude", "origin.longitude", "fix.latitude", "fix.longitude")
+    hours = F.expr("timestampdiff(MICROSECOND, origin.recorded_at, fix.recorded_at) / 3.6e9")
+    measured = (
+        legs(tracks.where(geo.in_box("latitude", "longitude", box)))
+        .withColumns({**cell, "km": length_m / 1000})
+        .withColumn("is_jump", F.col("km") / hours > top_speed_kmh)
+    )
+    counts = {
+        "jump_count": "count_if(is_jump)",
+        "ride_count": "count(DISTINCT IF(is_jump, NULL, ride_id))",
+        "ridden_km": "sum(IF(is_jump, 0, km))",
+    }
+    ridden = measured.groupBy(*CELL).agg(*named(**counts))
+    cells = ridden.join(grid.select(*CELL, "crash_count"), list(CELL), "full").fillna(0, [*counts, "crash_count"])
+    return cells.withColumn("crashes_per_km", F.try_divide("crash_count", "ridden_km"))

@@ -13,6 +13,8 @@ from pedalcover.operators import portfolio
 from pedalcover.operators.joins import lookup_join
 from pedalcover.operators.nearest import nearest_distances
 from pedalcover.operators.staging import materialize
+from pedalcover.operators.tracks import with_latest_fix
+from pedalcover.operators.trips import with_parsed_times
 
 PLAUSIBLE_DISTANCE_M = 250.0
 
@@ -25,13 +27,22 @@ def insured_rides(policies: DataFrame) -> DataFrame:
 
 
 def ride_outcomes(policies: DataFrame, claims: DataFrame) -> DataFrame:
-    """One row per insured ride_id, with has_paid_claim and paid_cents over all its policies."""
-    paid = claims.where(_IS_PAID).groupBy("policy_id").agg(*named(paid="coalesce(sum(payout_cents), 0)"))
+    """One row per insured ride_id, with has_paid_claim, paid_cents and open_claims over all its policies."""
+    losses = {
+        "paid": f"sum(coalesce(payout_cents, 0)) FILTER (WHERE {_IS_PAID})",
+        "unsettled": "count_if(claim_status = 'open')",
+    }
     covers = policies.where("ride_id IS NOT NULL").select("policy_id", "ride_id").distinct()
     return (
-        lookup_join(covers, paid, ["policy_id"], ["paid"], "left")
+        lookup_join(covers, claims.groupBy("policy_id").agg(*named(**losses)), ["policy_id"], list(losses), "left")
         .groupBy("ride_id")
-        .agg(*named(has_paid_claim="int(count(paid) > 0)", paid_cents="coalesce(sum(paid), 0)"))
+        .agg(
+            *named(
+                has_paid_claim="int(count(paid) > 0)",
+                paid_cents="coalesce(sum(paid), 0)",
+                open_claims="coalesce(sum(unsettled), 0)",
+            )
+        )
     )
 
 
@@ -39,17 +50,20 @@ def premium_adequacy(priced: DataFrame, outcomes: DataFrame, band_cents: int = 2
     """What insured rides cost in claims, per band of the premium that the model would have charged.
 
     If the formula prices risk correctly, the loss ratio is about level across the bands. A ride
-    that was logged several times counts once, at its highest premium.
+    that was logged several times counts once, at its highest premium. Open claims have cost
+    nothing yet, so the loss ratio of a band that has any is a lower bound.
     """
+    outcome = ["has_paid_claim", "paid_cents", "open_claims"]
     rides = (
-        lookup_join(priced, outcomes, ["ride_id"], ["has_paid_claim", "paid_cents"])
-        .groupBy("ride_id", "has_paid_claim", "paid_cents")
+        lookup_join(priced, outcomes, ["ride_id"], outcome)
+        .groupBy("ride_id", *outcome)
         .agg(*named(cents="max(premium_cents)"))
     )
     bands = rides.groupBy(F.expr(f"(cents - pmod(cents, {int(band_cents)})) / 100 AS band_from_usd")).agg(
         *named(
             insured_rides="count(*)",
             rides_with_paid_claim="sum(has_paid_claim)",
+            open_claims="sum(open_claims)",
             model_premium_usd="sum(cents) / 100",
             paid_usd="sum(paid_cents) / 100",
         )
@@ -83,22 +97,28 @@ def opt_in_rates(
 def recalibrated_economics(
     priced: DataFrame, outcomes: DataFrame, months: int, assumptions: Assumptions = Assumptions()
 ) -> DataFrame:
-    """The business case on two bases: as assumed, and with the pilot's opt-in rates and losses."""
-    covered = lookup_join(priced, outcomes, ["ride_id"], ["paid_cents"], "left")
+    """The business case on two bases: as assumed, and with the pilot's opt-in rates, premiums and losses.
+
+    The observed case sets insured rides' losses against their own mean premium. Its open_claims are
+    still to be paid for, so they are counted beside it.
+    """
+    covered = lookup_join(priced, outcomes, ["ride_id"], ["paid_cents", "open_claims"], "left")
     # A ride that was logged several times was still paid for once.
-    losses = covered.where("paid_cents != 0").select("ride_id", "paid_cents").distinct()
-    paid_cents = losses.agg(F.sum("paid_cents")).first()[0] or 0
+    losses = covered.where("paid_cents != 0 OR open_claims > 0").select("ride_id", "paid_cents", "open_claims")
+    paid_cents, open_claims = (total or 0 for total in losses.distinct().groupBy().sum().first())
     opt_in = "avg(int(paid_cents IS NOT NULL)) FILTER (WHERE member_casual = '{}')".format
     observed = {
         "casual_opt_in": opt_in(CASUAL),
         "member_opt_in": opt_in(MEMBER),
         "loss_per_trip": f"try_divide({paid_cents} / 100, count(paid_cents))",
+        "insured_premium": "avg(premium_cents) FILTER (WHERE paid_cents IS NOT NULL) / 100",
+        "open_claims": f"{open_claims}L",
     }
     volumes = materialize(portfolio.volumes(covered, months, **observed))
     as_assumed = portfolio.economics(volumes.drop(*observed), assumptions)
-    as_observed = portfolio.economics(volumes, assumptions)
+    as_observed = portfolio.economics(volumes.withColumn("avg_premium", F.col("insured_premium")), assumptions)
     return as_assumed.selectExpr("'assumed' AS basis", "*").unionByName(
-        as_observed.selectExpr("'observed' AS basis", "*")
+        as_observed.selectExpr("'observed' AS basis", "*").drop("insured_premium"), allowMissingColumns=True
     )
 
 
@@ -138,12 +158,10 @@ def check_claim_locations(
     claims: DataFrame, policies: DataFrame, tracks: DataFrame, limit_m: float = PLAUSIBLE_DISTANCE_M
 ) -> DataFrame:
     """A verdict on each claim, by how far its reported place lies from the ride's nearest GPS fix."""
-    claimed = lookup_join(policies, claims.select("policy_id").distinct(), ["policy_id"], how="semi")
-    covers = claimed.select("policy_id", "ride_id").distinct()
     reports = claims.selectExpr(
         "claim_id", "policy_id", "incident_lat AS place_lat", "incident_lng AS place_lng"
     )
-    reports = materialize(lookup_join(reports, covers, ["policy_id"], ["ride_id"], "left"))
+    reports = _with_insured_ride(reports, policies)
 
     located = geo.is_geocoded("place_lat", "place_lng")
     nearest = nearest_distances(
@@ -160,3 +178,39 @@ def check_claim_locations(
     place = ["ride_id", "place_lat", "place_lng"]
     measured = lookup_join(reports, nearest, place, {"nearest_fix_m": "nearest_m"}, "left")
     return measured.select("claim_id", "ride_id", "nearest_fix_m", verdict.alias("verdict"))
+
+
+def intake_records(claims: DataFrame, policies: DataFrame, trips: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Each claim with its ride, the ride's times, and the last GPS fix at or before the incident.
+
+    Of a ride that was logged several times, the row with the latest end counts. What is not found is null.
+    """
+    reports = _with_insured_ride(claims.select("claim_id", "policy_id", "incident_at"), policies)
+    rides = materialize(reports.select("ride_id").distinct())
+    context = ["started_at", "ended_at", "start_station_id"]
+    latest_first = "(isnull(end_us), -end_us, isnull(start_us), -start_us, isnull(start_station_id), start_station_id)"
+    since_1970 = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {})".format
+    logged = (
+        with_parsed_times(lookup_join(trips, rides, ["ride_id"], how="semi"), "started_at", "ended_at")
+        .select("ride_id", *context, *named(start_us=since_1970("started_at"), end_us=since_1970("ended_at")))
+        .groupBy("ride_id")
+        .agg(F.min_by(F.struct(*context), F.expr(latest_first)).alias("trip"))
+        .select("ride_id", "trip.*")
+    )
+    fixes = lookup_join(tracks.where(geo.is_geocoded("latitude", "longitude")), rides, ["ride_id"], how="semi")
+    return lookup_join(with_latest_fix(reports, fixes, "incident_at"), logged, ["ride_id"], context, "left").selectExpr(
+        "claim_id",
+        "ride_id",
+        *context,
+        "int(incident_at >= started_at) + int(incident_at <= ended_at) = 2 AS during_ride",
+        "fix.recorded_at AS fix_at",
+        "fix.latitude AS fix_lat",
+        "fix.longitude AS fix_lng",
+    )
+
+
+def _with_insured_ride(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """The claims, staged, with the ride_id of their policy, or null if that is unknown."""
+    claimed = lookup_join(policies, claims.select("policy_id").distinct(), ["policy_id"], how="semi")
+    covers = claimed.select("policy_id", "ride_id").distinct()
+    return materialize(lookup_join(claims, covers, ["policy_id"], ["ride_id"], "left"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pedalcover.jobs.claims import prefill_intake
 from pedalcover.operators import hotspots, pilot
+from pedalcover.operators.staging import scratch_folder
 from pedalcover.plans.study import Study
 
 
@@ -33,7 +35,9 @@ def recalibrated_economics(spark: SparkSession, data_dir: str) -> DataFrame:
         "basis",
         "casual_opt_in",
         "member_opt_in",
+        "avg_premium",
         "loss_per_trip",
+        "open_claims",
         "insured_trips",
         "written_premium",
         "claims_cost",
@@ -55,3 +59,15 @@ def route_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bicycle crashes along the whole route of each tracked ride."""
     study = Study(spark, data_dir)
     return hotspots.route_risk(study.table("ride_tracks"), hotspots.heat_grid(study.bike_crashes))
+
+
+def track_exposure_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance ridden and crashes per kilometre in each map cell, to tell dangerous places from busy ones."""
+    study = Study(spark, data_dir)
+    return hotspots.exposure_map(study.table("ride_tracks"), hotspots.heat_grid(study.bike_crashes))
+
+
+def prefill_claim_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each claim's intake record: its ride, the ride's times, and the rider's last known position."""
+    tables = map(Study(spark, data_dir).table, ("ride_claims", "ride_policies", "trips", "ride_tracks"))
+    return prefill_intake(*tables, scratch_folder(spark, "intake")).read("intake")

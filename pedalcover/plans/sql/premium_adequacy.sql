@@ -9,10 +9,16 @@ WITH insured AS (
     FROM ride_claims JOIN (SELECT DISTINCT * FROM ride_policies) USING (policy_id)
     WHERE claim_status = 'paid'
     GROUP BY ride_id
+), pending AS (
+    SELECT ride_id, count(*) AS unsettled
+    FROM ride_claims JOIN (SELECT DISTINCT * FROM ride_policies) USING (policy_id)
+    WHERE claim_status = 'open'
+    GROUP BY ride_id
 )
 SELECT floor(premium * 4) / 4 AS band_from_usd, count(*) AS insured_rides,
-       count(paid) AS rides_with_paid_claim, sum(premium) AS model_premium_usd,
+       count(paid) AS rides_with_paid_claim, CAST(coalesce(sum(unsettled), 0) AS BIGINT) AS open_claims,
+       sum(premium) AS model_premium_usd,
        coalesce(sum(paid), 0) AS paid_usd, count(paid) / count(*) AS claim_frequency,
        paid_usd / model_premium_usd AS loss_ratio
-FROM insured LEFT JOIN losses USING (ride_id)
+FROM insured LEFT JOIN losses USING (ride_id) LEFT JOIN pending USING (ride_id)
 GROUP BY 1

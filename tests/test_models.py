@@ -161,10 +161,10 @@ def test_the_claim_model_beats_the_formula_on_held_out_rides(large, tmp_path):
 
 def test_policies_and_claims_never_multiply_a_ride(spark):
     policies = [{"policy_id": n, "ride_id": ride} for n, ride in [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (4, None)]]
-    claims = [(2, "paid"), (2, "paid"), (1, "denied"), (3, "Paid"), (3, None), (4, "paid"), (9, "paid")]
+    claims = [(2, "paid"), (2, "paid"), (1, "denied"), (3, "Paid"), (3, None), (3, "open"), (4, "paid"), (9, "paid")]
     claims = [{"policy_id": policy, "claim_status": status, "payout_cents": 100} for policy, status in claims]
     outcomes = ride_outcomes(frame(spark, "ride_policies", 2 * policies), frame(spark, "ride_claims", claims))
-    assert_same_rows(outcomes, [("a", 1, 200), ("b", 0, 0)])
+    assert_same_rows(outcomes, [("a", 1, 200, 0), ("b", 0, 0, 1)])
 
 
 def test_station_hour_shares_beat_the_baseline_without_seeing_the_year(large):
