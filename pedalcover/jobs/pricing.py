@@ -12,8 +12,7 @@ from pedalcover.jobs.layout import Output
 from pedalcover.operators import portfolio
 from pedalcover.operators.multipliers import RIDER_COLUMNS, temporal_multipliers
 from pedalcover.operators.pricing import PRICED, PRICED_COLUMNS, UNKNOWN_RIDER_TYPE, PricingModel
-from pedalcover.operators.staging import concurrently
-from pedalcover.operators.trips import has_start
+from pedalcover.operators.staging import concurrently, write_split
 from pedalcover.reports import premiums
 from pedalcover.sources.store import Snapshot
 
@@ -38,16 +37,15 @@ def fit_model(trips: DataFrame, output_dir: str, tariff: Tariff = Tariff()) -> S
     scores = Output.STATION_RISK.store(spark, output_dir).read("station_risk")
     bike_crashes = Output.CLEAN_CRASHES.store(spark, output_dir).read("bike_crashes")
     with Output.PRICING_MODEL.store(spark, output_dir).commit() as draft:
-        stations, temporal, started = concurrently(
+        stations, temporal = concurrently(
             spark,
             lambda: draft.replace("stations", scores),
             lambda: draft.replace("temporal", temporal_multipliers(bike_crashes)),
-            trips.where(has_start()).count,
         )
         model = PricingModel.fit(trips, stations, temporal, tariff)
         draft.replace("riders", model.riders.select(*RIDER_COLUMNS))
         draft.figures = {
-            "trips_with_start": started,
+            "trips_with_start": model.started_trips,
             "trips_at_stations": model.fitted_trips,
             "raw_low": model.raw_low,
             "raw_high": model.raw_high,
@@ -56,15 +54,17 @@ def fit_model(trips: DataFrame, output_dir: str, tariff: Tariff = Tariff()) -> S
     return draft
 
 
-def load_model(spark: SparkSession, output_dir: str) -> PricingModel:
-    """The model exactly as fit_model froze it."""
-    saved = Output.PRICING_MODEL.store(spark, output_dir).latest()
+def load_model(spark: SparkSession, output_dir: str, commit: int | None = None) -> PricingModel:
+    """The model exactly as fit_model froze it, last or in an earlier commit."""
+    store = Output.PRICING_MODEL.store(spark, output_dir)
+    saved = store.latest() if commit is None else store.as_of(commit)
     return PricingModel(
         stations=saved.read("stations"),
         temporal=saved.read("temporal"),
         riders=saved.read("riders"),
         raw_low=saved.figures["raw_low"],
         raw_high=saved.figures["raw_high"],
+        started_trips=saved.figures["trips_with_start"],
         fitted_trips=saved.figures["trips_at_stations"],
         tariff=Tariff(**saved.figures["tariff"]),
     )
@@ -92,8 +92,13 @@ def report_portfolio(
 ) -> Snapshot:
     """Save the business case of the saved priced trips, which cover so many months."""
     priced = Output.PREMIUMS.store(spark, output_dir).read("priced_trips")
-    with Output.PORTFOLIO.store(spark, output_dir).commit() as draft:
-        volumes = draft.replace("volumes", portfolio.volumes(priced, months))
+    return save_business_case(portfolio.volumes(priced, months), output_dir, assumptions)
+
+
+def save_business_case(volumes: DataFrame, output_dir: str, assumptions: Assumptions = Assumptions()) -> Snapshot:
+    """Save the economics of these volumes, with the assumptions beside them, and the stress test."""
+    with Output.PORTFOLIO.store(volumes.sparkSession, output_dir).commit() as draft:
+        volumes = draft.replace("volumes", volumes)
         draft.replace_all(
             {
                 "economics": portfolio.economics(volumes, assumptions),
@@ -122,11 +127,27 @@ def price_new_trips(trips: DataFrame, output_dir: str, strict: bool = False) ->
     quotes = load_model(spark, output_dir).quote(trips).select(
         *trips.columns, "outcome", "trip_risk_raw", "premium_usd"
     )
-    priced = F.col("outcome") == PRICED
     with Output.NEW_PREMIUMS.store(spark, output_dir).commit() as draft:
-        draft.replace_all({"priced_trips": quotes.where(priced), "quarantine": quotes.where(~priced)})
+        priced, others = write_split(quotes, f"outcome = '{PRICED}'", f"{draft.folder}/{draft.new_path('quotes')}")
+        draft.replace_all({"priced_trips": priced, "quarantine": others})
         unknown = draft.read("quarantine").where(F.col("outcome") == UNKNOWN_RIDER_TYPE)
         if strict and (example := unknown.first()):
             raise ValueError(f"unknown rider type: {example['member_casual']!r}")
         draft.figures = {name: draft.stored_rows(name) for name in ("priced_trips", "quarantine")}
     return draft
+
+
+def compare_models(trips: DataFrame, output_dir: str) -> Snapshot:
+    """Save in `revision` how the saved model moves each station's premiums from the one before it.
+
+    That is the model of the last comparison, so a refit that was never compared is not taken for the old rates.
+    """
+    spark = trips.sparkSession
+    current = Output.PRICING_MODEL.store(spark, output_dir).latest().number
+    with Output.RATE_REVISION.store(spark, output_dir).commit() as draft:
+        last = draft.figures or {"model_after": current - 1}
+        earlier = last["model_before"] if last["model_after"] == current else last["model_after"]
+        before = load_model(spark, output_dir, earlier) if earlier else None
+        draft.replace("revision", premiums.rate_revision(trips, before, load_model(spark, output_dir, current)))
+        draft.figures = {"model_before": earlier, "model_after": current}
+    return draft

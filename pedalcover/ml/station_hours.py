@@ -19,6 +19,7 @@ from pedalcover.functions.numbers import double
 from pedalcover.operators.joins import with_totals
 from pedalcover.operators.staging import materialize, measure
 from pedalcover.operators.station_risk import station_hours
+from pedalcover.sources.store import Snapshot, Store
 
 DISTRICT_M = 1500.0
 
@@ -32,6 +33,14 @@ HOUR_PRIOR = 1
 _STATION = "OVER (PARTITION BY station_id)"
 
 
+def train_station_hours(stations: DataFrame, bike_history: DataFrame, folder: str) -> Snapshot:
+    """Save `predictions`, with the model's quality beside the baseline's as the figures."""
+    with Store(stations.sparkSession, folder).commit() as draft:
+        predictions, draft.figures = predict_station_hours(stations, bike_history)
+        draft.replace("predictions", predictions)
+    return draft
+
+
 def predict_station_hours(
     stations: DataFrame,
     bike_history: DataFrame,

@@ -48,18 +48,18 @@ def temporal_multipliers(bike_crashes: DataFrame) -> DataFrame:
     return week_multipliers(week_cell_counts(bike_crashes))
 
 
-def duration_medians(trips: DataFrame, by: Sequence[str], ranges_of: Sequence[str] = ()) -> DataFrame:
-    """Per segment: trip_count, all_trips, and the exact median_min and overall_median_min.
+def duration_counts(trips: DataFrame, by: Sequence[str], ranges_of: Sequence[str] = ()) -> DataFrame:
+    """The number of `trips` per segment and duration_min, with min_NAME and max_NAME for each of `ranges_of`.
 
-    Durations are whole seconds, so counting equal ones leaves a few thousand rows per segment.
-    For each column in `ranges_of`, the same pass adds its min_NAME and max_NAME.
+    Durations are whole seconds, so this leaves a few thousand rows per segment.
     """
+    ranges = {f"{end}_{name}": f"{end}({name})" for name in ranges_of for end in ("min", "max")}
+    return with_duration(trips).groupBy(*by, "duration_min").agg(*named(trips="count(*)", **ranges))
+
+
+def duration_medians(counts: DataFrame, by: Sequence[str], ranges_of: Sequence[str] = ()) -> DataFrame:
+    """From duration_counts, per segment: trip_count, all_trips, and the exact median_min and overall_median_min."""
     ends = [(end, name) for name in ranges_of for end in ("min", "max")]
-    counts = (
-        with_duration(trips)
-        .groupBy(*by, "duration_min")
-        .agg(*named(trips="count(*)", **{f"{end}_{name}": f"{end}({name})" for end, name in ends}))
-    )
     medians = exact_quantiles(
         with_overall_group(counts, by),
         ["is_total", *by],
@@ -76,12 +76,15 @@ def duration_medians(trips: DataFrame, by: Sequence[str], ranges_of: Sequence[st
     return compared.where("NOT is_total").drop("is_total")
 
 
-def rider_multipliers(
-    trips: DataFrame, by: Sequence[str] = ("member_casual",), ranges_of: Sequence[str] = ()
-) -> DataFrame:
+def rider_multipliers(trips: DataFrame, by: Sequence[str] = ("member_casual",)) -> DataFrame:
     """A segment's median duration over the overall one: time in traffic stands for exposure."""
+    return multipliers_of_counts(duration_counts(trips, by), by)
+
+
+def multipliers_of_counts(counts: DataFrame, by: Sequence[str], ranges_of: Sequence[str] = ()) -> DataFrame:
+    """Like rider_multipliers, from duration_counts."""
     return (
-        duration_medians(trips, by, ranges_of)
+        duration_medians(counts, by, ranges_of)
         .withColumn("rider_multiplier", F.try_divide("median_min", "overall_median_min"))
         .drop("all_trips")
     )

@@ -46,15 +46,19 @@ def months_covered(trips: DataFrame) -> int:
     return trips.agg(F.count_distinct("source_file")).first()[0]
 
 
-def volumes(priced: DataFrame, months: int, **observed: str) -> DataFrame:
-    """The one row of trip counts, mean premium and further SQL aggregates that a case rests on."""
-    return priced.agg(
+def volumes(rides: DataFrame, months: int | None = None, **observed: str) -> DataFrame:
+    """The one row of trip counts, mean premium and further SQL aggregates that a case rests on.
+
+    Only rides with a premium count. Without `months`, `rides` must be the quotes of the whole trip log,
+    whose archives are then counted in the same pass.
+    """
+    return rides.agg(
         *named(
-            total_trips="count(*)",
-            casual_trips=f"count_if(member_casual = '{CASUAL}')",
-            member_trips=f"count_if(member_casual = '{MEMBER}')",
+            total_trips="count(premium_cents)",
+            casual_trips=f"count(IF(member_casual = '{CASUAL}', premium_cents, NULL))",
+            member_trips=f"count(IF(member_casual = '{MEMBER}', premium_cents, NULL))",
             avg_premium="avg(premium_cents) / 100",
-            months=f"{int(months)}L",
+            months="count(DISTINCT source_file)" if months is None else f"{int(months)}L",
             **observed,
         )
     )

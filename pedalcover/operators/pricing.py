@@ -71,6 +71,7 @@ class PricingModel:
     riders: DataFrame
     raw_low: float | None
     raw_high: float | None
+    started_trips: int
     fitted_trips: int
     tariff: Tariff = Tariff()
 
@@ -82,19 +83,25 @@ class PricingModel:
 
         The range would seem to need a second pass, after the multipliers are known. But within a
         rider type the multiplier is constant, so the extremes of the other two factors give it.
+        The same pass counts the trips with a start, whether at a known station or not.
         """
         station_risk, temporal = materialize(station_risk), materialize(temporal)
-        started = lookup_join(trips.where(has_start()), station_risk, _START_KEY, _START_COLUMNS)
+        found = {**_START_COLUMNS, "at_station": "station_id"}
+        started = lookup_join(trips.where(has_start()), station_risk, _START_KEY, found, "left")
         timed = _with_temporal(with_start_parts(with_duration(started)), temporal)
-        timed = timed.withColumn("risk", F.expr(_PLACE_AND_TIME))
+        timed = timed.withColumns({"risk": F.expr(_PLACE_AND_TIME), "at_station": F.expr("at_station IS NOT NULL")})
+        counts, counted = measure(
+            multipliers.duration_counts(timed, ["member_casual", "at_station"], ["risk"]),
+            started_trips="coalesce(sum(trips), 0)",
+        )
         ends = "min_risk * coalesce(rider_multiplier, 1D), max_risk * coalesce(rider_multiplier, 1D)"
         riders, fitted = measure(
-            multipliers.rider_multipliers(timed, ranges_of=["risk"]),
+            multipliers.multipliers_of_counts(counts.where("at_station"), ["member_casual"], ["risk"]),
             raw_low=f"min(least({ends}))",
             raw_high=f"max(greatest({ends}))",
             fitted_trips="coalesce(sum(trip_count), 0)",
         )
-        return cls(station_risk, temporal, riders, tariff=tariff, **fitted)
+        return cls(station_risk, temporal, riders, tariff=tariff, **counted, **fitted)
 
     def price(self, trips: DataFrame) -> DataFrame:
         """The trips that start at a known station, with their factors, risk and premium.

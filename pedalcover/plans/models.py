@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcover.ml import ride_models
 from pedalcover.ml.classifiers import BOOSTED, LOGISTIC
 from pedalcover.ml.explanations import explain
 from pedalcover.ml.features import PROXIMITY_FEATURES
-from pedalcover.ml.station_hours import predict_station_hours
+from pedalcover.ml.station_hours import train_station_hours
 from pedalcover.operators.staging import scratch_folder
 from pedalcover.plans.study import Study
 from pedalcover.sources.store import Snapshot
 
-log = logging.getLogger(__name__)
-
 
 def proximity_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A logistic regression's chance of a bicycle crash nearby, for each held-out ride."""
@@ -44,9 +40,8 @@ def proximity_model_explanations(spark: SparkSession, data_dir: str) -> DataFram
 
 def station_time_crash_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station-hour's share of the year's bicycle crashes, predicted from earlier years."""
-    table, figures = predict_station_hours(*Study(spark, data_dir).together("stations", "bike_history"))
-    log.info("station-hour model beside its baseline: %s", figures)
-    return table
+    inputs = Study(spark, data_dir).together("stations", "bike_history")
+    return train_station_hours(*inputs, scratch_folder(spark, "station-hours")).read("predictions")
 
 
 def claim_model_vs_formula(spark: SparkSession, data_dir: str) -> DataFrame:

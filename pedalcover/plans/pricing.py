@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcover.config import Assumptions
 from pedalcover.jobs import pricing as jobs
-from pedalcover.operators import labels, multipliers, portfolio
+from pedalcover.operators import backtest, labels, multipliers, portfolio
 from pedalcover.operators.grids import week_matrix
 from pedalcover.operators.pricing import reprice_with_weather
+from pedalcover.operators.staging import scratch_folder
 from pedalcover.plans.stations import scored_output
 from pedalcover.plans.study import Study
 from pedalcover.reports import premiums as reports
 
-log = logging.getLogger(__name__)
-
 
 def frozen_output(study: Study) -> str:
     """Run the jobs up to the frozen model into a new scratch folder, and return that folder."""
@@ -55,9 +52,8 @@ def portfolio_economics(
     spark: SparkSession, data_dir: str, assumptions: Assumptions = Assumptions()
 ) -> DataFrame:
     """Yearly written premium, claims, costs and the insurer's margin."""
-    log.info("business case under %s", assumptions)
-    figures = portfolio.economics(_volumes(Study(spark, data_dir)), assumptions)
-    return figures.select(*portfolio.ECONOMICS_COLUMNS)
+    saved = jobs.save_business_case(_volumes(Study(spark, data_dir)), scratch_folder(spark, "portfolio"), assumptions)
+    return saved.read("economics").select(*portfolio.ECONOMICS_COLUMNS)
 
 
 def portfolio_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,5 +140,11 @@ def formula_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month priced by a model of the earlier months alone, and tested against its crashes."""
+    study = Study(spark, data_dir)
+    return backtest.walk_forward(study.trips, study.crash_facts)
+
+
 def _volumes(study: Study) -> DataFrame:
-    return portfolio.volumes(*study.together("priced_trips", "months"))
+    return portfolio.volumes(study.model.quote(study.trips))

@@ -13,6 +13,7 @@ from pedalcover.functions.naming import named
 from pedalcover.operators.distributions import histogram, kernel_density, moments, roc_curve
 from pedalcover.operators.grids import WEEK_CELL, fill_grid, week_cells, week_matrix
 from pedalcover.operators.joins import lookup_join, with_totals
+from pedalcover.operators.pricing import PricingModel
 from pedalcover.operators.quantiles import (
     exact_quantiles,
     quartiles,
@@ -129,3 +130,27 @@ def formula_validation(labelled: DataFrame) -> DataFrame:
         "false_positive_rate",
         "auc",
     )
+
+
+def rate_revision(trips: DataFrame, before: PricingModel | None, after: PricingModel) -> DataFrame:
+    """Per station of either model: both scores, and how the premiums of the trips that both can price moved."""
+    rides = after.price(trips).select(*trips.columns, F.col("premium_cents").alias("new_cents"))
+    scores = after.stations.selectExpr("station_id", "risk_score AS risk_score_after")
+    if before is None:
+        rides = rides.selectExpr("*", "int(NULL) AS old_cents")
+        scores = scores.selectExpr("*", "double(NULL) AS risk_score_before")
+    else:
+        rides = before.quote(rides).withColumnRenamed("premium_cents", "old_cents")
+        old_scores = before.stations.selectExpr("station_id", "risk_score AS risk_score_before")
+        scores = scores.join(old_scores, "station_id", "full")
+    figures = {
+        "trip_count": "count(*)",
+        "compared_trips": "count(old_cents)",
+        "old_cents": "sum(old_cents)",
+        "new_cents": "sum(new_cents) FILTER (WHERE old_cents IS NOT NULL)",
+        "trips_raised": "count_if(new_cents > old_cents)",
+        "trips_lowered": "count_if(new_cents < old_cents)",
+    }
+    moved = rides.groupBy(F.col("start_station_id").alias("station_id")).agg(*named(**figures))
+    compared = scores.join(moved, "station_id", "left").fillna(0, list(figures))
+    return compared.select("station_id", "risk_score_before", "risk_score_after", *figures)

@@ -10,7 +10,7 @@ from pedalcover.functions import times
 from pedalcover.functions.naming import named
 from pedalcover.operators.distributions import kernel_density
 from pedalcover.operators.joins import with_totals
-from pedalcover.operators.multipliers import duration_medians
+from pedalcover.operators.multipliers import duration_counts, duration_medians
 from pedalcover.operators.quantiles import exact_quantiles, median
 from pedalcover.operators.ranking import top_k
 from pedalcover.operators.staging import materialize
@@ -22,7 +22,8 @@ _SKETCH_BITS = 14
 
 def rider_segments(clean: DataFrame) -> DataFrame:
     """Trips, share of all trips and median duration per rider type."""
-    return duration_medians(clean, ["member_casual"]).selectExpr(
+    by = ["member_casual"]
+    return duration_medians(duration_counts(clean, by), by).selectExpr(
         "member_casual",
         "trip_count",
         "trip_count / all_trips AS share",

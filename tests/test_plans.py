@@ -5,13 +5,18 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from pedalcover.operators import station_risk, trips
+from pedalcover.operators import labels, station_risk, trips
 from pedalcover.operators.joins import lookup_join
+from pedalcover.operators.staging import materialize
 from pedalcover.operators.stations import trips_from_stations
+from pedalcover.plans import pricing
 from pedalcover.plans.study import Study
 from pedalcover.reports import premiums
 from pedalcover.reports import trips as trip_reports
+from tests.comparing import assert_same_rows
+from tests.metering import metered
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +82,30 @@ def test_a_lookup_over_the_limit_is_shuffled_and_salted_only_for_a_hub(study, pl
     by_ride = plan(lookup_join(study.trips, study.ride_outcomes, ["ride_id"], ["paid_cents"]))
     assert shuffles(by_ride) == 2
     assert "_salt" not in by_ride and "Broadcast" not in by_ride
+
+
+def test_labelling_shuffles_only_the_trips_with_a_crash_in_reach(spark, data_root, request):
+    study = Study(spark, str(data_root / "sf0.01"))
+    crashes = materialize(study.bike_crashes)
+    years_before = study.trips.withColumns({end: F.overlay(end, F.lit("19"), 1) for end in ("started_at", "ended_at")})
+
+    def label(rides):
+        with metered(spark) as work:
+            labelled = labels.with_crashes_near(rides, crashes).select("ride_id", "crashes_near").collect()
+        return [row for row in labelled if row.crashes_near], work.rows_shuffled
+
+    by_broadcast, _ = label(study.trips)
+    request.getfixturevalue("no_broadcast")
+    (by_shuffle, moved), (among_more, moved_of_more) = label(study.trips), label(study.trips.union(years_before))
+    assert by_broadcast
+    assert_same_rows(by_shuffle, by_broadcast)
+    assert_same_rows(among_more, by_broadcast)
+    assert moved_of_more - moved < years_before.count() / 50
+
+
+@pytest.mark.parametrize("query", [pricing.price_trips, pricing.portfolio_economics])
+def test_pricing_from_the_raw_tables_scans_the_trips_four_times(spark, data_root, query):
+    study = Study(spark, str(data_root / "sf0.01"))
+    with metered(spark) as work:
+        query(spark, study.data_dir).collect()
+    assert work.rows_read_by_stage.count(study.trips.count()) == 4
