@@ -7,15 +7,17 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalcover.config import MODEL_YEAR, Assumptions, BoundingBox, CrashScope, ScoringRules, Tariff
-from pedalcover.jobs import amendments, explore, full_run, ingest, preprocess, pricing, scoring
+from pedalcover.config import MODEL_YEAR, Assumptions, BoundingBox, CrashScope, FileNames, ScoringRules, Tariff
+from pedalcover.jobs import amendments, claims, explore, full_run, ingest, preprocess, pricing, scoring
 from pedalcover.jobs.layout import Output
 from pedalcover.ml import ride_models
 from pedalcover.ml.classifiers import BOOSTED, LOGISTIC
+from pedalcover.ml.station_hours import train_station_hours
 from pedalcover.operators.portfolio import months_covered
 from pedalcover.plans.catalog import QUERIES
 from pedalcover.plans.study import Study
@@ -40,7 +42,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--to": {"help": "write the rows to this new Parquet folder instead of printing the first ones"},
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "a name from the list below"},
     "stream": {"choices": _STREAMS},
-    "model": {"choices": (LOGISTIC, BOOSTED, "claims")},
+    "model": {"choices": (LOGISTIC, BOOSTED, "claims", "station-hours")},
     "store": {"help": "a job's folder below --output, such as station_risk"},
     "table": {"help": "a table of that store"},
 }
@@ -62,12 +64,20 @@ class Invocation:
     def scope(self) -> CrashScope:
         return CrashScope(self.args.year, self.settings(BoundingBox))
 
+    @property
+    def names(self) -> FileNames:
+        return self.settings(FileNames)
+
     @property
     def data_dir(self) -> str:
         if not self.args.data:
             raise SystemExit("this command needs --data")
         return self.args.data
 
+    def from_files(self) -> full_run.FileRun:
+        settings = map(self.settings, (ScoringRules, Tariff, FileNames))
+        return full_run.FileRun(self.spark, self.args.landing, self.args.output, self.scope, *settings)
+
     def saved(self, output: Output) -> Snapshot:
         return output.store(self.spark, self.args.output).latest()
 
@@ -89,11 +99,11 @@ class Invocation:
         return stream_table(self.spark, self.data_dir, name)
 
     def deliver(self, rows: DataFrame) -> None:
-        """Write rows to --to, or print the first ones."""
+        """Write rows to --to, or print the first ones in the order of their columns, where keys come first."""
         if self.args.to:
             rows.write.parquet(self.args.to)
         else:
-            rows.show(200, truncate=40)
+            rows.orderBy(*rows.columns).show(200, truncate=40)
 
 
 Command = Callable[[Invocation], Snapshot | list[Snapshot] | None]
@@ -110,39 +120,51 @@ def _command(name: str, *arguments: str | type) -> Callable[[Command], Command]:
     return register
 
 
-@_command("full-run", "--landing", "--output", *_SCOPE, ScoringRules, Tariff, Assumptions)
+@_command("full-run", "--landing", "--output", *_SCOPE, ScoringRules, Tariff, Assumptions, FileNames)
 def _full_run(run: Invocation) -> Snapshot:
-    """From landed files to the business case; keeps finished stages."""
-    settings = map(run.settings, (ScoringRules, Tariff, Assumptions))
+    """From landed files to the reports and the business case; keeps finished stages."""
+    settings = map(run.settings, (ScoringRules, Tariff, Assumptions, FileNames))
     return full_run.full_run(run.spark, run.args.landing, run.args.output, run.scope, *settings)
 
 
-@_command("ingest-trips", "--landing", "--output", "--year", "--columns", "--first-member-only")
+@_command("publish-reports", "--landing", "--output", *_SCOPE, ScoringRules, Tariff, FileNames)
+def _publish_reports(run: Invocation) -> Snapshot:
+    """From landed files to the sorted station, crash and premium reports."""
+    return run.from_files().publish_reports()
+
+
+@_command("revise-rates", "--landing", "--output", *_SCOPE, ScoringRules, Tariff, FileNames)
+def _revise_rates(run: Invocation) -> Snapshot:
+    """Load what has newly landed, refit, and compare the premiums with the earlier model's."""
+    return run.from_files().revise_rates()
+
+
+@_command("ingest-trips", "--landing", "--output", "--year", "--columns", "--first-member-only", FileNames)
 def _ingest_trips(run: Invocation) -> Snapshot:
     """Replace the trips table with the year's archives."""
     args = run.args
     return ingest.ingest_trips(
-        run.spark, args.landing, args.output, args.year, args.columns, args.first_member_only
+        run.spark, args.landing, args.output, args.year, args.columns, args.first_member_only, run.names
     )
 
 
-@_command("load-new-trips", "--landing", "--output", "--year")
+@_command("load-new-trips", "--landing", "--output", "--year", FileNames)
 def _load_new_trips(run: Invocation) -> Snapshot:
     """Append the archives that are not loaded yet."""
-    return ingest.load_new_trips(run.spark, run.args.landing, run.args.output, run.args.year)
+    return ingest.load_new_trips(run.spark, run.args.landing, run.args.output, run.args.year, run.names)
 
 
-@_command("manifest", "--landing", "--year", "--to")
+@_command("manifest", "--landing", "--year", "--to", FileNames)
 def _manifest(run: Invocation) -> None:
     """Account for every trip archive without loading it."""
-    run.deliver(ingest.archive_manifest(run.spark, run.args.landing, run.args.year))
+    run.deliver(ingest.archive_manifest(run.spark, run.args.landing, run.args.year, run.names))
 
 
-@_command("ingest-collisions", "--landing", "--output")
+@_command("ingest-collisions", "--landing", "--output", "--year", FileNames)
 def _ingest_collisions(run: Invocation) -> list[Snapshot]:
     """Replace the crashes and vehicles tables with the landed exports."""
     jobs = (ingest.ingest_crashes, ingest.ingest_vehicles)
-    return [job(run.spark, run.args.landing, run.args.output) for job in jobs]
+    return [job(run.spark, run.args.landing, run.args.output, run.args.year, run.names) for job in jobs]
 
 
 @_command("preprocess", "--data", "--output", *_SCOPE)
@@ -192,11 +214,11 @@ def _rate_card(run: Invocation) -> Snapshot:
     return pricing.publish_rate_card(run.spark, run.args.output)
 
 
-@_command("price-new", "--landing", "--output", "--year", "--strict")
+@_command("price-new", "--landing", "--output", "--year", "--strict", FileNames)
 def _price_new(run: Invocation) -> list[Snapshot]:
     """Price newly landed archives with the frozen model."""
     args = run.args
-    landed = ingest.ingest_trips(run.spark, args.landing, f"{args.output}/new", args.year)
+    landed = ingest.ingest_trips(run.spark, args.landing, f"{args.output}/new", args.year, names=run.names)
     return [landed, pricing.price_new_trips(landed.read("trips"), args.output, args.strict)]
 
 
@@ -215,26 +237,35 @@ def _refresh(run: Invocation) -> Snapshot:
     return scoring.refresh_station_risk(crashes, run.table("crash_vehicles"), run.args.output)
 
 
+@_command("claim-intake", "--data", "--output")
+def _claim_intake(run: Invocation) -> Snapshot:
+    """Replace the claims' intake records."""
+    tables = map(run.table, ("ride_claims", "ride_policies", "trips", "ride_tracks"))
+    return claims.prefill_intake(*tables, run.args.output)
+
+
 @_command("stream", "stream", "--data", "--output", "--every", *_SCOPE)
 def _stream(run: Invocation) -> None:
     """Run a streaming job into live/STREAM. Quotes need a frozen model, exposure the stations."""
+    vehicles = partial(run.table, "crash_vehicles")
     starters = {
         "quotes": lambda **to: quotes.quote_rides(
             run.stream("trips"), pricing.load_model(run.spark, run.args.output), **to
         ),
         "departures": lambda **to: counts.count_departures(run.stream("trips"), **to),
         "multipliers": lambda **to: counts.track_temporal_multipliers(
-            run.stream("crashes"), run.table("crash_vehicles"), scope=run.scope, **to
+            run.stream("crashes"), vehicles, scope=run.scope, **to
         ),
         "exposure": lambda **to: exposure.track_station_exposure(
             run.stream("crash_amendments"),
-            *run.collisions(),
+            run.table("crashes"),
+            vehicles,
             run.saved(Output.STATIONS).read("stations"),
             scope=run.scope,
             **to,
         ),
         "matches": lambda **to: matches.match_crashes_to_rides(
-            run.stream("trips"), run.stream("crashes"), run.table("crash_vehicles"), scope=run.scope, **to
+            run.stream("trips"), run.stream("crashes"), vehicles, scope=run.scope, **to
         ),
         "ledger": lambda **to: counts.keep_premium_ledger(run.stream("ride_policies"), **to),
     }
@@ -244,8 +275,10 @@ def _stream(run: Invocation) -> None:
 
 @_command("train", "model", "--data", "--output")
 def _train(run: Invocation) -> Snapshot:
-    """Fit a ride model into models/MODEL and evaluate it beside the formula."""
+    """Fit a model into models/MODEL and evaluate it beside the formula or a baseline."""
     study, folder = Study(run.spark, run.data_dir), f"{run.args.output}/models/{run.args.model}"
+    if run.args.model == "station-hours":
+        return train_station_hours(*study.together("stations", "bike_history"), folder)
     if run.args.model == "claims":
         inputs = study.together("priced_trips", "ride_outcomes", "weather_hours")
         return ride_models.train_claim_model(*inputs, folder)

@@ -1,19 +1,21 @@
-"""From a landing folder to station scores, premiums and the business case, with restart."""
+"""From a landing folder to station scores, premiums, reports and the business case, with restart."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pedalcover.config import Assumptions, CrashScope, ScoringRules, Tariff
-from pedalcover.jobs import explore, ingest, preprocess, pricing, scoring
+from pedalcover.config import Assumptions, CrashScope, FileNames, ScoringRules, Tariff
+from pedalcover.jobs import explore, ingest, preprocess, pricing, scoring, study_reports
 from pedalcover.jobs.layout import Output
 from pedalcover.operators.staging import concurrently
-from pedalcover.sources.landing import FILE_NAME, list_files
+from pedalcover.sources.landing import is_named, list_files
 from pedalcover.sources.store import Snapshot
 
 log = logging.getLogger(__name__)
@@ -27,6 +29,119 @@ class Stage(NamedTuple):
     job: Callable[[], Snapshot]
 
 
+@dataclass(frozen=True)
+class FileRun:
+    """The jobs that lead from a landing folder to an output folder.
+
+    Each stage reads what earlier ones saved, and runs only if it is missing or out of date. So after a
+    stop, a second call keeps the finished stages and redoes the one that was cut short.
+    """
+
+    spark: SparkSession
+    landing_dir: str
+    output_dir: str
+    scope: CrashScope = CrashScope()
+    rules: ScoringRules = ScoringRules()
+    tariff: Tariff = Tariff()
+    names: FileNames = FileNames()
+
+    def __post_init__(self) -> None:
+        if self.scope.year is None:
+            raise ValueError("a run from files needs a year, to choose the trip archives")
+
+    def revise_rates(self) -> Snapshot:
+        """Bring the model up to date, and compare its premiums with those of the model before.
+
+        Until the first archive lands, the model has no stations.
+        """
+        loaded = Output.TRIPS.store(self.spark, self.output_dir)
+        trips = self._fit(needs_trips=loaded.exists() and loaded.latest().figures["trips"] > 0)
+        compare = partial(pricing.compare_models, trips, self.output_dir)
+        return self._run(Stage(Output.RATE_REVISION, [Output.PRICING_MODEL], compare))[0]
+
+    def publish_reports(self) -> Snapshot:
+        """Bring the model, the premiums and all reports up to date."""
+        trips, folders = self._fit(), (self.spark, self.output_dir)
+        sources = [
+            Stage(Output.TRIP_EXPLORATION, [Output.TRIPS], partial(explore.explore_trips, trips, self.output_dir)),
+            self._on_collisions(Output.CRASH_EXPLORATION, explore.explore_crashes),
+            Stage(Output.STATION_REPORTS, [Output.STATION_RISK], partial(scoring.report_stations, *folders)),
+            Stage(Output.PREMIUMS, [Output.PRICING_MODEL], partial(pricing.save_premiums, trips, self.output_dir)),
+        ]
+        self._run(*sources)
+        inputs = [stage.output for stage in sources]
+        return self._run(Stage(Output.STUDY_REPORTS, inputs, partial(study_reports.publish, *folders)))[0]
+
+    def business_case(self, assumptions: Assumptions = Assumptions()) -> Snapshot:
+        """Run everything. The figures of the case also count what was quarantined on the way to it."""
+        quarantined = self.publish_reports().figures
+        months = ingest.months_loaded(self._saved(Output.TRIPS))
+        total = partial(pricing.report_portfolio, self.spark, self.output_dir, months, assumptions)
+        (case,) = self._run(Stage(Output.PORTFOLIO, [Output.PREMIUMS, assumptions], total))
+        return replace(case, figures=case.figures | quarantined)
+
+    def _fit(self, needs_trips: bool = True) -> DataFrame:
+        """Run the stages up to the frozen model, and return the trips that it is fitted on."""
+        self._load(needs_trips)
+        trips = self._saved(Output.TRIPS).read("trips")
+        derive_stations = partial(preprocess.build_stations, trips, self.output_dir, needs_trips)
+        self._run(
+            self._on_collisions(Output.CLEAN_CRASHES, preprocess.preprocess_crashes),
+            Stage(Output.STATIONS, [Output.TRIPS], derive_stations),
+        )
+        score = partial(scoring.score_stations, trips, self.output_dir, self.rules)
+        fit = partial(pricing.fit_model, trips, self.output_dir, self.tariff)
+        self._run(Stage(Output.STATION_RISK, [Output.CLEAN_CRASHES, Output.STATIONS, self.rules], score))
+        self._run(Stage(Output.PRICING_MODEL, [Output.STATION_RISK, self.tariff], fit))
+        return trips
+
+    def _load(self, needs_trips: bool) -> None:
+        """Load each kind of input whose files have another digest than before. A missing kind is an error."""
+        files = list_files(self.spark, self.landing_dir)
+        patterns = [feed.pattern(self.names, self.scope.year) for feed in ingest.FEEDS]
+        version = F.xxhash64("uri", "bytes", "modified_ns")
+        digests = files.select(*(F.bit_xor(F.when(is_named(pattern), version)) for pattern in patterns)).first()
+        stages = []
+        for feed, pattern, digest in zip(ingest.FEEDS, patterns, digests, strict=True):
+            required = needs_trips or not feed.archives
+            if required and digest is None:
+                raise FileNotFoundError(f"no file named like {pattern} in {self.landing_dir}")
+            job = partial(ingest.synchronise, feed, files.where(is_named(pattern)), self.output_dir, required)
+            stages.append(Stage(feed.output, [digest], job))
+        self._run(*stages)
+        if needs_trips and not self._saved(Output.TRIPS).figures["loaded_archives"]:
+            raise ingest.UnreadableInput(f"no trip archive in {self.landing_dir} is readable")
+
+    def _on_collisions(self, output: Output, job: Callable[..., Snapshot]) -> Stage:
+        tables = self._saved(Output.CRASHES).read("crashes"), self._saved(Output.VEHICLES).read("vehicles")
+        inputs = [Output.CRASHES, Output.VEHICLES, self.scope]
+        return Stage(output, inputs, partial(job, *tables, self.output_dir, self.scope))
+
+    def _saved(self, output: Output) -> Snapshot:
+        return output.store(self.spark, self.output_dir).latest()
+
+    def _run(self, *stages: Stage) -> list[Snapshot]:
+        return concurrently(self.spark, *(partial(self._run_stage, stage) for stage in stages))
+
+    def _run_stage(self, stage: Stage) -> Snapshot:
+        """Run a job, unless its store still holds what it made from these very inputs.
+
+        An earlier store counts by its latest commit, so a stage that runs again renews the later ones.
+        """
+        inputs = [self._saved(item).number if isinstance(item, Output) else repr(item) for item in stage.inputs]
+        store = stage.output.store(self.spark, self.output_dir)
+        progress = stage.output.store(self.spark, f"{self.output_dir}/_progress")
+        if store.exists() and progress.exists():
+            finished = store.latest()
+            if progress.latest().figures == {"inputs": inputs, "commit": finished.number}:
+                log.info("keeping the finished stage %s", stage.output.value)
+                return finished
+        saved = stage.job()
+        with progress.commit() as draft:
+            draft.figures = {"inputs": inputs, "commit": saved.number}
+        return saved
+
+
 def full_run(
     spark: SparkSession,
     landing_dir: str,
@@ -35,77 +150,7 @@ def full_run(
     rules: ScoringRules = ScoringRules(),
     tariff: Tariff = Tariff(),
     assumptions: Assumptions = Assumptions(),
+    names: FileNames = FileNames(),
 ) -> Snapshot:
-    """Run every stage that is missing or out of date, and return the business case.
-
-    Each stage reads what earlier ones saved. After a stop, a second call keeps the finished
-    stages and redoes the one that was cut short.
-    """
-    if scope.year is None:
-        raise ValueError("a full run needs a year, to choose the trip archives")
-
-    def run(*stages: Stage) -> list[Snapshot]:
-        return concurrently(spark, *(partial(_run_stage, spark, output_dir, stage) for stage in stages))
-
-    archives, crash_files, vehicle_files = _fingerprints(spark, landing_dir, scope.year)
-    folders = (spark, landing_dir, output_dir)
-    trip_load, crash_load, vehicle_load = run(
-        Stage(Output.TRIPS, [archives], partial(ingest.ingest_trips, *folders, scope.year)),
-        Stage(Output.CRASHES, [crash_files], partial(ingest.ingest_crashes, *folders)),
-        Stage(Output.VEHICLES, [vehicle_files], partial(ingest.ingest_vehicles, *folders)),
-    )
-
-    trips = trip_load.read("trips")
-    collisions = (crash_load.read("crashes"), vehicle_load.read("vehicles"), output_dir, scope)
-    collision_inputs = [Output.CRASHES, Output.VEHICLES, scope]
-    run(
-        Stage(Output.CLEAN_CRASHES, collision_inputs, partial(preprocess.preprocess_crashes, *collisions)),
-        Stage(Output.CRASH_EXPLORATION, collision_inputs, partial(explore.explore_crashes, *collisions)),
-        Stage(Output.STATIONS, [Output.TRIPS], partial(preprocess.build_stations, trips, output_dir)),
-        Stage(Output.TRIP_EXPLORATION, [Output.TRIPS], partial(explore.explore_trips, trips, output_dir)),
-    )
-
-    score = partial(scoring.score_stations, trips, output_dir, rules)
-    fit = partial(pricing.fit_model, trips, output_dir, tariff)
-    price = partial(pricing.save_premiums, trips, output_dir)
-    total = partial(pricing.report_portfolio, spark, output_dir, ingest.months_loaded(trip_load), assumptions)
-    run(Stage(Output.STATION_RISK, [Output.CLEAN_CRASHES, Output.STATIONS, rules], score))
-    run(Stage(Output.PRICING_MODEL, [Output.STATION_RISK, tariff], fit))
-    run(Stage(Output.PREMIUMS, [Output.PRICING_MODEL], price))
-    return run(Stage(Output.PORTFOLIO, [Output.PREMIUMS, assumptions], total))[0]
-
-
-def _run_stage(spark: SparkSession, output_dir: str, stage: Stage) -> Snapshot:
-    """Run a job, unless its store still holds what it made from these very inputs.
-
-    An earlier store counts by its latest commit, so a stage that runs again renews the later ones.
-    """
-    inputs = [
-        item.store(spark, output_dir).latest().number if isinstance(item, Output) else repr(item)
-        for item in stage.inputs
-    ]
-    store = stage.output.store(spark, output_dir)
-    progress = stage.output.store(spark, f"{output_dir}/_progress")
-    if store.exists() and progress.exists():
-        finished = store.latest()
-        if progress.latest().figures == {"inputs": inputs, "commit": finished.number}:
-            log.info("keeping the finished stage %s", stage.output.value)
-            return finished
-    saved = stage.job()
-    with progress.commit() as draft:
-        draft.figures = {"inputs": inputs, "commit": saved.number}
-    return saved
-
-
-def _fingerprints(spark: SparkSession, landing_dir: str, year: int) -> list[int]:
-    """A digest of the files of each kind of input. A missing kind is an error."""
-    kinds = [ingest.ARCHIVE_NAME.format(year=year), ingest.CRASH_EXPORT_NAME, ingest.VEHICLE_EXPORT_NAME]
-    digest = "bit_xor(xxhash64(uri, bytes, modified_ns))"
-    digests = list_files(spark, landing_dir, "%").selectExpr(
-        *(f"{digest} FILTER (WHERE {FILE_NAME} LIKE '{kind}')" for kind in kinds)
-    )
-    found = list(digests.first())
-    missing = [kind for kind, value in zip(kinds, found, strict=True) if value is None]
-    if missing:
-        raise FileNotFoundError(f"no file named like {' or '.join(missing)} in {landing_dir}")
-    return found
+    """Run every stage that is missing or out of date, and return the business case."""
+    return FileRun(spark, landing_dir, output_dir, scope, rules, tariff, names).business_case(assumptions)

@@ -46,9 +46,9 @@ def preprocess_crashes(
     return draft
 
 
-def build_stations(trips: DataFrame, output_dir: str) -> Snapshot:
-    """Replace the stations table. An empty trip log is an error and leaves the old table."""
-    if trips.isEmpty():
+def build_stations(trips: DataFrame, output_dir: str, required: bool = True) -> Snapshot:
+    """Replace the stations table. If trips are `required`, an empty log is an error and leaves the old table."""
+    if required and trips.isEmpty():
         raise ValueError("there are no trips to derive stations from")
     with Output.STATIONS.store(trips.sparkSession, output_dir).commit() as draft:
         draft.replace("stations", stations.build_stations(trips))

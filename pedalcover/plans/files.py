@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalcover.jobs import ingest, pricing
-from pedalcover.jobs.full_run import full_run
+from pedalcover.jobs import ingest, pricing, study_reports
+from pedalcover.jobs.full_run import FileRun, full_run
 from pedalcover.jobs.layout import Output
 from pedalcover.operators.staging import concurrently, scratch_folder
 from pedalcover.plans.pricing import frozen_output
@@ -37,6 +37,11 @@ def full_run_from_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return Output.PREMIUMS.store(spark, output_dir).read("factor_decomposition")
 
 
+def publish_study_reports(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Publish the study's reports from the landed files, and return every number of the sorted ones."""
+    return study_reports.all_numbers(FileRun(spark, landing_dir, scratch_folder(spark, "study")).publish_reports())
+
+
 def price_new_trips(spark: SparkSession, landing_dir: str, data_dir: str) -> DataFrame:
     """Freeze the model of a data folder and return the outcome for every landed ride."""
     output_dir, landed = concurrently(

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from pedalcover.config import Assumptions
-from pedalcover.jobs.full_run import full_run
+from pedalcover.config import Assumptions, FileNames
+from pedalcover.jobs.full_run import FileRun, full_run
 from pedalcover.jobs.layout import Output
+from pedalcover.jobs.study_reports import SORTED_REPORTS, all_numbers
 from pedalcover.sources.folders import Folder
-from pedalcover.sources.schemas import CRASH_FIELDS, VEHICLE_FIELDS
-from tests.building import add_file, csv_bytes, land
-from tests.comparing import assert_matches_sql
+from pedalcover.sources.schemas import CRASH_FIELDS, TRIP_COLUMNS, VEHICLE_FIELDS
+from tests.building import add_file, bike_crash, csv_bytes, land, trip, zip_bytes
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.plain_reading import landed_files, read_archives, read_exports
 
 
@@ -26,6 +29,18 @@ def commits(spark, output_dir):
     return {output: store.latest().number for output, store in stores.items() if store.exists()}
 
 
+def numbers_by_sql(data_dir):
+    for name, (*_, key) in SORTED_REPORTS.items():
+        report = run_sql(name, data_dir)
+        kinds = dict(zip(report.columns, report.types, strict=True))
+        measures = [column for column in kinds if kinds[column] != "VARCHAR" and column not in key]
+        rows = [dict(zip(report.columns, row, strict=True)) for row in report.fetchall()]
+        rows.sort(key=lambda row: [(row[part] is not None, row[part]) for part in key])
+        for number, row in enumerate(rows, 1):
+            row_key = "|".join("null" if row[part] is None else str(row[part]) for part in key)
+            yield from ((name, number, row_key, m, None if row[m] is None else float(row[m])) for m in measures)
+
+
 def test_a_stopped_run_resumes_and_only_stale_stages_run_again(spark, tmp_path, files, monkeypatch):
     landing, output_dir = land(tmp_path / "landing", files), str(tmp_path / "out")
     create_text = Folder.create_text
@@ -57,6 +72,16 @@ def test_a_stopped_run_resumes_and_only_stale_stages_run_again(spark, tmp_path,
     assert_matches_sql(scores, "score_stations", str(tables))
     assert_matches_sql(factors, "factor_decomposition", str(tables))
 
+    manifest = read_archives(files)[1]
+    lost = {"rejected_records": sum(row[4] for row in manifest), "damaged_files": sum(not row[1] for row in manifest)}
+    assert case["quarantined"]["trips"] == lost
+    published = Output.STUDY_REPORTS.store(spark, output_dir).latest()
+    assert all(published.stored_rows(name) for name in ("crash_heat_grid", "duration_density", "premium_density"))
+    assert_same_rows(all_numbers(published), numbers_by_sql(str(tables)))
+    assert [row.hour_of_day for row in published.read("crashes_by_hour").collect()] == sorted(
+        hour for hour, _ in run_sql("crashes_by_hour", str(tables)).fetchall()
+    )
+
     assert full_run(spark, landing, output_dir).figures == case
     assert commits(spark, output_dir) == finished
 
@@ -75,3 +100,43 @@ def test_a_missing_kind_of_input_fails_before_anything_is_written(spark, tmp_pat
     with pytest.raises(FileNotFoundError, match="vehicles.csv"):
         full_run(spark, land(tmp_path / "landing", partial), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_deliveries_under_other_names_revise_the_rates_without_rereading(spark, tmp_path):
+    """A has the only crash, so its local score is 1 and all others' 0.1. All rides share their other factors."""
+    landing, names = tmp_path / "landing", FileNames("rides-{year}-*.zip", "police*.csv", "units.csv")
+    run = FileRun(spark, str(landing), str(tmp_path / "out"), names=names)
+
+    def deliver(month, *routes):
+        rides = csv_bytes(TRIP_COLUMNS, [[trip(*route)[name] for name in TRIP_COLUMNS] for route in routes])
+        land(landing, {f"rides-2025-{month}.zip": zip_bytes({"rides.csv": rides})})
+
+    crashes = csv_bytes([field.header for field in CRASH_FIELDS], [bike_crash("A", cyclists_injured=1).values()])
+    land(landing, {"police 1.csv": crashes, "units.csv": b"COLLISION_ID,VEHICLE_TYPE\n"})
+    assert run.revise_rates().read("revision").collect() == []
+
+    deliver("jan", "AA", "BB", "DD")
+    assert_same_rows(
+        run.revise_rates().read("revision"),
+        [(station, None, score, 1, 0, 0, 0, 0, 0) for station, score in {"A": 1.0, "B": 0.1, "D": 0.1}.items()],
+    )
+
+    # Blanking the loaded files, but not their sizes and times, shows that they are not opened again.
+    for loaded in landing.iterdir():
+        stat = loaded.stat()
+        loaded.write_bytes(bytes(stat.st_size))
+        os.utime(loaded, ns=(stat.st_atime_ns, stat.st_mtime_ns))
+    deliver("feb", "BA", "CC")
+    revised = run.revise_rates()
+    assert_same_rows(
+        revised.read("revision"),
+        [
+            ("A", 1.0, 1.0, 1, 1, 200, 200, 0, 0),
+            ("B", 0.1, 0.7 * 0.1 + 0.3 * 0.55, 2, 2, 100, 2 * 73, 2, 0),
+            ("C", None, 0.1, 1, 0, 0, 0, 0, 0),
+            ("D", 0.1, 0.1, 1, 1, 50, 50, 0, 0),
+        ],
+    )
+    finished = commits(spark, run.output_dir)
+    assert run.revise_rates().tables == Output.RATE_REVISION.store(spark, run.output_dir).as_of(revised.number).tables
+    assert commits(spark, run.output_dir) == finished
