@@ -52,7 +52,8 @@ def spanning_links(
     fingerprints = materialize(fingerprints)
     total = size_of(fingerprints).rows
     fingerprints = fingerprints.select("fingerprint")
-    groups = group_correlated_bits(_agreement(fingerprints), partitions or cheapest_partition_count(total, max_distance))
+    partitions = partitions or cheapest_partition_count(total, max_distance)
+    groups = group_correlated_bits(_agreement(fingerprints), partitions)
     entries = stage_table(_entries_and_probes(fingerprints, groups, max_distance))
 
     tiles = entries.groupBy("bucket").agg(
@@ -189,15 +190,16 @@ def _probing_costs(values: np.ndarray, groups: Sequence[Bits], tables: Sequence[
 
 def _entries_and_probes(fingerprints: DataFrame, groups: Sequence[Bits], max_distance: int) -> DataFrame:
     """Each fingerprint in its own bucket of every partition, and as a probe in those within its thresholds."""
-    histograms = _histograms(fingerprints, _halves(groups))
-    tables = fingerprints.sparkSession.sparkContext.broadcast([_counts_by_distance(h, max_distance) for h in histograms])
+    counts = [_counts_by_distance(histogram, max_distance) for histogram in _histograms(fingerprints, _halves(groups))]
+    tables = fingerprints.sparkSession.sparkContext.broadcast(counts)
+    names = ["bucket", "fingerprint", "is_probe"]
 
     def rows(values: np.ndarray, bits: Bits, flips: int, is_probe: bool) -> Iterator[pa.RecordBatch]:
         changes = np.array([_mask(flipped) for flipped in combinations(bits, flips)], np.uint64)
         for slab in slabs(np.full(len(values), len(changes)), _PAIRS_AT_ONCE):
             buckets = (values[slab, None] & _mask(bits) ^ changes).ravel().view(np.int64)
             owners = np.repeat(values[slab], len(changes)).view(np.int64)
-            yield pa.record_batch({"bucket": buckets, "fingerprint": owners, "is_probe": np.full(len(owners), is_probe)})
+            yield pa.record_batch([buckets, owners, np.full(len(owners), is_probe)], names)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for values in map(_unsigned, batches):

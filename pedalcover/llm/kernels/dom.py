@@ -101,7 +101,7 @@ class _TreeBuilder(HTMLParser):
         parent, role = self.stack[-1], attrs.get("role")
         names = DESCRIPTIVE_CLASS.sub("", f"{attrs.get('class', '')} {attrs.get('id', '')}")
         words = re.findall("[a-z]+", names)
-        kind = "article" if role == "article" or attrs.get("itemprop") == "articlebody" else "main" if role == "main" else tag
+        kind = role if role in ("article", "main") else "article" if attrs.get("itemprop") == "articlebody" else tag
         suspect = tag == "form" or not FURNITURE_WORDS.isdisjoint(words)
         if not parent.in_article:
             suspect |= "header" in (tag, *words) and {"article", "entry", "post", "story"}.isdisjoint(words)

@@ -112,7 +112,8 @@ def _content(page: Node, article: Node | None, slots: dict[Node, Slot]) -> list[
         varying[node] = [] if is_menu else [text for text in node.texts if slot.texts[text] < constant]
     region = article or _dominant_element(page, varying)
     inside, needs_title = set(region.walk()), not _has_title(region)
-    return [text for node, texts in varying.items() if node in inside or needs_title and node.tag == "h1" for text in texts]
+    wanted = (node for node in varying if node in inside or needs_title and node.tag == "h1")
+    return [text for node in wanted for text in varying[node]]
 
 
 def _dominant_element(root: Node, varying: dict[Node, list[str]]) -> Node:

@@ -69,7 +69,8 @@ def mark_near_duplicates(
     """
     fingerprint = simhash(F.col("text"), shingle_words, seed).alias("fingerprint")
     prints = stage_table(keyed_texts(docs, id_column, text_column).select(*KEY, fingerprint).distinct())
-    components = connected_components(spanning_links(stage_table(prints.select("fingerprint").distinct()), max_distance))
+    distinct_prints = stage_table(prints.select("fingerprint").distinct())
+    components = connected_components(spanning_links(distinct_prints, max_distance))
     members = lookup_join(prints, components, {"fingerprint": "node"}, ["component"], "left")
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))
 

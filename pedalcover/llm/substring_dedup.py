@@ -101,7 +101,8 @@ def remove_repeated_spans(
                 break
             passages = outcomes.where("text IS NOT NULL").drop("end")
 
-    spans = reduce(DataFrame.union, confirmed).groupBy(*KEY).agg(*named(removed_spans="collect_set(struct(start, end))"))
+    repeats = reduce(DataFrame.union, confirmed)
+    spans = repeats.groupBy(*KEY).agg(*named(removed_spans="collect_set(struct(start, end))"))
     marked = with_results(docs, row_key(id_column, text_column), spans)
     cut = with_fields(marked, _cut_out(text_or_empty(text_column), F.col("removed_spans")), _CUT.names)
     return cut.withColumn("kept_text", F.coalesce(F.col("kept_text").cast("string"), column(text_column)))
@@ -149,7 +150,10 @@ def _signatures(words: Words, min_words: int, anchor_words: int, seed: int) -> n
 
 
 def _shared_passages(passages: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
-    """The stretches of text whose signatures occur in several documents, each with its `owner`."""
+    """The stretches of text whose signatures occur in several documents, each with its `owner`.
+
+    A frequent signature is reduced before the first shuffle, and adaptive execution splits it in the join.
+    """
     holders = runs.groupBy("signature").agg(*named(owner="min(doc_id)", last="max(doc_id)"))
     owners = stage_table(holders.where("owner < last").drop("last"))
     routes = stage_table(

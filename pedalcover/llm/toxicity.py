@@ -47,7 +47,7 @@ _RIDGE = 0.1
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A term is a word, or `stem*` for all longer words that begin so. It adds weight * log2(1 + its count) to the logit."""
+    """A term is a word, or `stem*` for the longer words that begin so. It adds weight * log2(1 + count)."""
 
     terms: tuple[str, ...]
     weights: tuple[float, ...]
@@ -189,7 +189,8 @@ def _telling_terms(sample: DataFrame, limit: int) -> pa.Table:
                     cells = np.sort(lines[columns >= 0] << 32 | columns[columns >= 0])
                     holders, columns = np.divmod(cells[np.diff(cells, prepend=-1) != 0], 1 << 32)
                     is_toxic = batch["label"][slab].to_numpy()[holders] == 1
-                    toxic, clean = (np.bincount(columns[m], minlength=len(form.dictionary)) for m in (is_toxic, ~is_toxic))
+                    width = len(form.dictionary)
+                    toxic, clean = (np.bincount(columns[side], minlength=width) for side in (is_toxic, ~is_toxic))
                     yield pa.record_batch({"term": form.dictionary, "toxic": toxic, "clean": clean})
 
     def log_likelihood(toxic: str, clean: str) -> str:

@@ -21,17 +21,17 @@ def labelled_sample(
     and 1, null ids and labels of no document are ignored, and repeated rows count once.
     """
     doc_id = column(id_column).alias("doc_id")
-    known = labels.select(doc_id, column(label_column).try_cast("double").alias("label")).where(F.col("label").isin(*LABELS))
+    known = labels.select(doc_id, column(label_column).try_cast("double").alias("label"))
     known, totals = measure(
-        known.distinct().join(docs.select(doc_id), "doc_id", "semi"),
+        known.where(F.col("label").isin(*LABELS)).distinct().join(docs.select(doc_id), "doc_id", "semi"),
         **{f"n{label}": f"count_if(label = {label})" for label in LABELS},
     )
     counts = [totals[f"n{label}"] for label in LABELS]
     sampled = [min(count, rows_per_label) for count in counts]
     weights = [count * sum(sampled) / max(taken * sum(counts), 1) for count, taken in zip(counts, sampled)]
 
-    chosen = [known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_label) for label in LABELS]
-    texts = docs.select(doc_id, text_or_empty(text_column).alias("text")).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    zeros, ones = (known.where(f"label = {n}").orderBy(F.xxhash64("doc_id")).limit(rows_per_label) for n in LABELS)
+    texts = docs.select(doc_id, text_or_empty(text_column).alias("text")).join(F.broadcast(zeros.union(ones)), "doc_id")
     one_each = texts.groupBy("doc_id", F.col("label").cast("int").alias("label")).agg(F.max("text").alias("text"))
     return stage_table(one_each.select("label", "text", F.lit(weights)[F.col("label")].alias("weight")))
 
