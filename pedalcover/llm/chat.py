@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from pedalcover.functions.naming import named
 from pedalcover.llm.rows import text_or_empty
-from pedalcover.operators.joins import lookup_join
-from pedalcover.operators.staging import stage_table
+from pedalcover.operators.columns import with_columns_once
+from pedalcover.operators.joins import lookup_join, with_totals
+from pedalcover.operators.ranking import with_running_totals
+from pedalcover.operators.staging import materialize, size_of, stage_table
 
-_PART = ["conv_id", "first_turn"]
-_TURN_ORDER = "PARTITION BY conv_id, first_turn ORDER BY turn NULLS LAST, digest"
-_EARLIER_PARTS = "PARTITION BY conv_id ORDER BY first_turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_AFTER_ALL_TURNS = 2**63 - 1
+_PART = ["conv_id", "part"]
+_HALVES = ["high", "low"]
+_TURN_ORDER = "PARTITION BY conv_id, part ORDER BY turn NULLS LAST, digest"
 
 
 @dataclass(frozen=True)
@@ -40,8 +41,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     A conversation goes if its sequence of roles and texts begins a longer one. Of equal conversations
     the smallest conv_id stays, and n_copies counts them. The result has conv_id, part, n_turns, n_copies,
     text and loss_spans: the characters (start from 0, end exclusive) of each turn of the trained role,
-    with its end marker. A conversation is one row, part 0, unless it has over `part_turns` rows: then
-    each range of that many turn numbers is a part, so that no task gathers it whole.
+    with its end marker. A conversation is one row, part 0, unless it has over `part_turns` turns: then
+    it comes in consecutive parts of that many, so that no task gathers it whole.
 
     A null text is empty, and a null role is the template's missing role. Turns without a number come
     last. Repeated rows count once; different turns with one number are ordered by their digests. Rows
@@ -49,60 +50,55 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     An empty table gives an empty result, and other columns are ignored.
     """
     rows = _in_parts(turns, template, part_turns)
-    prefixes = stage_table(_prefix_hashes(rows))
-    whole = prefixes.where("is_last").groupBy("high", "low").agg(*named(conv_id="min(conv_id)", n_copies="count(*)"))
-    maximal = whole.join(prefixes.where("NOT is_last").select("high", "low").distinct(), ["high", "low"], "anti")
-    parts = prefixes.where("opens_part").select(*_PART, "part").join(maximal, "conv_id")
-    return _rendered(rows, template).join(parts, _PART).select(
-        "conv_id", "part", "n_turns", "n_copies", "text", "loss_spans"
-    )
+    prefixes = stage_table(_prefix_hashes(rows, part_turns))
+    whole = prefixes.where("is_last").groupBy(*_HALVES, "part").agg(*named(conv_id="min(conv_id)", n_copies="count(*)"))
+    maximal = whole.join(prefixes.where("NOT is_last").select(_HALVES).distinct(), _HALVES, "anti")
+    parts = maximal.withColumn("part", F.expr("explode(sequence(0, part))"))
+    return _rendered(rows, template).join(parts, _PART).select(*_PART, "n_turns", "n_copies", "text", "loss_spans")
 
 
 def _in_parts(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
-    """Each turn with a digest of what it says, and the lowest turn number that its part may hold."""
+    """Each turn with a digest of what it says, and its part. Only long conversations are sorted for that."""
     role = F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role))
     rows = turns.where("conv_id IS NOT NULL").select(
-        "conv_id", F.col("turn").cast("long"), role.alias("role"), text_or_empty("text").alias("text")
-    )
-    long_ones = rows.groupBy("conv_id").agg(*named(n_rows="count(*)")).where(F.col("n_rows") > part_turns)
-    return lookup_join(rows, long_ones, ["conv_id"], ["n_rows"], "left").select(
-        *rows.columns,
-        *named(
-            first_turn=f"if(n_rows IS NULL, 0, coalesce(turn - pmod(turn, {part_turns}), {_AFTER_ALL_TURNS}))",
-            digest="unhex(sha2(concat(length(role), ':', role, text), 256))",
-        ),
+        "conv_id", "turn", role.alias("role"), text_or_empty("text").alias("text")
     )
-
-
-def _prefix_hashes(rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn("digest", F.expr("unhex(sha2(concat(length(role), ':', role, text), 256))"))
+    long_ones = materialize(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    if not size_of(long_ones).rows:
+        # A plain literal would be folded into the keys of later steps, which then no longer share a shuffle.
+        return with_columns_once(rows, {"part": F.lit(0)})
+    short_rows, long_rows = (lookup_join(rows, long_ones, ["conv_id"], how=how) for how in ("anti", "semi"))
+    order = ["conv_id", "turn", "digest"]
+    numbered = with_running_totals(long_rows.select(order).distinct(), list(map(F.asc_nulls_last, order)), number="1")
+    placed = with_totals(numbered, ["conv_id"], first_number="min(number)")
+    parts = placed.select(*order, *named(part=f"int((number - first_number) div {part_turns})"))
+    long_rows = lookup_join(long_rows.distinct(), parts, order, ["part"], null_safe=True)
+    return short_rows.withColumn("part", F.lit(0)).union(long_rows)
+
+
+def _prefix_hashes(rows: DataFrame, part_turns: int) -> DataFrame:
     """For each turn, 128 bits that name its conversation up to there.
 
     The hash rolls by XOR of terms keyed by position, so each part rolls its own and adds what came before.
     """
     turns = rows.select(*_PART, "turn", "digest").distinct()
-    turns = stage_table(turns.select(*_PART, "digest", *named(place=f"row_number() OVER ({_TURN_ORDER})")))
-    parts = turns.groupBy(*_PART).count().select(
-        *_PART,
-        *named(
-            part=f"int(count(*) OVER ({_EARLIER_PARTS}))",
-            before=f"coalesce(sum(count) OVER ({_EARLIER_PARTS}), 0)",
-            length="sum(count) OVER (PARTITION BY conv_id)",
-        ),
-    )
-    halves = ["high", "low"]
-    terms = turns.join(parts, _PART).withColumns(
-        {half: F.expr(f"xxhash64('{half}', before + place, digest)") for half in halves}
-    )
-    totals = terms.groupBy(*_PART).agg(*(F.bit_xor(half).alias(half) for half in halves))
+    placed = turns.withColumn("place", F.expr(f"part * {part_turns}L + row_number() OVER ({_TURN_ORDER})"))
+    hashes = (F.xxhash64(F.lit(half), "place", "digest").alias(half) for half in _HALVES)
+    terms = stage_table(placed.select(*_PART, "place", *hashes))
+
+    totals = terms.groupBy(*_PART).agg(F.max("place").alias("place"), *(F.bit_xor(h).alias(h) for h in _HALVES))
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
-        *_PART, *named(**{f"{half}_before": f"coalesce(bit_xor({half}) OVER ({_EARLIER_PARTS}), 0)" for half in halves})
+        *_PART,
+        F.max("place").over(Window.partitionBy("conv_id")).alias("last_place"),
+        *(F.coalesce(F.bit_xor(half).over(earlier), F.lit(0)).alias(f"{half}_before") for half in _HALVES),
     )
     so_far = Window.partitionBy(*_PART).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     return terms.join(carried, _PART).select(
         *_PART,
-        "part",
-        *(F.bit_xor(half).over(so_far).bitwiseXOR(F.col(f"{half}_before")).alias(half) for half in halves),
-        *named(opens_part="place = 1", is_last="before + place = length"),
+        *(F.bit_xor(half).over(so_far).bitwiseXOR(F.col(f"{half}_before")).alias(half) for half in _HALVES),
+        *named(is_last="place = last_place"),
     )
 
 

@@ -58,5 +58,12 @@ def test_odd_turns(spark):
     assert chats[7].text == f"<user>{long_text};"
 
 
+def test_a_conversation_with_most_rows_and_few_turn_numbers_is_split_too(spark):
+    rows = [(1, n % 2 or None, "user", f"line {n}") for n in range(100)] + [(1, 0, "user", "first")] * 100
+    parts = sorted(format_chats(documents(spark, [*rows, (2, 0, "user", "first")], SCHEMA), BRIEF, 10).collect())
+    assert [row[:3] for row in parts] == [*((1, part, 10) for part in range(10)), (1, 10, 1)]
+    assert "".join(row.text for row in parts) == format_chats(documents(spark, rows, SCHEMA), BRIEF).first().text
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert format_chats(documents(spark, [], SCHEMA)).collect() == []
