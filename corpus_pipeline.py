@@ -7,12 +7,18 @@ a stage that has finished.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcover.llm import recipe
 from pedalcover.llm.mixing import mixed_rows
 from pedalcover.llm.rows import staged_rows
+from pedalcover.llm.sharding import write_shards
+from pedalcover.session import build_session
+
+_READ_BY_OPERATORS = ("doc_id", "text", "source")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +79,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-_READ_BY_OPERATORS = ("doc_id", "text", "source")
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("--to", required=True, help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.data), args.to)
 
 
 def _safe_names(docs: DataFrame) -> list[str]:
@@ -87,3 +98,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(kept: DataFrame, docs: DataFrame) -> DataFrame:
     return kept.select(*_safe_names(docs)).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()
