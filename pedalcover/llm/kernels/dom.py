@@ -14,6 +14,7 @@ BLOCK_TAGS = frozenset(
     "tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p".split())
 ROOT_TAGS = frozenset(["html", "head", "body"])
 
 # A start tag ends these elements if they are open, whose end tags are optional. Any block ends a paragraph.
@@ -45,7 +46,7 @@ _ENDLESS_REFERENCE = re.compile(r"&#([0-9]{10,})")
 class Node:
     """A container with `children`, or a run of like sibling blocks with their `texts`.
 
-    The label is the tag, then a dot and the first class. Blocks that are mostly links are tagged `a`.
+    The label is the tag, then a dot and the first class.
     """
 
     label: str
@@ -78,6 +79,7 @@ class _OpenElement:
     depth: int = 0
     hidden: bool = False
     in_article: bool = False
+    in_link: bool = False
 
 
 class _TreeBuilder(HTMLParser):
@@ -85,7 +87,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.stack, self.open_tags = [_OpenElement("", Node("body"))], Counter()
         self.open_blocks = [""]
-        self.pieces, self.link_chars = [], 0
+        self.pieces, self.linked_pieces = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -108,6 +110,7 @@ class _TreeBuilder(HTMLParser):
         hidden = parent.hidden or tag in FURNITURE_TAGS or role in FURNITURE_ROLES or "hidden" in attrs
         hidden = hidden or bool(_HIDDEN_STYLE.search(attrs.get("style", "")))
         element = _OpenElement(tag, parent.node, parent.depth, hidden, parent.in_article or kind in ("article", "main"))
+        element.in_link = parent.in_link or tag == "a" and "href" in attrs
         if tag in BLOCK_TAGS and parent.depth < _MAX_DEPTH:
             element.node, element.depth = Node(".".join([kind, *words[:1]]), suspect=suspect), parent.depth + 1
             parent.node.children.append(element.node)
@@ -129,16 +132,20 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.stack[-1].hidden:
             self.pieces.append(data)
-            self.link_chars += len(data.strip()) if self.open_tags["a"] else 0
+            if self.stack[-1].in_link:
+                self.linked_pieces.append(data.strip())
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Browsers read `<![...>` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(start, report)
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self.pieces).split()):
-            self.stack[-1].node.children.append(Node("a" if self.link_chars > 0.8 * len(text) else "text", [text]))
-        self.pieces, self.link_chars = [], 0
+        """Keep the text so far, unless it is a menu: mostly links, and either several or outside prose."""
+        text = " ".join("".join(self.pieces).split())
+        mostly_links = 2 * sum(map(len, self.linked_pieces)) > len(text)
+        if text and not (mostly_links and (len(self.linked_pieces) > 2 or self.open_blocks[-1] not in PROSE_TAGS)):
+            self.stack[-1].node.children.append(Node("text", [text]))
+        self.pieces, self.linked_pieces = [], []
 
 
 def parse(html: str) -> Node:
@@ -175,7 +182,6 @@ def _tidied(node: Node, chars_outside: int) -> Node:
             children[-1].texts += child.texts
         elif child.texts or child.children:
             children.append(child)
-    is_block = len(children) == 1 and (children[0].label == "text" or children[0].texts and node.tag == "h1")
-    if is_block and node.label != "body":
+    if [child.label for child in children] == ["text"] and node.label != "body":
         return Node(node.label, children[0].texts)
     return Node(node.label, node.texts, children)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from operator import itemgetter
 
 from pedalcover.llm.kernels.dom import Node
@@ -14,11 +15,14 @@ from pedalcover.llm.kernels.dom import Node
 CONSTANT_SHARE = 0.8
 MIN_PAGES, MIN_PAGES_IN_ARTICLE = 2, 5
 
+# A slot rotates through stock texts, as adverts do, if on this many pages most of what it shows recurs.
+MIN_PAGES_OF_ROTATION = 10
+
 # A page that shares more than this with an earlier one is a copy, which proves nothing about the template.
 COPY_SHARE, COPY_SHARE_OF_ARTICLE = 0.9, 0.5
 
-# The share of a page's text that makes an element without a title its article, if declared, and if not.
-DECLARED_SHARE, DOMINANT_SHARE = 0.25, 0.7
+# The share of the text that makes an element the article, if its tag or its title suggest that, and if not.
+SUGGESTED_SHARE, DOMINANT_SHARE = 0.25, 0.7
 
 # Siblings further apart than this are not paired, which keeps matching linear on very long pages.
 _BAND = 32
@@ -36,6 +40,19 @@ class Slot:
     texts: Counter = field(default_factory=Counter)
     children: list[Slot] = field(default_factory=list)
 
+    @cached_property
+    def rotates(self) -> bool:
+        recurring = sum(pages for pages in self.texts.values() if pages > 1)
+        return self.pages >= MIN_PAGES_OF_ROTATION and 2 * recurring > self.texts.total()
+
+    def varying(self, texts: list[str], in_article: bool) -> list[str]:
+        """Those of a page's texts in this slot that are not template. Ask once all pages are aligned."""
+        if in_article:
+            constant = max(CONSTANT_SHARE * self.pages, MIN_PAGES_IN_ARTICLE)
+        else:
+            constant = MIN_PAGES if self.rotates else max(CONSTANT_SHARE * self.pages, MIN_PAGES)
+        return [text for text in texts if self.texts[text] < constant]
+
 
 def tree_matching(slot: Slot, node: Node) -> tuple[int, Pairs]:
     """The largest mapping that keeps labels, ancestors and order. Nodes that share a text count twice."""
@@ -99,17 +116,12 @@ def _has_title(root: Node) -> bool:
 def _declared_article(page: Node) -> Node | None:
     """The largest article element, unless it looks like a teaser beside the real text."""
     article = max((node for node in page.walk() if node.tag == "article"), key=_chars, default=None)
-    return article if article and (_has_title(article) or _chars(article) >= DECLARED_SHARE * _chars(page)) else None
+    return article if article and (_has_title(article) or _chars(article) >= SUGGESTED_SHARE * _chars(page)) else None
 
 
 def _content(page: Node, article: Node | None, slots: dict[Node, Slot]) -> list[str]:
     declared = set(article.walk()) if article else set()
-    varying = {}
-    for node in page.walk():
-        slot = slots[node]
-        constant = max(CONSTANT_SHARE * slot.pages, MIN_PAGES_IN_ARTICLE if node in declared else MIN_PAGES)
-        is_menu = node.label == "a" and node not in declared
-        varying[node] = [] if is_menu else [text for text in node.texts if slot.texts[text] < constant]
+    varying = {node: slots[node].varying(node.texts, node in declared) for node in page.walk()}
     region = article or _dominant_element(page, varying)
     inside, needs_title = set(region.walk()), not _has_title(region)
     wanted = (node for node in varying if node in inside or needs_title and node.tag == "h1")
@@ -117,12 +129,18 @@ def _content(page: Node, article: Node | None, slots: dict[Node, Slot]) -> list[
 
 
 def _dominant_element(root: Node, varying: dict[Node, list[str]]) -> Node:
-    """Descend while one child holds most of the varying text and no prose or like sibling stands beside it."""
-    sizes = {child: sum(len(text) for node in child.walk() for text in varying[node]) for child in root.children}
-    largest = max(sizes, key=lambda child: (child.tag == "main", sizes[child]), default=None)
-    if largest is None or largest.texts:
+    """Descend to the child with the title and its story, or with most varying text, while no prose is beside it."""
+    texts = {child: [(node.tag, text) for node in child.walk() for text in varying[node]] for child in root.children}
+    sizes = {child: sum(len(text) for _, text in found) for child, found in texts.items() if found}
+
+    def is_suggested(child: Node) -> bool:
+        has_story = len(texts[child]) > 2 and any(tag == "h1" for tag, _ in texts[child])
+        return child.tag == "main" or has_story and sizes[child] >= SUGGESTED_SHARE * sum(sizes.values())
+
+    best = max(sizes, key=lambda child: (is_suggested(child), sizes[child]), default=None)
+    if best is None or best.texts:
         return root
-    beside = [child for child, size in sizes.items() if size and child is not largest]
-    continues = any(child.tag in ("p", "h2", "h3") or child.tag == largest.tag == "section" for child in beside)
-    dominates = sizes[largest] >= DOMINANT_SHARE * sum(sizes.values()) and not continues
-    return _dominant_element(largest, varying) if dominates or largest.tag == "main" else root
+    beside = {child.tag for child in sizes if child is not best}
+    continues = best.tag != "main" and (beside & {"p", "h2", "h3"} or best.tag == "section" and "section" in beside)
+    dominates = is_suggested(best) or sizes[best] >= DOMINANT_SHARE * sum(sizes.values())
+    return _dominant_element(best, varying) if dominates and not continues else root

@@ -32,7 +32,7 @@ def marked_up(blocks):
 def unmarked_page(blocks, has_offer=False):
     """Nothing in this markup says which part is the article."""
     offer = "<div><div>Half price this week</div></div>" * has_offer
-    top = "<div><div>The Daily Spoke, all the news that rolls</div><div><a>Home</a> <a>Sport</a></div></div>"
+    top = "<div><div>The Daily Spoke, all the news that rolls</div><div><a href>Home</a> <a href>Sport</a></div></div>"
     return f"{offer}{top}<div>{marked_up(blocks)}<p>Thanks for reading.</p></div><p>All rights reserved.</p>"
 
 
@@ -45,13 +45,15 @@ def unmarked_page(blocks, has_offer=False):
         ("<title>t</title><script>x='</p><p>y'</script><style>p{}</style><!-- <p>z --><p>a</p>", ["a"]),
         ("<![odd]><p>a</b></div>b<p hidden>c<p style='display: none'>d", ["ab"]),
         ("<header><h1>site</h1></header><article><header><h1>t</h1></header><p>a<footer>f</footer>", ["t", "a"]),
-        ("<article><p>a<span class=ad>buy</span></p><div class='ad-slot'>x</div><form>y</form><p><a>b</a>", ["a", "b"]),
+        ("<article><p>a<span class=ad>buy</span></p><div class=ad-slot>x</div><form>y</form><p><a href>b", ["a", "b"]),
         ("<article><p>a</p></article><div id=comments><article><p>a far longer comment</p></article></div>", ["a"]),
         ("<form><div class='sidebar-layout'><h1>t</h1><p>a</p><div class=sidebar>s</div></div></form>", ["t", "a"]),
         ("<div class='page has-sidebar'><p>a</p><aside>s</aside><div role=navigation>n</div></div>", ["a"]),
-        ("<h1>t</h1><article><p>the story</p></article><article><a>next</a></article>", ["t", "the story"]),
-        ("<div>elsewhere on the site</div><main><h1><a>t</a></h1><p>a</p></main>", ["t", "a"]),
+        ("<h1>t</h1><article><p>the story</p></article><article><p>next</article>", ["t", "the story"]),
+        ("<div>elsewhere on the site</div><main><h1><a href>t</a></h1><p>a</p></main>", ["t", "a"]),
         ("<article><table><tr><td>a<td>b<tr><td>c</table>d</article>", ["a", "b", "c", "d"]),
+        ("<ul><li><a href>home</a></ul><p><a href>up</a> <a href>on</a> <a href>in</a><div><a name=top>a", ["a"]),
+        ("<div><h1>title</h1><p>first<p>last</div><div><p>unmarked remarks</div>", ["title", "first", "last"]),
         pytest.param("<div>" * 5000 + "deep<p>down", ["deep", "down"], id="deeply nested"),
     ],
 )
@@ -67,6 +69,13 @@ def test_what_is_constant_across_pages_is_template():
     assert extracted(*(f"<article>{marked_up(blocks)}<p>Follow us!</p></article>" for blocks in articles)) == articles
 
 
+def test_a_slot_that_rotates_through_stock_texts_is_template():
+    chance = random.Random(17)
+    articles, adverts = [article_of(chance) for _ in range(12)], [prose(chance, 12) for _ in range(4)]
+    pages = (f"<div>{adverts[n % 4]}</div>{marked_up(blocks)}" for n, blocks in enumerate(articles))
+    assert extracted(*pages) == articles
+
+
 def test_copies_and_shared_lines_do_not_become_template():
     chance = random.Random(12)
     original, line = [prose(chance, 30) for _ in range(5)], prose(chance, 8)
