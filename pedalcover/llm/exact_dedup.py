@@ -61,17 +61,16 @@ def mark_exact_duplicates(
 def _blocks(texts: DataFrame, block_chars: int) -> DataFrame:
     """The lowest level: a row for each `symbol` of a text that is `width` symbols long.
 
-    Blocks that are frequent enough to burden one task get a salt; the salt of all others is null.
+    Blocks that are frequent enough to burden one task get a `salt`; the salt of all others is null.
+    If there are none, there is no such column: sorting by a constant would cost Spark a second shuffle.
     """
     pieces = F.regexp_extract_all(collapse_spaces(F.col("text")), F.lit(rf"(?s).{{1,{block_chars}}}+|\A\z"), 0)
-    blocks = texts.select(*KEY, pieces.alias("pieces")).select(
-        *KEY, F.size("pieces").alias("width"), "pieces", F.lit(1).cast("long").alias("copies")
-    )
-    blocks = blocks.select(*KEY, "width", "copies", F.posexplode_outer("pieces").alias("position", "symbol"))
+    cut = texts.select(*KEY, pieces.alias("pieces")).select("*", *named(width="size(pieces)", copies="1L"))
+    blocks = cut.select(*KEY, "width", "copies", F.posexplode_outer("pieces").alias("position", "symbol"))
     bucket = key_bucket(blocks, ["symbol"])
     hot = hot_buckets(blocks, bucket)
     if hot is None:
-        return blocks.withColumn("salt", F.lit(None).cast("long"))
+        return blocks
     marked = blocks.withColumn("_bucket", bucket).join(F.broadcast(hot), "_bucket", "left")
     return marked.withColumn("salt", F.expr("pmod(xxhash64(doc_id, position, spark_partition_id()), _salts)"))
 
@@ -94,9 +93,11 @@ def _sorted_into_names(symbols: DataFrame) -> tuple[DataFrame, int]:
 
     A salted symbol is sorted in several tasks. Each passes on one copy, and those agree on a name.
     """
-    run = ["symbol", "salt"]
+    run = [name for name in ("symbol", "salt") if name in symbols.columns]
     placed = symbols.repartition(*run).sortWithinPartitions(*run).withColumn("place", F.monotonically_increasing_id())
     ranked = placed.withColumn("name", F.min("place").over(Window.partitionBy(*run)))
+    if "salt" not in run:
+        ranked = ranked.withColumn("salt", F.lit(None).cast("long"))
     delegate = named(delegate="if(salt IS NOT NULL AND place = name, symbol, NULL)")
     names, totals = measure_table(
         ranked.select(*KEY, "width", "copies", "position", "salt", "name", *delegate),
