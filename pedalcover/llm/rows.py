@@ -69,12 +69,6 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
-    """Add the named fields of a struct as columns."""
-    held = unused_name(rows, "_fields")
-    return rows.withColumn(held, struct).withColumns({name: F.col(held)[name] for name in names}).drop(held)
-
-
 def with_results(
     docs: DataFrame, key: Sequence[Column], results: DataFrame, true_once: str | None = None
 ) -> DataFrame:
@@ -84,8 +78,11 @@ def with_results(
     """
     names = [name for name in results.columns if name not in KEY]
     whole_key, values = unused_name(docs, "_key"), unused_name(docs, "_values")
-    side = results.select(F.struct(*KEY).alias(whole_key), F.struct(*names).alias(values))
-    joined = with_fields(docs.withColumn(whole_key, F.struct(*key)).join(side, whole_key, "left"), F.col(values), names)
+    # Keys that differ in nullability would be cast within the join, whose shuffle the window could not then use.
+    key_type = results.select(KEY).schema.simpleString()
+    side = results.select(F.struct(*KEY).cast(key_type).alias(whole_key), F.struct(*names).alias(values))
+    joined = docs.withColumn(whole_key, F.struct(*key).cast(key_type)).join(side, whole_key, "left")
+    joined = joined.withColumns({name: F.col(values)[name] for name in names})
     if true_once:
         copy_number = F.row_number().over(Window.partitionBy(whole_key).orderBy(whole_key))
         joined = joined.withColumn(true_once, F.col(true_once) & (copy_number == 1))

@@ -40,7 +40,7 @@ from pedalcover.llm.rows import (
     releasing_shuffles,
     row_key,
     text_or_empty,
-    with_fields,
+    unused_name,
     with_results,
 )
 from pedalcover.operators.joins import lookup_join
@@ -49,7 +49,7 @@ from pedalcover.operators.staging import measure_table, stage_table
 _SLAB_BYTES = 2 << 20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MOST_BROADCAST_SHARDS = 256
-_CUT = pa.struct({"n_words": pa.int64(), "removed_spans": SPANS, "kept_text": pa.binary()})
+_CUT = pa.struct({"n_words": pa.int64(), "spans": SPANS, "rest": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -104,8 +104,15 @@ def remove_repeated_spans(
     repeats = reduce(DataFrame.union, confirmed)
     spans = repeats.groupBy(*KEY).agg(*named(removed_spans="collect_set(struct(start, end))"))
     marked = with_results(docs, row_key(id_column, text_column), spans)
-    cut = with_fields(marked, _cut_out(text_or_empty(text_column), F.col("removed_spans")), _CUT.names)
-    return cut.withColumn("kept_text", F.coalesce(F.col("kept_text").cast("string"), column(text_column)))
+    held = unused_name(marked, "_cut")
+    cut = F.col(held)
+    results = {
+        "n_words": cut["n_words"],
+        "removed_spans": cut["spans"],
+        "kept_text": F.coalesce(cut["rest"].cast("string"), column(text_column)),
+    }
+    marked = marked.withColumn(held, _cut_out(text_or_empty(text_column), F.col("removed_spans")))
+    return marked.withColumns(results).drop(held)
 
 
 def _key_schema(rows: DataFrame) -> str:

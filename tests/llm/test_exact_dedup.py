@@ -39,5 +39,11 @@ def test_long_texts_are_compared_to_their_end_by_one_shuffle_and_no_python(spark
     assert not re.search("Python|Arrow|Pandas", "".join(written_plans))
 
 
+def test_verdicts_reach_the_documents_by_one_shuffle(spark, no_broadcast):
+    kept = mark_exact_duplicates(documents(spark, ODD_DOCUMENTS)).where("kept")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert in_order(mark_exact_duplicates(documents(spark, [])), *RESULTS) == []
