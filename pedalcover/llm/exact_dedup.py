@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcover.functions.naming import named
-from pedalcover.llm.rows import KEY, keyed_texts, row_key, with_results
+from pedalcover.llm.rows import KEY, keyed_texts, row_key, with_verdicts
 from pedalcover.operators.joins import hot_buckets, key_bucket, lookup_join
 from pedalcover.operators.staging import measure_table, stage_table
 
@@ -49,13 +49,14 @@ def mark_exact_duplicates(
     grouped = lookup_join(identities, groups.where("group_size > 1"), ["identity"], ["keeper", "group_size"], "left")
     verdicts = grouped.select(
         *KEY,
+        "copies",
         *named(
             keep_id="if(keeper IS NULL, doc_id, keeper.doc_id)",
             group_size="coalesce(group_size, 1)",
             kept="keeper IS NULL OR keeper.doc_id <=> doc_id AND keeper.variant = variant",
         ),
     )
-    return with_results(docs, row_key(id_column, text_column), verdicts, true_once="kept")
+    return with_verdicts(docs, row_key(id_column, text_column), verdicts)
 
 
 def _blocks(texts: DataFrame, block_chars: int) -> DataFrame:

@@ -13,7 +13,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalcover.operators.staging import size_of, stage_table, with_size
+from pedalcover.operators.joins import lookup_join, with_totals
+from pedalcover.operators.staging import measure_table, size_of, stage_table, with_size
 
 KEY = ["doc_id", "variant"]
 WORD = r"[^\x20\x09-\x0D]+"
@@ -54,7 +55,7 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 def staged_rows(rows: DataFrame) -> DataFrame:
     """Stage a caller's table on shared storage, whatever its columns are called."""
-    staged = stage_table(rows.toDF(*(f"c{number}" for number in range(len(rows.columns)))))
+    staged = stage_table(rows.toDF(*_neutral_names(rows)))
     return with_size(staged.toDF(*rows.columns), size_of(staged))
 
 
@@ -69,21 +70,38 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def with_results(
-    docs: DataFrame, key: Sequence[Column], results: DataFrame, true_once: str | None = None
-) -> DataFrame:
-    """Add the columns of `results`, which has at most one row per KEY. Other rows get nulls.
+def with_results(docs: DataFrame, key: Sequence[Column], results: DataFrame) -> DataFrame:
+    """Add the columns of `results`, which has at most one row per KEY. Other rows get nulls."""
+    whole_key, values = unused_name(docs, "_key"), unused_name(docs, "_values")
+    side = results.select(F.struct(*KEY).alias(whole_key), F.struct(*results.drop(*KEY).columns).alias(values))
+    return _unpacked(docs.withColumn(whole_key, F.struct(*key)).join(side, whole_key, "left").drop(whole_key), values)
+
+
+def with_verdicts(docs: DataFrame, key: Sequence[Column], verdicts: DataFrame) -> DataFrame:
+    """Add results that say whether a KEY is `kept`. Their column `copies` counts its rows and is not added.
 
-    The flag named by `true_once` stays true for only one of the rows that share a KEY.
+    Of rows that share a KEY only one stays kept. Nothing but their place tells them apart, so they are
+    set aside and numbered where they lie. However many they are, they never meet in one task.
     """
-    names = [name for name in results.columns if name not in KEY]
-    whole_key, values = unused_name(docs, "_key"), unused_name(docs, "_values")
-    # Keys that differ in nullability would be cast within the join, whose shuffle the window could not then use.
-    key_type = results.select(KEY).schema.simpleString()
-    side = results.select(F.struct(*KEY).cast(key_type).alias(whole_key), F.struct(*names).alias(values))
-    joined = docs.withColumn(whole_key, F.struct(*key).cast(key_type)).join(side, whole_key, "left")
-    joined = joined.withColumns({name: F.col(values)[name] for name in names})
-    if true_once:
-        copy_number = F.row_number().over(Window.partitionBy(whole_key).orderBy(whole_key))
-        joined = joined.withColumn(true_once, F.col(true_once) & (copy_number == 1))
-    return joined.drop(whole_key, values)
+    verdicts, totals = measure_table(verdicts, repeated="count_if(copies > 1)")
+    results = verdicts.drop("copies")
+    if not totals["repeated"]:
+        return with_results(docs, key, results)
+
+    carried, added, values = _neutral_names(docs), results.drop(*KEY).columns, unused_name(docs, "_values")
+    keyed = docs.select(*key, "*").toDF(*KEY, *carried)
+    repeated = stage_table(verdicts.where("copies > 1"))
+    singles = lookup_join(keyed, repeated, KEY, how="anti", null_safe=True).select(carried).toDF(*docs.columns)
+    repeats = lookup_join(keyed, repeated, KEY, added, null_safe=True)
+    numbered = stage_table(repeats.withColumn("place", F.monotonically_increasing_id()))
+    decided = with_totals(numbered, KEY, lowest="min(place)").withColumn("kept", F.expr("kept AND place = lowest"))
+    packed = decided.select(*carried, F.struct(*added)).toDF(*docs.columns, values)
+    return with_results(singles, key, results).union(_unpacked(packed, values))
+
+
+def _neutral_names(rows: DataFrame) -> list[str]:
+    return [f"c{number}" for number in range(len(rows.columns))]
+
+
+def _unpacked(rows: DataFrame, struct: str) -> DataFrame:
+    return rows.withColumns({name: F.col(struct)[name] for name in rows.schema[struct].dataType.names}).drop(struct)

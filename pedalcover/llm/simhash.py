@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pedalcover.functions.naming import named
 from pedalcover.llm.hamming import BITS, spanning_links
-from pedalcover.llm.rows import KEY, keyed_texts, row_key, with_results
+from pedalcover.llm.rows import KEY, keyed_texts, row_key, with_verdicts
 from pedalcover.operators.graph import connected_components
 from pedalcover.operators.joins import lookup_join
 from pedalcover.operators.staging import stage_table
@@ -68,7 +68,8 @@ def mark_near_duplicates(
     have a result's name.
     """
     fingerprint = simhash(F.col("text"), shingle_words, seed).alias("fingerprint")
-    prints = stage_table(keyed_texts(docs, id_column, text_column).select(*KEY, fingerprint).distinct())
+    printed = keyed_texts(docs, id_column, text_column).select(*KEY, fingerprint)
+    prints = stage_table(printed.groupBy(*KEY, "fingerprint").agg(*named(copies="count(*)")))
     distinct_prints = stage_table(prints.select("fingerprint").distinct())
     components = connected_components(spanning_links(distinct_prints, max_distance))
     members = lookup_join(prints, components, {"fingerprint": "node"}, ["component"], "left")
@@ -79,10 +80,11 @@ def mark_near_duplicates(
     )
     verdicts = lookup_join(members, keepers.where("size > 1"), ["component"], ["keeper"], "left").select(
         *KEY,
+        "copies",
         "fingerprint",
         *named(
             component_id="if(keeper IS NULL, doc_id, keeper.doc_id)",
             kept="keeper IS NULL OR keeper.doc_id <=> doc_id AND keeper.variant = variant",
         ),
     )
-    return with_results(docs, row_key(id_column, text_column), verdicts, true_once="kept")
+    return with_verdicts(docs, row_key(id_column, text_column), verdicts)
