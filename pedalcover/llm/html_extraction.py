@@ -3,6 +3,7 @@
 Pages are parsed where they lie, and only their pruned trees are shuffled. A host's pages are dealt into
 cohorts of a bounded size, so a host that holds a third of the crawl is as many small groups as any
 other third. Each cohort aligns its trees: what stays constant is template, and what varies is content.
+A row that repeats is aligned once, and its text is looked up for each of its repeats.
 """
 
 from __future__ import annotations
@@ -12,13 +13,18 @@ import json
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pedalcover.functions.naming import named
 from pedalcover.llm.kernels.dom import Node, parse
 from pedalcover.llm.kernels.wrapper import main_blocks
 from pedalcover.llm.rows import column, text_or_empty
 from pedalcover.operators.joins import lookup_join
+from pedalcover.operators.staging import materialize, size_of, stage_table
+
+_ADDRESS = ["page_id", "url"]
+
+# The digest of the HTML tells apart the rows that share an id and an address. It is null for all others.
+_PAGE = [*_ADDRESS, "digest"]
 
 
 def host_of(url: Column) -> Column:
@@ -46,6 +52,25 @@ def extract_main_text(
     copies of a page each get their text, and do not make it template. Ids may be null. An empty table
     gives an empty result, and other columns are ignored.
     """
+    rows = pages.select(
+        column(id_column).alias("page_id"),
+        column(url_column).cast("string").alias("url"),
+        F.lit(None).cast("string").alias("digest"),
+        F.make_valid_utf8(text_or_empty(html_column)).alias("html"),
+    )
+    repeated = materialize(rows.groupBy(*_ADDRESS).count().where("count > 1"))
+    if not size_of(repeated).rows:
+        return _aligned_texts(rows, cohort_pages).drop("digest")
+
+    singles, repeats = (lookup_join(rows, repeated, _ADDRESS, how=how, null_safe=True) for how in ("anti", "semi"))
+    repeats = repeats.withColumn("digest", F.sha2("html", 256))
+    texts = stage_table(_aligned_texts(singles.unionByName(stage_table(repeats.distinct())), cohort_pages))
+    looked_up = lookup_join(repeats.select(_PAGE), texts.where("digest IS NOT NULL"), _PAGE, ["text"], null_safe=True)
+    return texts.where("digest IS NULL").unionByName(looked_up).drop("digest")
+
+
+def _aligned_texts(pages: DataFrame, cohort_pages: int) -> DataFrame:
+    """The text of each of some distinct pages, from aligning it with a cohort of its host."""
 
     @F.arrow_udf("string")
     def tree_of(htmls: pa.Array) -> pa.Array:
@@ -54,17 +79,11 @@ def extract_main_text(
     def extract(cohort: pa.Table) -> pa.Table:
         cohort = cohort.sort_by("tree")
         blocks = main_blocks([Node.unpacked(json.loads(tree.as_py())) for tree in cohort["tree"]])
-        return cohort.select(["page_id", "url"]).append_column("text", pa.array(map("\n\n".join, blocks), pa.string()))
+        return cohort.select(_PAGE).append_column("text", pa.array(map("\n\n".join, blocks), pa.string()))
 
-    url = column(url_column).cast("string")
-    located = pages.select(
-        column(id_column).alias("page_id"),
-        url.alias("url"),
-        host_of(url).alias("host"),
-        tree_of(F.make_valid_utf8(text_or_empty(html_column))).alias("tree"),
-    )
+    located = pages.select(*_PAGE, host_of(F.col("url")).alias("host"), tree_of("html").alias("tree"))
     hosts = located.where("host IS NOT NULL").groupBy("host").agg(*named(cohorts=f"ceil(count(*) / {cohort_pages})"))
     cohort = "if(host IS NULL, xxhash64(page_id, url, tree), pmod(xxhash64(page_id, url, tree), coalesce(cohorts, 1)))"
     dealt = lookup_join(located, hosts.where("cohorts > 1"), ["host"], ["cohorts"], "left")
-    schema = StructType().add("page_id", located.schema["page_id"].dataType).add("url", "string").add("text", "string")
+    schema = located.select(*_PAGE, F.col("tree").alias("text")).schema
     return dealt.select(*located.columns, *named(cohort=cohort)).groupBy("host", "cohort").applyInArrow(extract, schema)

@@ -7,6 +7,7 @@ import random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pedalcover.llm.html_extraction import extract_main_text
 from pedalcover.llm.kernels.dom import parse
@@ -106,5 +107,17 @@ def test_a_large_host_and_odd_rows(spark, either_join):
     assert_same_rows(extract_main_text(pages, cohort_pages=30), [(n, url, text) for n, url, _, text in cases])
 
 
+def test_a_row_that_fills_most_of_a_host_is_spread_over_tasks_and_aligned_once(spark, configure, either_join):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    chance = random.Random(18)
+    articles = [article_of(chance) for _ in range(8)]
+    ids = [None, None, *range(6)]
+    cases = [(n, "//spoke.test", unmarked_page(blocks), "\n\n".join(blocks)) for n, blocks in zip(ids, articles)]
+    cases += [cases[0]] * 800
+    texts = extract_main_text(documents(spark, [case[:3] for case in cases], SCHEMA).repartition(8))
+    assert_same_rows(texts, [(n, url, text) for n, url, _, text in cases])
+    assert max(rows for _, rows in texts.groupBy(F.spark_partition_id()).count().collect()) < 500
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert extract_main_text(documents(spark, [], SCHEMA)).collect() == []
