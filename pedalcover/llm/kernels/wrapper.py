@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from operator import itemgetter
 
+import numpy as np
+
 from pedalcover.llm.kernels.dom import Node
 
 # A text is template if its slot shows it on this share of the pages that have the slot, and on enough pages.
@@ -24,8 +26,8 @@ COPY_SHARE, COPY_SHARE_OF_ARTICLE = 0.9, 0.5
 # The share of the text that makes an element the article, if its tag or its title suggest that, and if not.
 SUGGESTED_SHARE, DOMINANT_SHARE = 0.25, 0.7
 
-# Siblings further apart than this are not paired, which keeps matching linear on very long pages.
-_BAND = 32
+# From this many pairs of siblings on, arrays fill the table faster than a loop does. The mapping is the same.
+_PAIRS_FOR_ARRAYS = 400
 
 # Pairs of children as a linked list: the pairs before, the slot's child, the node's child, the pairs within.
 Pairs = tuple["Pairs", int, int, "Pairs"] | None
@@ -40,6 +42,11 @@ class Slot:
     texts: Counter = field(default_factory=Counter)
     children: list[Slot] = field(default_factory=list)
 
+    def walk(self) -> Iterator[Slot]:
+        yield self
+        for child in self.children:
+            yield from child.walk()
+
     @cached_property
     def rotates(self) -> bool:
         recurring = sum(pages for pages in self.texts.values() if pages > 1)
@@ -58,15 +65,79 @@ def tree_matching(slot: Slot, node: Node) -> tuple[int, Pairs]:
     """The largest mapping that keeps labels, ancestors and order. Nodes that share a text count twice."""
     if slot.label != node.label:
         return 0, None
-    best = [(0, None)] * (len(node.children) + 1)
-    for i, slot_child in enumerate(slot.children[: len(node.children) + _BAND]):
-        diagonal = best[max(i - _BAND, 0)]
-        for j in range(max(i - _BAND, 0), min(i + _BAND + 1, len(node.children))):
-            size, within = tree_matching(slot_child, node.children[j])
+    is_wide = len(slot.children) * len(node.children) >= _PAIRS_FOR_ARRAYS
+    size, pairs = (_matched_by_arrays if is_wide else _matched_by_loop)(slot.children, node.children)
+    return size + 1 + any(text in slot.texts for text in node.texts), pairs
+
+
+def _matched_by_loop(slots: list[Slot], nodes: list[Node]) -> tuple[int, Pairs]:
+    best = [(0, None)] * (len(nodes) + 1)
+    for i, slot in enumerate(slots):
+        diagonal = best[0]
+        for j, node in enumerate(nodes):
+            size, within = tree_matching(slot, node)
             paired = (diagonal[0] + size, (diagonal[1], i, j, within)) if size else diagonal
             diagonal, best[j + 1] = best[j + 1], max(best[j + 1], best[j], paired, key=itemgetter(0))
-    size, pairs = max(best, key=itemgetter(0))
-    return size + 1 + any(text in slot.texts for text in node.texts), pairs
+    return best[-1]
+
+
+def _matched_by_arrays(slots: list[Slot], nodes: list[Node]) -> tuple[int, Pairs]:
+    """Fill the table a row at a time. Two bits a cell, whether it needs its slot and its node, give the way back."""
+    best, needs = np.zeros(len(nodes) + 1, np.int32), []
+    for sizes in _mapping_sizes(slots, nodes):
+        above = best[1:].copy()
+        best[1:] = np.maximum.accumulate(np.maximum(above, best[:-1] + sizes))
+        needs.append(np.packbits([best[1:] > above, best[1:] > best[:-1]], axis=1, bitorder="little"))
+    partners, i, j = [], len(slots) - 1, len(nodes) - 1
+    while i >= 0 and j >= 0:
+        needs_slot, needs_node = needs[i][:, j // 8] >> j % 8 & 1
+        if not needs_slot:
+            i -= 1
+        elif not needs_node:
+            j -= 1
+        else:
+            partners.append((i, j))
+            i, j = i - 1, j - 1
+    pairs = None
+    for i, j in reversed(partners):
+        pairs = pairs, i, j, tree_matching(slots[i], nodes[j])[1]
+    return int(best[-1]), pairs
+
+
+def _mapping_sizes(slots: list[Slot], nodes: list[Node]) -> Iterator[np.ndarray]:
+    """For each slot, the size of its mapping with every node.
+
+    Nodes that differ only in texts that no slot shows are of one kind, which is matched once. Where a slot
+    and a kind share no text only their shapes matter, and each pair of shapes is matched once.
+    """
+    known = {text for slot in slots for inner in slot.walk() for text in inner.texts}
+    kinds, kind_of = _distinct(nodes, known)
+    shapes, shape_of = _distinct(kinds, set())
+    showing, by_shape = defaultdict(set), {}
+    for number, kind in enumerate(kinds):
+        for text in (text for node in kind.walk() for text in node.texts):
+            showing[text].add(number)
+    for slot in slots:
+        shape = _reduced(slot, set())
+        if shape not in by_shape:
+            by_shape[shape] = np.array([tree_matching(slot, bare)[0] for bare in shapes], np.int32)
+        sizes = by_shape[shape][shape_of]
+        for number in {number for inner in slot.walk() for text in inner.texts for number in showing.get(text, ())}:
+            sizes[number] = tree_matching(slot, kinds[number])[0]
+        yield sizes[kind_of]
+
+
+def _distinct(nodes: list[Node], texts: set) -> tuple[list[Node], np.ndarray]:
+    """The distinct trees once all other texts are left out, and each node's place among them."""
+    numbers = {}
+    places = [numbers.setdefault(_reduced(node, texts), len(numbers)) for node in nodes]
+    return [Node.unpacked(packed) for packed in numbers], np.array(places)
+
+
+def _reduced(root: Node | Slot, texts: set) -> tuple:
+    """A tree with only the given texts, packed so that it can be a key."""
+    kept = tuple(text for text in root.texts if text in texts)
+    return root.label, kept, tuple(_reduced(child, texts) for child in root.children)
 
 
 def main_blocks(pages: Sequence[Node]) -> list[list[str]]:

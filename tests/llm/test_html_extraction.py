@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -10,8 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pedalcover.llm.html_extraction import extract_main_text
-from pedalcover.llm.kernels.dom import parse
-from pedalcover.llm.kernels.wrapper import main_blocks
+from pedalcover.llm.kernels.dom import Node, parse
+from pedalcover.llm.kernels.wrapper import Slot, main_blocks, tree_matching
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, prose
 
@@ -70,6 +72,50 @@ def test_what_is_constant_across_pages_is_template():
     assert extracted(*(f"<article>{marked_up(blocks)}<p>Follow us!</p></article>" for blocks in articles)) == articles
 
 
+@pytest.mark.parametrize("sections", [20, 400])
+@pytest.mark.parametrize("place", [0, 8])
+def test_a_long_article_among_short_ones_loses_their_closing_line(sections, place):
+    chance = random.Random(19)
+    articles = [article_of(chance) for _ in range(8)]
+    bodies = [marked_up(blocks) for blocks in articles]
+    parts = [(prose(chance, 4), prose(chance, 20)) for _ in range(sections)]
+    articles.insert(place, ["title", *(block for part in parts for block in part)])
+    bodies.insert(place, "<h1>title</h1>" + "".join(f"<h2>{heading}</h2><p>{text}</p>" for heading, text in parts))
+    assert extracted(*(f"<article>{body}<p>Follow us!</p></article>" for body in bodies)) == articles
+
+
+@pytest.mark.parametrize("widths", [(5, 7), (3, 90), (90, 3), (40, 120), (120, 40)])
+def test_tree_matching_finds_the_largest_mapping_among_any_number_of_siblings(widths):
+    chance = random.Random(20)
+
+    def tree(depth):
+        children = [tree(depth - 1) for _ in range(chance.randrange(3) if depth else 0)]
+        return Node(chance.choice("abc"), [] if children else [prose(chance, 1, 20)], children)
+
+    def as_slot(node):
+        return Slot(node.label, texts=Counter(node.texts), children=[as_slot(child) for child in node.children])
+
+    def largest(left, right):
+        table = Counter()
+        for (i, a), (j, b) in product(enumerate(left.children), enumerate(right.children)):
+            table[i, j] = max(table[i - 1, j], table[i, j - 1], table[i - 1, j - 1] + largest(a, b))
+        return size_of(left, right, None) + max(table.values(), default=0) if left.label == right.label else 0
+
+    def size_of(left, right, pairs):
+        assert left.label == right.label
+        size = 1 + bool(set(left.texts) & set(right.texts))
+        while pairs:
+            pairs, i, j, within = pairs
+            assert not pairs or pairs[1] < i and pairs[2] < j
+            size += size_of(left.children[i], right.children[j], within)
+        return size
+
+    for _ in range(5):
+        left, right = (Node("body", [], [tree(2) for _ in range(width)]) for width in widths)
+        size, pairs = tree_matching(as_slot(left), right)
+        assert size == size_of(left, right, pairs) == largest(left, right)
+
+
 def test_a_slot_that_rotates_through_stock_texts_is_template():
     chance = random.Random(17)
     articles, adverts = [article_of(chance) for _ in range(12)], [prose(chance, 12) for _ in range(4)]
