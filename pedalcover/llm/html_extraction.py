@@ -1,9 +1,9 @@
 """The main text of web pages, by wrapper induction over the pages of each host.
 
-Pages are parsed where they lie, and only their pruned trees are shuffled. A host's pages are dealt into
-cohorts of a bounded size, so a host that holds a third of the crawl is as many small groups as any
-other third. Each cohort aligns its trees: what stays constant is template, and what varies is content.
-A row that repeats is aligned once, and its text is looked up for each of its repeats.
+Pages are parsed where they lie. What is aligned is a page's outline: the shape of its tree, and hashes of
+those texts that recur on its host. Distinct outlines are aligned in cohorts of a bounded size, and so are
+the cohorts' wrappers, until each host has one. Its slots and their texts are then counted over all of the
+host's pages but the copies: what stays constant is template, and what varies is content.
 """
 
 from __future__ import annotations
@@ -11,20 +11,30 @@ from __future__ import annotations
 import json
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from pedalcover.functions.naming import named
+from pedalcover.llm.kernels import wrapper
 from pedalcover.llm.kernels.dom import Node, parse
-from pedalcover.llm.kernels.wrapper import main_blocks
-from pedalcover.llm.rows import column, text_or_empty
+from pedalcover.llm.kernels.wrapper import dumped, text_hash
+from pedalcover.llm.rows import column, releasing_shuffles, text_or_empty
 from pedalcover.operators.joins import lookup_join
-from pedalcover.operators.staging import materialize, size_of, stage_table
+from pedalcover.operators.staging import size_of, stage_table
 
-_ADDRESS = ["page_id", "url"]
+# `page` is a hash of the tree, so rows with equal trees are one page. `text` is a hash of a block's text.
+_PAGE, _TEXT, _SLOT = ["host", "page"], ["host", "text"], ["host", "slot"]
 
-# The digest of the HTML tells apart the rows that share an id and an address. It is null for all others.
-_PAGE = [*_ADDRESS, "digest"]
+# `sizes` counts each node's distinct texts. A block's `chars` are those that it adds to the page's own texts.
+_PARSED = (
+    "page bigint, tree string, shape string, sizes array<int>, most_shared double, "
+    "blocks array<struct<node: int, text: bigint, in_article: boolean, chars: int>>"
+)
+
+# Each step of the search for copies reaches this many times as far among the pages that hold a text.
+_REACH_FACTOR = 16
 
 
 def host_of(url: Column) -> Column:
@@ -45,7 +55,7 @@ def extract_main_text(
     The text is the article's blocks in page order, joined by a blank line, with character references
     decoded and white space reduced to single spaces. Left out are elements whose markup declares them
     to be menus, adverts, comments and the like, and texts that are constant across the host's pages.
-    `cohort_pages` is the mean number of pages that are aligned together.
+    `cohort_pages` is the mean number of trees that are aligned together; counts always cover the whole host.
 
     Null or empty HTML gives an empty text; broken and very long HTML is read whole. A page whose address
     is null or names no host is judged by its markup alone, as is a host's only page. Repeated rows and
@@ -55,35 +65,167 @@ def extract_main_text(
     rows = pages.select(
         column(id_column).alias("page_id"),
         column(url_column).cast("string").alias("url"),
-        F.lit(None).cast("string").alias("digest"),
         F.make_valid_utf8(text_or_empty(html_column)).alias("html"),
     )
-    repeated = materialize(rows.groupBy(*_ADDRESS).count().where("count > 1"))
-    if not size_of(repeated).rows:
-        return _aligned_texts(rows, cohort_pages).drop("digest")
-
-    singles, repeats = (lookup_join(rows, repeated, _ADDRESS, how=how, null_safe=True) for how in ("anti", "semi"))
-    repeats = repeats.withColumn("digest", F.sha2("html", 256))
-    texts = stage_table(_aligned_texts(singles.unionByName(stage_table(repeats.distinct())), cohort_pages))
-    looked_up = lookup_join(repeats.select(_PAGE), texts.where("digest IS NOT NULL"), _PAGE, ["text"], null_safe=True)
-    return texts.where("digest IS NULL").unionByName(looked_up).drop("digest")
-
-
-def _aligned_texts(pages: DataFrame, cohort_pages: int) -> DataFrame:
-    """The text of each of some distinct pages, from aligning it with a cohort of its host."""
 
     @F.arrow_udf("string")
-    def tree_of(htmls: pa.Array) -> pa.Array:
-        return pa.array([json.dumps(parse(html.as_py()).packed(), ensure_ascii=False) for html in htmls], pa.string())
-
-    def extract(cohort: pa.Table) -> pa.Table:
-        cohort = cohort.sort_by("tree")
-        blocks = main_blocks([Node.unpacked(json.loads(tree.as_py())) for tree in cohort["tree"]])
-        return cohort.select(_PAGE).append_column("text", pa.array(map("\n\n".join, blocks), pa.string()))
-
-    located = pages.select(*_PAGE, host_of(F.col("url")).alias("host"), tree_of("html").alias("tree"))
-    hosts = located.where("host IS NOT NULL").groupBy("host").agg(*named(cohorts=f"ceil(count(*) / {cohort_pages})"))
-    cohort = "if(host IS NULL, xxhash64(page_id, url, tree), pmod(xxhash64(page_id, url, tree), coalesce(cohorts, 1)))"
-    dealt = lookup_join(located, hosts.where("cohorts > 1"), ["host"], ["cohorts"], "left")
-    schema = located.select(*_PAGE, F.col("tree").alias("text")).schema
-    return dealt.select(*located.columns, *named(cohort=cohort)).groupBy("host", "cohort").applyInArrow(extract, schema)
+    def text_of(trees: pa.Array, nodes: pa.Array, texts: pa.Array) -> pa.Array:
+        templates = (set(zip(numbers.as_py() or [], hashes.as_py() or [])) for numbers, hashes in zip(nodes, texts))
+        return pa.array([_main_text(tree.as_py(), template) for tree, template in zip(trees, templates)], pa.string())
+
+    trees = stage_table(_parsed_pages(rows))
+    with releasing_shuffles(pages.sparkSession):
+        distinct = stage_table(trees.where("host IS NOT NULL").drop("page_id", "url", "tree").dropDuplicates(_PAGE))
+        templates = stage_table(_templates(_with_slots(distinct, _copies(distinct), cohort_pages)))
+    judged = lookup_join(trees.select("page_id", "url", "tree", *_PAGE), templates, _PAGE, ["nodes", "texts"], "left")
+    return judged.select("page_id", "url", text_of("tree", "nodes", "texts").alias("text"))
+
+
+def _parsed(html: str) -> tuple:
+    """The fields of _PARSED."""
+    page = parse(html)
+    tree, article = dumped(page), wrapper.declared_article(page)
+    declared = set(article.walk()) if article else set()
+    uncounted, most_shared = wrapper.own_texts(page, article)
+    sizes, blocks = [], []
+    for number, node in enumerate(page.walk()):
+        texts, node.texts = dict.fromkeys(node.texts), []
+        sizes.append(len(texts))
+        blocks += [(number, text_hash(text), node in declared, len(text) * (text in uncounted)) for text in texts]
+        uncounted.difference_update(texts)
+    return text_hash(tree), tree, dumped(page), sizes, most_shared, blocks
+
+
+def _main_text(tree: str, template: set[tuple[int, int]]) -> str:
+    page = Node.unpacked(json.loads(tree))
+    varying = {
+        node: [text for text in node.texts if not template or (number, text_hash(text)) not in template]
+        for number, node in enumerate(page.walk())
+    }
+    return "\n\n".join(wrapper.content(page, wrapper.declared_article(page), varying))
+
+
+def _parsed_pages(rows: DataFrame) -> DataFrame:
+    fields = StructType.fromDDL(_PARSED)
+    arrow_fields = to_arrow_type(fields)
+
+    @F.arrow_udf(fields)
+    def parsed(htmls: pa.Array) -> pa.Array:
+        return pa.array([_parsed(html.as_py()) for html in htmls], arrow_fields)
+
+    located = rows.select("page_id", "url", host_of(F.col("url")).alias("host"), parsed("html").alias("parsed"))
+    return located.select("page_id", "url", "host", "parsed.*")
+
+
+def _copies(pages: DataFrame) -> DataFrame:
+    """The pages that share more than `most_shared` characters with any one earlier page of their host.
+
+    Such a page must hold one of the copy's rarest texts, so only these are looked up. Their holders are tried
+    from the earliest on, in growing steps, and a copy stops at its first proof. Thus a crowd of copies is
+    not compared pair by pair.
+    """
+    held = pages.select(*_PAGE, "most_shared", F.inline("blocks")).where("chars > 0")
+    holders = held.groupBy(*_TEXT).agg(*named(holders="count(*)", first="min(page)")).where("holders > 1")
+    commonest_first = Window.partitionBy(*_PAGE).orderBy(F.desc("holders"), "text")
+    is_rare = F.sum("chars").over(commonest_first) > F.col("most_shared")
+    # Pages are in the order of their hashes, which tells about how many of a text's holders come earlier.
+    shared = lookup_join(held, holders, _TEXT, ["holders", "first"]).select(
+        *_PAGE,
+        "text",
+        "chars",
+        "most_shared",
+        (is_rare & F.expr("first < page")).alias("is_probe"),
+        *named(place="holders * (page / pow(2, 64) + 0.5D)"),
+    )
+    shared = stage_table(shared)
+    by_page = shared.groupBy(*_PAGE, "most_shared").agg(*named(held="collect_list(struct(text, chars))"))
+    by_page = stage_table(by_page.select(*_PAGE, "most_shared", *named(texts="held.text", lengths="held.chars")))
+    maps = "map_from_arrays(texts, lengths), map_from_arrays(others, others)"
+    both = f"map_values(map_zip_with({maps}, (text, chars, other) -> if(other IS NULL, 0, coalesce(chars, 0))))"
+
+    copies, probes = stage_table(pages.select(_PAGE).limit(0)), stage_table(shared.where("is_probe"))
+    reached, reach = 0, _REACH_FACTOR
+    while size_of(probes).rows:
+        tried = shared.where(f"place >= {reached} AND place < {reach}").select(*_TEXT, "page")
+        pairs = lookup_join(probes, tried, _TEXT, {"earlier": "page"}).where("earlier < page")
+        pairs = stage_table(pairs.select(*_PAGE, "earlier").distinct())
+        pairs = lookup_join(pairs, by_page, {"host": "host", "earlier": "page"}, {"others": "texts"})
+        pairs = lookup_join(pairs, by_page, _PAGE, ["texts", "lengths", "most_shared"])
+        proven = pairs.where(f"aggregate({both}, 0L, (total, chars) -> total + chars) > most_shared")
+        copies = stage_table(copies.union(proven.select(_PAGE).distinct()))
+        probes = stage_table(lookup_join(probes.where(f"place >= {reach}"), copies, _PAGE, how="anti"))
+        reached, reach = reach, reach * _REACH_FACTOR
+    return copies
+
+
+def _with_slots(pages: DataFrame, copies: DataFrame, cohort_pages: int) -> DataFrame:
+    """For each page: whether it is a witness, its blocks whose text recurs, and each node's slot on the host."""
+    pages = lookup_join(pages, copies, _PAGE, {"copy": "page"}, "left").withColumn("is_witness", F.isnull("copy"))
+    blocks = pages.select(*_PAGE, "is_witness", F.inline("blocks"))
+    texts = blocks.where("is_witness").groupBy(*_TEXT).count().where("count > 1")
+    recurring = lookup_join(blocks, texts, _TEXT, how="semi").groupBy(*_PAGE)
+    recurring = recurring.agg(*named(recurring="sort_array(collect_list(struct(node, text, in_article)))"))
+    outlined = pages.select(*_PAGE, "is_witness", "shape", "sizes").join(recurring, _PAGE, "left")
+    outlined = stage_table(outlined.withColumn("outline", F.xxhash64("shape", "recurring")))
+
+    outlines = outlined.select("host", "outline", *named(layout="xxhash64(shape)", tree="shape"), "recurring")
+    slots = _slots(stage_table(outlines.dropDuplicates(["host", "outline"])), max(cohort_pages, 2))
+    return stage_table(lookup_join(outlined.drop("shape"), slots, ["host", "outline"], ["slots"]))
+
+
+def _slots(outlines: DataFrame, cohort_size: int, by_layout: bool = True) -> DataFrame:
+    """For each distinct outline, the slots of its nodes in the one wrapper of its host.
+
+    Outlines of one layout are aligned first. The cohorts' wrappers are the outlines of the next level.
+    """
+    group = ["host", "layout"] if by_layout else ["host"]
+    counted = outlines.groupBy(*group).agg(*named(cohorts=f"ceil(count(*) / {cohort_size})"))
+    split = stage_table(counted.where("cohorts > 1"))
+    cohort = F.xxhash64(*group, F.expr("pmod(outline, coalesce(cohorts, 1))"))
+    dealt = lookup_join(outlines, split, group, ["cohorts"], "left").withColumn("cohort", cohort)
+    schema = "host string, outline bigint, cohort bigint, slots array<int>, wrapper string"
+    aligned = stage_table(dealt.groupBy("host", "cohort").applyInArrow(_aligned, schema))
+    if not by_layout and not size_of(split).rows:
+        return aligned.select("host", "outline", "slots")
+
+    wrappers = aligned.where("wrapper IS NOT NULL").select("host", *named(outline="cohort", tree="wrapper"))
+    above = _slots(wrappers, cohort_size, by_layout=False)
+    placed = lookup_join(aligned.drop("wrapper"), above, {"host": "host", "cohort": "outline"}, {"above": "slots"})
+    return placed.select("host", "outline", *named(slots="transform(slots, slot -> above[slot])"))
+
+
+def _aligned(cohort: pa.Table) -> pa.Table:
+    """Each outline's slots in the cohort's wrapper, which the first row carries."""
+    cohort, trees = cohort.sort_by([("tree", "ascending"), ("outline", "ascending")]), []
+    for outline in cohort.to_pylist():
+        trees.append(Node.unpacked(json.loads(outline["tree"])))
+        nodes = list(trees[-1].walk())
+        for block in outline.get("recurring") or []:
+            nodes[block["node"]].texts.append(str(block["text"]))
+    merged, slots = wrapper.align(trees)
+    rows = cohort.select(["host", "outline", "cohort"]).append_column("slots", pa.array(slots, pa.list_(pa.int32())))
+    return rows.append_column("wrapper", pa.array([dumped(merged)] + [None] * (len(trees) - 1), pa.string()))
+
+
+def _templates(pages: DataFrame) -> DataFrame:
+    """The template blocks of each page that has any, by the rule of `Slot.varying` on the counts of whole hosts."""
+    placed = "transform(recurring, b -> struct(b.node, b.text, b.in_article, slots[b.node] AS slot))"
+    blocks = pages.select(*_PAGE, "is_witness", F.inline(F.expr(placed)))
+    texts = blocks.where("is_witness").groupBy(*_SLOT, "text").agg(*named(showing="count(*)"))
+    texts = stage_table(texts.where("showing > 1"))
+    nodes = pages.where("is_witness").selectExpr("host", "inline(arrays_zip(slots, sizes)) AS (slot, size)")
+    slots = nodes.groupBy(*_SLOT).agg(*named(pages="count(*)", shown="sum(size)"))
+    slots = slots.join(texts.groupBy(*_SLOT).agg(*named(recurring="sum(showing)")), _SLOT)
+
+    is_constant = F.col("showing") >= wrapper.CONSTANT_SHARE * F.col("pages")
+    rotates = F.expr(f"pages >= {wrapper.MIN_PAGES_OF_ROTATION} AND 2 * recurring > shown")
+    stock = lookup_join(texts, slots, _SLOT, ["pages", "shown", "recurring"]).select(
+        *_SLOT,
+        "text",
+        (is_constant & (F.col("showing") >= wrapper.MIN_PAGES_IN_ARTICLE)).alias("inside"),
+        ((is_constant | rotates) & (F.col("showing") >= wrapper.MIN_PAGES)).alias("outside"),
+    )
+    judged = lookup_join(blocks, stock.where("inside OR outside"), [*_SLOT, "text"], ["inside", "outside"])
+    dropped = judged.where("if(in_article, inside, outside)")
+    by_page = dropped.groupBy(*_PAGE).agg(*named(template="collect_list(struct(node, text))"))
+    return by_page.select(*_PAGE, *named(nodes="template.node", texts="template.text"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -9,6 +10,7 @@ from functools import cached_property
 from operator import itemgetter
 
 import numpy as np
+import xxhash
 
 from pedalcover.llm.kernels.dom import Node
 
@@ -33,7 +35,7 @@ _PAIRS_FOR_ARRAYS = 400
 Pairs = tuple["Pairs", int, int, "Pairs"] | None
 
 
-@dataclass
+@dataclass(eq=False)
 class Slot:
     """A node of the wrapper: how many pages have it, and on how many of them it shows each text."""
 
@@ -142,16 +144,52 @@ def _reduced(root: Node | Slot, texts: set) -> tuple:
 
 def main_blocks(pages: Sequence[Node]) -> list[list[str]]:
     """Align all pages into one wrapper, and give each page's texts that lie in varying slots of its article."""
-    wrapper, slots, witnesses = Slot("body"), {}, []
-    articles = [_declared_article(page) for page in pages]
-    for page, article in zip(pages, articles):
-        texts = {text for node in (article or page).walk() for text in node.texts}
-        most_shared = (COPY_SHARE_OF_ARTICLE if article else COPY_SHARE) * sum(map(len, texts))
-        is_witness = all(sum(map(len, texts & earlier)) <= most_shared for earlier in witnesses)
-        if is_witness:
-            witnesses.append(texts)
-        _absorb(wrapper, page, tree_matching(wrapper, page)[1], slots, is_witness)
-    return [_content(page, article, slots) for page, article in zip(pages, articles)]
+    wrapper, slots, seen, witnesses = Slot("body"), {}, [], set()
+    articles = [declared_article(page) for page in pages]
+    for page, article in sorted(zip(pages, articles), key=lambda pair: text_hash(dumped(pair[0]))):
+        texts, most_shared = own_texts(page, article)
+        if all(sum(map(len, texts & earlier)) <= most_shared for earlier in seen):
+            witnesses.add(page)
+        seen.append(texts)
+    for page in pages:
+        _absorb(wrapper, page, tree_matching(wrapper, page)[1], slots, page in witnesses)
+
+    def varying(page: Node, article: Node | None) -> dict[Node, list[str]]:
+        declared = set(article.walk()) if article else set()
+        return {node: slots[node].varying(node.texts, node in declared) for node in page.walk()}
+
+    return [content(page, article, varying(page, article)) for page, article in zip(pages, articles)]
+
+
+def dumped(tree: Node) -> str:
+    return json.dumps(tree.packed(), ensure_ascii=False, separators=(",", ":"))
+
+
+def text_hash(text: str) -> int:
+    """A signed 64-bit hash. Those of the dumped trees decide which of two pages is the earlier one."""
+    return xxhash.xxh3_64_intdigest(text.encode()) - (1 << 63)
+
+
+def own_texts(page: Node, article: Node | None) -> tuple[set[str], float]:
+    """The texts that tell a page from others, and how many of their characters it may share without being a copy."""
+    texts = {text for node in (article or page).walk() for text in node.texts}
+    return texts, (COPY_SHARE_OF_ARTICLE if article else COPY_SHARE) * sum(map(len, texts))
+
+
+def align(trees: Sequence[Node]) -> tuple[Node, list[list[int]]]:
+    """The wrapper of some trees, as a tree that can be aligned in turn, and the number of each node's slot in it.
+
+    Nodes and slots are numbered in the order of a walk.
+    """
+
+    def as_tree(slot: Slot) -> Node:
+        return Node(slot.label, sorted(slot.texts), [as_tree(child) for child in slot.children])
+
+    wrapper, slots = Slot("body"), {}
+    for tree in trees:
+        _absorb(wrapper, tree, tree_matching(wrapper, tree)[1], slots, True)
+    numbers = {slot: number for number, slot in enumerate(wrapper.walk())}
+    return as_tree(wrapper), [[numbers[slots[node]] for node in tree.walk()] for tree in trees]
 
 
 def _absorb(slot: Slot, node: Node, pairs: Pairs, slots: dict[Node, Slot], is_witness: bool) -> None:
@@ -184,15 +222,14 @@ def _has_title(root: Node) -> bool:
     return any(node.tag == "h1" for node in root.walk())
 
 
-def _declared_article(page: Node) -> Node | None:
+def declared_article(page: Node) -> Node | None:
     """The largest article element, unless it looks like a teaser beside the real text."""
     article = max((node for node in page.walk() if node.tag == "article"), key=_chars, default=None)
     return article if article and (_has_title(article) or _chars(article) >= SUGGESTED_SHARE * _chars(page)) else None
 
 
-def _content(page: Node, article: Node | None, slots: dict[Node, Slot]) -> list[str]:
-    declared = set(article.walk()) if article else set()
-    varying = {node: slots[node].varying(node.texts, node in declared) for node in page.walk()}
+def content(page: Node, article: Node | None, varying: dict[Node, list[str]]) -> list[str]:
+    """The title and blocks of the article, given every node's texts that are not template, in page order."""
     region = article or _dominant_element(page, varying)
     inside, needs_title = set(region.walk()), not _has_title(region)
     wanted = (node for node in varying if node in inside or needs_title and node.tag == "h1")

@@ -24,6 +24,13 @@ def extracted(*pages):
     return main_blocks([parse(page) for page in pages])
 
 
+def assert_extracts(spark, hosts, **settings):
+    """`hosts` maps each name to its pages, as pairs of the HTML and the blocks that it should give."""
+    cases = [(n, f"//{host}.test/{n}", *page) for host, pages in hosts.items() for n, page in enumerate(pages)]
+    texts = extract_main_text(documents(spark, [case[:3] for case in cases], SCHEMA), **settings)
+    assert_same_rows(texts, [(n, url, "\n\n".join(blocks)) for n, url, _, blocks in cases])
+
+
 def article_of(chance):
     return [prose(chance, 5), *(prose(chance, chance.randrange(15, 50)) for _ in range(chance.randrange(1, 6)))]
 
@@ -153,6 +160,39 @@ def test_a_large_host_and_odd_rows(spark, either_join):
     assert_same_rows(extract_main_text(pages, cohort_pages=30), [(n, url, text) for n, url, _, text in cases])
 
 
+def test_a_rare_layout_gives_the_same_text_on_a_small_and_a_hot_host(spark):
+    chance = random.Random(21)
+    articles = [article_of(chance) for _ in range(1000)]
+    rare = [(unmarked_page(blocks, n % 2), blocks) for n, blocks in enumerate(articles[:4])]
+    common = [(f"<article>{marked_up(blocks)}</article>", blocks) for blocks in articles[4:]]
+    assert_extracts(spark, {"small": rare + common[:10], "hot": rare + common})
+
+
+def test_stock_texts_recur_across_cohorts(spark):
+    chance = random.Random(22)
+    articles, adverts = [article_of(chance) for _ in range(600)], [prose(chance, 12) for _ in range(200)]
+    pages = [(f"<div>{adverts[n % 200]}</div>{marked_up(blocks)}", blocks) for n, blocks in enumerate(articles)]
+    assert_extracts(spark, {"spoke": pages})
+
+
+@pytest.mark.parametrize("cohort_pages", [3, 48])
+def test_cohorts_give_what_aligning_a_whole_host_at_once_does(spark, cohort_pages):
+    chance = random.Random(23)
+    articles, original = [article_of(chance) for _ in range(12)], [prose(chance, 30) for _ in range(5)]
+    edited = [[*original[: n % 5], prose(chance, 30), *original[n % 5 + 1 :]] for n in range(200)]
+    sections = ["".join(f"<h2>{prose(chance, 4)}</h2><p>{prose(chance, 9)}" for _ in range(4 * n)) for n in range(12)]
+    hosts = {
+        "copies": [f"<div>{n}</div>{marked_up(blocks)}" for blocks in articles for n in range(3)],
+        "edited": [f"<article>{marked_up(blocks)}</article>" for blocks in edited],
+        "sharing": [f"<article>{marked_up(blocks)}<p>A shared line.</article>" for blocks in articles[:4]],
+        "long": [f"<article>{marked_up(blocks)}{more}<p>Follow us!" for blocks, more in zip(articles, sections)],
+        "offers": [unmarked_page(blocks, n % 2) for n, blocks in enumerate(articles)],
+        "lone": [unmarked_page(articles[0])],
+    }
+    expected = {host: list(zip(pages, extracted(*pages))) for host, pages in hosts.items()}
+    assert_extracts(spark, expected, cohort_pages=cohort_pages)
+
+
 def test_a_row_that_fills_most_of_a_host_is_spread_over_tasks_and_aligned_once(spark, configure, either_join):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     chance = random.Random(18)
