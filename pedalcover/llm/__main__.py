@@ -13,7 +13,7 @@ def main() -> None:
     reports = {
         name: report
         for name, report in inspect.getmembers(queries, inspect.isfunction)
-        if report.__module__ == queries.__name__ and not name.startswith("_")
+        if report.__module__ == queries.__name__ and "data_dir" in inspect.signature(report).parameters
     }
     parser = argparse.ArgumentParser(
         prog="python -m pedalcover.llm",

@@ -64,6 +64,13 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
 
+def laid_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts end to end, and offsets: text t has those from `offsets[t]` up to `offsets[t + 1]`."""
+    _, offsets, content = pa.concat_arrays([texts.cast(pa.large_binary())]).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    return np.frombuffer(content, np.uint8, offsets[-1]), offsets
+
+
 def slabs(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices over all items, each within the weight limit or of a single item."""
     totals = np.concatenate([[0], np.cumsum(weights, dtype=np.int64)])

@@ -8,10 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalcover.functions.naming import named
 from pedalcover.llm import recipe
 from pedalcover.llm.chat import format_chats
 from pedalcover.llm.exact_dedup import collapse_spaces, mark_exact_duplicates
+from pedalcover.llm.fill_in_middle import fill_in_middle, restored_text
 from pedalcover.llm.html_extraction import extract_main_text
+from pedalcover.llm.packing import cut_into_pieces, place_pieces
+from pedalcover.llm.periodic_runs import collapse_periodic_runs
 from pedalcover.llm.recipe import read_corpus_table
 from pedalcover.llm.rows import text_or_empty
 from pedalcover.llm.substring_dedup import remove_repeated_spans
@@ -26,7 +30,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "n_words",
         _words_in("removed_spans").alias("n_removed"),
-        F.sha2(F.trim(collapse_spaces(F.col("kept_text"))), 256).alias("kept_sha256"),
+        _words_digest("kept_text").alias("kept_sha256"),
     )
 
 
@@ -97,6 +101,53 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each tokenised document lies in the packed sequences, with a digest of its ids."""
+    docs, tokenizer = read_corpus_table(spark, data_dir, "documents"), recipe.tokenizer_file(tokenizer_dir)
+    pieces = cut_into_pieces(docs, tokenizer, recipe.SEQUENCE_TOKENS, recipe.END_OF_DOCUMENT_ID)
+    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return place_pieces(digested, recipe.SEQUENCE_TOKENS)
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's longest periodic run, and digests of all its runs and of what is left without them."""
+    return run_report(read_corpus_table(spark, data_dir, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The report on periodic runs for any documents. Of equally long runs the first is shown."""
+    collapsed = collapse_periodic_runs(docs, recipe.RUN_WORDS, recipe.RUN_REPEATS)
+    longest = F.expr("get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)")
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return collapsed.withColumn("longest", longest).select(
+        "doc_id",
+        *named(n_runs="bigint(size(runs))"),
+        "longest.*",
+        *named(exponent_milli="1000 * longest.length div longest.period"),
+        *named(runs_sha256=f"sha2(array_join({lines}, ''), 256)"),
+        _words_digest("collapsed_text").alias("collapsed_sha256"),
+    )
+
+
+def infill_transformation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, and digests of its new text and of that turned back."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    transformed = fill_in_middle(docs, recipe.INFILL_PERCENT, recipe.SUFFIX_FIRST_PERCENT, seed=recipe.INFILL_SEED)
+    return transformed.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("fim_text", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("fim_text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def _words_digest(text: str) -> Column:
+    return F.sha2(F.trim(collapse_spaces(F.col(text))), 256)
+
+
 def _predictions(scored: DataFrame, label: str) -> DataFrame:
     predicted = (F.col("score") >= recipe.SCORE_THRESHOLD).cast("int")
     return scored.select("doc_id", recipe.is_held_out(label).alias("held_out"), "score", predicted.alias("predicted"))

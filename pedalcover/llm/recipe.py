@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,14 @@ SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 SHARDS = 40
+SEQUENCE_TOKENS = 1024
+TOKENIZER_NAME = "byte_bpe_50k.json"
+END_OF_DOCUMENT_ID = 0
+RUN_WORDS = 6
+RUN_REPEATS = 4
+INFILL_PERCENT = 50
+SUFFIX_FIRST_PERCENT = 80
+INFILL_SEED = 42
 
 # By label: the number of folds, and the fold whose labels are held out of fitting.
 HELD_OUT_FOLDS = {"quality": (5, 0), "toxic": (4, 2)}
@@ -31,6 +41,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The production tokenizer in a folder, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+
+
 def is_held_out(label: str) -> Column:
     """Whether a row's label is kept from the classifier. A null id has no fold and no label."""
     folds, held_out = HELD_OUT_FOLDS[label]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcover.operators.joins import lookup_join, with_totals
@@ -74,7 +74,7 @@ def with_results(docs: DataFrame, key: Sequence[Column], results: DataFrame) ->
     """Add the columns of `results`, which has at most one row per KEY. Other rows get nulls."""
     whole_key, values = unused_name(docs, "_key"), unused_name(docs, "_values")
     side = results.select(F.struct(*KEY).alias(whole_key), F.struct(*results.drop(*KEY).columns).alias(values))
-    return _unpacked(docs.withColumn(whole_key, F.struct(*key)).join(side, whole_key, "left").drop(whole_key), values)
+    return unpacked(docs.withColumn(whole_key, F.struct(*key)).join(side, whole_key, "left").drop(whole_key), values)
 
 
 def with_verdicts(docs: DataFrame, key: Sequence[Column], verdicts: DataFrame) -> DataFrame:
@@ -96,12 +96,13 @@ def with_verdicts(docs: DataFrame, key: Sequence[Column], verdicts: DataFrame) -
     numbered = stage_table(repeats.withColumn("place", F.monotonically_increasing_id()))
     decided = with_totals(numbered, KEY, lowest="min(place)").withColumn("kept", F.expr("kept AND place = lowest"))
     packed = decided.select(*carried, F.struct(*added)).toDF(*docs.columns, values)
-    return with_results(singles, key, results).union(_unpacked(packed, values))
+    return with_results(singles, key, results).union(unpacked(packed, values))
 
 
-def _neutral_names(rows: DataFrame) -> list[str]:
-    return [f"c{number}" for number in range(len(rows.columns))]
+def unpacked(rows: DataFrame, struct: str) -> DataFrame:
+    """Replace a struct column by its fields."""
+    return rows.withColumns({name: F.col(struct)[name] for name in rows.schema[struct].dataType.names}).drop(struct)
 
 
-def _unpacked(rows: DataFrame, struct: str) -> DataFrame:
-    return rows.withColumns({name: F.col(struct)[name] for name in rows.schema[struct].dataType.names}).drop(struct)
+def _neutral_names(rows: DataFrame) -> list[str]:
+    return [f"c{number}" for number in range(len(rows.columns))]

@@ -38,7 +38,7 @@ IDENTITY_TERMS = (
 )
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
-_TYPOGRAPHIC_MARKS = "«»‹›“”„‘’‚–—…¡¿· "
+_TYPOGRAPHIC_MARKS = "«»‹›“”„‘’‚–—…¡¿·\xa0"
 _SLAB_BYTES = 2 << 20
 _FEATURES_SCHEMA = "terms array<bigint>, values array<double>"
 _STEPS = 400

@@ -14,7 +14,7 @@ from tests.building import frame
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_NAMES = (
     "variant start owner name salt label weight count fold target kept score size shard epoch n_words fingerprint "
-    "hit_spans _key _values _fields _findings _place _target _salt _bucket a.b"
+    "hit_spans _key _values _fields _findings _place _target _salt _bucket a.b form runs offset _text _cuts _found"
 ).split()
 
 ODD_DOCUMENTS = [

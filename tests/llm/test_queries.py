@@ -5,16 +5,19 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor, wait
 
 import duckdb
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from pedalcover.llm import queries, sql
+from pedalcover.llm import queries, recipe, sql
 from tests.building import table_rows
 from tests.comparing import assert_same_rows
 
-EXACT = ["substring_dedup", "exact_dedup", "benchmark_decontamination"]
+EXACT = ["substring_dedup", "exact_dedup", "benchmark_decontamination", "periodic_runs", "infill_transformation"]
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +29,7 @@ def data_dir(data_root):
 def reports(spark, data_dir):
     """Run side by side, while Spark keeps forgetting map output as it does when it loses an executor."""
     names = [*EXACT, "html_extraction", "source_mixing", "chat_formatting", "sharding", "simhash_near_dedup"]
+    names += ["sequence_packing"]
     outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
 
     def run(name):
@@ -83,6 +87,21 @@ def test_shards_hold_every_text_once(reports, data_dir):
     assert sorted((row.shard, row.slot) for row in rows) == sorted((n % 40, n // 40) for n in range(len(texts)))
 
 
+def test_packed_pieces_hold_every_token_once_with_little_padding(reports, data_dir):
+    tokenizer, expected = Tokenizer.from_file(recipe.tokenizer_file()), []
+    for doc in table_rows(data_dir, "documents"):
+        ids = np.array([*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 0], "<u4")
+        pieces = {start: ids[start : start + 1024] for start in range(0, len(ids), 1024)}
+        expected += [(doc["doc_id"], start, len(piece), zlib.crc32(piece), len(ids)) for start, piece in pieces.items()]
+    rows = reports["sequence_packing"].result()
+    assert_same_rows([row[:5] for row in rows], expected)
+    filled = Counter()
+    for row in sorted(rows, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id] <= 1024 - row.length
+        filled[row.sequence_id] += row.length
+    assert filled.total() > 0.95 * 1024 * len(filled)
+
+
 @pytest.mark.parametrize(
     ("query", "label", "folds", "fold"),
     [(queries.quality_classifier, "quality", 5, 0), (queries.toxicity_classifier, "toxic", 4, 2)],
