@@ -1,8 +1,8 @@
 """What an executor does with one landed file, or with one piece of it.
 
-Spark cannot open ZIP files, and its CSV reader binds columns by position and cannot split a file
-with quoted line breaks. These helpers fill that gap with Arrow's readers. The module is sent to
-executors by value, so it imports nothing else from the package.
+Spark cannot open ZIP files, nor split a file with quoted line breaks. These helpers inflate members and
+find where records end; the fields within a record are left to Spark. The module is sent to executors by
+value, so it imports nothing else from the package.
 """
 
 from __future__ import annotations
@@ -15,24 +15,25 @@ import struct
 import uuid
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import batched
+from itertools import batched, filterfalse
 from typing import Any
 from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow import csv, fs
-
-_CHUNK_BYTES = 1 << 20
-_BATCH_ROWS = 1 << 15
-_OPEN_HEADER = "a quote in the header is never closed"
-
-# One CSV record with its line end. A quote opens a quoted field only at the start of a field.
-_RECORD = rb'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+[\r\n]'
-_FIRST_RECORD = re.compile(rb"[\r\n]*+" + _RECORD)
-_WHOLE_RECORDS = re.compile(rb"(?:" + _RECORD + rb")*+")
-_NEXT_RECORD = re.compile(_RECORD + rb"|.+", re.DOTALL)
+from pyarrow import fs
+
+_SMALL_ARCHIVE_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 18
+_BATCH_ROWS = 256
+_RECORDS_PER_ROW = 256
+
+# A stretch of a CSV record. A quote opens a quoted field only at the start of a field.
+_STRETCH = rb'[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])"'
+_CLOSED_RECORD = re.compile(rb"(?:%s)*+[\r\n]" % _STRETCH)
+_CLOSED_RECORDS = re.compile(rb"(?:%s)*+" % _CLOSED_RECORD.pattern)
+_RECORD = re.compile(rb'(?:%s|".*+)++' % _STRETCH, re.DOTALL)
 _LINE_END = re.compile(rb"[\r\n]")
 
 # What zipfile and the decompressors raise for broken content, encryption and unknown methods.
@@ -99,7 +100,7 @@ class Storage:
     def archive(self, uri: str) -> zipfile.ZipFile:
         if self._archive is None or self._archive[0] != uri:
             source = self.open(uri)
-            content = io.BytesIO(source.read()) if source.size() <= _CHUNK_BYTES else _ArchiveSource(source)
+            content = io.BytesIO(source.read()) if source.size() <= _SMALL_ARCHIVE_BYTES else _ArchiveSource(source)
             with _unzipping():
                 self._archive = uri, zipfile.ZipFile(content)
         return self._archive[1]
@@ -132,14 +133,16 @@ def list_folder(storage: Storage, folder: Task, root_uri: str) -> Iterator[Task]
 
 
 def plan_archive(storage: Storage, archive: Task, piece_bytes: int) -> Iterator[Task]:
-    """From its directory alone: the archive as one piece if it is small, or else each of its members."""
+    """A small archive as one piece, with the headers of its CSV members; or each member of a large one."""
     try:
-        members = storage.archive(archive["uri"]).infolist()
+        members = list(_members(storage, archive))
+        if (inflated_bytes := sum(member["bytes"] for member in members)) > piece_bytes:
+            yield from members
+        else:
+            headers = {_header(_member_chunks(storage, member))[0] for member in filter(_is_csv, members)}
+            yield {**archive, "bytes": inflated_bytes, "headers": list(headers)}
     except Damage as damage:
         yield _damaged(archive, damage)
-        return
-    inflated_bytes = sum(member.file_size for member in members)
-    yield from _members(storage, archive) if inflated_bytes > piece_bytes else [{**archive, "bytes": inflated_bytes}]
 
 
 def unpack_member(storage: Storage, member: Task, scratch_uri: str) -> Iterator[Task]:
@@ -155,127 +158,74 @@ def unpack_member(storage: Storage, member: Task, scratch_uri: str) -> Iterator[
         yield _damaged(member, damage)
         return
     if _is_csv(member):
-        yield from find_header(storage, {**member, "uri": f"{scratch_uri}/{name}", "start": 0})
+        yield from find_header(storage, {**member, "uri": f"{scratch_uri}/{name}"})
 
 
-def find_header(storage: Storage, plain: Task) -> Iterator[Task]:
-    """Add the byte range of a plain file's header, however many blank lines come before it."""
-    with storage.open(plain["uri"]) as source:
-        end = len(codecs.BOM_UTF8) if source.read_at(len(codecs.BOM_UTF8), 0) == codecs.BOM_UTF8 else 0
-        opening, header = b"", None
-        while not header and end < plain["bytes"]:
-            wanted = min(max(_CHUNK_BYTES, len(opening)), plain["bytes"] - end)
-            opening = (opening + source.read_at(wanted, end)).lstrip(b"\r\n")
-            header, end = _FIRST_RECORD.match(opening), end + wanted
-    if opening and not header and not _FIRST_RECORD.match(opening + b"\n"):
-        yield _damaged(plain, Damage(_OPEN_HEADER))
-    else:
-        yield {**plain, "header_start": end - len(opening), "header_bytes": header.end() if header else len(opening)}
+def find_header(storage: Storage, plain: Task, names: Sequence[str] = ()) -> Iterator[Task]:
+    """A plain file as the piece behind its header. A header that is not UTF-8 must at least hold all `names`."""
+    try:
+        with storage.open(plain["uri"]) as source:
+            header, start = _header(iter(lambda: source.read(_CHUNK_BYTES), b""))
+        if not _is_utf8(header) and not all(name.encode() in header for name in names):
+            raise Damage("the header is not UTF-8, and not all columns can be found in it")
+        yield {**plain, "start": start, "bytes": plain["bytes"] - start, "headers": [header.decode(errors="replace")]}
+    except Damage as damage:
+        yield _damaged(plain, damage)
 
 
 def probe_block(storage: Storage, block: Task) -> Iterator[Task]:
     """Scan the lines that begin in a block, as if begun outside quotes and as if inside them."""
     with storage.open(block["uri"]) as source:
-        start = _next_line(source, block["start"], block["stop"]) if block["start"] else 0
+        start = _next_line(source, block["start"], block["stop"])
         if start == block["stop"]:
             return
         lines = source.read_at(_next_line(source, block["stop"], block["bytes"]) - start, start)
-    unquoted = lines if start else lines.removeprefix(codecs.BOM_UTF8)
-    quoted = b'"' + lines
-    closing_record = _FIRST_RECORD.match(quoted)
+    closing_record = _CLOSED_RECORD.match(b'"' + lines)
     yield {
         **block,
         "start": start,
         "start_if_quoted": start + closing_record.end() - 1 if closing_record else None,
-        "ends_quoted": not _WHOLE_RECORDS.fullmatch(unquoted),
-        "ends_quoted_if_quoted": not _WHOLE_RECORDS.fullmatch(quoted),
+        "ends_quoted": not _CLOSED_RECORDS.fullmatch(lines),
+        "ends_quoted_if_quoted": not _CLOSED_RECORDS.fullmatch(b'"' + lines),
     }
 
 
-def decode_pieces(
-    batches: Iterator[pa.RecordBatch], columns: Mapping[str, str], first_member_only: bool, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """For mapInArrow: accepted records as text, under the names that `columns` gives to headers.
-
-    Rows whose is_record is null are the audit: rejected records, counts by piece, and damage.
-    """
-    storage, audit = Storage(), []
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        try:
-            parsed = [
-                (origin, *_parse(content, list(columns)))
-                for origin, content in _contents(storage, piece)
-                if not (first_member_only and origin["member_no"])
-            ]
-        except Damage as damage:
-            audit.append(_damaged(piece, damage))
-            continue
-        for origin, table, rejected in parsed:
-            audit.append({**origin, "accepted_rows": table.num_rows, "rejected_rows": len(rejected)})
-            audit += ({**origin, "record": text} for text in rejected)
-            constants = {"file_path": origin["file_path"], "member_name": origin["member_name"], "is_record": True}
-            for records in table.rename_columns(dict(columns)).to_batches(_BATCH_ROWS) if columns else ():
-                yield _widened(records, constants, schema)
-        if len(audit) >= _BATCH_ROWS:
-            yield pa.RecordBatch.from_pylist(audit, schema)
-            audit = []
-    yield pa.RecordBatch.from_pylist(audit, schema)
-
-
-def _widened(records: pa.RecordBatch, constants: Task, schema: pa.Schema) -> pa.RecordBatch:
-    def column(field: pa.Field) -> pa.Array:
-        if field.name in records.schema.names:
-            return records[field.name]
-        return pa.repeat(pa.scalar(constants.get(field.name), field.type), records.num_rows)
-
-    return pa.record_batch([column(field) for field in schema], schema)
-
-
-def _parse(content: bytes, headers: Sequence[str]) -> tuple[pa.Table, list[str]]:
-    """The accepted records of CSV text without a byte-order mark, and the text of the rejected ones."""
-    # Arrow insists on a header with a line end, which an empty or header-only file may lack.
-    content = content.lstrip(b"\r\n") or b","
-    if not _FIRST_RECORD.match(content):
-        content += b"\n"
-    if not _FIRST_RECORD.match(content):
-        raise Damage(_OPEN_HEADER)
-    content, rejected = _decodable(content, headers)
-
-    def skip(row: csv.InvalidRow) -> str:
-        rejected.append(row.text)
-        return "skip"
-
-    # Asking only for a column that no file has counts the records without converting any.
-    headers = headers or [uuid.uuid4().hex]
-    table = csv.read_csv(
-        pa.BufferReader(content),
-        csv.ReadOptions(use_threads=False, block_size=len(content) + 1),
-        csv.ParseOptions(newlines_in_values=True, invalid_row_handler=skip),
-        csv.ConvertOptions(
-            column_types=dict.fromkeys(headers, pa.string()),
-            include_columns=headers,
-            include_missing_columns=True,
-            null_values=[""],
-            strings_can_be_null=True,
-        ),
-    )
-    return table, rejected
-
-
-def _decodable(content: bytes, headers: Sequence[str]) -> tuple[bytes, list[str]]:
-    """CSV text without the records that are not UTF-8, and those records with their bad bytes escaped."""
-    if _is_utf8(content):
-        return content, []
-    header, *records = _NEXT_RECORD.findall(content)
-    if not _is_utf8(header) and not all(name.encode() in header for name in headers):
-        raise Damage("the header is not UTF-8, and not all columns can be found in it")
-    sound, rejected = [header.decode(errors="replace").encode()], []
-    for record in records:
-        if _is_utf8(record):
-            sound.append(record)
-        else:
-            rejected.append(record.rstrip(b"\r\n").decode(errors="backslashreplace"))
-    return b"".join(sound), rejected
+def cut_records(storage: Storage, piece: Task, first_member_only: bool) -> Iterator[Task]:
+    """A count of a piece's records, and their text in lists. Those not UTF-8 or never closed get no header."""
+    try:
+        bodies = [body for body in _bodies(storage, piece) if not (first_member_only and body[0]["member_no"])]
+    except Damage as damage:
+        yield _damaged(piece, damage)
+        return
+    for origin, header, body in bodies:
+        records, broken = _records(body)
+        yield {**origin, "found_rows": len(records) + len(broken)}
+        yield from ({**origin, "header": header, "records": some} for some in batched(records, _RECORDS_PER_ROW))
+        yield from ({**origin, "records": some} for some in batched(broken, _RECORDS_PER_ROW))
+
+
+def _header(chunks: Iterable[bytes]) -> tuple[bytes, int]:
+    """The first record, however many blank lines come before it, and where it ends."""
+    opening, end = bytearray(), 0
+    for number, chunk in enumerate(chunks, 1):
+        opening += chunk if opening else chunk.removeprefix(b"" if end else codecs.BOM_UTF8).lstrip(b"\r\n")
+        end += len(chunk)
+        # Looking only when the text has doubled keeps a very long header from costing its square.
+        if number.bit_count() == 1 and _CLOSED_RECORD.match(opening):
+            break
+    header = _CLOSED_RECORD.match(opening + b"\n")
+    if not header:
+        raise Damage("a quote in the header is never closed")
+    return bytes(header[0][:-1]), min(end - len(opening) + header.end(), end)
+
+
+def _records(body: bytes) -> tuple[list[bytes], list[str]]:
+    """The sound records, and the text of the broken ones with their bad bytes escaped."""
+    records = _RECORD.findall(body)
+    broken = [records.pop().rstrip(b"\r\n")] if records and not _CLOSED_RECORD.match(records[-1] + b"\n") else []
+    if not _is_utf8(body):
+        records, broken = list(filter(_is_utf8, records)), [*filterfalse(_is_utf8, records), *broken]
+    return records, [record.decode(errors="backslashreplace") for record in broken]
 
 
 def _is_utf8(content: bytes) -> bool:
@@ -286,20 +236,19 @@ def _is_utf8(content: bytes) -> bool:
     return True
 
 
-def _contents(storage: Storage, piece: Task) -> list[tuple[Task, bytes]]:
-    """Each CSV member of a small archive, once all are verified; or a range of a plain file behind its header."""
+def _bodies(storage: Storage, piece: Task) -> Iterator[tuple[Task, bytes, bytes]]:
+    """Origin, header and records of a range of a plain file, or of each CSV member of a small archive."""
     if piece["error"]:
         raise Damage(piece["error"])
-    if piece["start"] is None:
-        members = [(member, b"".join(_member_chunks(storage, member))) for member in _members(storage, piece)]
-        return [(member, content.removeprefix(codecs.BOM_UTF8)) for member, content in members if _is_csv(member)]
-    with storage.open(piece["uri"]) as source:
-        content = source.read_at(piece["bytes"], piece["start"])
-        if not piece["start"]:
-            content = content.removeprefix(codecs.BOM_UTF8)
-        elif piece["start"] > piece["header_start"]:
-            content = source.read_at(piece["header_bytes"], piece["header_start"]) + content
-    return [(piece, content)]
+    if piece["start"] is not None:
+        with storage.open(piece["uri"]) as source:
+            yield piece, piece["headers"][0].encode(), source.read_at(piece["bytes"], piece["start"])
+        return
+    for member in _members(storage, piece):
+        content = b"".join(_member_chunks(storage, member))
+        if _is_csv(member):
+            header, start = _header([content])
+            yield member, header, content[start:]
 
 
 def _next_line(source: pa.NativeFile, position: int, limit: int) -> int:

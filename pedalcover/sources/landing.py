@@ -1,8 +1,8 @@
 """Landed CSV files and ZIP archives of them, as tables.
 
 Files are cut into pieces of a bounded size, so that one huge file is read by many tasks. Each piece
-is then parsed once, and its records flow to their table without a shuffle. Damage can show up in an
-archive's final bytes, so an archive is verified before any of its records is let out: a small one in
+is cut into records, which Spark parses on their way to their table, without a shuffle. Damage can show up
+in an archive's final bytes, so an archive is verified before any of its records is let out: a small one in
 memory, and a large one while its members are unpacked. Nothing that was written has to be taken back.
 """
 
@@ -22,6 +22,7 @@ from pedalcover.functions.naming import named
 from pedalcover.operators.joins import lookup_join
 from pedalcover.operators.staging import Written, materialize, measure, scratch_folder, size_of, write_split
 from pedalcover.sources import file_tasks
+from pedalcover.sources.csv_records import width_sql, with_fields
 from pedalcover.sources.folders import Folder
 from pedalcover.sources.schemas import Field
 
@@ -37,18 +38,16 @@ _FILE = "file_path string, uri string, bytes bigint, modified_ns bigint"
 # A piece is a byte range of a plain file, or if start is null, an archive or one of its members.
 _PIECE = (
     "file_path string, uri string, member_no int, member_name string, "
-    "start bigint, bytes bigint, header_start bigint, header_bytes bigint, error string"
+    "start bigint, bytes bigint, headers array<string>, error string"
 )
-_AUDIT = (
-    "file_path string, member_name string, is_record boolean, member_no int, start bigint, "
-    "accepted_rows bigint, rejected_rows bigint, record string, error string"
+_RECORD_LISTS = (
+    "file_path string, member_name string, member_no int, found_rows bigint, error string, "
+    "header string, records array<string>"
 )
+_HEADER_WIDTHS = f"flatten(collect_set(sort_array(array_distinct(transform(headers, h -> {width_sql('h')})))))"
 _FILES_PER_TASK = 500
 _BYTES_PER_TASK = 128 << 20
 
-# Spark's cast would also take Java's 12f, 40.7D and 0x1p3.
-_PLAIN_NUMBER = r"(?i)^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|inf|infinity)\s*$"
-
 
 def is_named(pattern: str) -> Column:
     """Whether the last part of file_path matches a pattern with the shell's wildcards."""
@@ -80,9 +79,10 @@ class CsvLoad:
     kept exactly. Empty fields, missing columns and unreadable numbers are null. Without fields, records
     are only counted.
 
-    A record is rejected if its field count differs from its header's, or if it is not UTF-8. A file is
-    damaged, and contributes no record at all, if its header cannot be read, or if it is an archive
-    that cannot be read whole as UTF-8 text. A single record of 2 GiB or more fails the load.
+    A record is rejected if its field count differs from its header's, if it is not UTF-8, or if a quote in
+    it is still open at the end of its file. A file is damaged, and contributes no record at all, if its
+    header cannot be read, or if it is an archive that cannot be read whole as UTF-8 text. A single record
+    of 2 GiB or more fails the load.
     """
 
     def __init__(
@@ -97,30 +97,31 @@ class CsvLoad:
         self.files = materialize(files)
         self._piece_bytes = int(self.spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
 
+        if archives:
+            plan = partial(file_tasks.plan_archive, piece_bytes=self._piece_bytes)
+        else:
+            plan = partial(file_tasks.find_header, names=[field.header for field in fields])
         pieces, extent = measure(
-            self._planned_archives() if archives else self._whole_files(),
+            _run(self.files.repartition(_tasks(self.spark, size_of(self.files).rows), "file_path"), plan, _PIECE),
             total="coalesce(sum(bytes), 0)",
             largest="coalesce(max(bytes), 0)",
             members="count(member_no)",
+            widths=_HEADER_WIDTHS,
         )
+        self._widths = set(extent["widths"])
         self._task_count = _tasks(self.spark, size_of(pieces).rows, extent["total"], self._piece_bytes)
         if extent["members"]:
             pieces = self._unpack_members(pieces)
         if extent["largest"] > self._piece_bytes:
             pieces = self._split_large(pieces)
 
-        names, audit = [field.name for field in fields], StructType.fromDDL(_AUDIT).names
-        schema = StructType.fromDDL(", ".join([*(f"{name} string" for name in names), _AUDIT]))
-        decode = partial(
-            file_tasks.decode_pieces,
-            columns={field.header: field.name for field in fields},
-            first_member_only=first_member_only,
-            schema=to_arrow_schema(schema),
-        )
-        decoded = self._spread(pieces).mapInArrow(decode, schema).select(*map(_typed, fields), *audit)
-        records, others = write_split(decoded, "is_record", folder or scratch_folder(self.spark, "load"))
-        self.records: Written = records.select(*names, "file_path", "member_name")
-        self._audit = others.rows.select(*audit)
+        cut = partial(file_tasks.cut_records, first_member_only=first_member_only)
+        parsed = with_fields(_run(self._spread(pieces), cut, _RECORD_LISTS), fields, self._widths)
+        parsed = parsed.withColumn("record", F.expr("IF(is_record, NULL, record)"))
+        wanted = parsed if fields else parsed.where("NOT is_record")
+        records, others = write_split(wanted, "is_record", folder or scratch_folder(self.spark, "load"))
+        self.records: Written = records.select(*(field.name for field in fields), "file_path", "member_name")
+        self._audit = others.rows
 
     def rejected_records(self) -> DataFrame:
         """The raw text of each rejected record of an undamaged file, with where it stood."""
@@ -132,27 +133,20 @@ class CsvLoad:
 
     def manifest(self) -> DataFrame:
         """One row per file: whether it is readable, and its members and records if so."""
-        pieces = self._audit.where("record IS NULL")
+        accepted = "sum(coalesce(found_rows, 0) - int(record IS NOT NULL))"
         counts = {
-            "csv_members": "count_if(endswith(member_name, '.csv') AND coalesce(start, 0) = 0)",
-            "accepted_rows": "sum(accepted_rows)",
-            "rejected_rows": "sum(rejected_rows)",
-            "first_member_rows": "sum(accepted_rows) FILTER (WHERE member_no = 0)",
+            "csv_members": "count(DISTINCT member_no)",
+            "accepted_rows": accepted,
+            "rejected_rows": "count(record)",
+            "first_member_rows": f"{accepted} FILTER (WHERE member_no = 0)",
         }
         if_readable = {n: f"IF(count(error) = 0, coalesce({c}, 0), 0)" for n, c in counts.items()}
         return (
-            pieces.unionByName(self.files, allowMissingColumns=True)
+            self._audit.unionByName(self.files, allowMissingColumns=True)
             .groupBy("file_path")
             .agg(*named(readable="count(error) = 0", **if_readable))
         )
 
-    def _planned_archives(self) -> DataFrame:
-        spread = self.files.repartition(_tasks(self.spark, size_of(self.files).rows), "file_path")
-        return _run(spread, partial(file_tasks.plan_archive, piece_bytes=self._piece_bytes), _PIECE)
-
-    def _whole_files(self) -> DataFrame:
-        return self.files.withColumn("start", F.lit(0)).to(StructType.fromDDL(_PIECE))
-
     def _spread(self, pieces: DataFrame) -> DataFrame:
         place = ("file_path", "member_no", "start")
         return pieces.repartition(self._task_count, *place).sortWithinPartitions(*place)
@@ -161,7 +155,9 @@ class CsvLoad:
         """Turn the members of large archives into plain files. Of a damaged archive only the damage stays."""
         scratch = Folder(self.spark, scratch_folder(self.spark, "unpacked")).uri
         unpack = partial(file_tasks.unpack_member, scratch_uri=scratch)
-        unpacked = materialize(_run(self._spread(pieces.where("member_no IS NOT NULL")), unpack, _PIECE))
+        members = self._spread(pieces.where("member_no IS NOT NULL"))
+        unpacked, found = measure(_run(members, unpack, _PIECE), widths=_HEADER_WIDTHS)
+        self._widths.update(found["widths"])
         damage = unpacked.where("error IS NOT NULL")
         sound = lookup_join(unpacked, damage, ["file_path"], how="anti")
         return pieces.where("member_no IS NULL").union(damage).union(sound)
@@ -176,11 +172,10 @@ class CsvLoad:
         """
         step = self._piece_bytes
         large = F.expr(f"bytes > {step} AND start IS NOT NULL")
-        headed = materialize(_run(self._spread(pieces.where(large)), file_tasks.find_header, _PIECE))
-        pieces = headed.union(pieces.where(~large))
         blocks = (
-            headed.where(large)
-            .withColumn("start", F.expr(f"explode(sequence(0L, bytes - 1, {step}L))"))
+            pieces.where(large)
+            .withColumn("bytes", F.expr("start + bytes"))
+            .withColumn("start", F.expr(f"explode(sequence(start, bytes - 1, {step}L))"))
             .withColumn("stop", F.expr(f"least(start + {step}, bytes)"))
         )
         probed = _run(
@@ -214,10 +209,3 @@ def _run(tasks: DataFrame, handle: file_tasks.Handler, ddl: str) -> DataFrame:
     schema = StructType.fromDDL(ddl)
     run = partial(file_tasks.run_tasks, handle=handle, schema=to_arrow_schema(schema))
     return tasks.mapInArrow(run, schema)
-
-
-def _typed(field: Field) -> Column:
-    text = F.col(field.name)
-    if field.type == "double":
-        text = F.when(text.rlike(_PLAIN_NUMBER), text)
-    return text.try_cast(field.type).alias(field.name)

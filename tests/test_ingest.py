@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import codecs
 import random
+import re
 import zipfile
 from types import SimpleNamespace
 
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 
 from pedalcover.jobs import ingest
 from pedalcover.sources import file_tasks
+from pedalcover.sources.csv_records import with_fields
 from pedalcover.sources.folders import Folder
 from pedalcover.sources.landing import PIECE_BYTES_SETTING, CsvLoad, list_files
 from pedalcover.sources.schemas import CRASH_COLUMNS, CRASH_FIELDS, VEHICLE_COLUMNS, VEHICLE_FIELDS, Field
 from pedalcover.sources.store import Store
-from tests.building import csv_bytes, land, zip_bytes
+from tests.building import csv_bytes, frame, land, zip_bytes
 from tests.comparing import assert_same_rows
 from tests.plain_reading import landed_files, read_archives, read_csv, read_exports
 
@@ -187,6 +189,46 @@ def test_size_does_not_decide_what_an_export_yields(spark, tmp_path, configure):
         )
 
 
+@pytest.mark.parametrize("size", [1 << 25, 50_000])
+def test_a_quote_left_open_in_the_last_field_is_quarantined_with_what_it_swallows(spark, tmp_path, configure, size):
+    configure(PIECE_BYTES_SETTING, size)
+    swallowed = '2,"Bike\n' + "\n".join(f"{number},Sedan" for number in range(20_000))
+    landing = land(tmp_path / "landing", {"vehicles.csv": VEHICLE_HEADER + f"1,Taxi\n{swallowed}\n".encode()})
+    saved = ingest.ingest_vehicles(spark, landing, str(tmp_path / "out"))
+    assert saved.read("vehicles").collect() == [(1, "Taxi", "vehicles.csv")]
+    assert saved.read("rejected_records").collect() == [("vehicles.csv", None, swallowed)]
+
+
+def test_any_character_and_any_layout_survive_the_parser(spark, tmp_path):
+    chance = random.Random(7)
+    characters = '"",,\n\r \t\\#\x00\x1a\x85\ufeff\uffff\U0001f6b2ab'
+
+    def soup():
+        return "".join(chance.choices(characters, k=chance.randrange(6)))
+
+    files = {}
+    for number in range(60):
+        header = chance.sample(["a", "b", "c", " a", "d,d", ""], chance.randint(1, 6))
+        files[f"tidy {number}"] = csv_bytes(header, [[soup() for _ in header] for _ in range(100)], "\r\n")
+        files[f"sloppy {number}"] = csv_bytes(header, []) + "".join(soup() for _ in range(400)).encode()
+    files["wide"] = csv_bytes(["a", "b"], [["x"] * 50_000, ["y", "z"]])
+    fields = [Field(name, "string", name) for name in "abc"]
+    load = CsvLoad(list_files(spark, land(tmp_path, files)), fields, archives=False)
+    plain = {path: read_csv(content, fields) for path, content in files.items()}
+    assert_same_rows(load.records.rows, [(*row, path, None) for path, (rows, _) in plain.items() for row in rows])
+    assert load.rejected_records().count() == sum(rejected for _, rejected in plain.values())
+
+
+def test_fields_are_parsed_by_spark_and_bound_by_each_header(spark, capsys):
+    lists = [("a,b", ["1,x", "2"]), ("b,c,a", ['"y,y",,3']), (None, ["4,z"])]
+    fields = [Field("number", "bigint", "a"), Field("text", "string", "b")]
+    parsed = with_fields(frame(spark, "header string, records array<string>", lists), fields, {2, 3})
+    assert_same_rows(parsed.drop("record"), [(1, "x", True), (3, "y,y", True), *[(None, None, False)] * 2])
+    parsed.explain()
+    plan = capsys.readouterr().out
+    assert "from_csv" in plan and not re.search("Python|InArrow|Exchange", plan)
+
+
 def test_only_plain_numbers_are_numbers(spark, tmp_path):
     texts = {"12f": None, "40.7D": None, "0x1p3": None, "NaN": None, " -7.5e1 ": -75.0, ".5": 0.5, "+3.": 3.0}
     files = list_files(spark, land(tmp_path, {"a.csv": csv_bytes(["t", "n"], zip(texts, texts, strict=True))}))
@@ -224,13 +266,13 @@ def test_a_storage_failure_is_not_taken_for_damage(tmp_path):
 
 
 def test_a_member_is_parsed_once_and_its_records_are_written_once(spark, tmp_path, monkeypatch):
-    parses, parse = spark.sparkContext.accumulator(0), file_tasks._parse
+    parses, parse = spark.sparkContext.accumulator(0), file_tasks._records
 
     def counted_parse(*arguments):
         parses.add(1)
         return parse(*arguments)
 
-    monkeypatch.setattr(file_tasks, "_parse", counted_parse)
+    monkeypatch.setattr(file_tasks, "_records", counted_parse)
     files = {"202501-tripdata.zip": zip_bytes({"1.csv": rides("a") + b"rejected\n", "2.csv": rides("b")})}
     saved = ingest.ingest_trips(spark, land(tmp_path / "landing", files), str(tmp_path / "out"))
     assert (parses.value, saved.figures["trips"], saved.figures["rejected_records"]) == (2, 2, 1)
