@@ -72,11 +72,15 @@ def tangent_plane(lat: str, lng: str, centre: tuple[float, float]) -> tuple[Colu
     return F.expr(f"{EARTH_RADIUS_M}D * {east}"), F.expr(f"{EARTH_RADIUS_M}D * ({north})")
 
 
-def great_circle_m(lat1: str, lng1: str, lat2: str, lng2: str) -> Column:
-    """Haversine distance in metres; null unless all four coordinates are finite."""
+def great_circle_sql(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
+    """SQL for the haversine distance in metres between finite coordinates."""
     haversine = (
         f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2}))"
         f" * pow(sin(radians({lng2} - {lng1}) / 2), 2)"
     )
-    distance = F.expr(f"2 * {EARTH_RADIUS_M}D * asin(sqrt(least(1D, greatest(0D, {haversine}))))")
-    return F.when(finite(lat1, lng1, lat2, lng2), distance)
+    return f"2 * {EARTH_RADIUS_M}D * asin(sqrt(least(1D, greatest(0D, {haversine}))))"
+
+
+def great_circle_m(lat1: str, lng1: str, lat2: str, lng2: str) -> Column:
+    """Haversine distance in metres; null unless all four coordinates are finite."""
+    return F.when(finite(lat1, lng1, lat2, lng2), F.expr(great_circle_sql(lat1, lng1, lat2, lng2)))

@@ -60,9 +60,9 @@ def epoch_seconds(moment: str) -> Column:
     return elapsed_seconds("TIMESTAMP_NTZ '1970-01-01 00:00:00'", moment)
 
 
-def within_seconds(first: str, second: str, seconds: int) -> Column:
-    """True if two times are at most so many seconds apart, fractions counted."""
-    return F.expr(f"abs({first} - {second}) <= INTERVAL {int(seconds)} SECONDS")
+def within_seconds_sql(first: str, second: str, seconds: int) -> str:
+    """SQL that is true if two times are at most so many seconds apart, fractions counted."""
+    return f"abs({first} - {second}) <= INTERVAL {int(seconds)} SECONDS"
 
 
 def day_of_week(moment: str) -> Column:

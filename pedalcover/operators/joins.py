@@ -56,8 +56,7 @@ def balanced_join(
     one is shuffled, with the facts' hot keys salted. A stream cannot be counted ahead of time,
     so it is shuffled by key alone.
     """
-    settings = facts.sparkSession.conf
-    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = broadcast_limit(facts)
     if side_bytes <= limit:
         side = F.broadcast(side)
     elif not facts.isStreaming:
@@ -89,6 +88,15 @@ def with_totals(rows: DataFrame, by: Sequence[str] = (), **totals: str) -> DataF
     return rows.withColumns({f.name: F.lit(values[f.name]).cast(f.dataType) for f in fields})
 
 
+def in_partitions_of(table: DataFrame, rows: DataFrame, partition: str) -> DataFrame:
+    """Filter a partitioned table to the values, never null, that other rows have in its partition column."""
+    return table.where(F.col(partition).isin(rows.agg(F.collect_set(partition)).first()[0]))
+
+
+def broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

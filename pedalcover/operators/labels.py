@@ -13,13 +13,22 @@ from pyspark.sql import functions as F
 from pedalcover.config import GROUND, Proximity
 from pedalcover.functions import geo, times
 from pedalcover.functions.naming import named
-from pedalcover.operators.joins import lookup_join
-from pedalcover.operators.proximity import TimeWindow, radius_join, with_site_in_reach
-from pedalcover.operators.staging import materialize
+from pedalcover.functions.numbers import finite
+from pedalcover.operators.bloom import BloomFilter, sparse_lookup
+from pedalcover.operators.joins import broadcast_limit
+from pedalcover.operators.proximity import SpaceTimeGrid, TimeWindow, radius_join
+from pedalcover.operators.staging import materialize, size_of
 from pedalcover.operators.trips import with_parsed_times
 
 _JOURNEY = ("started_at", "start_lat", "start_lng", "ended_at", "end_lat", "end_lng")
-_ENDS = (("start_lat", "start_lng", "started_at"), ("end_lat", "end_lng", "ended_at"))
+_START, _END = ("start_lat", "start_lng", "started_at"), ("end_lat", "end_lng", "ended_at")
+_SITE = ("latitude", "longitude", "crash_dt")
+
+# Cell edges in multiples of the reach. On average a site lies in 8, 3.4 or 2 of these cells, and in 27 of the filter's.
+_LIST_EDGES = (2, 4, 8)
+_FILTER_EDGE, _FILTER_CELLS_PER_SITE = 1, 27
+# A site in a list of its own, with its cell's row.
+_LISTED_SITE_BYTES = 88
 
 
 def endpoints(trips: DataFrame, *keep: str) -> DataFrame:
@@ -46,28 +55,65 @@ def with_crashes_near(
     """Add crashes_near, the distinct crashes near either end, and the label accident_proximal.
 
     `only_if` is a further SQL condition on crash_dt and the times of the ride.
-    Only the few trips that start or end in a space-time cell with a crash are ever shuffled. Among
-    them, identical journeys, and crashes at one place and minute, are matched only once.
+    Crashes at one place and minute are one site. While the sites, listed by cell, fit the broadcast limit,
+    each trip counts them where it lies; coarser cells repeat them less, so the finest that fit are used.
     """
     trips = with_parsed_times(trips, "started_at", "ended_at")
-    sites = materialize(bike_crashes.groupBy("latitude", "longitude", "crash_dt").agg(*named(crashes="count(*)")))
-    screened = with_site_in_reach(trips, _ENDS, sites, rule.radius_m, "crash_dt", rule.window_s)
-    candidates = materialize(screened.where("site_in_reach"))
-    journeys = candidates.select(*_JOURNEY).distinct()
-    pairs = endpoint_matches(endpoints(journeys, *_JOURNEY), sites, ["crashes"], rule)
+    located = bike_crashes.where(finite("latitude", "longitude") & F.isnotnull("crash_dt"))
+    sites = materialize(located.groupBy(*_SITE).agg(*named(crashes="count(*)")))
+    grids = [SpaceTimeGrid(rule.radius_m, rule.window_s, edge) for edge in _LIST_EDGES]
+    entries = sites.agg(*(F.sum(grid.cells_reached(*_SITE)) for grid in grids)).first()
+    most_entries = broadcast_limit(trips) // _LISTED_SITE_BYTES
+    if fitting := [grid for grid, count in zip(grids, entries, strict=True) if (count or 0) <= most_entries]:
+        counted = _counted_in_place(trips, sites, fitting[0], rule, only_if)
+    else:
+        counted = _counted_by_journey(trips, sites, rule, only_if)
+    return counted.withColumn("accident_proximal", F.expr("int(crashes_near > 0)"))
+
+
+def _counted_in_place(
+    trips: DataFrame, sites: DataFrame, grid: SpaceTimeGrid, rule: Proximity, only_if: str
+) -> DataFrame:
+    """Attach the sites of each end's cell as a list. The trips are read once, and neither staged nor shuffled."""
+    listed = named(sites="collect_set(struct(latitude, longitude, crash_dt, crashes))")
+    cells = grid.in_reached_cells(sites, *_SITE).groupBy("cell").agg(*listed)
+    for name, end in (("_at_start", _START), ("_at_end", _END)):
+        side = F.broadcast(cells.toDF("_cell", name))
+        trips = trips.withColumn("_cell", grid.cell(*end)).join(side, "_cell", "left").drop("_cell")
+
+    def total(name: str, condition: str) -> str:
+        each = f"zip_with({name}, {name}.crash_dt, (site, crash_dt) -> IF({condition}, site.crashes, 0))"
+        return f"coalesce(aggregate({each}, 0L, (so_far, crashes) -> so_far + crashes), 0)"
+
+    near_start, near_end = (_near_sql(end, "site.latitude", "site.longitude", rule) for end in (_START, _END))
+    at_start = total("_at_start", f"{near_start} AND ({only_if})")
+    at_end_only = total("_at_end", f"{near_end} AND NOT (_at_start IS NOT NULL AND {near_start}) AND ({only_if})")
+    return trips.withColumn("crashes_near", F.expr(f"{at_start} + {at_end_only}")).drop("_at_start", "_at_end")
+
+
+def _counted_by_journey(trips: DataFrame, sites: DataFrame, rule: Proximity, only_if: str) -> DataFrame:
+    """Shuffle the places and times of the trips in a cell with a crash, and whole only those with a crash near."""
+    grid = SpaceTimeGrid(rule.radius_m, rule.window_s, _FILTER_EDGE)
+    cell_count = _FILTER_CELLS_PER_SITE * size_of(sites).rows
+    occupied = BloomFilter.of(grid.in_reached_cells(sites, *_SITE), F.col("cell"), cell_count)
+    screened = trips.select(*_JOURNEY, grid.cell(*_START).alias("start_cell"), grid.cell(*_END).alias("end_cell"))
+    screened = occupied.mark(occupied.mark(screened, F.col("start_cell"), "at_start"), F.col("end_cell"), "at_end")
+    in_reach = screened.where("at_start AND start_cell IS NOT NULL OR at_end AND end_cell IS NOT NULL")
+    journeys = materialize(in_reach.select(*_JOURNEY).distinct())
 
     # A crash near both ends is counted at the start only, so plain sums count distinct crashes.
-    near_start = times.within_seconds("started_at", "crash_dt", rule.window_s) & (
-        geo.great_circle_m("start_lat", "start_lng", "site_lat", "site_lng") <= rule.radius_m
-    )
+    near_start = finite("start_lat", "start_lng") & F.expr(_near_sql(_START, "site_lat", "site_lng", rule))
     hits = (
-        pairs.where(F.col("is_start") | ~near_start.eqNullSafe(True))
+        endpoint_matches(endpoints(journeys, *_JOURNEY), sites, ["crashes"], rule)
+        .where(F.col("is_start") | ~near_start.eqNullSafe(True))
         .where(only_if)
         .groupBy(*_JOURNEY)
         .agg(*named(crashes_near="sum(crashes)"))
     )
-    near = lookup_join(candidates, hits, _JOURNEY, ["crashes_near"], "left", null_safe=True)
-    labelled = near.unionByName(screened.where("NOT site_in_reach"), allowMissingColumns=True).drop("site_in_reach")
-    return labelled.fillna(0, ["crashes_near"]).withColumn(
-        "accident_proximal", F.expr("int(crashes_near > 0)")
-    )
+    return sparse_lookup(trips, hits, _JOURNEY, ["crashes_near"]).fillna(0, ["crashes_near"])
+
+
+def _near_sql(end: tuple[str, str, str], site_lat: str, site_lng: str, rule: Proximity) -> str:
+    lat, lng, moment = end
+    in_time = times.within_seconds_sql(moment, "crash_dt", rule.window_s)
+    return f"{in_time} AND {geo.great_circle_sql(lat, lng, site_lat, site_lng)} <= {float(rule.radius_m)}D"

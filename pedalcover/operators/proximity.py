@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,9 +20,6 @@ from pedalcover.operators.staging import materialize, size_of
 _MARGIN = 1.0
 _BYTES_PER_AXIS = 16
 
-# Occupied cells are hashed into this many marks, which bounds the table of them at 32 MiB.
-_CELL_MARKS = 1 << 21
-
 
 @dataclass(frozen=True)
 class TimeWindow:
@@ -77,7 +75,7 @@ def radius_join(
     pairs = pairs.where(f"{squared} <= {reach['x'] ** 2}D")
     if window:
         pairs = pairs.where(f"abs(_point_t - _site_t) <= {reach['t']}D")
-        pairs = pairs.where(times.within_seconds(window.point_time, window.site_time, window.seconds))
+        pairs = pairs.where(times.within_seconds_sql(window.point_time, window.site_time, window.seconds))
     if metric == GROUND:
         on_ground = geo.great_circle_m("latitude", "longitude", "site_lat", "site_lng")
         pairs = with_columns_once(pairs, {"distance_m": on_ground})
@@ -88,36 +86,42 @@ def radius_join(
     )
 
 
-def with_site_in_reach(
-    rows: DataFrame,
-    events: Sequence[tuple[str, str, str]],
-    sites: DataFrame,
-    radius_m: float,
-    site_time: str,
-    seconds: int,
-    centre: tuple[float, float] = BoundingBox().centre,
-) -> DataFrame:
-    """Add site_in_reach, which is false only if no site is near any of a row's events on the ground and in time.
+@dataclass(frozen=True)
+class SpaceTimeGrid:
+    """Cells on the ground and in time, `edge` times as long as a site reaches, each named by a 64-bit hash.
 
-    An event names the row's latitude, longitude and time. The rows do not move: their cells are looked
-    up among marks for the cells that sites occupy, and two cells with one mark only cost a false alarm.
+    An event that is near a site lies in a cell which that site reaches. The reverse need not hold.
     """
-    reach, span = _reach(radius_m, seconds), 2
-
-    def mark(*cell: Column | str) -> Column:
-        return F.pmod(F.xxhash64(*cell), F.lit(_CELL_MARKS))
-
-    placed = _projected(sites, "_site", "latitude", "longitude", GROUND, centre)
-    occupied = _in_reached_cells(placed.withColumn("_site_t", times.epoch_seconds(site_time)), reach, span)
-    marks = materialize(occupied.select(mark(*(f"_cell_{axis}" for axis in reach)).alias("_mark")).distinct())
-
-    rows = rows.withColumn("site_in_reach", F.lit(False))
-    for lat, lng, moment in events:
-        position = (*geo.tangent_plane(lat, lng, centre), times.epoch_seconds(moment))
-        own = mark(*(_cell(value, distance, span) for value, distance in zip(position, reach.values(), strict=True)))
-        rows = rows.withColumn("_own", own).join(F.broadcast(marks), F.expr("_own = _mark"), "left")
-        rows = rows.withColumn("site_in_reach", F.expr("site_in_reach OR _mark IS NOT NULL")).drop("_own", "_mark")
-    return rows
+
+    radius_m: float
+    seconds: int
+    edge: float
+    centre: tuple[float, float] = BoundingBox().centre
+
+    def cell(self, lat: str, lng: str, moment: str) -> Column:
+        """The cell of an event; null without a time or a finite position."""
+        indices = [F.floor(place) for place in self._places(lat, lng, moment)]
+        return F.when(finite(lat, lng) & F.isnotnull(moment), F.xxhash64(*indices))
+
+    def cells_reached(self, lat: str, lng: str, moment: str) -> Column:
+        """The number of cells that a site with a time and a finite position reaches."""
+        return math.prod(last - first + 1 for first, last in self._ranges(lat, lng, moment))
+
+    def in_reached_cells(self, sites: DataFrame, lat: str, lng: str, moment: str) -> DataFrame:
+        """Such sites, each repeated for every `cell` that it reaches."""
+        axes = ["_x", "_y", "_t"]
+        for axis, (first, last) in zip(axes, self._ranges(lat, lng, moment), strict=True):
+            sites = sites.withColumn(axis, F.explode(F.sequence(first, last)))
+        return sites.withColumn("cell", F.xxhash64(*axes)).drop(*axes)
+
+    def _places(self, lat: str, lng: str, moment: str) -> list[Column]:
+        position = (*geo.tangent_plane(lat, lng, self.centre), times.epoch_seconds(moment))
+        reaches = _reach(self.radius_m, self.seconds).values()
+        return [value / (self.edge * reach) for value, reach in zip(position, reaches, strict=True)]
+
+    def _ranges(self, lat: str, lng: str, moment: str) -> list[tuple[Column, Column]]:
+        reach = 1 / self.edge
+        return [(F.floor(place - reach), F.floor(place + reach)) for place in self._places(lat, lng, moment)]
 
 
 def _reach(radius_m: float, seconds: int | None) -> dict[str, float]:
