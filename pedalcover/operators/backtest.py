@@ -13,9 +13,9 @@ from pedalcover.operators.distributions import roc_curve
 from pedalcover.operators.labels import with_crashes_near
 from pedalcover.operators.multipliers import temporal_multipliers
 from pedalcover.operators.pricing import PricingModel
-from pedalcover.operators.staging import concurrently, materialize, measure, scratch_folder, size_of
+from pedalcover.operators.staging import concurrently, materialize, measure, scratch_folder, size_of, with_size
 from pedalcover.operators.station_risk import score_stations
-from pedalcover.operators.stations import build_stations
+from pedalcover.operators.stations import dock_sightings, merge_docks, start_docks
 from pedalcover.operators.trips import route_counts, stack_months
 
 
@@ -30,6 +30,7 @@ def walk_forward(
 
     auc is the chance that a ride with a bicycle crash nearby pays more than one without. The trips are
     parsed and labelled once and staged by month, so that each fit reads only the months that it may know.
+    Stations and routes come from counts per month, which are also made once.
     """
     spark, crashes = trips.sparkSession, materialize(crashes)
     month_no = f"greatest(12 * (year({{0}}) - {year}) + month({{0}}), 0)".format
@@ -38,11 +39,15 @@ def walk_forward(
     folder = scratch_folder(spark, "backtest")
     labelled.write.partitionBy("month_no").parquet(folder)
     by_month = spark.read.schema(labelled.schema).parquet(folder)
+    sightings, routes = (materialize(count(by_month, ["month_no"])) for count in (dock_sightings, route_counts))
 
     def test(month: int) -> DataFrame:
-        known_trips = by_month.where(f"month_no < {month}")
+        known_trips, known_sightings, known_routes = (
+            rows.where(f"month_no < {month}") for rows in (by_month, sightings, routes)
+        )
         known_crashes = crashes.where(f"{month_no('crash_dt')} < {month}")
-        scores = score_stations(build_stations(known_trips), known_crashes, route_counts(known_trips), rules)
+        docks = start_docks(known_trips, with_size(known_sightings, size_of(sightings)))
+        scores = score_stations(merge_docks(docks), known_crashes, known_routes, rules)
         temporal = temporal_multipliers(known_crashes.where("is_bike_crash"))
         model = PricingModel.fit(known_trips, scores, temporal, tariff)
         quotes = model.quote(by_month.where(f"month_no = {month}")).select("premium_cents", "accident_proximal")

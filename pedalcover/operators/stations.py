@@ -2,55 +2,80 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pedalcover.functions.naming import named
 from pedalcover.operators.graph import connected_components
 from pedalcover.operators.joins import lookup_join, with_totals
 from pedalcover.operators.quantiles import exact_quantiles, median
-from pedalcover.operators.staging import materialize
+from pedalcover.operators.staging import materialize, measure, size_of, with_size
 from pedalcover.operators.trips import has_start
 
+_DOCK = ["start_station_id"]
+_NAME_ORDER = "isnull(start_station_name), start_station_name"
+
+# The first eight bytes of a ride_id as a number, in the order of the text. Spark can keep the minimum of a
+# number in a hash table, whereas for that of a string it sorts all rows.
+_RIDE_KEY = "bigint(conv(hex(rpad(binary(ride_id), 8)), 16, -10)) ^ shiftleft(1L, 63)"
+
+
+def dock_sightings(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The trips from each distinct ID, name and position, within each `by` group, and their least ride_key."""
+    starts = trips.where(has_start()).groupBy(*by, *_DOCK, "start_station_name", "start_lat", "start_lng")
+    return starts.agg(*named(trips="count(*)", ride_key=f"min({_RIDE_KEY})"))
+
 
-def start_docks(trips: DataFrame) -> DataFrame:
+def start_docks(trips: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
     """One row per start_station_id: its median position, name, trip_count and name_variants.
 
-    The name is the one on the ID's smallest ride_id, so it does not depend on row order.
+    The name is the one on the ID's smallest ride_id, so it does not depend on row order. The beginnings of
+    the ride IDs nearly always decide that; the trips are read again only for docks where two names tie on it.
+    `sightings` are the trips' dock_sightings, if those are at hand.
     """
-    sightings = (
-        trips.where(has_start())
-        .groupBy("start_station_id", "start_station_name", "start_lat", "start_lng")
-        .agg(*named(trips="count(*)", ride_id="min(ride_id)"))
-    )
-    first_name = (
-        "min(struct(isnull(ride_id), ride_id, isnull(start_station_name), start_station_name))"
-        ".start_station_name"
-    )
-    return exact_quantiles(
-        sightings,
-        ["start_station_id"],
+    first_name = f"min(struct(isnull(ride_key), ride_key, {_NAME_ORDER})).start_station_name"
+    last_tied_name = f"max(struct(isnotnull(ride_key), ~ride_key, {_NAME_ORDER})).start_station_name"
+    docks = exact_quantiles(
+        dock_sightings(trips) if sightings is None else sightings,
+        _DOCK,
         {"latitude": median("start_lat"), "longitude": median("start_lng")},
         weight="trips",
         name=first_name,
         trip_count="sum(trips)",
         name_variants="count(DISTINCT start_station_name)",
+        tied_key=f"IF({first_name} <=> {last_tied_name}, NULL, min(ride_key))",
     )
+    docks, found = measure(docks, ties="count(tied_key)")
+    if not found["ties"]:
+        return with_size(docks.drop("tied_key"), size_of(docks))
+    keyed = trips.where(has_start()).withColumn("tied_key", F.expr(_RIDE_KEY))
+    tied = lookup_join(keyed, docks.where("tied_key IS NOT NULL"), [*_DOCK, "tied_key"], how="semi")
+    settled = tied.groupBy(*_DOCK).agg(*named(settled=f"min(struct(ride_id, {_NAME_ORDER})).start_station_name"))
+    renamed = lookup_join(docks, settled, _DOCK, ["settled"], "left")
+    renamed = renamed.withColumn("name", F.expr("IF(tied_key IS NULL, name, settled)"))
+    return materialize(renamed.drop("tied_key", "settled"))
 
 
 def build_stations(trips: DataFrame) -> DataFrame:
+    """The stations of a trip log."""
+    return merge_docks(start_docks(trips))
+
+
+def merge_docks(docks: DataFrame) -> DataFrame:
     """One row per station name: the smallest of its IDs and the median of their positions.
 
     Operators renumber docks, so a name can have several IDs. A missing name is one name.
     """
-    docks = start_docks(trips).select("start_station_id", "name", "latitude", "longitude")
     positions = {"latitude": median("latitude"), "longitude": median("longitude")}
     stations = exact_quantiles(docks, ["name"], positions, station_id="min(start_station_id)")
     return stations.select("name", "station_id", "latitude", "longitude")
 
 
-def station_aliases(trips: DataFrame) -> DataFrame:
-    """Each start ID with the station_id that survives for its name, and whether it is_dropped."""
-    merged = with_totals(start_docks(trips), ["name"], station_id="min(start_station_id)")
+def station_aliases(docks: DataFrame) -> DataFrame:
+    """Each of the start_docks with the station_id that survives for its name, and whether it is_dropped."""
+    merged = with_totals(docks, ["name"], station_id="min(start_station_id)")
     return merged.selectExpr(
         "start_station_id",
         "name",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -89,7 +89,7 @@ def clean_trips(trips: DataFrame, limits: DurationLimits = DurationLimits()) ->
     )
 
 
-def route_counts(trips: DataFrame) -> DataFrame:
-    """trip_count for each directed pair of station IDs."""
+def route_counts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """trip_count for each directed pair of station IDs, within each `by` group."""
     routes = trips.where("start_station_id IS NOT NULL AND end_station_id IS NOT NULL")
-    return routes.groupBy("start_station_id", "end_station_id").agg(F.count("*").alias("trip_count"))
+    return routes.groupBy(*by, "start_station_id", "end_station_id").agg(F.count("*").alias("trip_count"))

@@ -31,7 +31,7 @@ def build_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station that each start ID was merged into, and the rides under dropped IDs."""
-    return stations.station_aliases(Study(spark, data_dir).trips)
+    return stations.station_aliases(stations.start_docks(Study(spark, data_dir).trips))
 
 
 def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
