@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pedalcover.config import CrashScope, DurationLimits
 from pedalcover.jobs.layout import Output
-from pedalcover.operators.crashes import bike_collision_ids, dated_crashes
+from pedalcover.operators.crashes import bike_ids_in_scope, dated_crashes
 from pedalcover.operators.trips import clean_trips, has_plausible_duration, with_duration
 from pedalcover.reports import crashes as crash_reports
 from pedalcover.reports import trips as trip_reports
@@ -62,7 +62,7 @@ def explore_crashes(
 
     Unlike the model's tables, these keep a crash whose time of day cannot be read.
     """
-    dated = dated_crashes(crashes.select(*CRASH_COLUMNS), bike_collision_ids(vehicles), scope)
+    dated = dated_crashes(crashes.select(*CRASH_COLUMNS), bike_ids_in_scope(crashes, vehicles, scope), scope)
     with Output.CRASH_EXPLORATION.store(crashes.sparkSession, output_dir).commit() as draft:
         bicycle = draft.replace("dated_crashes", dated).where("is_bike_crash")
         draft.derive(draft.replace("dated_bike_crashes", bicycle), CRASH_REPORTS)

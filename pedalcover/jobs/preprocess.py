@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pedalcover.config import CrashScope
 from pedalcover.jobs.layout import Output
 from pedalcover.operators import stations
-from pedalcover.operators.crashes import bike_collision_ids, clean_crashes
+from pedalcover.operators.crashes import bike_ids_in_scope, clean_crashes
 from pedalcover.operators.staging import concurrently
 from pedalcover.sources.schemas import CRASH_COLUMNS
 from pedalcover.sources.store import Snapshot
@@ -34,7 +34,7 @@ def preprocess_crashes(
     crashes: DataFrame, vehicles: DataFrame, output_dir: str, scope: CrashScope = CrashScope()
 ) -> Snapshot:
     """Replace clean_crashes, the geocoded crashes in scope, and their subset bike_crashes."""
-    clean = clean_crashes(crashes.select(*CRASH_COLUMNS), bike_collision_ids(vehicles), scope)
+    clean = clean_crashes(crashes.select(*CRASH_COLUMNS), bike_ids_in_scope(crashes, vehicles, scope), scope)
     with Output.CLEAN_CRASHES.store(crashes.sparkSession, output_dir).commit() as draft:
         draft.replace("bike_crashes", draft.replace("clean_crashes", clean).where("is_bike_crash"))
         draft.figures = {

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pedalcover.config import BoundingBox, CrashScope, ScoringRules
 from pedalcover.jobs.layout import Output
 from pedalcover.operators import station_risk as risk
-from pedalcover.operators.crashes import bike_collision_ids, clean_crashes
+from pedalcover.operators.crashes import bike_ids_in_scope, clean_crashes
 from pedalcover.operators.quantiles import Quantile, exact_quantiles
 from pedalcover.operators.staging import concurrently, materialize
 from pedalcover.operators.trips import route_counts
@@ -49,7 +49,7 @@ def score_stations(
             lambda: materialize(risk.local_risk(stations, cleaned.read("clean_crashes"), rules)),
             lambda: draft.replace("routes", route_counts(trips)),
         )
-        draft.unlist("changes")
+        draft.tables.pop("changes", None)
         draft.figures = {"rules": asdict(rules), "scope": cleaned.figures["scope"]}
         _save_scores(draft, risk.with_destination_risk(local, routes, rules))
     return draft
@@ -67,7 +67,7 @@ def refresh_station_risk(crashes: DataFrame, vehicles: DataFrame, output_dir: st
     rules = ScoringRules(**saved.figures["rules"])
     scope = CrashScope(saved.figures["scope"]["year"], BoundingBox(**saved.figures["scope"]["box"]))
     stations = before.select("station_id", "name", "latitude", "longitude")
-    clean = clean_crashes(crashes, bike_collision_ids(vehicles), scope)
+    clean = clean_crashes(crashes, bike_ids_in_scope(crashes, vehicles, scope), scope)
     with store.commit() as draft:
         after = _save_scores(draft, risk.score_stations(stations, clean, saved.read("routes"), rules))
         draft.replace("changes", station_reports.risk_changes(before, after))

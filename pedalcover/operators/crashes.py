@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from pedalcover.config import CrashScope
 from pedalcover.functions import bicycles, geo, times
+from pedalcover.operators.bloom import BloomFilter
 from pedalcover.operators.columns import with_columns_once
 from pedalcover.operators.joins import lookup_join
+from pedalcover.operators.staging import materialize, size_of
 from pedalcover.sources.schemas import CRASH_COLUMNS
 
 
@@ -17,6 +19,15 @@ def bike_collision_ids(vehicles: DataFrame) -> DataFrame:
     return vehicles.where(bicycles.is_bike_vehicle()).select("collision_id").distinct()
 
 
+def bike_ids_in_scope(crashes: DataFrame, vehicles: DataFrame, scope: CrashScope = CrashScope()) -> DataFrame:
+    """Like bike_collision_ids, but of collisions outside the scope hardly any are left to be shuffled.
+
+    Vehicles have no date or place of their own, so they are screened by a filter of the IDs in scope.
+    """
+    wanted, key = materialize(_in_scope(crashes, scope).select("collision_id")), F.col("collision_id").cast("long")
+    return bike_collision_ids(BloomFilter.of(wanted, key, size_of(wanted).rows).keep(vehicles, key))
+
+
 def with_bike_flags(crashes: DataFrame, bike_ids: DataFrame) -> DataFrame:
     """Add has_bike_vehicle, from bike_collision_ids, and the broad test is_bike_crash."""
     matched = lookup_join(
@@ -84,6 +95,15 @@ def projected_points(places: DataFrame) -> DataFrame:
     )
 
 
+def with_id_range(rows: DataFrame) -> DataFrame:
+    """Add id_range, by which tables of collisions are partitioned.
+
+    Collisions are numbered in the order of their reports, so those of one period share a range. Wrapping
+    the ranges around bounds the number of folders, however sparse the IDs are.
+    """
+    return rows.withColumn("id_range", F.expr("int(pmod(collision_id div 65536, 1024))"))
+
+
 def as_history(crashes: DataFrame) -> DataFrame:
     """Crashes as the start of an amendable history, in which withdrawn records stay marked."""
     return crashes.selectExpr(*CRASH_COLUMNS, "bigint(NULL) AS amendment_id", "false AS withdrawn")

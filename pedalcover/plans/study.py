@@ -101,9 +101,13 @@ class Study:
         """The collisions with a bicycle in the vehicle table."""
         return materialize(crashes.bike_collision_ids(self.table("crash_vehicles")))
 
+    @_once
+    def bike_ids_in_scope(self) -> DataFrame:
+        return materialize(crashes.bike_ids_in_scope(self.table("crashes"), self.table("crash_vehicles"), self.scope))
+
     @_once
     def clean_crashes(self) -> DataFrame:
-        return crashes.clean_crashes(self.table("crashes"), self.bike_ids, self.scope)
+        return crashes.clean_crashes(self.table("crashes"), self.bike_ids_in_scope, self.scope)
 
     @_once
     def crash_facts(self) -> DataFrame:
@@ -117,7 +121,7 @@ class Study:
     @_once
     def dated_bike_crashes(self) -> DataFrame:
         """The bicycle crashes of exploration, which include those with an unreadable time."""
-        dated = crashes.dated_crashes(self.table("crashes"), self.bike_ids, self.scope)
+        dated = crashes.dated_crashes(self.table("crashes"), self.bike_ids_in_scope, self.scope)
         return dated.where("is_bike_crash")
 
     @_once
