@@ -9,19 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcover.jobs.layout import Output
-from pedalcover.operators.crashes import as_history, effective_amendments, standing_crashes
-from pedalcover.operators.staging import materialize, size_of
+from pedalcover.operators.crashes import as_history, effective_amendments, standing_crashes, with_id_range
+from pedalcover.operators.joins import in_partitions_of
+from pedalcover.operators.staging import size_of
 from pedalcover.sources.store import Snapshot
 
-# Collisions are numbered in the order of their reports, and amendments mostly concern recent ones.
-# Wrapping the ranges around bounds the number of folders, however sparse the IDs are.
-HISTORY_PARTITION = "pmod(collision_id div 65536, 1024)"
-
 
 def store_crash_history(crashes: DataFrame, output_dir: str) -> Snapshot:
     """Start the history afresh from a full export, which has each collision once."""
     with Output.CRASH_HISTORY.store(crashes.sparkSession, output_dir).commit() as draft:
-        draft.replace("history", as_history(crashes), HISTORY_PARTITION)
+        draft.replace("history", with_id_range(as_history(crashes)), ["id_range"])
         draft.figures = {"collisions_changed": draft.stored_rows("history")}
     return draft
 
@@ -29,8 +26,8 @@ def store_crash_history(crashes: DataFrame, output_dir: str) -> Snapshot:
 def merge_amendments(amendments: DataFrame, output_dir: str) -> Snapshot:
     """Update, insert and withdraw collisions. Only the changed rows are written."""
     with Output.CRASH_HISTORY.store(amendments.sparkSession, output_dir).commit() as draft:
-        changes = materialize(effective_amendments(amendments, draft.read("history", slices_of=amendments)))
-        draft.upsert("history", changes, ["collision_id"])
+        history = in_partitions_of(draft.read("history"), with_id_range(amendments), "id_range")
+        changes = draft.upsert("history", with_id_range(effective_amendments(amendments, history)), ["collision_id"])
         draft.figures = {"collisions_changed": size_of(changes).rows}
     return draft
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
@@ -77,9 +77,17 @@ def measure(frame: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]
     return _observed(frame, totals, lambda observed: observed.checkpoint())
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a frame to a new Parquet folder and return the measured table."""
-    return _observed(frame, {}, partial(_written, path))[0]
+    if not partition_by:
+        return _observed(frame, {}, partial(_written, path))[0]
+
+    def write(observed: DataFrame) -> DataFrame:
+        observed.write.partitionBy(*partition_by).parquet(path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+
+    # Rebalancing keeps a partition in few files, and still lets a large one be written by many tasks.
+    return _observed(frame.hint("rebalance", *partition_by), {}, write)[0]
 
 
 def write_split(frame: DataFrame, condition: str, path: str) -> tuple[Written, Written]:

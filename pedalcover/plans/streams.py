@@ -46,9 +46,10 @@ def stream_station_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     exposure.track_station_exposure(
         stream_table(spark, data_dir, "crash_amendments"),
         study.table("crashes"),
-        partial(study.table, "crash_vehicles"),
+        study.table("crash_vehicles"),
         study.stations,
         folder,
+        stream_table(spark, data_dir, "crash_vehicles"),
     ).awaitTermination()
     return Store(spark, folder).read("exposure")
 
@@ -62,7 +63,7 @@ def stream_crash_trip_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(read_table, spark, data_dir, "crash_vehicles"),
         folder,
     ).awaitTermination()
-    return Store(spark, folder).read("matches")
+    return Store(spark, folder).read("matches").drop("crash_day")
 
 
 def stream_premium_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

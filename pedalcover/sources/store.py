@@ -1,9 +1,8 @@
-"""Saved results that change all at once or not at all.
+"""Saved results that change all at once or not at all: Parquet folders behind one commit marker.
 
-A job writes its tables to new Parquet folders and then adds one small JSON commit that lists the
-folders now making up each table. Readers follow the newest commit. So a stopped job leaves the
-earlier tables readable, a repeated job doubles nothing, and no job deletes or overwrites a file.
-A store has one writer at a time.
+A job writes each table to a new folder NAME/batch=..., and then adds one small JSON file that lists the
+batches now making up its tables. So a stopped job leaves the earlier tables readable, a repeated job
+doubles nothing, and no job deletes or overwrites a file. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,51 +10,34 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from functools import partial
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pedalcover.operators.staging import Size, Written, concurrently, measure, size_of, with_size, write_table
+from pedalcover.operators.staging import Size, Written, concurrently, size_of, with_size, write_table
 from pedalcover.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
-# A stream adds a part per batch. Once this many small appends or upserts have piled up they are
-# written again as one, and upserts join the first part once they reach a share of its rows.
-_PILE = 8
-_SMALL_PART_BYTES = 1 << 30
-_REWRITE_SHARE = 0.25
-
-_TASK_BYTES = 256 << 20
-
-
-@dataclass(frozen=True)
-class Part:
-    """One Parquet folder, relative to the store, and its subfolders if the table is partitioned."""
-
-    path: str
-    rows: int
-    bytes: int
-    slices: Sequence[str] = ()
-
 
 @dataclass(frozen=True)
 class Table:
-    """Without keys, the union of the parts. With keys, each key's row from the latest part.
-
-    `partition` is SQL for a date or whole number, the same for all rows of a key, that names a row's slice.
-    """
+    """The union of some batch folders or, if there are keys, each key's row from the latest of them."""
 
     schema: dict[str, Any]
-    parts: tuple[Part, ...]
-    keys: tuple[str, ...] = ()
-    partition: str | None = None
+    partition_by: list[str]
+    keys: list[str] = field(default_factory=list)
+    batches: list[str] = field(default_factory=list)
+    rows: int = 0
+    bytes: int = 0
 
 
 @dataclass
@@ -68,61 +50,42 @@ class Snapshot:
     tables: dict[str, Table] = field(default_factory=dict)
     figures: dict[str, Any] = field(default_factory=dict)
 
-    def read(self, name: str, slices_of: DataFrame | None = None) -> DataFrame:
-        """A table; if it is partitioned, optionally only the slices that some other rows would lie in."""
+    def read(self, name: str) -> DataFrame:
+        """A table. Spark prunes its partitions by any filter on their columns."""
         if name not in self.tables:
             raise FileNotFoundError(f"{self.folder} holds no table {name!r}")
         table = self.tables[name]
-        if table.partition and slices_of is not None:
-            wanted = set(slices_of.selectExpr(f"collect_set({_slice(table)})").first()[0])
-            narrowed = (replace(part, slices=sorted(wanted.intersection(part.slices))) for part in table.parts)
-            table = replace(table, parts=tuple(part for part in narrowed if part.slices))
-        if not table.keys or len(table.parts) <= 1:
-            return self._scan(table, table.parts)
-        changes = self._newest_rows(table, table.parts[1:])
-        changed_keys = self._scan(table, table.parts[1:]).select(*table.keys)
-        unchanged = self._scan(table, table.parts[:1]).join(changed_keys, list(table.keys), "anti")
-        return changes.unionByName(unchanged)
+        schema = StructType.fromJson(table.schema)
+        base = {"basePath": f"{self.folder}/{name}"} if table.keys or table.partition_by else {}
+        reader = self.spark.read.schema(StructType([*schema]).add("batch", "string")).options(**base)
+        rows = reader.parquet(*self.paths(name))
+        if not table.keys or len(table.batches) == 1:
+            return with_size(rows.select(schema.names), Size(table.rows, table.bytes))
+        age = F.row_number().over(Window.partitionBy(*table.partition_by, *table.keys).orderBy(F.desc("batch")))
+        return rows.withColumn("batch", age).where("batch = 1").select(schema.names)
 
     def stored_rows(self, name: str) -> int:
         """Rows in the table's files, superseded rows of upserts included."""
-        return sum(part.rows for part in self.tables[name].parts)
+        return self.tables[name].rows
 
     def paths(self, name: str) -> list[str]:
         """The table's Parquet folders, oldest first."""
-        return [f"{self.folder}/{part.path}" for part in self.tables[name].parts]
-
-    def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        folders = [
-            f"{self.folder}/{part.path}{below}"
-            for part in parts
-            for below in [f"/slice={value}" for value in part.slices] or [""]
-        ]
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        return with_size(rows, Size(sum(p.rows for p in parts), sum(p.bytes for p in parts)))
-
-    def _newest_rows(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        if len(parts) == 1:
-            return self._scan(table, parts)
-        tagged = [self._scan(table, [p]).withColumn("_age", F.lit(-i)) for i, p in enumerate(parts)]
-        place = F.row_number().over(Window.partitionBy(*table.keys).orderBy("_age"))
-        ranked = reduce(DataFrame.union, tagged).withColumn("_age", place)
-        return ranked.where("_age = 1").drop("_age")
+        return [f"{self.folder}/{batch}" for batch in self.tables[name].batches]
 
 
+@dataclass
 class Draft(Snapshot):
     """The next snapshot while it is being written. Only its writer can read it."""
 
+    _writes: Iterator[int] = field(default_factory=count, compare=False, repr=False)
+
     def new_path(self, name: str) -> str:
-        """An unused place in the store, relative to it."""
-        return f"{name}/{self.number:06d}-{uuid.uuid4().hex[:12]}"
+        """An unused place in the store, relative to it. Later ones sort behind earlier ones."""
+        return f"{name}/batch={self.number:09d}-{next(self._writes):06d}-{uuid.uuid4().hex[:12]}"
 
-    def replace(self, name: str, rows: DataFrame | Written, partition: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame | Written, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make these rows the whole table, and return it as saved. Rows written to a new_path stay there."""
-        table = Table(_frame(rows).schema.jsonValue(), (), (), partition)
-        self.tables[name] = replace(table, parts=(self._write(name, table, rows),))
-        return self.read(name)
+        return self._add(name, None, rows, partition_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame | Written]) -> None:
         """Replace several tables, writing them side by side."""
@@ -136,59 +99,29 @@ class Draft(Snapshot):
 
         concurrently(self.spark, *(partial(compute, name) for name in tables))
 
-    def append(self, name: str, rows: DataFrame | Written, partition: str | None = None) -> DataFrame:
-        """Add rows to a table, and return just these rows as saved. Only a new table takes on `partition`."""
-        saved = self._add(name, rows, (), partition)
-        table = self.tables[name]
-        small = [part for part in table.parts if part.bytes < _SMALL_PART_BYTES]
-        if len(small) >= _PILE:
-            large = (part for part in table.parts if part not in small)
-            self.tables[name] = replace(table, parts=(*large, self._write(name, table, self._scan(table, small))))
-        return saved
+    def append(self, name: str, rows: DataFrame | Written, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a table, and return just these rows as saved. Only a new table takes on `partition_by`."""
+        return self._add(name, self.tables.get(name), rows, partition_by)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], partition: str | None = None) -> DataFrame:
-        """Insert or replace rows by their unique, non-null keys, writing only those rows."""
-        saved = self._add(name, rows, tuple(keys), partition)
-        table = self.tables[name]
-        base, changes = table.parts[0], table.parts[1:]
-        if len(changes) >= _PILE:
-            if sum(part.rows for part in changes) >= _REWRITE_SHARE * base.rows:
-                parts = (self._write(name, table, self.read(name)),)
-            else:
-                parts = (base, self._write(name, table, self._newest_rows(table, changes)))
-            self.tables[name] = replace(table, parts=parts)
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+        """Append rows that supersede those of the same keys. Keys are unique in a batch, and keep their partition."""
+        saved = self.append(name, rows, partition_by)
+        self.tables[name] = replace(self.tables[name], keys=list(keys))
         return saved
 
-    def unlist(self, name: str) -> None:
-        """Leave a table out of this and later snapshots. Its files stay."""
-        self.tables.pop(name, None)
-
-    def _add(self, name: str, rows: DataFrame | Written, keys: tuple[str, ...], partition: str | None) -> DataFrame:
-        table = self.tables.get(name, Table(_frame(rows).schema.jsonValue(), (), keys, partition))
+    def _add(self, name: str, table: Table | None, rows: DataFrame | Written, partition_by: Sequence[str]) -> DataFrame:
+        frame = rows.rows if isinstance(rows, Written) else rows
+        table = table or Table(frame.schema.jsonValue(), list(partition_by))
         columns = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
-        if columns != dict(_frame(rows).dtypes):
-            raise ValueError(f"table {name!r} has the columns {columns}, not {dict(_frame(rows).dtypes)}")
-        part = self._write(name, table, rows)
-        if part.rows or not table.parts:
-            self.tables[name] = replace(table, parts=(*table.parts, part), keys=keys)
-        return self._scan(table, [part])
-
-    def _write(self, name: str, table: Table, rows: DataFrame | Written) -> Part:
-        if isinstance(rows, Written):
-            if table.partition or not rows.path.startswith(f"{self.folder}/"):
-                raise ValueError(f"{rows.path} cannot become a part of table {name!r}")
-            return Part(rows.path.removeprefix(f"{self.folder}/"), **asdict(size_of(rows.rows)))
-        path = self.new_path(name)
-        if not table.partition:
-            return Part(path, **asdict(size_of(write_table(rows, f"{self.folder}/{path}"))))
-        # Ranges keep a slice in few files, and still let a large one be written by many tasks.
-        rows, found = measure(rows, slices=f"sort_array(collect_set({_slice(table)}))")
-        size = size_of(rows)
-        tasks = max(min(len(found["slices"]), self.spark.sparkContext.defaultParallelism), size.bytes // _TASK_BYTES, 1)
-        sliced = rows.withColumn("slice", F.expr(_slice(table)))
-        ranges = sliced.repartitionByRange(tasks, "slice", F.xxhash64(*rows.columns))
-        ranges.write.partitionBy("slice").parquet(f"{self.folder}/{path}")
-        return Part(path, **asdict(size), **found)
+        if columns != dict(frame.dtypes):
+            raise ValueError(f"table {name!r} has the columns {columns}, not {dict(frame.dtypes)}")
+        path = rows.path if isinstance(rows, Written) else f"{self.folder}/{self.new_path(name)}"
+        saved = frame if isinstance(rows, Written) else write_table(frame, path, table.partition_by)
+        size, batches = size_of(saved), [*table.batches, path.removeprefix(f"{self.folder}/")]
+        if size.rows or not table.batches:
+            table = replace(table, batches=batches, rows=table.rows + size.rows, bytes=table.bytes + size.bytes)
+        self.tables[name] = table
+        return saved
 
 
 class Store:
@@ -199,24 +132,23 @@ class Store:
         self.folder = str(folder).rstrip("/")
         self._commits = Folder(spark, f"{self.folder}/_commits")
 
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return self._commits.has(_commit_name(1))
+    def exists(self, commit: int = 1) -> bool:
+        """Whether anything, or a certain commit, has been saved."""
+        return self._commits.has(_commit_name(commit))
 
     def latest(self) -> Snapshot:
-        """The newest commit. It stays readable, unchanged, after later ones."""
-        number = self._last_commit()
-        if not number:
+        """The newest commit, found by bisection since numbers have no gaps. It stays readable after later ones."""
+        if not self.exists():
             raise FileNotFoundError(f"nothing has been saved in {self.folder}; run its job first")
-        return self.as_of(number)
+        missing = 2
+        while self.exists(missing):
+            missing *= 2
+        return self.as_of(bisect_left(range(1, missing), True, key=lambda number: not self.exists(number)))
 
     def as_of(self, number: int) -> Snapshot:
         """The store as it was after a commit."""
         commit = json.loads(self._commits.read_text(_commit_name(number)))
-        tables = {
-            name: Table(t["schema"], tuple(Part(**part) for part in t["parts"]), tuple(t["keys"]), t.get("partition"))
-            for name, t in commit["tables"].items()
-        }
+        tables = {name: Table(**table) for name, table in commit["tables"].items()}
         return Snapshot(self.spark, self.folder, number, tables, commit["figures"])
 
     def read(self, name: str) -> DataFrame:
@@ -233,27 +165,6 @@ class Store:
         self._commits.create_text(_commit_name(draft.number), commit)
         log.info("saved %s (commit %d): %s", self.folder, draft.number, draft.figures)
 
-    def _last_commit(self) -> int:
-        """Commits are numbered without gaps, so bisection finds the last one without a listing."""
-        known, missing = 0, 1
-        while self._commits.has(_commit_name(missing)):
-            known, missing = missing, 2 * missing
-        while missing - known > 1:
-            middle = (known + missing) // 2
-            if self._commits.has(_commit_name(middle)):
-                known = middle
-            else:
-                missing = middle
-        return known
-
-
-def _frame(rows: DataFrame | Written) -> DataFrame:
-    return rows.rows if isinstance(rows, Written) else rows
-
-
-def _slice(table: Table) -> str:
-    return f"coalesce(string({table.partition}), 'none')"
-
 
 def _commit_name(number: int) -> str:
     return f"{number:09d}.json"

@@ -11,6 +11,7 @@ from pedalcover.functions import times
 from pedalcover.functions.naming import named
 from pedalcover.operators.crashes import clean_crashes
 from pedalcover.operators.grids import WEEK_CELL
+from pedalcover.operators.joins import in_partitions_of
 from pedalcover.operators.multipliers import week_cell_counts, week_multipliers
 from pedalcover.operators.staging import materialize
 from pedalcover.operators.trips import is_casual, with_start_parts
@@ -81,8 +82,9 @@ def keep_premium_ledger(
     def book(draft: Draft, batch: DataFrame) -> None:
         sales = materialize(batch.distinct())
         if "sales" in draft.tables:
-            sales = materialize(sales.join(draft.read("sales", slices_of=sales), "policy_id", "anti"))
-        draft.append("sales", sales, partition="sale_day")
+            counted = in_partitions_of(draft.read("sales"), sales, "sale_day")
+            sales = materialize(sales.join(counted, "policy_id", "anti"))
+        draft.append("sales", sales, ["sale_day"])
         days = sales.groupBy("sale_day").agg(
             *named(policy_count="count(*)", premium_cents="coalesce(sum(charged_cents), 0)")
         )

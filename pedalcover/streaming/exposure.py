@@ -7,54 +7,82 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalcover.config import CrashScope, ScoringRules
-from pedalcover.jobs.amendments import HISTORY_PARTITION
+from pedalcover.functions.bicycles import is_bike_vehicle
 from pedalcover.operators import station_risk as risk
-from pedalcover.operators.crashes import as_history, effective_amendments, timed_crashes, with_bike_flags
-from pedalcover.operators.joins import lookup_join
+from pedalcover.operators.crashes import (
+    as_history,
+    bike_collision_ids,
+    effective_amendments,
+    timed_crashes,
+    with_bike_flags,
+    with_id_range,
+)
+from pedalcover.operators.joins import in_partitions_of, lookup_join
 from pedalcover.operators.staging import materialize
 from pedalcover.sources.store import Draft, Store
-from pedalcover.streaming.running import StoredTable, bike_ids_for, commit_batches, fold_into
+from pedalcover.streaming.running import commit_batches, fold_into
+
+_ID = ["collision_id"]
+_PLACED_ID = ["collision_id", "id_range"]
 
 
 def track_station_exposure(
     amendments: DataFrame,
     crashes: DataFrame,
-    vehicles: StoredTable,
+    vehicles: DataFrame,
     stations: DataFrame,
     folder: str,
+    arriving_vehicles: DataFrame | None = None,
     scope: CrashScope = CrashScope(),
     rules: ScoringRules = ScoringRules(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table `exposure` current, and beside it the amended crash `history`.
+    """Keep the table `exposure` current, and beside it the amended crash `history` and its `bike_ids`.
+
+    The first start counts the stored crashes and vehicles, which are never read again. After that,
+    exposure being a sum, each changed collision is subtracted as it stood and added as it now stands, and
+    only the stations near either version are written. A collision changes by an amendment, or by a bicycle
+    in the stream `arriving_vehicles`, which may repeat stored ones. Which comes first makes no difference.
 
-    The first start counts the stored crashes. After that, exposure being a sum, each changed
-    collision is subtracted as it stood and added as it now stands, and only the stations near
-    either version are written. The history keeps whether a version had a bicycle among its vehicles
-    when it was counted, so that exactly the same is subtracted later.
+    The history and the IDs are partitioned alike, and a batch reads only the partitions of its own collisions.
     """
     stations = materialize(stations)
 
-    def flagged(records: DataFrame) -> DataFrame:
-        return materialize(with_bike_flags(records, bike_ids_for(records, vehicles)))
-
-    def totals(records: DataFrame, weight: str) -> DataFrame:
+    def totals(flagged: DataFrame, weight: str) -> DataFrame:
         terms = {name: f"{weight} * bigint({term})" for name, term in risk.EXPOSURE_TERMS.items()}
-        return risk.station_totals(timed_crashes(records, scope), stations, rules, terms)
+        return risk.station_totals(timed_crashes(flagged.where("NOT withdrawn"), scope), stations, rules, terms)
 
     def amend(draft: Draft, batch: DataFrame) -> None:
-        history = draft.read("history", slices_of=batch)
-        new = flagged(materialize(effective_amendments(batch, history)))
-        draft.upsert("history", new, ["collision_id"])
-        old = lookup_join(history, new, ["collision_id"], how="semi")
-        signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
-        moved = totals(signed.where("NOT withdrawn"), "sign")
-        fold_into(draft, "exposure", moved, ["station_id"], **risk.EXPOSURE_SUMS)
+        batch = materialize(with_id_range(batch))
+        reports, bicycles = batch.where("amendment_id IS NOT NULL"), batch.where("amendment_id IS NULL")
+        added = bicycles.select(_PLACED_ID).distinct().join(_saved(draft, "bike_ids", bicycles), _ID, "anti")
+        added = materialize(added)
+        touched = materialize(added.union(reports.select(_PLACED_ID)).distinct())
+        history, known = (
+            materialize(lookup_join(_saved(draft, table, touched), touched, _ID, how="semi"))
+            for table in ("history", "bike_ids")
+        )
+        amended = draft.upsert("history", with_id_range(effective_amendments(reports, history)), _ID)
+        draft.append("bike_ids", added)
+
+        old = lookup_join(history, added.union(amended.select(_PLACED_ID)), _ID, how="semi")
+        new = amended.unionByName(lookup_join(old, amended, _ID, how="anti"))
+        subtracted = with_bike_flags(old, known).withColumn("sign", F.lit(-1))
+        signed = subtracted.unionByName(with_bike_flags(new, known.union(added)).withColumn("sign", F.lit(1)))
+        fold_into(draft, "exposure", totals(signed, "sign"), ["station_id"], **risk.EXPOSURE_SUMS)
 
     store = Store(stations.sparkSession, folder)
     if not store.exists():
-        history = flagged(as_history(crashes))
         with store.commit() as draft:
-            draft.replace("history", history, HISTORY_PARTITION)
-            draft.replace("exposure", risk.with_exposure(stations.select("station_id"), totals(history, "1")))
+            history = draft.replace("history", with_id_range(as_history(crashes)), ["id_range"])
+            bike_ids = draft.replace("bike_ids", with_id_range(bike_collision_ids(vehicles)), ["id_range"])
+            counted = totals(with_bike_flags(history, bike_ids), "1")
+            draft.replace("exposure", risk.with_exposure(stations.select("station_id"), counted))
+    if arriving_vehicles is not None:
+        bicycles = arriving_vehicles.where(is_bike_vehicle()).select(_ID)
+        amendments = amendments.unionByName(bicycles, allowMissingColumns=True)
     return commit_batches(amendments, folder, amend, every)
+
+
+def _saved(draft: Draft, table: str, collisions: DataFrame) -> DataFrame:
+    return in_partitions_of(draft.read(table), collisions, "id_range")

@@ -13,6 +13,7 @@ from pedalcover.functions import times
 from pedalcover.functions.naming import named
 from pedalcover.functions.numbers import finite
 from pedalcover.operators.crashes import clean_crashes
+from pedalcover.operators.joins import in_partitions_of
 from pedalcover.operators.labels import endpoint_matches, endpoints
 from pedalcover.operators.staging import materialize
 from pedalcover.sources.store import Draft
@@ -32,7 +33,7 @@ def match_crashes_to_rides(
     rule: Proximity = Proximity(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table `matches` current: one row per ride and crash near its start or end.
+    """Keep the table `matches` current: one row per ride and crash near its start or end, by crash_day.
 
     Either side may be months late, so a stream-stream join could never drop a ride from executor
     state. Both streams are saved to the table `arrivals` instead, partitioned by day. A batch is joined
@@ -55,14 +56,14 @@ def match_crashes_to_rides(
             )
         else:
             pairs = _pairs(new_rides, new_crashes, rule)
-        draft.append("arrivals", new, partition="day_no")
-        keys = ["ride_id", "collision_id"]
+        draft.append("arrivals", new, ["day_no"])
+        keys = ["ride_id", "collision_id", "crash_day"]
         combine = {
             "crash_dt": "max(crash_dt)",
             "at_start": "bool_or(at_start)",
             "at_end": "bool_or(at_end)",
         }
-        fold_into(draft, "matches", pairs.groupBy(*keys).agg(*named(**combine)), keys, "date(crash_dt)", **combine)
+        fold_into(draft, "matches", pairs.groupBy(*keys).agg(*named(**combine)), keys, "crash_day", **combine)
 
     return commit_batches(ends.unionByName(crashes, allowMissingColumns=True), folder, match, every)
 
@@ -70,7 +71,12 @@ def match_crashes_to_rides(
 def _pairs(rides: DataFrame, crashes: DataFrame, rule: Proximity) -> DataFrame:
     sites = crashes.selectExpr("collision_id", "passed_at AS crash_dt", "latitude", "longitude")
     return endpoint_matches(rides.drop("collision_id"), sites, ["collision_id"], rule).selectExpr(
-        "ride_id", "collision_id", "crash_dt", "is_start AS at_start", "NOT is_start AS at_end"
+        "ride_id",
+        "collision_id",
+        "crash_dt",
+        "date(crash_dt) AS crash_day",
+        "is_start AS at_start",
+        "NOT is_start AS at_end",
     )
 
 
@@ -78,4 +84,4 @@ def _saved_around(draft: Draft, arrived: DataFrame, rule: Proximity) -> DataFram
     """The saved arrivals of the days within the time window's reach of any new row's day."""
     reach = rule.window_s // _DAY_S + 1
     days = arrived.selectExpr(f"explode(sequence(day_no - {reach}, day_no + {reach})) AS day_no")
-    return draft.read("arrivals", slices_of=days)
+    return in_partitions_of(draft.read("arrivals"), days, "day_no")

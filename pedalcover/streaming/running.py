@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pedalcover.functions.naming import named
 from pedalcover.operators.crashes import bike_collision_ids
-from pedalcover.operators.joins import lookup_join
+from pedalcover.operators.joins import in_partitions_of, lookup_join
 from pedalcover.operators.staging import materialize
 from pedalcover.sources.store import Draft, Store
 
@@ -52,15 +52,19 @@ def commit_batches(
 def fold_into(
     draft: Draft, table: str, changes: DataFrame, keys: Sequence[str], partition: str | None = None, **combine: str
 ) -> None:
-    """Combine changes, unique by key, with the saved rows of the same keys, and upsert them."""
+    """Combine changes, unique by key, with the saved rows of the same keys, and upsert them.
+
+    `partition` names a key by which the table is partitioned, so that only the changes' partitions are read.
+    """
     if table in draft.tables:
-        changes = materialize(changes)
-        saved = lookup_join(draft.read(table, slices_of=changes), changes, keys, how="semi")
-        changes = changes.union(saved.select(changes.columns))
-    draft.upsert(table, changes.groupBy(*keys).agg(*named(**combine)), keys, partition)
+        changes, saved = materialize(changes), draft.read(table)
+        if partition:
+            saved = in_partitions_of(saved, changes, partition)
+        changes = changes.union(lookup_join(saved, changes, keys, how="semi").select(changes.columns))
+    draft.upsert(table, changes.groupBy(*keys).agg(*named(**combine)), keys, [partition] if partition else [])
 
 
 def bike_ids_for(crashes: DataFrame, vehicles: StoredTable) -> DataFrame:
-    """The collisions with a bicycle, within the range of these crashes' IDs, which the scan can skip to."""
+    """The collisions with a bicycle among new reports. Their IDs lie close together, so the scan skips to them."""
     low, high = crashes.agg(F.min("collision_id"), F.max("collision_id")).first()
     return bike_collision_ids(vehicles().where(F.col("collision_id").between(F.lit(low), F.lit(high))))

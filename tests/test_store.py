@@ -1,10 +1,17 @@
 from __future__ import annotations
 
+import re
+from datetime import date
+from pathlib import Path
+
 import pytest
 
+from pedalcover.jobs.compaction import compact_table
+from pedalcover.operators.joins import in_partitions_of
 from pedalcover.sources.store import Store
 from tests.building import frame
 from tests.comparing import assert_same_rows
+from tests.metering import metered
 
 SCHEMA = "key int, value string"
 
@@ -68,12 +75,13 @@ def test_small_appends_are_gathered_without_losing_a_row(spark, store):
     with store.commit() as draft:
         for number in range(10):
             assert draft.append("rows", frame(spark, SCHEMA, [(number % 2, "a")])).count() == 1
-    assert len(store.latest().paths("rows")) == 3
+    assert_same_rows(store.read("rows"), 5 * [(0, "a"), (1, "a")])
+    assert len(compact_table(store, "rows").paths("rows")) == 1
     assert_same_rows(store.read("rows"), 5 * [(0, "a"), (1, "a")])
 
 
 @pytest.mark.parametrize("base_rows", [4, 400])
-def test_upserts_keep_the_latest_row_and_few_parts(spark, store, base_rows):
+def test_upserts_keep_the_latest_row_before_and_after_compaction(spark, store, base_rows):
     expected = dict.fromkeys(range(base_rows), "base")
     with store.commit() as draft:
         draft.replace("rows", frame(spark, SCHEMA, expected.items()))
@@ -81,8 +89,38 @@ def test_upserts_keep_the_latest_row_and_few_parts(spark, store, base_rows):
         changes = {number % 3: f"update {number}", 1000 + number: None}
         expected |= changes
         with store.commit() as draft:
+            draft.upsert("rows", frame(spark, SCHEMA, [(number % 3, "superseded at once")]), ["key"])
             draft.upsert("rows", frame(spark, SCHEMA, changes.items()), ["key"])
+        if number == 8:
+            assert_same_rows(compact_table(store, "rows").read("rows"), expected.items())
     latest = store.latest()
-    assert latest.number == 12
-    assert len(latest.paths("rows")) <= 5
+    assert latest.number == 13
+    assert len(latest.paths("rows")) == 5
     assert_same_rows(latest.read("rows"), expected.items())
+
+
+def test_an_upsert_supersedes_a_replacement_in_the_same_commit(spark, store):
+    with store.commit() as draft:
+        for value in "abc":
+            draft.upsert("rows", frame(spark, SCHEMA, [(1, value)]), ["key"])
+        draft.replace("rows", frame(spark, SCHEMA, [(1, "replaced")]))
+        draft.upsert("rows", frame(spark, SCHEMA, [(1, "last")]), ["key"])
+    assert store.read("rows").collect() == [(1, "last")]
+
+
+def test_spark_finds_and_prunes_the_partitions(spark, store, capsys):
+    schema = "day date, key int, value string"
+    monday, tuesday = date(2025, 6, 2), date(2025, 6, 3)
+    for rows in ([], [(monday, 1, "old"), (tuesday, 2, "old"), (None, 3, "old")], [(monday, 1, "new")], []):
+        with store.commit() as draft:
+            draft.upsert("rows", frame(spark, schema, rows), ["key"], partition_by=["day"])
+        assert store.read("rows").dtypes == [("day", "date"), ("key", "int"), ("value", "string")]
+    assert_same_rows(store.read("rows"), [(monday, 1, "new"), (tuesday, 2, "old"), (None, 3, "old")])
+    assert not any("day=" in commit.read_text() for commit in Path(store.folder, "_commits").glob("*.json"))
+
+    one_day = in_partitions_of(store.read("rows"), frame(spark, "day date", [(monday,)]), "day")
+    one_day.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*2025-06-02", capsys.readouterr().out)
+    with metered(spark) as work:
+        assert one_day.collect() == [(monday, 1, "new")]
+    assert sum(work.rows_read_by_stage) == 2

@@ -41,10 +41,15 @@ JOBS = {
         lambda study, folder, policies: counts.keep_premium_ledger(policies, folder),
     ),
     "stream_station_exposure": (
-        ["crash_amendments"],
+        ["crash_amendments", "crash_vehicles"],
         "exposure",
-        lambda study, folder, amendments: exposure.track_station_exposure(
-            amendments, study.table("crashes"), vehicles(study), study.stations, folder
+        lambda study, folder, amendments, arriving: exposure.track_station_exposure(
+            amendments,
+            study.table("crashes"),
+            study.table("crash_vehicles").where("collision_id % 2 = 0"),
+            study.stations,
+            folder,
+            arriving,
         ),
     ),
     "stream_crash_trip_matches": (
@@ -66,9 +71,10 @@ def vehicles(study):
     return partial(study.table, "crash_vehicles")
 
 
-def spoil_slices(folder, table, *but):
-    """Corrupt, on purpose, the files of a saved table's other slices, so that opening one fails."""
-    others = [path for path in Path(folder, table).glob("*/slice=*/*.parquet") if path.parent.name[6:] not in but]
+def spoil_partitions(folder, table, *but):
+    """Corrupt, on purpose, the files of a saved table's other partitions, so that opening one fails."""
+    files = Path(folder, table).glob("batch=*/*=*/*.parquet")
+    others = [path for path in files if path.parent.name.partition("=")[2] not in but]
     assert others
     for path in others:
         path.write_bytes(b"not to be opened")
@@ -106,7 +112,7 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, study, d
         committed = Store(spark, folder).latest() if stop is stop_after_commit else None
         run()
     assert Store(spark, folder).latest() == committed
-    assert_matches_sql(Store(spark, folder).read(output), name, study.data_dir)
+    assert_matches_sql(Store(spark, folder).read(output).drop("crash_day"), name, study.data_dir)
 
 
 def test_quotes_survive_a_replayed_batch(spark, study, data_root, tmp_path):
@@ -169,12 +175,11 @@ def test_a_batch_opens_only_the_days_within_its_reach(spark, tmp_path):
             query.awaitTermination()
 
     run(10, 18, 20)
-    spoil_slices(matched, "arrivals", str((datetime(2025, 6, 20) - datetime(1970, 1, 1)).days))
-    spoil_slices(matched, "matches", "2025-06-20")
-    spoil_slices(booked, "sales", "2025-06-20")
+    spoil_partitions(matched, "arrivals", str((datetime(2025, 6, 20) - datetime(1970, 1, 1)).days))
+    spoil_partitions(matched, "matches", "2025-06-20")
+    spoil_partitions(booked, "sales", "2025-06-20")
     run(20)
-    that_day = spark.sql("SELECT TIMESTAMP_NTZ '2025-06-20' AS crash_dt")
-    assert Store(spark, matched).latest().read("matches", slices_of=that_day).count() == 2
+    assert Store(spark, matched).read("matches").where("crash_day = DATE '2025-06-20'").count() == 2
     assert [row.policy_count for row in Store(spark, booked).read("ledger").collect()] == [1, 1, 1]
 
 
@@ -186,17 +191,18 @@ def test_running_streams_see_vehicles_that_are_stored_later(spark, tmp_path):
     stream, stored = partial(stream_table, spark, str(inbox)), partial(read_table, spark, str(inbox), "crash_vehicles")
     history = frame(spark, "crashes", [crash("A", collision_id=1), crash("A", collision_id=10**6)])
     stations = frame(spark, "station_id string, latitude double, longitude double", [("A", *PLACES["A"])])
+    arriving = stream("crash_vehicles")
     running = [
         counts.track_temporal_multipliers(stream("crashes"), stored, folders["multipliers"], every=often),
         matches.match_crashes_to_rides(stream("trips"), stream("crashes"), stored, folders["matches"], every=often),
         exposure.track_station_exposure(
-            stream("crash_amendments"), history, stored, stations, folders["exposure"], every=often
+            stream("crash_amendments"), history, stored(), stations, folders["exposure"], arriving, every=often
         ),
     ]
     try:
         for query in running:
             query.processAllAvailable()
-        spoil_slices(folders["exposure"], "history", "0")
+        spoil_partitions(folders["exposure"], "history", "0")
         add_file(inbox, "crash_vehicles", [(1, "Bike"), (2, "Bike")])
         add_file(inbox, "crashes", [crash("A", collision_id=2)])
         withdrawal = crash("A", collision_id=1, amendment_id=2, withdrawn=True)
@@ -212,6 +218,31 @@ def test_running_streams_see_vehicles_that_are_stored_later(spark, tmp_path):
     assert saved["exposure"] == [("A", 2, 1, 0, 0)]
 
 
+def test_amending_the_oldest_and_the_newest_collision_opens_only_their_partitions(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "out")
+    oldest, *_, newest = ids = [1 + 65536 * id_range for id_range in range(5)]
+    add_file(inbox, "crashes", [crash("A", collision_id=n) for n in ids])
+    stations = [(name, *PLACES[name]) for name in "AB"]
+    stations = frame(spark, "station_id string, latitude double, longitude double", stations)
+
+    def run(amendments, vehicles):
+        add_file(inbox, "crash_amendments", amendments)
+        add_file(inbox, "crash_vehicles", vehicles)
+        stored = (read_table(spark, str(inbox), table) for table in ("crashes", "crash_vehicles"))
+        changes, arriving = (stream_table(spark, str(inbox), t) for t in ("crash_amendments", "crash_vehicles"))
+        exposure.track_station_exposure(changes, *stored, stations, folder, arriving).awaitTermination()
+        return sorted(row[:3] for row in Store(spark, folder).read("exposure").collect())
+
+    assert run([], [(n, "Bike") for n in ids if n != newest]) == [("A", 5, 4), ("B", 0, 0)]
+    for table in ("history", "bike_ids"):
+        spoil_partitions(folder, table, "0", "4")
+    for path in (inbox / "crash_vehicles.parquet").iterdir():
+        path.write_bytes(b"not to be opened")
+    moved = [crash("B", collision_id=n, amendment_id=n) for n in (oldest, newest)]
+    assert run(moved, []) == [("A", 3, 3), ("B", 2, 1)]
+    assert run([], [(oldest, "Bike"), (newest, "E-Bike"), (newest, "Bike")]) == [("A", 3, 3), ("B", 2, 2)]
+
+
 def test_a_hub_is_quoted_by_several_tasks_when_stations_cannot_be_broadcast(spark, study, tmp_path, request, configure):
     model, inbox, folder = study.model, tmp_path / "inbox", tmp_path / "out"
     hub = model.stations.first().station_id
