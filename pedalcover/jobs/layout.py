@@ -30,6 +30,9 @@ class Output(StrEnum):
     RATE_REVISION = auto()
     STUDY_REPORTS = auto()
     CLAIM_INTAKE = auto()
+    REPAIRED_TRIPS = auto()
+    RECONCILED_SALES = auto()
+    WEEK_FACTORS = auto()
 
     def store(self, spark: SparkSession, output_dir: str) -> Store:
         return Store(spark, f"{output_dir}/{self.value}")

@@ -87,6 +87,14 @@ def save_premiums(trips: DataFrame, output_dir: str) -> Snapshot:
     return draft
 
 
+def save_week_factors(priced: DataFrame, output_dir: str) -> Snapshot:
+    """Save just the factor_decomposition of priced trips, and its four means as hour by weekday factor_matrices."""
+    with Output.WEEK_FACTORS.store(priced.sparkSession, output_dir).commit() as draft:
+        means = draft.replace("factor_decomposition", premiums.factor_decomposition(priced))
+        draft.replace("factor_matrices", premiums.factor_matrices(means))
+    return draft
+
+
 def report_portfolio(
     spark: SparkSession, output_dir: str, months: int, assumptions: Assumptions = Assumptions()
 ) -> Snapshot:
@@ -95,16 +103,17 @@ def report_portfolio(
     return save_business_case(portfolio.volumes(priced, months), output_dir, assumptions)
 
 
-def save_business_case(volumes: DataFrame, output_dir: str, assumptions: Assumptions = Assumptions()) -> Snapshot:
-    """Save the economics of these volumes, with the assumptions beside them, and the stress test."""
+def save_business_case(
+    volumes: DataFrame, output_dir: str, assumptions: Assumptions = Assumptions(), stress_test: bool = True
+) -> Snapshot:
+    """Save the economics of these volumes, with the assumptions beside them, and optionally the scenarios."""
     with Output.PORTFOLIO.store(volumes.sparkSession, output_dir).commit() as draft:
+        draft.tables.clear()
         volumes = draft.replace("volumes", volumes)
-        draft.replace_all(
-            {
-                "economics": portfolio.economics(volumes, assumptions),
-                "scenarios": portfolio.economics(volumes, assumptions, portfolio.STRESS_GRID),
-            }
-        )
+        tables = {"economics": portfolio.economics(volumes, assumptions)}
+        if stress_test:
+            tables["scenarios"] = portfolio.economics(volumes, assumptions, portfolio.STRESS_GRID)
+        draft.replace_all(tables)
         draft.figures = draft.read("economics").first().asDict()
     return draft
 

@@ -52,7 +52,8 @@ def portfolio_economics(
     spark: SparkSession, data_dir: str, assumptions: Assumptions = Assumptions()
 ) -> DataFrame:
     """Yearly written premium, claims, costs and the insurer's margin."""
-    saved = jobs.save_business_case(_volumes(Study(spark, data_dir)), scratch_folder(spark, "portfolio"), assumptions)
+    volumes = _volumes(Study(spark, data_dir))
+    saved = jobs.save_business_case(volumes, scratch_folder(spark, "portfolio"), assumptions, stress_test=False)
     return saved.read("economics").select(*portfolio.ECONOMICS_COLUMNS)
 
 
@@ -74,23 +75,24 @@ def portfolio_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean of each pricing factor and of the premium at each hour and weekday."""
-    return reports.factor_decomposition(Study(spark, data_dir).priced_trips)
+    """The mean of each pricing factor and of the premium at each hour and weekday, also saved as matrices."""
+    saved = jobs.save_week_factors(Study(spark, data_dir).priced_trips, scratch_folder(spark, "factors"))
+    return saved.read("factor_decomposition")
 
 
 def factor_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four means of the factor decomposition, each as an hour by weekday matrix."""
-    return reports.factor_matrices(factor_decomposition(spark, data_dir))
+    return reports.factor_matrices(_week_means(spark, data_dir))
 
 
 def premium_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean premium as an hour by weekday matrix."""
-    return week_matrix(factor_decomposition(spark, data_dir), "avg_premium")
+    return week_matrix(_week_means(spark, data_dir), "avg_premium")
 
 
 def daypart_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factors and premium of the early hours against the rest of the day."""
-    return reports.daypart_comparison(factor_decomposition(spark, data_dir))
+    return reports.daypart_comparison(_week_means(spark, data_dir))
 
 
 def trip_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,5 +148,9 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.walk_forward(study.trips, study.crash_facts)
 
 
+def _week_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.factor_decomposition(Study(spark, data_dir).priced_trips)
+
+
 def _volumes(study: Study) -> DataFrame:
     return portfolio.volumes(study.model.quote(study.trips))
