@@ -13,11 +13,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcover.config import MODEL_YEAR, Assumptions, BoundingBox, CrashScope, FileNames, ScoringRules, Tariff
-from pedalcover.jobs import amendments, claims, explore, full_run, ingest, preprocess, pricing, scoring
+from pedalcover.jobs import amendments, claims, explore, full_run, ingest, preprocess, pricing, repair, sales, scoring
+from pedalcover.jobs.compaction import compact_table
 from pedalcover.jobs.layout import Output
 from pedalcover.ml import ride_models
 from pedalcover.ml.classifiers import BOOSTED, LOGISTIC
 from pedalcover.ml.station_hours import train_station_hours
+from pedalcover.ml.tariff import train_tariff
 from pedalcover.operators.portfolio import months_covered
 from pedalcover.plans.catalog import QUERIES
 from pedalcover.plans.study import Study
@@ -38,11 +40,12 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--first-member-only": {"action": "store_true", "help": "ignore an archive's further members"},
     "--months": {"type": int, "help": "months that the trips cover (default: their archives)"},
     "--strict": {"action": "store_true", "help": "fail on a rider type that the model lacks"},
+    "--partner-rate": {"type": float, "default": Assumptions.partner_rate, "help": "the operator's share of premiums"},
     "--every": {"help": "keep running, with a batch so often, such as '1 minute'"},
     "--to": {"help": "write the rows to this new Parquet folder instead of printing the first ones"},
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "a name from the list below"},
     "stream": {"choices": _STREAMS},
-    "model": {"choices": (LOGISTIC, BOOSTED, "claims", "station-hours")},
+    "model": {"choices": (LOGISTIC, BOOSTED, "claims", "tariff", "station-hours")},
     "store": {"help": "a job's folder below --output, such as station_risk"},
     "table": {"help": "a table of that store"},
 }
@@ -244,6 +247,19 @@ def _claim_intake(run: Invocation) -> Snapshot:
     return claims.prefill_intake(*tables, run.args.output)
 
 
+@_command("repair", "--data", "--output", BoundingBox, ScoringRules)
+def _repair(run: Invocation) -> Snapshot:
+    """Save one record per ride, with both ends at stations that can be priced."""
+    return repair.repair_trips(run.table("trips"), run.args.output, *map(run.settings, (BoundingBox, ScoringRules)))
+
+
+@_command("reconcile", "--data", "--output", "--partner-rate")
+def _reconcile(run: Invocation) -> Snapshot:
+    """Check the covers sold against the trips and the frozen model, and state the operator's share."""
+    tables, model = map(run.table, ("ride_policies", "trips")), pricing.load_model(run.spark, run.args.output)
+    return sales.reconcile_policies(*tables, model, run.args.output, run.args.partner_rate)
+
+
 @_command("stream", "stream", "--data", "--output", "--every", *_SCOPE)
 def _stream(run: Invocation) -> None:
     """Run a streaming job into live/STREAM. Quotes need a frozen model, exposure the stations."""
@@ -258,9 +274,9 @@ def _stream(run: Invocation) -> None:
         ),
         "exposure": lambda **to: exposure.track_station_exposure(
             run.stream("crash_amendments"),
-            run.table("crashes"),
-            vehicles,
+            *run.collisions(),
             run.saved(Output.STATIONS).read("stations"),
+            arriving_vehicles=run.stream("crash_vehicles"),
             scope=run.scope,
             **to,
         ),
@@ -275,10 +291,12 @@ def _stream(run: Invocation) -> None:
 
 @_command("train", "model", "--data", "--output")
 def _train(run: Invocation) -> Snapshot:
-    """Fit a model into models/MODEL and evaluate it beside the formula or a baseline."""
+    """Fit a model into models/MODEL. All but the tariff are evaluated beside the formula or a baseline."""
     study, folder = Study(run.spark, run.data_dir), f"{run.args.output}/models/{run.args.model}"
     if run.args.model == "station-hours":
         return train_station_hours(*study.together("stations", "bike_history"), folder)
+    if run.args.model == "tariff":
+        return train_tariff(*study.together("priced_trips", "ride_outcomes"), folder)
     if run.args.model == "claims":
         inputs = study.together("priced_trips", "ride_outcomes", "weather_hours")
         return ride_models.train_claim_model(*inputs, folder)
@@ -298,6 +316,12 @@ def _show(run: Invocation) -> None:
     run.deliver(Store(run.spark, f"{run.args.output}/{run.args.store}").read(run.args.table))
 
 
+@_command("compact", "store", "table", "--output")
+def _compact(run: Invocation) -> Snapshot:
+    """Rewrite a table of many batches as one, while its job is not running."""
+    return compact_table(Store(run.spark, f"{run.args.output}/{run.args.store}"), run.args.table)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pedalcover", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")

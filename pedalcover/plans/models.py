@@ -9,6 +9,7 @@ from pedalcover.ml.classifiers import BOOSTED, LOGISTIC
 from pedalcover.ml.explanations import explain
 from pedalcover.ml.features import PROXIMITY_FEATURES
 from pedalcover.ml.station_hours import train_station_hours
+from pedalcover.ml.tariff import train_tariff
 from pedalcover.operators.staging import scratch_folder
 from pedalcover.plans.study import Study
 from pedalcover.sources.store import Snapshot
@@ -51,6 +52,12 @@ def claim_model_vs_formula(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(saved, "has_paid_claim")
 
 
+def fit_tariff_from_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station, hour, weekday, rider and bike multipliers, fitted jointly to the pilot's paid claims."""
+    inputs = Study(spark, data_dir).together("priced_trips", "ride_outcomes")
+    return train_tariff(*inputs, scratch_folder(spark, "tariff")).read("tariff")
+
+
 def _proximity_model(spark: SparkSession, data_dir: str, kind: str) -> Snapshot:
     inputs = Study(spark, data_dir).together("priced_trips", "stations", "bike_history")
     return ride_models.train_proximity_model(*inputs, scratch_folder(spark, kind), kind)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcover.jobs.claims import prefill_intake
-from pedalcover.operators import hotspots, pilot
+from pedalcover.jobs.sales import reconcile_policies
+from pedalcover.operators import accounts, hotspots, pilot
 from pedalcover.operators.staging import scratch_folder
 from pedalcover.plans.study import Study
 
@@ -71,3 +72,15 @@ def prefill_claim_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim's intake record: its ride, the ride's times, and the rider's last known position."""
     tables = map(Study(spark, data_dir).table, ("ride_claims", "ride_policies", "trips", "ride_tracks"))
     return prefill_intake(*tables, scratch_folder(spark, "intake")).read("intake")
+
+
+def reconcile_policy_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cover sold, checked against the trip log and the model's premium."""
+    study, output_dir = Study(spark, data_dir), scratch_folder(spark, "sales")
+    return reconcile_policies(study.table("ride_policies"), study.trips, study.model, output_dir).read("policies")
+
+
+def reserve_late_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reserve for claims not yet reported, so that recent months do not look cheaper than they are."""
+    study = Study(spark, data_dir)
+    return accounts.late_claim_reserves(study.table("ride_policies"), study.table("ride_claims"))

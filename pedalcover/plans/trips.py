@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalcover.jobs import explore
+from pedalcover.jobs import explore, repair
 from pedalcover.operators import multipliers, trips
 from pedalcover.operators.staging import scratch_folder
 from pedalcover.plans.study import Study
@@ -19,6 +19,23 @@ def explore_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.explore_trips(Study(spark, data_dir).trips, output_dir).read("clean_trips")
 
 
+def repair_trip_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per ride, with undocked and renumbered ends assigned to stations that the model can price."""
+    saved = repair.repair_trips(Study(spark, data_dir).trips, scratch_folder(spark, "repair"))
+    return saved.read("rides").select(
+        "ride_id",
+        "source_file",
+        "started_at",
+        "ended_at",
+        "member_casual",
+        "filing_count",
+        "start_station",
+        "start_match",
+        "end_station",
+        "end_match",
+    )
+
+
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ride's parsed times, duration and the features known when it starts."""
     # The stored types are kept here, since the times may be text or timestamps.

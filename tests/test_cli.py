@@ -33,6 +33,9 @@ def test_the_jobs_chain_through_one_output_folder(run, data_root, tmp_path):
     assert figures(run("amend", *folders))["collisions_changed"] > 0
     assert figures(run("refresh", *folders))["rules"]["radius_m"] == 300
     run("stream", "ledger", *folders)
+    assert figures(run("compact", "live/ledger", "sales", *output))["batch_id"] == 0
+    assert figures(run("repair", *folders))["start_nearest"] > 0
+    assert figures(run("reconcile", *folders, "--partner-rate", 0.25))["quarantine"] > 0
     assert "partner_share_usd" in run("show", "live/ledger", "ledger", *output)
 
     landing = land(tmp_path / "landing", landed_files(data_root / "sf0.001", "trip_archives"))
