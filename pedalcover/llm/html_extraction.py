@@ -55,12 +55,13 @@ def extract_main_text(
     The text is the article's blocks in page order, joined by a blank line, with character references
     decoded and white space reduced to single spaces. Left out are elements whose markup declares them
     to be menus, adverts, comments and the like, and texts that are constant across the host's pages.
+    Within the article, links and ids never cost a block, and a constant heading stays above varying text.
     `cohort_pages` is the mean number of trees that are aligned together; counts always cover the whole host.
 
-    Null or empty HTML gives an empty text; broken and very long HTML is read whole. A page whose address
-    is null or names no host is judged by its markup alone, as is a host's only page. Repeated rows and
-    copies of a page each get their text, and do not make it template. Ids may be null. An empty table
-    gives an empty result, and other columns are ignored.
+    Null or empty HTML gives an empty text; broken, very long and deeply nested HTML is read whole. Of equally
+    long article elements the first counts. A page whose address is null or names no host is judged by its
+    markup alone, as is a host's only page. Repeated rows and copies of a page each get their text, and do not
+    make it template. Ids may be null. An empty table gives an empty result, and other columns are ignored.
     """
     rows = pages.select(
         column(id_column).alias("page_id"),
@@ -208,7 +209,7 @@ def _aligned(cohort: pa.Table) -> pa.Table:
 
 
 def _templates(pages: DataFrame) -> DataFrame:
-    """The template blocks of each page that has any, by the rule of `Slot.varying` on the counts of whole hosts."""
+    """The template blocks of each page that has any, by the counts of whole hosts."""
     placed = "transform(recurring, b -> struct(b.node, b.text, b.in_article, slots[b.node] AS slot))"
     blocks = pages.select(*_PAGE, "is_witness", F.inline(F.expr(placed)))
     texts = blocks.where("is_witness").groupBy(*_SLOT, "text").agg(*named(showing="count(*)"))

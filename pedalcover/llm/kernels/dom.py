@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import count
+from operator import attrgetter
+from typing import Self
 
 BLOCK_TAGS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -14,7 +17,8 @@ BLOCK_TAGS = frozenset(
     "tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS | {"blockquote", "p"}
 ROOT_TAGS = frozenset(["html", "head", "body"])
 
 # A start tag ends these elements if they are open, whose end tags are optional. Any block ends a paragraph.
@@ -27,15 +31,24 @@ FURNITURE_TAGS = frozenset(
 )
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 
-# Words in a class or id that suggest furniture, and the kinds of class that only describe the page.
+# Words that name furniture, words that may name it, and words for its parts and places. A class names furniture
+# only if it is made of nothing else: share-buttons does, but share-price and comments-open do not.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sharing "
-    "sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs footer masthead nav navbar newsletter pagination "
+    "popup promo sidebar signup sponsored subscribe".split()
+)
+AMBIGUOUS_WORDS = frozenset(
+    "banner comment comments consent cookie cookies menu modal navigation notice related replies share sharing "
+    "social sponsor widget".split()
+)
+PART_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container form icons inner js left links list main page panel "
+    "post posts primary right section site slot stories top unit wrap wrapper".split()
 )
-DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 
-_MAX_DEPTH = 60
+# The label of a block that is little else than links.
+LINKS = "a"
+
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Python refuses to convert thousands of digits, so such a character reference is shortened to an equivalent.
@@ -58,36 +71,46 @@ class Node:
     def tag(self) -> str:
         return self.label.partition(".")[0]
 
-    def walk(self) -> Iterator[Node]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+    def walk(self) -> Iterator[Self]:
+        """The subtree in page order. Reversed, that has every node behind all its descendants."""
+        waiting = [self]
+        while waiting:
+            yield (node := waiting.pop())
+            waiting += reversed(node.children)
+
+    def totals(self, measure: Callable[[Self], int]) -> dict[Self, int]:
+        """For each node below and including this one, the sum of a measure over its subtree."""
+        sums = {}
+        for node in reversed(list(self.walk())):
+            sums[node] = measure(node) + sum(map(sums.get, node.children))
+        return sums
 
     def packed(self) -> list:
-        return [self.label, self.texts, [child.packed() for child in self.children]]
+        return [[node.label, node.texts, len(node.children)] for node in self.walk()]
 
     @classmethod
     def unpacked(cls, packed: list) -> Node:
-        label, texts, children = packed
-        return cls(label, texts, [cls.unpacked(child) for child in children])
+        finished = []
+        for label, texts, children in reversed(packed):
+            finished.append(cls(label, texts, [finished.pop() for _ in range(children)]))
+        return finished[0]
 
 
 @dataclass
 class _OpenElement:
     tag: str
     node: Node
-    depth: int = 0
     hidden: bool = False
     in_article: bool = False
-    in_link: bool = False
+    link: int = 0
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.stack, self.open_tags = [_OpenElement("", Node("body"))], Counter()
-        self.open_blocks = [""]
-        self.pieces, self.linked_pieces = [], []
+        self.open_blocks, self.link_numbers = [""], count(1)
+        self.pieces, self.links = [], Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -101,23 +124,24 @@ class _TreeBuilder(HTMLParser):
 
     def _open(self, tag: str, attrs: dict[str, str]) -> None:
         parent, role = self.stack[-1], attrs.get("role")
-        names = DESCRIPTIVE_CLASS.sub("", f"{attrs.get('class', '')} {attrs.get('id', '')}")
-        words = re.findall("[a-z]+", names)
         kind = role if role in ("article", "main") else "article" if attrs.get("itemprop") == "articlebody" else tag
-        suspect = tag == "form" or not FURNITURE_WORDS.isdisjoint(words)
-        if not parent.in_article:
-            suspect |= "header" in (tag, *words) and {"article", "entry", "post", "story"}.isdisjoint(words)
+        names = attrs.get("class", "").split()
+        # Within an article, ids are made from the author's own headings.
+        if tag not in PROSE_TAGS and (not parent.in_article or attrs.get("id") == "comments"):
+            names += attrs.get("id", "").split()
+        names = [words for name in names if (words := re.findall("[a-z]+", name))]
+        suspect = tag == "form" or any(_names_furniture(words, tag) for words in names)
+        suspect = suspect or not parent.in_article and _is_site_header(tag, names)
         hidden = parent.hidden or tag in FURNITURE_TAGS or role in FURNITURE_ROLES or "hidden" in attrs
         hidden = hidden or bool(_HIDDEN_STYLE.search(attrs.get("style", "")))
-        element = _OpenElement(tag, parent.node, parent.depth, hidden, parent.in_article or kind in ("article", "main"))
-        element.in_link = parent.in_link or tag == "a" and "href" in attrs
-        if tag in BLOCK_TAGS and parent.depth < _MAX_DEPTH:
-            element.node, element.depth = Node(".".join([kind, *words[:1]]), suspect=suspect), parent.depth + 1
+        element = _OpenElement(tag, parent.node, hidden, parent.in_article or kind in ("article", "main"))
+        element.link = next(self.link_numbers) if tag == "a" and "href" in attrs else parent.link
+        if tag in BLOCK_TAGS:
+            element.node = Node(f"{kind}.{names[0][0]}" if names else kind, suspect=suspect)
             parent.node.children.append(element.node)
+            self.open_blocks.append(tag)
         else:
             element.hidden |= suspect and not self.open_tags["pre"] and not self.open_tags["code"]
-        if tag in BLOCK_TAGS:
-            self.open_blocks.append(tag)
         self.stack.append(element)
         self.open_tags[tag] += 1
 
@@ -132,56 +156,83 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.stack[-1].hidden:
             self.pieces.append(data)
-            if self.stack[-1].in_link:
-                self.linked_pieces.append(data.strip())
+            if self.stack[-1].link:
+                self.links[self.stack[-1].link] += len(data.strip())
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Browsers read `<![...>` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(start, report)
 
     def end_block(self) -> None:
-        """Keep the text so far, unless it is a menu: mostly links, and either several or outside prose."""
-        text = " ".join("".join(self.pieces).split())
-        mostly_links = 2 * sum(map(len, self.linked_pieces)) > len(text)
-        if text and not (mostly_links and (len(self.linked_pieces) > 2 or self.open_blocks[-1] not in PROSE_TAGS)):
-            self.stack[-1].node.children.append(Node("text", [text]))
-        self.pieces, self.linked_pieces = [], []
+        """Keep the text so far. It is labelled as links if it mostly is, and they are several or outside prose."""
+        if text := " ".join("".join(self.pieces).split()):
+            is_sentence = self.open_tags["h1"] or self.pieces[-1].strip() in (".", "!", "?")
+            is_listing = not is_sentence and (len(self.links) > 2 or self.open_blocks[-1] not in PROSE_TAGS)
+            label = LINKS if is_listing and 2 * self.links.total() > len(text) else "text"
+            self.stack[-1].node.children.append(Node(label, [text]))
+        self.pieces.clear()
+        self.links.clear()
 
 
 def parse(html: str) -> Node:
-    """Read any text as HTML. Elements nested deeper than a limit lose their structure but not their text."""
+    """Read any text as HTML, however deeply it is nested."""
     builder = _TreeBuilder()
     builder.feed(_ENDLESS_REFERENCE.sub(lambda number: f"&#0{number[1].lstrip('0')[:9]}", html))
     builder.close()
     builder.end_block()
-    return _tidied(builder.stack[0].node, 0)
-
-
-def _plain_chars(node: Node) -> int:
-    return sum(map(len, node.texts)) + sum(_plain_chars(child) for child in node.children if not child.suspect)
-
-
-def _wraps_the_page(suspect: Node, chars_outside: int) -> bool:
-    """Whether an element named like furniture holds the article, as a page-wide form does."""
-    tags = {node.tag for node in suspect.walk()}
-    is_titled = "h1" in tags and "p" in tags
-    holds_article = is_titled or "main" in tags or "article" in tags and not chars_outside
-    return holds_article and any(_plain_chars(node) > chars_outside for node in suspect.walk() if node.suspect)
-
-
-def _tidied(node: Node, chars_outside: int) -> Node:
-    """Drop furniture and empty elements, and fold each run of like blocks into one node."""
-    if node.suspect or node.label == "body":
-        chars_outside += _plain_chars(node)
-    children = []
-    for child in node.children:
-        if child.suspect and not _wraps_the_page(child, chars_outside):
-            continue
-        child = _tidied(child, chars_outside)
-        if child.texts and children and children[-1].texts and children[-1].label == child.label:
-            children[-1].texts += child.texts
-        elif child.texts or child.children:
-            children.append(child)
-    if [child.label for child in children] == ["text"] and node.label != "body":
-        return Node(node.label, children[0].texts)
-    return Node(node.label, node.texts, children)
+    page = builder.stack[0].node
+    _drop_furniture(page)
+    _fold_runs(page)
+    return page
+
+
+def _names_furniture(words: list[str], tag: str) -> bool:
+    """On a phrase, heading or table cell, one ambiguous word is more likely what the text is about."""
+    telling = set(words) - PART_WORDS
+    is_container = tag in BLOCK_TAGS and tag not in HEADING_TAGS and tag not in ("td", "th")
+    known = FURNITURE_WORDS | AMBIGUOUS_WORDS if is_container or len(words) > 1 else FURNITURE_WORDS
+    return bool(telling) and telling <= known
+
+
+def _is_site_header(tag: str, names: list[list[str]]) -> bool:
+    is_header = tag == "header" or tag in BLOCK_TAGS and any(set(words) - PART_WORDS == {"header"} for words in names)
+    return is_header and all({"article", "entry", "post", "story"}.isdisjoint(words) for words in names)
+
+
+def _drop_furniture(page: Node) -> None:
+    """Remove the elements named like furniture, unless one holds the article, as a page-wide form does."""
+    plain_chars, most_chars, tags = {}, {}, {}
+    for node in reversed(list(page.walk())):
+        plain_chars[node], most_chars[node], tags[node] = sum(map(len, node.texts)), 0, {node.tag}
+        for child in node.children:
+            plain_chars[node] += 0 if child.suspect else plain_chars[child]
+            most_chars[node] = max(most_chars[node], most_chars[child])
+            tags[node] |= tags[child]
+        if node.suspect:
+            most_chars[node] = max(most_chars[node], plain_chars[node])
+
+    def holds_article(suspect: Node, outside: int) -> bool:
+        found = tags[suspect]
+        is_likely = {"h1", "p"} <= found or "main" in found or "article" in found and not outside
+        return is_likely and most_chars[suspect] > outside
+
+    chars_outside = {page: plain_chars[page]}
+    for node in filter(attrgetter("children"), page.walk()):
+        outside = chars_outside[node] + node.suspect * plain_chars[node]
+        node.children = [child for child in node.children if not child.suspect or holds_article(child, outside)]
+        chars_outside |= dict.fromkeys(node.children, outside)
+
+
+def _fold_runs(page: Node) -> None:
+    """Remove empty elements, and fold each run of like blocks into one node."""
+    for node in reversed([node for node in page.walk() if node.children]):
+        children = []
+        for child in node.children:
+            if child.texts and children and children[-1].texts and children[-1].label == child.label:
+                children[-1].texts += child.texts
+            elif child.texts or child.children:
+                children.append(child)
+        node.children = children
+        if len(children) == 1 and children[0].label in ("text", LINKS) and node is not page:
+            node.label = LINKS if children[0].label == LINKS else node.label
+            node.texts, node.children = children[0].texts, []

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
 from operator import itemgetter
 
 import numpy as np
 import xxhash
 
-from pedalcover.llm.kernels.dom import Node
+from pedalcover.llm.kernels.dom import HEADING_TAGS, LINKS, Node
 
 # A text is template if its slot shows it on this share of the pages that have the slot, and on enough pages.
 # Inside an element that declares itself the article it takes more, since two articles may share a line.
@@ -34,63 +33,113 @@ _PAIRS_FOR_ARRAYS = 400
 # Pairs of children as a linked list: the pairs before, the slot's child, the node's child, the pairs within.
 Pairs = tuple["Pairs", int, int, "Pairs"] | None
 
+# A step of the matching yields each pair of subtrees that it needs, and is sent their mapping's size and pairs.
+Step = Generator[tuple[Node, Node], tuple[int, Pairs], tuple[int, Pairs]]
+
 
 @dataclass(eq=False)
-class Slot:
-    """A node of the wrapper: how many pages have it, and on how many of them it shows each text."""
+class Slot(Node):
+    """A node of the wrapper: how many trees have it, and in how many of them it shows each text."""
 
-    label: str
-    pages: int = 0
     texts: Counter = field(default_factory=Counter)
-    children: list[Slot] = field(default_factory=list)
-
-    def walk(self) -> Iterator[Slot]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
-
-    @cached_property
-    def rotates(self) -> bool:
-        recurring = sum(pages for pages in self.texts.values() if pages > 1)
-        return self.pages >= MIN_PAGES_OF_ROTATION and 2 * recurring > self.texts.total()
-
-    def varying(self, texts: list[str], in_article: bool) -> list[str]:
-        """Those of a page's texts in this slot that are not template. Ask once all pages are aligned."""
-        if in_article:
-            constant = max(CONSTANT_SHARE * self.pages, MIN_PAGES_IN_ARTICLE)
+    trees: int = 0
+
+
+def tree_matching(slot: Node, node: Node) -> tuple[int, Pairs]:
+    """The largest mapping that keeps labels, ancestors and order. Nodes that share a text count twice.
+
+    Subtrees that differ only in texts which the other tree lacks are of one kind, and each pair of kinds is
+    matched once. Steps wait on a stack of their own, so trees may be of any depth.
+    """
+    kinds, shared = _Kinds(), _texts_of(slot) & _texts_of(node)
+    pair = kinds.of(slot, shared), kinds.of(node, shared)
+    known, waiting, found = {}, [(pair, _matched(*pair, kinds))], None
+    while waiting:
+        try:
+            pair = waiting[-1][1].send(found)
+        except StopIteration as finished:
+            found = known[waiting.pop()[0]] = finished.value
         else:
-            constant = MIN_PAGES if self.rotates else max(CONSTANT_SHARE * self.pages, MIN_PAGES)
-        return [text for text in texts if self.texts[text] < constant]
+            if (found := known.get(pair)) is None:
+                waiting.append((pair, _matched(*pair, kinds)))
+    return found
+
+
+class _Kinds:
+    """One node for each distinct subtree, and in `shapes` the one that it becomes without any text."""
+
+    def __init__(self) -> None:
+        self._nodes: dict[tuple, Node] = {}
+        self.shapes: dict[Node, Node] = {}
+
+    def of(self, root: Node, texts: set[str]) -> Node:
+        """A tree with only the given texts."""
+        kinds = {}
+        for node in reversed(list(root.walk())):
+            children = [kinds[child] for child in node.children]
+            kinds[node] = kind = self._node(node.label, sorted(texts.intersection(node.texts)), children)
+            shape = self._node(node.label, [], [self.shapes[child] for child in children])
+            self.shapes[kind] = self.shapes[shape] = shape
+        return kinds[root]
+
+    def _node(self, label: str, texts: list[str], children: list[Node]) -> Node:
+        return self._nodes.setdefault((label, *texts, *children), Node(label, texts, children))
 
 
-def tree_matching(slot: Slot, node: Node) -> tuple[int, Pairs]:
-    """The largest mapping that keeps labels, ancestors and order. Nodes that share a text count twice."""
+def _matched(slot: Node, node: Node, kinds: _Kinds) -> Step:
     if slot.label != node.label:
         return 0, None
-    is_wide = len(slot.children) * len(node.children) >= _PAIRS_FOR_ARRAYS
-    size, pairs = (_matched_by_arrays if is_wide else _matched_by_loop)(slot.children, node.children)
-    return size + 1 + any(text in slot.texts for text in node.texts), pairs
+    if len(slot.children) * len(node.children) < _PAIRS_FOR_ARRAYS:
+        size, pairs = yield from _matched_by_loop(slot.children, node.children)
+    else:
+        size, pairs = yield from _matched_by_arrays(slot.children, node.children, kinds)
+    return size + 1 + (not set(node.texts).isdisjoint(slot.texts)), pairs
 
 
-def _matched_by_loop(slots: list[Slot], nodes: list[Node]) -> tuple[int, Pairs]:
+def _matched_by_loop(slots: list[Node], nodes: list[Node]) -> Step:
     best = [(0, None)] * (len(nodes) + 1)
     for i, slot in enumerate(slots):
         diagonal = best[0]
         for j, node in enumerate(nodes):
-            size, within = tree_matching(slot, node)
+            size, within = (yield slot, node) if slot.label == node.label else (0, None)
             paired = (diagonal[0] + size, (diagonal[1], i, j, within)) if size else diagonal
             diagonal, best[j + 1] = best[j + 1], max(best[j + 1], best[j], paired, key=itemgetter(0))
     return best[-1]
 
 
-def _matched_by_arrays(slots: list[Slot], nodes: list[Node]) -> tuple[int, Pairs]:
-    """Fill the table a row at a time. Two bits a cell, whether it needs its slot and its node, give the way back."""
+def _matched_by_arrays(slots: list[Node], nodes: list[Node], kinds: _Kinds) -> Step:
+    """Fill the table a row at a time. Two bits a cell, whether it needs its slot and its node, give the way back.
+
+    Where a slot and a node share no text, only their shapes matter.
+    """
+    distinct, kind_of = _numbered(nodes)
+    shapes, shape_of = _numbered([kinds.shapes[kind] for kind in distinct])
+    showing, by_shape = defaultdict(set), {}
+    for number, kind in enumerate(distinct):
+        for text in _texts_of(kind):
+            showing[text].add(number)
+
     best, needs = np.zeros(len(nodes) + 1, np.int32), []
-    for sizes in _mapping_sizes(slots, nodes):
+    for slot in slots:
+        if (shape := kinds.shapes[slot]) not in by_shape:
+            by_shape[shape] = np.zeros(len(shapes), np.int32)
+            for number, other in enumerate(shapes):
+                by_shape[shape][number], _ = yield shape, other
+        sizes = by_shape[shape][shape_of]
+        for number in {number for text in _texts_of(slot) for number in showing.get(text, ())}:
+            sizes[number], _ = yield slot, distinct[number]
         above = best[1:].copy()
-        best[1:] = np.maximum.accumulate(np.maximum(above, best[:-1] + sizes))
+        best[1:] = np.maximum.accumulate(np.maximum(above, best[:-1] + sizes[kind_of]))
         needs.append(np.packbits([best[1:] > above, best[1:] > best[:-1]], axis=1, bitorder="little"))
-    partners, i, j = [], len(slots) - 1, len(nodes) - 1
+
+    pairs = None
+    for i, j in reversed(_way_back(needs, len(nodes))):
+        pairs = pairs, i, j, (yield slots[i], nodes[j])[1]
+    return int(best[-1]), pairs
+
+
+def _way_back(needs: list[np.ndarray], width: int) -> list[tuple[int, int]]:
+    partners, i, j = [], len(needs) - 1, width - 1
     while i >= 0 and j >= 0:
         needs_slot, needs_node = needs[i][:, j // 8] >> j % 8 & 1
         if not needs_slot:
@@ -100,65 +149,18 @@ def _matched_by_arrays(slots: list[Slot], nodes: list[Node]) -> tuple[int, Pairs
         else:
             partners.append((i, j))
             i, j = i - 1, j - 1
-    pairs = None
-    for i, j in reversed(partners):
-        pairs = pairs, i, j, tree_matching(slots[i], nodes[j])[1]
-    return int(best[-1]), pairs
-
-
-def _mapping_sizes(slots: list[Slot], nodes: list[Node]) -> Iterator[np.ndarray]:
-    """For each slot, the size of its mapping with every node.
-
-    Nodes that differ only in texts that no slot shows are of one kind, which is matched once. Where a slot
-    and a kind share no text only their shapes matter, and each pair of shapes is matched once.
-    """
-    known = {text for slot in slots for inner in slot.walk() for text in inner.texts}
-    kinds, kind_of = _distinct(nodes, known)
-    shapes, shape_of = _distinct(kinds, set())
-    showing, by_shape = defaultdict(set), {}
-    for number, kind in enumerate(kinds):
-        for text in (text for node in kind.walk() for text in node.texts):
-            showing[text].add(number)
-    for slot in slots:
-        shape = _reduced(slot, set())
-        if shape not in by_shape:
-            by_shape[shape] = np.array([tree_matching(slot, bare)[0] for bare in shapes], np.int32)
-        sizes = by_shape[shape][shape_of]
-        for number in {number for inner in slot.walk() for text in inner.texts for number in showing.get(text, ())}:
-            sizes[number] = tree_matching(slot, kinds[number])[0]
-        yield sizes[kind_of]
+    return partners
 
 
-def _distinct(nodes: list[Node], texts: set) -> tuple[list[Node], np.ndarray]:
-    """The distinct trees once all other texts are left out, and each node's place among them."""
+def _numbered(nodes: list[Node]) -> tuple[list[Node], np.ndarray]:
+    """The distinct nodes, and each node's place among them."""
     numbers = {}
-    places = [numbers.setdefault(_reduced(node, texts), len(numbers)) for node in nodes]
-    return [Node.unpacked(packed) for packed in numbers], np.array(places)
-
-
-def _reduced(root: Node | Slot, texts: set) -> tuple:
-    """A tree with only the given texts, packed so that it can be a key."""
-    kept = tuple(text for text in root.texts if text in texts)
-    return root.label, kept, tuple(_reduced(child, texts) for child in root.children)
-
+    places = [numbers.setdefault(node, len(numbers)) for node in nodes]
+    return list(numbers), np.array(places)
 
-def main_blocks(pages: Sequence[Node]) -> list[list[str]]:
-    """Align all pages into one wrapper, and give each page's texts that lie in varying slots of its article."""
-    wrapper, slots, seen, witnesses = Slot("body"), {}, [], set()
-    articles = [declared_article(page) for page in pages]
-    for page, article in sorted(zip(pages, articles), key=lambda pair: text_hash(dumped(pair[0]))):
-        texts, most_shared = own_texts(page, article)
-        if all(sum(map(len, texts & earlier)) <= most_shared for earlier in seen):
-            witnesses.add(page)
-        seen.append(texts)
-    for page in pages:
-        _absorb(wrapper, page, tree_matching(wrapper, page)[1], slots, page in witnesses)
 
-    def varying(page: Node, article: Node | None) -> dict[Node, list[str]]:
-        declared = set(article.walk()) if article else set()
-        return {node: slots[node].varying(node.texts, node in declared) for node in page.walk()}
-
-    return [content(page, article, varying(page, article)) for page, article in zip(pages, articles)]
+def _texts_of(root: Node) -> set[str]:
+    return {text for node in root.walk() for text in node.texts}
 
 
 def dumped(tree: Node) -> str:
@@ -172,37 +174,38 @@ def text_hash(text: str) -> int:
 
 def own_texts(page: Node, article: Node | None) -> tuple[set[str], float]:
     """The texts that tell a page from others, and how many of their characters it may share without being a copy."""
-    texts = {text for node in (article or page).walk() for text in node.texts}
+    texts = {text for node in (article or page).walk() if node.label != LINKS for text in node.texts}
     return texts, (COPY_SHARE_OF_ARTICLE if article else COPY_SHARE) * sum(map(len, texts))
 
 
 def align(trees: Sequence[Node]) -> tuple[Node, list[list[int]]]:
     """The wrapper of some trees, as a tree that can be aligned in turn, and the number of each node's slot in it.
 
-    Nodes and slots are numbered in the order of a walk.
+    Nodes and slots are numbered in the order of a walk. The wrapper keeps only the texts that half of a slot's
+    trees show, as landmarks for that next alignment. So it has at most twice as many as such a tree does.
     """
-
-    def as_tree(slot: Slot) -> Node:
-        return Node(slot.label, sorted(slot.texts), [as_tree(child) for child in slot.children])
-
     wrapper, slots = Slot("body"), {}
     for tree in trees:
-        _absorb(wrapper, tree, tree_matching(wrapper, tree)[1], slots, True)
+        waiting = [(wrapper, tree, tree_matching(wrapper, tree)[1])]
+        while waiting:
+            slot, node, pairs = waiting.pop()
+            slots[node] = slot
+            waiting += _absorb(slot, node, pairs)
     numbers = {slot: number for number, slot in enumerate(wrapper.walk())}
-    return as_tree(wrapper), [[numbers[slots[node]] for node in tree.walk()] for tree in trees]
+    landmarks = {slot: sorted(text for text, n in slot.texts.items() if 2 * n >= slot.trees) for slot in numbers}
+    merged = Node.unpacked([[slot.label, landmarks[slot], len(slot.children)] for slot in numbers])
+    return merged, [[numbers[slots[node]] for node in tree.walk()] for tree in trees]
 
 
-def _absorb(slot: Slot, node: Node, pairs: Pairs, slots: dict[Node, Slot], is_witness: bool) -> None:
-    """Give every node of a page its slot, adding slots for those that matched none."""
-    slots[node] = slot
-    if is_witness:
-        slot.pages += 1
-        slot.texts.update(set(node.texts))
+def _absorb(slot: Slot, node: Node, pairs: Pairs) -> list[tuple[Slot, Node, Pairs]]:
+    """Count a node in its slot, and give each of its children one, adding slots for those that matched none."""
+    slot.trees += 1
+    slot.texts.update(set(node.texts))
     partners = {}
     while pairs:
         pairs, i, j, within = pairs
         partners[j] = i, within
-    merged, taken = [], 0
+    merged, placed, taken = [], [], 0
     for j, child in enumerate(node.children):
         i, within = partners.get(j, (None, None))
         if i is None:
@@ -210,12 +213,13 @@ def _absorb(slot: Slot, node: Node, pairs: Pairs, slots: dict[Node, Slot], is_wi
         else:
             merged += slot.children[taken : i + 1]
             taken = i + 1
-        _absorb(merged[-1], child, within, slots, is_witness)
+        placed.append((merged[-1], child, within))
     slot.children = merged + slot.children[taken:]
+    return placed
 
 
-def _chars(root: Node) -> int:
-    return sum(len(text) for node in root.walk() for text in node.texts)
+def _prose_chars(node: Node, texts: list[str]) -> int:
+    return 0 if node.label == LINKS else sum(map(len, texts))
 
 
 def _has_title(root: Node) -> bool:
@@ -223,32 +227,49 @@ def _has_title(root: Node) -> bool:
 
 
 def declared_article(page: Node) -> Node | None:
-    """The largest article element, unless it looks like a teaser beside the real text."""
-    article = max((node for node in page.walk() if node.tag == "article"), key=_chars, default=None)
-    return article if article and (_has_title(article) or _chars(article) >= SUGGESTED_SHARE * _chars(page)) else None
+    """The first of the largest article elements, unless it looks like a teaser beside the real text."""
+    chars = page.totals(lambda node: _prose_chars(node, node.texts))
+    article = max((node for node in reversed(chars) if node.tag == "article"), key=chars.get, default=None)
+    return article if article and (_has_title(article) or chars[article] >= SUGGESTED_SHARE * chars[page]) else None
 
 
 def content(page: Node, article: Node | None, varying: dict[Node, list[str]]) -> list[str]:
-    """The title and blocks of the article, given every node's texts that are not template, in page order."""
+    """The title and blocks of the article, given every node's texts that are not template, in page order.
+
+    A constant heading stays if it introduces varying text. Where no element declares the article, links
+    before its title or behind its last text are menus.
+    """
     region = article or _dominant_element(page, varying)
-    inside, needs_title = set(region.walk()), not _has_title(region)
-    wanted = (node for node in varying if node in inside or needs_title and node.tag == "h1")
-    return [text for node in wanted for text in varying[node]]
+    blocks = [node for node in region.walk() if node.texts]
+    if not article:
+        written = [place for place, node in enumerate(blocks) if _prose_chars(node, varying[node])]
+        title = next((place for place in written if blocks[place].tag == "h1"), 0)
+        span = range(written[0], written[-1] + 1) if written else ()
+        blocks = [blocks[place] for place in span if place > title or blocks[place].label != LINKS]
+    kept, introduces = {}, False
+    for node in reversed(blocks):
+        kept[node] = node.texts if introduces and node.tag in HEADING_TAGS - {"h1"} else varying[node]
+        introduces = bool(kept[node]) and node.tag not in HEADING_TAGS
+    if not _has_title(region):
+        kept |= {node: texts for node, texts in varying.items() if node.tag == "h1"}
+    return [text for node in varying for text in kept.get(node, ())]
 
 
 def _dominant_element(root: Node, varying: dict[Node, list[str]]) -> Node:
     """Descend to the child with the title and its story, or with most varying text, while no prose is beside it."""
-    texts = {child: [(node.tag, text) for node in child.walk() for text in varying[node]] for child in root.children}
-    sizes = {child: sum(len(text) for _, text in found) for child, found in texts.items() if found}
+    sizes = root.totals(lambda node: _prose_chars(node, varying[node]))
+    blocks = root.totals(lambda node: len(varying[node]) * (node.label != LINKS))
+    titles = root.totals(lambda node: len(varying[node]) * (node.tag == "h1"))
 
     def is_suggested(child: Node) -> bool:
-        has_story = len(texts[child]) > 2 and any(tag == "h1" for tag, _ in texts[child])
-        return child.tag == "main" or has_story and sizes[child] >= SUGGESTED_SHARE * sum(sizes.values())
-
-    best = max(sizes, key=lambda child: (is_suggested(child), sizes[child]), default=None)
-    if best is None or best.texts:
-        return root
-    beside = {child.tag for child in sizes if child is not best}
-    continues = best.tag != "main" and (beside & {"p", "h2", "h3"} or best.tag == "section" and "section" in beside)
-    dominates = is_suggested(best) or sizes[best] >= DOMINANT_SHARE * sum(sizes.values())
-    return _dominant_element(best, varying) if dominates and not continues else root
+        has_story = blocks[child] > 2 and titles[child] > 0
+        return child.tag == "main" or has_story and sizes[child] >= SUGGESTED_SHARE * sizes[root]
+
+    while children := [child for child in root.children if sizes[child]]:
+        best = max(children, key=lambda child: (is_suggested(child), sizes[child]))
+        beside = {child.tag for child in children if child is not best}
+        continues = best.tag != "main" and beside & ({"p", "h2", "h3"} | {best.tag} & {"section"})
+        if best.texts or continues or not (is_suggested(best) or sizes[best] >= DOMINANT_SHARE * sizes[root]):
+            break
+        root = best
+    return root

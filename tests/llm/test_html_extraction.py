@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
+from html import unescape
 from itertools import product
 
 import pytest
@@ -12,18 +14,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pedalcover.llm.html_extraction import extract_main_text
-from pedalcover.llm.kernels.dom import Node, parse
-from pedalcover.llm.kernels.wrapper import Slot, main_blocks, tree_matching
+from pedalcover.llm.kernels.dom import Node
+from pedalcover.llm.kernels.wrapper import Slot, align, tree_matching
+from tests.building import table_rows
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, prose
+from tests.llm.plain_induction import extracted
 
 SCHEMA = "page_id bigint, url string, html string"
 
 
-def extracted(*pages):
-    return main_blocks([parse(page) for page in pages])
-
-
 def assert_extracts(spark, hosts, **settings):
     """`hosts` maps each name to its pages, as pairs of the HTML and the blocks that it should give."""
     cases = [(n, f"//{host}.test/{n}", *page) for host, pages in hosts.items() for n, page in enumerate(pages)]
@@ -71,6 +71,77 @@ def test_a_lone_page_is_judged_by_its_markup(html, blocks):
     assert extracted(html) == [blocks]
 
 
+def test_names_and_links_cost_an_article_none_of_its_text(spark):
+    bodies = {
+        '<h2 id="market-share">Market share</h2>': ["Market share"],
+        '<section id="social-impact"><h2 id="comments">Comments</h2><p>Good.</p></section>': ["Comments", "Good."],
+        '<p>It closed at <span class="share-price">41 dollars</span> today.': ["It closed at 41 dollars today."],
+        '<p>A <span class="share">third</span> is ours.': ["A third is ours."],
+        '<ul><li><a href="/map">The map</a><li>Plain</ul>': ["The map", "Plain"],
+        '<table><tr><td><a href="/elm">Elm Street</a><td class="comments">Steep</table>': ["Elm Street", "Steep"],
+        "<p>See <a href=a>routes</a>, <a href=b>prices</a> and <a href=c>docks</a>.": ["See routes, prices and docks."],
+        '<div class="share-buttons">Share this</div><div id="comments"><p>First!</p></div>': [],
+    }
+    pages = [
+        (f"<{tag}><h1>Title</h1><p>Before.</p>{body}<p>After.</p></{tag}>", ["Title", "Before.", *blocks, "After."])
+        for body, blocks in bodies.items()
+        for tag in ("article", "main", "div")
+    ]
+    pages += [(f"<article><h1>Title</h1>{body}</article>", ["Title", *blocks]) for body, blocks in bodies.items()]
+    pages += [
+        ('<h1>Title</h1><article class="post comments-open"><p>The story.</p></article>', ["Title", "The story."]),
+        ('<article><h1><a href="/x">Why <em>bikes</em> win</a></h1><p>They do.', ["Why bikes win", "They do."]),
+        ("<article><p>one tale</p></article><article><p>its twin</p></article>", ["one tale"]),
+    ]
+    assert_extracts(spark, {f"host{number}": [page] for number, page in enumerate(pages)})
+
+
+def test_depth_changes_no_text(spark):
+    chance = random.Random(24)
+    articles, hosts = [article_of(chance) for _ in range(3)], {}
+    for depth in (10, 59, 5000):
+        form = "<form><article><h1>Title</h1><p>The story.</p></article></form>"
+        hosts[f"form{depth}"] = [("<div>" * depth + form, ["Title", "The story."])]
+        hosts[f"unmarked{depth}"] = [("<div>" * depth + unmarked_page(blocks), blocks) for blocks in articles]
+    assert_extracts(spark, hosts)
+
+
+def test_trees_that_are_both_deep_and_wide_are_aligned():
+    chance = random.Random(25)
+    articles = [[prose(chance, 3) for _ in range(100 * 24)] for _ in range(2)]
+    level = "<div>" + "<h2>{}</h2><p>{}</p>" * 12
+    assert extracted(*((level * 100).format(*blocks) + "<p>Follow us!" for blocks in articles)) == articles
+
+
+def test_a_constant_heading_stays_above_varying_text():
+    chance = random.Random(26)
+    recipes = [[prose(chance, 4), "Ingredients", prose(chance, 20), "Method", prose(chance, 40)] for _ in range(8)]
+    layout = "<article><h1>{}</h1><h2>{}</h2><p>{}</p><h2>{}</h2><p>{}</p><h2>About us</h2><p>We cook.</p></article>"
+    assert extracted(*(layout.format(*blocks) for blocks in recipes)) == recipes
+
+
+def test_a_wrapper_passes_on_its_constant_texts_but_not_all_that_recur():
+    trees = [Node("body", [], [Node("div", ["All rights reserved.", f"advert {n // 2}"])]) for n in range(400)]
+    assert align(trees)[0].packed() == [["body", [], 1], ["div", ["All rights reserved."], 0]]
+
+
+def test_induction_finds_the_sample_articles_when_no_markup_hints_at_them(spark, data_root):
+    pages, articles = [], {}
+    for page in table_rows(data_root / "sf0.1", "pages"):
+        markup = re.search("<article>(.*)</article>", page["html"], re.DOTALL).group(1)
+        blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", markup))
+        articles[page["page_id"]] = "\n\n".join(filter(None, blocks))
+        bare = re.sub(r"<(/?)(nav|footer|div)\b[^>]*>", r"<\1div>", re.sub(r"</?(article|a)\b[^>]*>", "", page["html"]))
+        pages.append((page["page_id"], "//one-layout.test", re.sub("&copy; .*? ", "", bare)))
+
+    def share_exact(rows):
+        return sum(row.text == articles[row.page_id] for row in extract_main_text(rows).collect()) / len(pages)
+
+    on_one_host = documents(spark, pages, SCHEMA)
+    assert share_exact(on_one_host) > 0.98
+    assert share_exact(on_one_host.withColumn("url", F.lit(None))) < 0.02
+
+
 def test_what_is_constant_across_pages_is_template():
     chance = random.Random(11)
     articles = [article_of(chance) for _ in range(8)]
