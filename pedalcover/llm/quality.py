@@ -27,7 +27,8 @@ from pedalcover.llm.training import LABELS, labelled_sample, logistic
 _BLOCK_BYTES = 1024
 _LEVEL = 3
 _FRAME_BYTES = 9
-_SMALLEST_DICTIONARY = 256
+_SMALLEST_DICTIONARY = 512
+_FEWEST_SAMPLES = 64
 _FOLDS = 4
 _RIDGE = 0.01
 _NEWTON_STEPS = 100
@@ -40,15 +41,9 @@ class Dictionaries:
 
     @classmethod
     def of(cls, bad: Sequence[bytes], good: Sequence[bytes], most_bytes: int) -> Dictionaries:
-        """Two dictionaries of one size. Blocks too few to train on serve as dictionaries themselves."""
-        size = min(most_bytes, sum(map(len, bad)) // 2, sum(map(len, good)) // 2)
-        if size >= _SMALLEST_DICTIONARY:
-            try:
-                trained = [zstandard.train_dictionary(size, blocks, k=200, d=6, level=_LEVEL) for blocks in (bad, good)]
-                return cls(*(dictionary.as_bytes() for dictionary in trained))
-            except zstandard.ZstdError:
-                pass
-        return cls(*(b"".join(blocks)[: min(2 * size, most_bytes)] for blocks in (bad, good)))
+        """Two dictionaries of one size. A label without any text has nothing to put in its own."""
+        size = max(min(most_bytes, sum(map(len, bad)) // 2, sum(map(len, good)) // 2), _SMALLEST_DICTIONARY)
+        return cls(*(_trained(blocks, size) if blocks else b"" for blocks in (bad, good)))
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """For each text, its margin and the logarithm of its plain compression ratio; both 0 if it is empty."""
@@ -104,8 +99,9 @@ def fit_quality(
     The sample is bounded: `rows_per_label` documents of each label are used, and `blocks_per_label`
     blocks of 1,024 characters from them are collected to build the dictionaries.
 
-    Null labels and ids are ignored and repeated rows count once. Without examples of both labels,
-    an empty table included, every text gets the smoothed share of good ones.
+    Null labels and ids, and documents labelled both ways, are ignored. Repeated rows count once, and very
+    long texts take part whole. Without examples of both labels, an empty table included, every text gets
+    the smoothed share of good ones.
     """
     sample = labelled_sample(docs, labels, label_column, rows_per_label, id_column, text_column)
     sample = sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
@@ -121,6 +117,12 @@ def fit_quality(
     return QualityModel(dictionaries(None), *_calibration(table[:, 0], table[:, 1], table[:, 2:]))
 
 
+def _trained(blocks: Sequence[bytes], size: int) -> bytes:
+    """The trainer needs a certain number of samples. Repeating all blocks alike favours none of them."""
+    samples = list(blocks) * math.ceil(_FEWEST_SAMPLES / len(blocks))
+    return zstandard.train_dictionary(size, samples, k=200, d=6, level=_LEVEL).as_bytes()
+
+
 def _sampled_blocks(sample: DataFrame, limit: int) -> list[Row]:
     pattern = F.lit(rf"(?s).{{1,{_BLOCK_BYTES}}}+")
     blocks = sample.select("fold", F.explode(F.regexp_extract_all("text", pattern, 0)).alias("block"))

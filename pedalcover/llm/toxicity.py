@@ -4,6 +4,9 @@ The model is a sparse logistic regression on words and word stems. Abuse often n
 fit learns that the name is toxic. Here every labelled sentence that names one is also read with another
 group in its place, and the squared change of the logit is added to the loss. That moves the weight from
 who is spoken of to what is said. Weights are never negative, so no amount of harmless text hides abuse.
+
+The vocabulary has no cap; the L1 penalty alone decides which terms get a weight. Executors keep all terms'
+counts and sum the gradient of each. Those whose gradient exceeds their penalty join the fit, until none does.
 """
 
 from __future__ import annotations
@@ -20,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcover.functions.naming import named
-from pedalcover.llm.kernels.words import LOWER_ALPHANUMERIC, Words, text_slabs
+from pedalcover.llm.kernels.words import LOWER_ALPHANUMERIC, Words, laid_out, text_slabs
 from pedalcover.llm.rows import text_or_empty
 from pedalcover.llm.training import labelled_sample, logistic
+from pedalcover.operators.staging import stage_table
 
 # Words that name groups of people. Those of one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -40,10 +44,12 @@ IDENTITY_TERMS = (
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 _TYPOGRAPHIC_MARKS = "«»‹›“”„‘’‚–—…¡¿·\xa0"
 _SLAB_BYTES = 2 << 20
-_FEATURES_SCHEMA = "terms array<bigint>, values array<double>"
 _STEPS = 400
 _RIDGE = 0.1
 
+# Gradients are summed in whole multiples of this, so that the order of the summands cannot matter.
+_QUANTUM = 2.0**-24
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -79,13 +85,12 @@ class _Sparse(NamedTuple):
     height: int
 
     @classmethod
-    def of(cls, rows: pa.Table) -> _Sparse:
-        parts = (pc.list_parent_indices(rows["terms"]), pc.list_flatten(rows["terms"]), pc.list_flatten(rows["values"]))
-        return cls(*(part.to_numpy() for part in parts), len(rows))
-
-    def lists(self) -> list[pa.Array]:
-        offsets = np.searchsorted(self.lines, np.arange(self.height + 1))
-        return [pa.ListArray.from_arrays(offsets, part) for part in (self.columns, self.values)]
+    def of_postings(cls, postings: pa.Array, height: int) -> _Sparse:
+        """From a list for each term, of byte strings whose 64-bit cells hold a line and, below it, a count."""
+        content, offsets = laid_out(postings.flatten())
+        lines, counts = np.divmod(content.view(np.int64), 1 << 32)
+        columns = np.repeat(postings.value_parent_indices().to_numpy(), np.diff(offsets) // 8)
+        return cls(lines, columns, np.log2(1 + counts), height)
 
     def minus(self, other: _Sparse) -> _Sparse:
         cells = np.concatenate([matrix.lines << 32 | matrix.columns for matrix in (self, other)])
@@ -108,37 +113,38 @@ def fit_toxicity(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     sparsity: float = 4.0,
     rows_per_label: int = 10_000,
-    max_terms: int = 2048,
     max_pairs: int = 50_000,
+    terms_per_round: int = 512,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
     """Fit on the documents that `labels` marks as toxic (1) or not (0).
 
-    The sample is bounded: `rows_per_label` documents of each label are read whole by Spark, and their
-    counts of the `max_terms` most telling terms are collected, with the `max_pairs` most frequent
-    distinct changes that swapping `identity_terms` makes. `pairing_strength` weighs those changes in the
-    loss, and 0 gives a plain classifier. `sparsity` is the L1 penalty, which is less for telling terms.
+    The sample is bounded: `rows_per_label` documents of each label are read whole by Spark, and so are the
+    `max_pairs` most frequent distinct changes that swapping `identity_terms` makes. `pairing_strength` weighs
+    those changes in the loss, and 0 gives a plain classifier. `sparsity` is the L1 penalty, which is less for
+    telling terms. Terms join the fit `terms_per_round` at a time, which sets the pace but not the optimum.
 
-    Null labels and ids are ignored and repeated rows count once. Without examples of both labels,
-    an empty table included, every text gets the smoothed share of toxic ones.
+    Null labels and ids, and documents labelled both ways, are ignored. Repeated rows count once, and very
+    long texts take part whole. Without examples of both labels, an empty table included, every text gets
+    the smoothed share of toxic ones.
     """
     sample = labelled_sample(docs, labels, label_column, rows_per_label, id_column, text_column)
     sample = sample.withColumn("text", F.make_valid_utf8("text"))
-    telling = _telling_terms(sample, max_terms)
-    terms = telling["term"].combine_chunks()
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for slab in text_slabs(batch["text"], _SLAB_BYTES):
-                columns = [batch["label"][slab], batch["weight"][slab], *_features(batch["text"][slab], terms).lists()]
-                yield pa.record_batch(columns, ["label", "weight", "terms", "values"])
-
-    described = sample.mapInArrow(describe, f"label int, weight double, {_FEATURES_SCHEMA}")
-    examples = described.groupBy(*described.columns).count().orderBy(*described.columns).toArrow()
-    changes = _counterfactual_changes(sample, terms, identity_terms, max_pairs)
-    penalties = sparsity / telling["evidence"].to_numpy()
-    weights, intercept = _minimise(examples, changes, pairing_strength, penalties)
+    examples = sample.select("line", "label", "weight").toArrow().sort_by("line")
+    candidates = _telling_terms(sample, *np.bincount(examples["label"].to_numpy(), minlength=2).tolist())
+    changes = _counterfactual_changes(sample, identity_terms, max_pairs)
+
+    # The terms that a swap changes are in the fit from the start, so pairing adds to no other's gradient.
+    swapped = pc.unique(pc.list_flatten(changes["terms"])).to_pylist()
+    joining, joined = candidates.where(F.col("term").isin(swapped)).toArrow(), []
+    while len(joining) or not joined:
+        joined.append(joining)
+        chosen = pa.concat_tables(joined).sort_by("term")
+        terms, postings, evidence = (chosen[name].combine_chunks() for name in ("term", "postings", "evidence"))
+        features, penalties = _Sparse.of_postings(postings, len(examples)), sparsity / evidence.to_numpy()
+        weights, intercept, errors = _minimise(features, examples, _swaps(changes, terms, pairing_strength), penalties)
+        joining = _wanting_weight(candidates, terms, errors, sparsity, terms_per_round)
     return ToxicityModel(tuple(terms.filter(weights > 0).to_pylist()), tuple(weights[weights > 0].tolist()), intercept)
 
 
@@ -177,37 +183,48 @@ def _features(texts: pa.Array, terms: pa.Array) -> _Sparse:
     return _Sparse(*np.divmod(cells, 1 << 32), np.log2(1 + counts), len(texts))
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> pa.Table:
-    """The terms that go most with toxic texts; their `evidence` is the log-likelihood ratio against chance."""
+def _telling_terms(sample: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
+    """All terms that go with toxic texts, staged with their postings and `evidence`, the log-likelihood ratio."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for slab in text_slabs(batch["text"], _SLAB_BYTES):
-                lines, word_ids, forms = _term_forms(batch["text"][slab])
-                for form in map(pc.dictionary_encode, forms):
-                    columns = form.indices.fill_null(-1).to_numpy()[word_ids]
-                    cells = np.sort(lines[columns >= 0] << 32 | columns[columns >= 0])
-                    holders, columns = np.divmod(cells[np.diff(cells, prepend=-1) != 0], 1 << 32)
-                    is_toxic = batch["label"][slab].to_numpy()[holders] == 1
-                    width = len(form.dictionary)
-                    toxic, clean = (np.bincount(columns[side], minlength=width) for side in (is_toxic, ~is_toxic))
-                    yield pa.record_batch({"term": form.dictionary, "toxic": toxic, "clean": clean})
+        for rows in (batch[slab] for batch in batches for slab in text_slabs(batch["text"], _SLAB_BYTES)):
+            texts, word_ids, forms = _term_forms(rows["text"])
+            for form in map(pc.dictionary_encode, forms):
+                columns, width = form.indices.fill_null(-1).to_numpy()[word_ids].astype(np.int64), len(form.dictionary)
+                cells, counts = np.unique(columns[columns >= 0] << 32 | texts[columns >= 0], return_counts=True)
+                columns, holders = np.divmod(cells, 1 << 32)
+                is_toxic = rows["label"].to_numpy()[holders] == 1
+                toxic, clean = (np.bincount(columns[side], minlength=width) for side in (is_toxic, ~is_toxic))
+                offsets = 8 * np.searchsorted(columns, np.arange(width + 1)).astype(np.int32)
+                cells = rows["line"].to_numpy().astype(np.int64)[holders] << 32 | counts
+                posting = pa.Array.from_buffers(pa.binary(), width, [None, pa.py_buffer(offsets), pa.py_buffer(cells)])
+                yield pa.record_batch({"term": form.dictionary, "toxic": toxic, "clean": clean, "posting": posting})
 
     def log_likelihood(toxic: str, clean: str) -> str:
         return " + ".join(f"coalesce({n} * ln(try_divide({n}, {toxic} + {clean})), 0)" for n in (toxic, clean))
 
-    n_toxic, n_clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    tallies = sample.mapInArrow(tally, "term string, toxic bigint, clean bigint")
-    totals = tallies.groupBy("term").agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
+    tallies = sample.mapInArrow(tally, "term string, toxic bigint, clean bigint, posting binary")
+    sums = named(toxic="sum(toxic)", clean="sum(clean)", postings="collect_list(posting)")
+    leaning = tallies.groupBy("term").agg(*sums).where(f"toxic > 1 AND toxic * {n_clean} > clean * {n_toxic}")
     split = f"{log_likelihood('toxic', 'clean')} + {log_likelihood(f'({n_toxic} - toxic)', f'({n_clean} - clean)')}"
     evidence = named(evidence=f"{split} - ({log_likelihood(str(n_toxic), str(n_clean))})")
-    candidates = totals.where(f"toxic > 1 AND toxic * {n_clean} > clean * {n_toxic}").select("term", *evidence)
-    return candidates.where("evidence > 0").orderBy(F.desc("evidence"), "term").limit(limit).toArrow()
+    return stage_table(leaning.select("term", "postings", *evidence).where("evidence > 0"))
+
+
+def _wanting_weight(candidates: DataFrame, known: pa.Array, errors: np.ndarray, sparsity: float, most: int) -> pa.Table:
+    """The further terms for which a weight would lower the loss, those that outweigh their penalty most first."""
 
+    @F.arrow_udf("double")
+    def pull(terms: pa.Array, postings: pa.Array) -> pa.Array:
+        counts = _Sparse.of_postings(postings, len(errors))
+        slopes = np.bincount(counts.columns, np.rint(counts.values * errors[counts.lines] / _QUANTUM), len(terms))
+        return pc.if_else(pc.is_in(terms, known), 0.0, -_QUANTUM * slopes)
 
-def _counterfactual_changes(
-    sample: DataFrame, terms: pa.Array, identity_terms: Sequence[Sequence[str]], limit: int
-) -> pa.Table:
+    pulled = candidates.withColumn("pull", pull.asNondeterministic()("term", "postings") * F.col("evidence"))
+    return pulled.where(F.col("pull") > sparsity).orderBy(F.desc("pull"), "term").limit(most).drop("pull").toArrow()
+
+
+def _counterfactual_changes(sample: DataFrame, identity_terms: Sequence[Sequence[str]], limit: int) -> pa.Table:
     """The distinct changes of term counts from a sentence to its counterfactual, and how often each occurs."""
     names = [re.escape(term) for line in identity_terms for term in line]
     mentions = sample.where(F.lower("text").rlike(rf"(?U)\b(?:{'|'.join(names)})\b"))
@@ -215,13 +232,25 @@ def _counterfactual_changes(
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (text.as_py() for batch in batches for text in batch["text"])
         for pairs in _in_slabs(pair for text in texts for pair in counterfactuals(text, identity_terms)):
-            before, after = (_features(pa.array(side, pa.string()), terms) for side in zip(*pairs))
-            yield pa.record_batch(after.minus(before).lists(), ["terms", "values"])
-
-    changes = mentions.mapInArrow(compare, _FEATURES_SCHEMA).where("size(terms) > 0")
+            before, after = (pa.array(side, pa.string()) for side in zip(*pairs))
+            terms = pc.unique(pa.concat_arrays(_term_forms(pa.concat_arrays([before, after]))[2])).drop_null().sort()
+            change = _features(after, terms).minus(_features(before, terms))
+            offsets = np.searchsorted(change.lines, np.arange(change.height + 1))
+            lists = [pa.ListArray.from_arrays(offsets, part) for part in (terms.take(change.columns), change.values)]
+            yield pa.record_batch(lists, ["terms", "values"])
+
+    changes = mentions.mapInArrow(compare, "terms array<string>, values array<double>").where("size(terms) > 0")
     return changes.groupBy("terms", "values").count().orderBy(F.desc("count"), "terms", "values").limit(limit).toArrow()
 
 
+def _swaps(changes: pa.Table, terms: pa.Array, strength: float) -> _Sparse:
+    """The changes to the given terms, scaled so that the pairing loss is half the square of a line's logit."""
+    lines, values = pc.list_parent_indices(changes["terms"]).to_numpy(), pc.list_flatten(changes["values"]).to_numpy()
+    columns = pc.index_in(pc.list_flatten(changes["terms"]), terms).fill_null(-1).to_numpy()
+    scaled = values * np.sqrt(strength * changes["count"].to_numpy())[lines]
+    return _Sparse(lines[columns >= 0], columns[columns >= 0], scaled[columns >= 0], len(changes))
+
+
 def _in_slabs(pairs: Iterator[tuple[str, str]]) -> Iterator[list[tuple[str, str]]]:
     slab, size = [], 0
     for pair in pairs:
@@ -235,21 +264,21 @@ def _in_slabs(pairs: Iterator[tuple[str, str]]) -> Iterator[list[tuple[str, str]
 
 
 def _minimise(
-    examples: pa.Table, changes: pa.Table, pairing_strength: float, penalties: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Weights and intercept for log loss plus pairing, L1 and L2 penalties, by resilient backpropagation.
+    features: _Sparse, examples: pa.Table, swaps: _Sparse, penalties: np.ndarray
+) -> tuple[np.ndarray, float, np.ndarray]:
+    """Weights, intercept and each text's error, for log loss plus pairing, L1 and L2, by resilient backpropagation.
 
     Each coordinate has a step of its own, which grows while its gradient keeps its sign. That suits terms
     whose frequencies differ by orders of magnitude.
     """
-    features, swaps, width = _Sparse.of(examples), _Sparse.of(changes), len(penalties)
-    labels, mass = examples["label"].to_numpy(), examples["weight"].to_numpy() * examples["count"].to_numpy()
-    swap_mass = pairing_strength * changes["count"].to_numpy()
+    in_order, width = np.lexsort([features.columns, features.lines]), len(penalties)
+    features = _Sparse(*(part[in_order] for part in features[:3]), features.height)
+    labels, mass = examples["label"].to_numpy(), examples["weight"].to_numpy()
     fitted, steps, last_signs = np.zeros(width + 1), np.full(width + 1, 0.05), np.zeros(width + 1)
     for _ in range(_STEPS):
         weights, intercept = fitted[:-1], fitted[-1]
         errors = mass * (logistic(intercept + features.times(weights)) - labels)
-        pairing = swaps.transposed_times(swap_mass * swaps.times(weights), width)
+        pairing = swaps.transposed_times(swaps.times(weights), width)
         slopes = features.transposed_times(errors, width) + pairing + penalties + _RIDGE * weights
         smoothing = 2 * logistic(intercept) - 1
         signs = np.sign(np.append(np.where((weights > 0) | (slopes < 0), slopes, 0), errors.sum() + smoothing))
@@ -257,4 +286,4 @@ def _minimise(
         last_signs = np.where(signs * last_signs < 0, 0, signs)
         fitted -= last_signs * steps
         np.maximum(weights, 0, out=weights)
-    return fitted[:-1], float(fitted[-1])
+    return fitted[:-1], float(fitted[-1]), errors

@@ -15,15 +15,16 @@ LABELS = (0, 1)
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_column: str, rows_per_label: int, id_column: str, text_column: str
 ) -> DataFrame:
-    """Staged rows of label, text and weight: at most `rows_per_label` of each label, chosen by hash.
+    """Staged rows of line (from 0), label, text and weight: at most `rows_per_label` of each label, chosen by hash.
 
     Weights give the labels the shares that they have among all labelled documents. Labels other than 0
-    and 1, null ids and labels of no document are ignored, and repeated rows count once.
+    and 1, null ids, labels of no document and documents labelled both ways are ignored. Repeated rows count once.
     """
     doc_id = column(id_column).alias("doc_id")
     known = labels.select(doc_id, column(label_column).try_cast("double").alias("label"))
+    agreed = known.where(F.col("label").isin(*LABELS)).groupBy("doc_id").agg(F.avg("label").alias("label"))
     known, totals = measure(
-        known.where(F.col("label").isin(*LABELS)).distinct().join(docs.select(doc_id), "doc_id", "semi"),
+        agreed.where(F.col("label").isin(*LABELS)).join(docs.select(doc_id), "doc_id", "semi"),
         **{f"n{label}": f"count_if(label = {label})" for label in LABELS},
     )
     counts = [totals[f"n{label}"] for label in LABELS]
@@ -31,9 +32,10 @@ def labelled_sample(
     weights = [count * sum(sampled) / max(taken * sum(counts), 1) for count, taken in zip(counts, sampled)]
 
     zeros, ones = (known.where(f"label = {n}").orderBy(F.xxhash64("doc_id")).limit(rows_per_label) for n in LABELS)
-    texts = docs.select(doc_id, text_or_empty(text_column).alias("text")).join(F.broadcast(zeros.union(ones)), "doc_id")
-    one_each = texts.groupBy("doc_id", F.col("label").cast("int").alias("label")).agg(F.max("text").alias("text"))
-    return stage_table(one_each.select("label", "text", F.lit(weights)[F.col("label")].alias("weight")))
+    chosen = zeros.union(ones).selectExpr("doc_id", "int(label)", "row_number() OVER (ORDER BY doc_id) - 1 AS line")
+    texts = docs.select(doc_id, text_or_empty(text_column).alias("text")).join(F.broadcast(chosen), "doc_id")
+    one_each = texts.groupBy("line", "label").agg(F.max("text").alias("text"))
+    return stage_table(one_each.withColumn("weight", F.lit(weights)[F.col("label")]))
 
 
 def logistic(logits: np.ndarray) -> np.ndarray:

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import pairwise, product
 
 import pytest
+import zstandard
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pedalcover.llm.quality import fit_quality
+from pedalcover.llm import recipe
+from pedalcover.llm.quality import Dictionaries, fit_quality
 from pedalcover.llm.toxicity import counterfactuals, fit_toxicity
 from pedalcover.llm.training import labelled_sample
 from tests.building import frame
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order, prose
 
 LABELS = "doc_id bigint, label int"
-ODD_LABELS = [(None, 1), (1001, 0), (1002, None), (1003, 7), (1005, 0), (1005, 0), (99_999, 1)]
+ODD_LABELS = [(None, 1), (1001, 0), (1002, None), (1003, 7), (1005, 0), (1005, 0), (1006, 0), (1006, 1), (99_999, 1)]
 
 
 def fitted(spark, fit, examples, **options):
@@ -39,6 +47,70 @@ def test_the_sample_is_bounded_and_weighted_back_to_the_true_shares(spark):
     assert totals == [(0, 20, pytest.approx(27)), (1, 10, pytest.approx(3))]
 
 
+def test_a_document_labelled_both_ways_is_no_example(spark):
+    labels = frame(spark, LABELS, [(1, 0), (1, 1), (1, 1), (2, 1), (2, 1), (2, 7)])
+    sample = labelled_sample(documents(spark, [(1, "disputed"), (2, "agreed")]), labels, "label", 9, "doc_id", "text")
+    assert sample.collect() == [(0, 1, "agreed", 1.0)]
+
+
+@given(st.lists(st.binary(min_size=1, max_size=700), min_size=1, max_size=80), st.integers(1, 3000))
+def test_dictionaries_are_trained_however_little_text_there_is(bad, good_bytes):
+    dictionaries = Dictionaries.of(bad, [b"a" * good_bytes], 32 << 10)
+    assert all(zstandard.ZstdCompressionDict(content).dict_id() for content in (dictionaries.bad, dictionaries.good))
+
+
+def plain_quality(model, text):
+    def size(dictionary):
+        compressor = zstandard.ZstdCompressor(
+            3, zstandard.ZstdCompressionDict(dictionary), write_content_size=False, write_dict_id=False
+        )
+        parts = math.ceil(len(content) / 1024)
+        cuts = [len(content) * part // parts for part in range(parts + 1)]
+        return sum(len(compressor.compress(content[start:stop])) - 9 for start, stop in pairwise(cuts))
+
+    if not (content := text.encode()):
+        return model.intercept
+    bad, good, alone = map(size, (model.dictionaries.bad, model.dictionaries.good, b""))
+    return model.intercept + math.sumprod(model.slopes, [(bad - good) / (bad + good), math.log(alone / len(content))])
+
+
+def plain_toxicity(model, text):
+    words = re.findall("[0-9a-z\x80-\U0010ffff]+", text.lower())
+    counts = Counter(words + [f"{word[:length]}*" for word in words for length in range(3, min(len(word), 9))])
+    return model.intercept + math.sumprod(model.weights, [math.log2(1 + counts[term]) for term in model.terms])
+
+
+@pytest.mark.parametrize(("fit", "plain_logit"), [(fit_quality, plain_quality), (fit_toxicity, plain_toxicity)])
+def test_scores_equal_a_plain_reading_of_a_model_fitted_with_very_long_texts(spark, fit, plain_logit):
+    chance = random.Random(27)
+    lengths = [200_000, *range(1, 60)]
+    examples = [(prose(chance, n), 0) for n in lengths] + [(f"{junk(chance, n)} nitwit{n % 3}", 1) for n in lengths]
+    model = fitted(spark, fit, examples)
+    texts = [f"{prose(chance, 9 * n)} {junk(chance, 300 - 9 * n)}{' Nitwitted!' * (n % 3)}" for n in range(30)]
+    texts += [text for _, text in ODD_DOCUMENTS]
+    expected = [1 / (1 + math.exp(-plain_logit(model, text or ""))) for text in texts]
+    assert scores(spark, model, texts) == pytest.approx(expected)
+    assert min(expected) < 0.3 < max(expected)
+
+
+@pytest.mark.parametrize(
+    ("scored", "label"), [(recipe.with_quality_score, "quality"), (recipe.with_toxicity_score, "toxic")]
+)
+def test_held_out_labels_change_no_score(spark, data_root, tmp_path, scored, label):
+    docs, labels = (recipe.read_corpus_table(spark, str(data_root / "sf0.01"), t) for t in ("documents", "labels"))
+    flipped = F.when(recipe.is_held_out(label), 1 - F.col(label)).otherwise(F.col(label))
+    labels.withColumn(label, flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    given, changed = (scored(docs, str(path)).select("doc_id", "score") for path in (data_root / "sf0.01", tmp_path))
+    assert sorted(given.collect()) == sorted(changed.collect())
+
+
+def test_every_term_that_earns_a_weight_gets_one_at_any_pace(spark):
+    insults = ["".join(letters) for letters in product("abcdefghijklmn", repeat=3)]
+    examples = [(insult, 1) for insult in insults] * 3 + [("kind", 0)] * 10_000
+    models = [fitted(spark, fit_toxicity, examples, sparsity=1, terms_per_round=pace) for pace in (1000, 10_000)]
+    assert models[0] == models[1] and models[0].terms == tuple(insults)
+
+
 def test_quality_tells_unseen_prose_from_junk_at_any_length(spark):
     chance = random.Random(14)
     examples = [(prose(chance, 150), 1) for _ in range(150)] + [(junk(chance, 150), 0) for _ in range(50)]
