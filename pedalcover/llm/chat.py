@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalcover.functions.naming import named
@@ -34,27 +34,67 @@ class ChatTemplate:
     trained_role: str = "assistant"
     missing_role: str = "unknown"
 
+    @property
+    def markers(self) -> list[str]:
+        """What opens and closes a turn, and so must not stand in one."""
+        return [marker for part in (self.before_role, self.after_text) if (marker := part.strip())]
+
 
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 4096) -> DataFrame:
-    """Render the maximal conversations of a table of conv_id, turn, role and text.
-
-    A conversation goes if its sequence of roles and texts begins a longer one. Of equal conversations
-    the smallest conv_id stays, and n_copies counts them. The result has conv_id, part, n_turns, n_copies,
-    text and loss_spans: the characters (start from 0, end exclusive) of each turn of the trained role,
-    with its end marker. A conversation is one row, part 0, unless it has over `part_turns` turns: then
-    it comes in consecutive parts of that many, so that no task gathers it whole.
-
-    A null text is empty, and a null role is the template's missing role. Turns without a number come
-    last. Repeated rows count once; different turns with one number are ordered by their digests. Rows
-    without a conv_id belong to no conversation and are left out. Texts are rendered whole and unescaped.
-    An empty table gives an empty result, and other columns are ignored.
+    """Render the maximal conversations of a table of conv_id, turn, role and text, one row per turn.
+
+    A conversation goes if its sequence of roles and texts begins a longer one. Of equal conversations the
+    smallest conv_id stays. The result has conv_id, n_turns, n_copies, and for the turn its place from 0, its
+    role, its rendered text, and the character at which that starts in the conversation. Turns of the trained
+    role have a loss_span (start from 0, end exclusive) over their words and their end marker. Tasks get a
+    conversation in parts of `part_turns`, which changes no result.
+
+    No text can forge a turn: in a role or text, a marker's first character is percent-encoded, and the turn
+    is flagged as `escaped`. A null text is empty, a very long one is rendered whole, and a null role is the
+    template's missing role. Turns without a number come last. Repeated rows count once; different turns with
+    one number are ordered by their digests. Rows without a conv_id belong to no conversation and are left
+    out. An empty table gives an empty result, and other columns are ignored.
     """
-    rows = _in_parts(turns, template, part_turns)
+    rows = _rendered(_in_parts(turns, template, part_turns), template)
     prefixes = stage_table(_prefix_hashes(rows, part_turns))
-    whole = prefixes.where("is_last").groupBy(*_HALVES, "part").agg(*named(conv_id="min(conv_id)", n_copies="count(*)"))
-    maximal = whole.join(prefixes.where("NOT is_last").select(_HALVES).distinct(), _HALVES, "anti")
-    parts = maximal.withColumn("part", F.expr("explode(sequence(0, part))"))
-    return _rendered(rows, template).join(parts, _PART).select(*_PART, "n_turns", "n_copies", "text", "loss_spans")
+    whole = prefixes.where("is_last").groupBy(*_HALVES, *named(n_turns="place"))
+    firsts = whole.agg(*named(conv_id="min(conv_id)", n_copies="count(*)"))
+    maximal = firsts.join(prefixes.where("NOT is_last").select(_HALVES).distinct(), _HALVES, "anti")
+    parts = prefixes.select(*_PART, "chars_before").distinct().join(maximal, "conv_id")
+
+    is_new = F.expr(f"NOT struct(turn, digest) <=> lag(struct(turn, digest)) OVER ({_TURN_ORDER})")
+    placed = rows.withColumn("is_new", is_new).where("is_new").select(
+        "*",
+        *named(place=f"part * {part_turns}L + row_number() OVER ({_TURN_ORDER}) - 1"),
+        *named(in_part=f"sum(length(piece)) OVER ({_TURN_ORDER} ROWS UNBOUNDED PRECEDING) - length(piece)"),
+    )
+    start = F.col("chars_before") + F.col("in_part")
+    span = F.struct((start + F.col("opening_chars")).alias("start"), (start + F.length("piece")).alias("end"))
+    return placed.join(parts, _PART).select(
+        "conv_id",
+        "n_turns",
+        "n_copies",
+        "place",
+        "role",
+        F.col("piece").alias("text"),
+        start.alias("start"),
+        F.when(F.col("role") == template.trained_role, span).alias("loss_span"),
+        "escaped",
+    )
+
+
+def whole_conversations(formatted: DataFrame) -> DataFrame:
+    """Join formatted turns into one row of conv_id, n_turns, n_copies, text, loss_spans and escaped.
+
+    This is for trainers that want such rows. Unlike the turns, each conversation then has to fit in one.
+    """
+    return formatted.groupBy("conv_id", "n_turns", "n_copies").agg(
+        *named(
+            text="array_join(sort_array(collect_list(struct(place, text))).text, '')",
+            loss_spans="sort_array(collect_list(loss_span))",
+            escaped="bool_or(escaped)",
+        )
+    )
 
 
 def _in_parts(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
@@ -78,42 +118,48 @@ def _in_parts(turns: DataFrame, template: ChatTemplate, part_turns: int) -> Data
 
 
 def _prefix_hashes(rows: DataFrame, part_turns: int) -> DataFrame:
-    """For each turn, 128 bits that name its conversation up to there.
+    """For each turn, 128 bits that name its conversation up to there, and the characters before its part.
 
     The hash rolls by XOR of terms keyed by position, so each part rolls its own and adds what came before.
     """
-    turns = rows.select(*_PART, "turn", "digest").distinct()
+    turns = rows.select(*_PART, "turn", "digest", F.length("piece").alias("chars")).distinct()
     placed = turns.withColumn("place", F.expr(f"part * {part_turns}L + row_number() OVER ({_TURN_ORDER})"))
     hashes = (F.xxhash64(F.lit(half), "place", "digest").alias(half) for half in _HALVES)
-    terms = stage_table(placed.select(*_PART, "place", *hashes))
+    terms = stage_table(placed.select(*_PART, "place", "chars", *hashes))
 
-    totals = terms.groupBy(*_PART).agg(F.max("place").alias("place"), *(F.bit_xor(h).alias(h) for h in _HALVES))
+    rolled = (F.bit_xor(half).alias(half) for half in _HALVES)
+    totals = terms.groupBy(*_PART).agg(*named(place="max(place)", chars="sum(chars)"), *rolled)
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
         *_PART,
         F.max("place").over(Window.partitionBy("conv_id")).alias("last_place"),
+        F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("chars_before"),
         *(F.coalesce(F.bit_xor(half).over(earlier), F.lit(0)).alias(f"{half}_before") for half in _HALVES),
     )
     so_far = Window.partitionBy(*_PART).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     return terms.join(carried, _PART).select(
         *_PART,
+        "place",
+        "chars_before",
         *(F.bit_xor(half).over(so_far).bitwiseXOR(F.col(f"{half}_before")).alias(half) for half in _HALVES),
         *named(is_last="place = last_place"),
     )
 
 
 def _rendered(rows: DataFrame, template: ChatTemplate) -> DataFrame:
-    is_new = F.expr(f"NOT struct(turn, digest) <=> lag(struct(turn, digest)) OVER ({_TURN_ORDER})")
-    opening = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
-    pieces = (
-        rows.withColumn("is_new", is_new)
-        .where("is_new")
-        .withColumn("piece", F.concat(opening, "text", F.lit(template.after_text)))
-        .withColumn("end", F.expr(f"sum(length(piece)) OVER ({_TURN_ORDER} ROWS UNBOUNDED PRECEDING)"))
-    )
-    span = F.struct((F.col("end") - F.length("piece") + F.length(opening)).alias("start"), "end")
-    return pieces.groupBy(*_PART).agg(
-        F.count("*").alias("n_turns"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("end", "piece")))["piece"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, span))).alias("loss_spans"),
-    )
+    """Each turn's `piece` of its conversation's text, in place of its own."""
+    role = _escaped(F.col("role"), [*template.markers, template.after_role])
+    text = _escaped(F.col("text"), template.markers)
+    opening = F.concat(F.lit(template.before_role), role, F.lit(template.after_role))
+    results = {
+        "piece": F.concat(opening, text, F.lit(template.after_text)),
+        "opening_chars": F.length(opening),
+        "escaped": (role != F.col("role")) | (text != F.col("text")),
+    }
+    return rows.withColumns(results).drop("text")
+
+
+def _escaped(text: Column, markers: list[str]) -> Column:
+    for marker in filter(None, markers):
+        text = F.replace(text, F.lit(marker), F.lit(f"%{marker[0].encode().hex('%').upper()}{marker[1:]}"))
+    return text

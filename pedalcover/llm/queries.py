@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pedalcover.functions.naming import named
 from pedalcover.llm import recipe
-from pedalcover.llm.chat import format_chats
+from pedalcover.llm.chat import format_chats, whole_conversations
 from pedalcover.llm.exact_dedup import collapse_spaces, mark_exact_duplicates
 from pedalcover.llm.fill_in_middle import fill_in_middle, restored_text
 from pedalcover.llm.html_extraction import extract_main_text
@@ -69,11 +69,16 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
-def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversations that begin no longer one, as ChatML with the spans to train on."""
+def chat_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turn of the conversations that begin no longer one, as ChatML with the span to train on."""
     return format_chats(read_corpus_table(spark, data_dir, "conversations"))
 
 
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same conversations with one row each."""
+    return whole_conversations(chat_turns(spark, data_dir))
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of which items."""
     marked = recipe.with_contamination(read_corpus_table(spark, data_dir, "documents"), data_dir)
