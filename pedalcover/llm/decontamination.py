@@ -1,44 +1,54 @@
 """Finding benchmark passages in training text, with an FM-index per training shard.
 
 Each task cuts its documents into shards, indexes one shard at a time, searches it backwards for every
-benchmark window, locates the occurrences and merges them into removal spans. Documents do not move,
-and a passage that very many of them share costs no more than its occurrences.
+benchmark window, locates the occurrences and merges them into removal spans. Documents are read once and
+do not move, and a passage that very many of them share costs no more than its occurrences. A benchmark
+too large for memory is copied to each executor's disk, and streams past every index in blocks.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from pedalcover.llm.kernels.fm_index import FMIndex
 from pedalcover.llm.kernels.words import LOWER_ALPHANUMERIC, SPANS, Words, merged_spans, spread, text_slabs
-from pedalcover.llm.rows import column, staged_rows, text_or_empty, unused_name
-from pedalcover.operators.ranking import with_running_totals
-from pedalcover.operators.staging import measure, stage_table
+from pedalcover.llm.rows import column, text_or_empty, unused_name
+from pedalcover.operators.staging import materialize, size_of, stage_table
 
 _FINDINGS = pa.struct({"n_words": pa.int64(), "spans": SPANS, "item_ids": pa.list_(pa.string()), "rest": pa.binary()})
 
 # Symbol 1 ends each document, so that no phrase is found across two. Words are numbered after it.
 _END_OF_TEXT, _FIRST_WORD = 1, 2
 
+# Every shard is searched for every block, so more blocks call for larger shards, up to this many times.
+_MOST_SHARD_GROWTH = 8
+
 
 class _Phrases(NamedTuple):
     """Distinct benchmark windows: number p is `word_ids[starts[p]:ends[p]]` and lies in `item_ids[p]`."""
 
     vocabulary: pa.Array
-    word_ids: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    item_ids: list[tuple[str, ...]]
+    word_ids: pa.Array
+    starts: pa.Array
+    ends: pa.Array
+    item_ids: pa.Array
+
+
+# A block of the benchmark is one row, with a list for each field of its phrases.
+_PHRASE_TYPES = (pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.string()))
+_BLOCK = pa.schema(zip(_Phrases._fields, map(pa.list_, _PHRASE_TYPES)))
 
 
 def mark_contamination(
@@ -56,8 +66,8 @@ def mark_contamination(
     hit_spans are the merged occurrences as word numbers (start from 0, end exclusive), item_ids the
     distinct items found, as sorted strings, and clean_text the text with the spans cut out.
 
-    The benchmark is broadcast in blocks of `block_bytes` plus at most one item, with one pass over the
-    documents for each block. A shard holds `shard_bytes` of text, or one longer document whole.
+    A task holds one block of about `block_bytes` of the benchmark at a time, and one shard. That has
+    `shard_bytes` of text for each block, up to eight times as much, or one longer document whole.
 
     A null or empty text has no words and stays as it is; an item without words matches nothing. An
     item without an id is cut out but not listed. Repeated items count once, and repeated documents are
@@ -66,15 +76,19 @@ def mark_contamination(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
+    items = benchmark.select(F.col("item_id").cast("string"), text_or_empty("text").cast("binary").alias("text"))
+    items = materialize(items.distinct())
+    block_count = max(math.ceil(size_of(items).bytes / block_bytes), 1)
+    blocks = _broadcast_block(items, window) if block_count == 1 else _distributed_blocks(items, window, block_count)
+    shard_bytes *= min(block_count, _MOST_SHARD_GROWTH)
+
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
+    def search_shards(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_search_shard(texts[shard], blocks()) for shard in text_slabs(texts, shard_bytes)])
+
     found = unused_name(docs, "_findings")
-    marked = docs.withColumn(found, F.lit(None).cast(from_arrow_type(_FINDINGS)))
-    phrases = None
-    for items in _blocks(benchmark, block_bytes):
-        if phrases is not None:
-            marked = staged_rows(marked)
-            phrases.destroy()
-        phrases = docs.sparkSession.sparkContext.broadcast(tuple(_phrases(items, window)))
-        marked = marked.withColumn(found, _searcher(phrases, shard_bytes)(text_or_empty(text_column), found))
+    # Keeps the optimizer from repeating the search for a filter on its result.
+    marked = docs.withColumn(found, search_shards.asNondeterministic()(text_or_empty(text_column)))
     findings = F.col(found)
     return marked.withColumns(
         {
@@ -86,78 +100,80 @@ def mark_contamination(
     ).drop(found)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """At least one list of items; together they hold every distinct item once."""
-    weight = "octet_length(text) + coalesce(octet_length(item_id), 0) + 1"
-    items = benchmark.select(F.col("item_id").cast("string"), text_or_empty("text").cast("binary").alias("text"))
-    items, totals = measure(items.distinct(), bytes=f"coalesce(sum({weight}), 0)")
-    if totals["bytes"] <= block_bytes:
-        yield items.collect()
-        return
-    running = with_running_totals(items, [F.col("item_id"), F.col("text")], through=weight)
-    numbered = stage_table(running.withColumn("block", F.expr(f"(through - ({weight})) div {block_bytes}")))
-    for (block,) in numbered.select("block").distinct().collect():
-        yield numbered.where(F.col("block") == block).collect()
+def _broadcast_block(items: DataFrame, window: int) -> Callable[[], Iterable[pa.RecordBatch]]:
+    block = items.sparkSession.sparkContext.broadcast(_block(items.toArrow(), window))
+    return lambda: block.value.to_batches()
+
+
+def _distributed_blocks(items: DataFrame, window: int, count: int) -> Callable[[], Iterable[pa.RecordBatch]]:
+    """Executors make the blocks and stage them, and each executor, a replacement too, fetches the files once."""
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(count))).repartition(count, "block")
+    made = dealt.groupBy("block").applyInArrow(lambda some: _block(some, window), from_arrow_schema(_BLOCK))
+    names = []
+    for path in stage_table(made).inputFiles():
+        items.sparkSession.sparkContext.addFile(path)
+        names.append(path.rpartition("/")[2])
+
+    def read() -> Iterator[pa.RecordBatch]:
+        for name in names:
+            with pq.ParquetFile(SparkFiles.get(name)) as blocks:
+                yield from blocks.iter_batches(batch_size=1, use_threads=False)
+
+    return read
 
 
 def _words(texts: pa.Array) -> Words:
     return Words(pc.ascii_lower(texts), LOWER_ALPHANUMERIC)
 
 
-def _phrases(items: Sequence[Row], window: int) -> _Phrases:
-    words = _words(pa.array([item.text for item in items], pa.binary()).view(pa.string()))
+def _block(items: pa.Table, window: int) -> pa.Table:
+    words = _words(items["text"].combine_chunks().view(pa.string()))
     vocabulary, word_ids = words.encoded()
     places, item_ids = {}, defaultdict(set)
-    for item, first, end in zip(items, words.bounds.tolist(), words.bounds[1:].tolist()):
+    for item_id, first, end in zip(items["item_id"].to_pylist(), words.bounds.tolist(), words.bounds[1:].tolist()):
         length = min(window, end - first)
         for start in range(first, end - length + 1) if length else ():
             phrase = word_ids[start : start + length].tobytes()
             places[phrase] = (start, start + length)
-            item_ids[phrase].add(item.item_id)
-    starts, ends = np.array(list(places.values()), np.int64).reshape(-1, 2).T
-    return _Phrases(vocabulary, word_ids, starts, ends, [tuple(ids - {None}) for ids in item_ids.values()])
-
+            item_ids[phrase].add(item_id)
+    starts, ends = np.array(list(places.values()), np.int32).reshape(-1, 2).T
+    fields = vocabulary.to_pylist(), word_ids, starts, ends, [list(ids - {None}) for ids in item_ids.values()]
+    return pa.table([[field] for field in fields], schema=_BLOCK)
 
-def _searcher(phrases: Broadcast, shard_bytes: int) -> Callable[..., Column]:
-    @F.arrow_udf(from_arrow_type(_FINDINGS))
-    def search_shards(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        block = _Phrases(*phrases.value)
-        return pa.concat_arrays(
-            [_search_shard(texts[shard], block, earlier[shard]) for shard in text_slabs(texts, shard_bytes)]
-        )
-
-    # Keeps the optimizer from repeating the search for a filter on its result.
-    return search_shards.asNondeterministic()
 
-
-def _search_shard(texts: pa.Array, phrases: _Phrases, earlier: pa.Array) -> pa.Array:
-    """The findings of earlier blocks for each text, extended by this block's."""
+def _search_shard(texts: pa.Array, blocks: Iterable[pa.RecordBatch]) -> pa.Array:
+    """Index the texts once, and gather what each block finds in them."""
     words = _words(texts)
-    first_words, phrase_numbers = _occurrences(words, phrases)
-    hit_spans = np.column_stack([first_words, first_words + (phrases.ends - phrases.starts)[phrase_numbers]])
-    cuts = np.searchsorted(first_words, words.bounds)
-    findings = [
-        found or {"n_words": count, "spans": [], "item_ids": []}
-        for found, count in zip(earlier.to_pylist(), words.counts.tolist())
-    ]
-    for text in np.flatnonzero(np.diff(cuts)):
-        found, hits, base = findings[text], slice(cuts[text], cuts[text + 1]), words.bounds[text]
-        known = np.array([(span["start"], span["end"]) for span in found["spans"]], np.int64).reshape(-1, 2)
-        starts, ends = merged_spans(*np.vstack([known, hit_spans[hits] - base]).T)
-        items = (phrases.item_ids[phrase] for phrase in np.unique(phrase_numbers[hits]))
-        found["spans"] = [{"start": start, "end": end} for start, end in zip(starts.tolist(), ends.tolist())]
-        found["item_ids"] = sorted(set(found["item_ids"]).union(*items))
-        found["rest"] = words.without(text, starts, ends)
+    vocabulary, word_ids = words.encoded()
+    index = FMIndex(np.insert(word_ids + _FIRST_WORD, words.bounds[1:], _END_OF_TEXT))
+    text_starts = words.bounds + np.arange(len(words.bounds))
+    spans, item_ids = defaultdict(lambda: np.empty((2, 0), np.int64)), defaultdict(set)
+    for block in blocks:
+        phrases = _Phrases(*(field.flatten() for field in block.columns))
+        hits, phrase_numbers = _occurrences(index, vocabulary, phrases)
+        cuts = np.searchsorted(hits[0], text_starts)
+        for text in np.flatnonzero(np.diff(cuts)).tolist():
+            own = slice(cuts[text], cuts[text + 1])
+            spans[text] = merged_spans(*np.hstack([spans[text], hits[:, own] - text_starts[text]]))
+            item_ids[text].update(phrases.item_ids.take(np.unique(phrase_numbers[own])).flatten().unique().to_pylist())
+
+    findings = [(count, [], [], None) for count in words.counts.tolist()]
+    for text, (starts, ends) in spans.items():
+        pairs = list(zip(starts.tolist(), ends.tolist()))
+        findings[text] = (findings[text][0], pairs, sorted(item_ids[text]), words.without(text, starts, ends))
     return pa.array(findings, _FINDINGS)
 
 
-def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the phrase of every occurrence in a shard, in the order of the text."""
-    vocabulary, word_ids = words.encoded()
-    index = FMIndex(np.insert(word_ids + _FIRST_WORD, words.bounds[1:], _END_OF_TEXT))
-    symbols = pc.add(pc.index_in(phrases.vocabulary, vocabulary), _FIRST_WORD).fill_null(-1).to_numpy()
-    phrase_numbers, rows = spread(*index.search(symbols[phrases.word_ids], phrases.starts, phrases.ends))
+def _occurrences(index: FMIndex, vocabulary: pa.Array, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray]:
+    """The start and end in the index, and the phrase, of every occurrence in the order of the text."""
+    known = pc.add(pc.index_in(phrases.vocabulary.cast(vocabulary.type), vocabulary), _FIRST_WORD)
+    symbols = known.fill_null(-1).take(phrases.word_ids).to_numpy()
+    starts, ends = phrases.starts.to_numpy(), phrases.ends.to_numpy()
+    # A phrase with a word that the shard lacks need not be searched for.
+    lacking = np.concatenate([[0], np.cumsum(symbols < 0)])
+    possible = np.flatnonzero(lacking[starts] == lacking[ends])
+    searched, rows = spread(*index.search(symbols, starts[possible], ends[possible]))
     positions = index.locate(rows)
-    text_ends = words.bounds[1:] + np.arange(len(words.counts))
     order = np.argsort(positions)
-    return (positions - np.searchsorted(text_ends, positions))[order], phrase_numbers[order]
+    positions, numbers = positions[order], possible[searched[order]]
+    return np.stack([positions, positions + (ends - starts)[numbers]]), numbers

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from pedalcover.llm import decontamination
 from pedalcover.llm.decontamination import mark_contamination
 from pedalcover.llm.kernels.fm_index import FMIndex, suffix_array
 from tests.building import frame
@@ -66,6 +67,25 @@ def test_documents_equal_brute_force(spark, sizes):
         assert hit or found.clean_text == text
 
 
+def test_many_blocks_stream_past_one_index_per_shard_and_no_text_is_staged(spark, monkeypatch, written_plans):
+    indexed = spark.sparkContext.accumulator(0)
+
+    def counted_index(symbols):
+        indexed.add(len(symbols))
+        return FMIndex(symbols)
+
+    monkeypatch.setattr(decontamination, "FMIndex", counted_index)
+    chance = random.Random(28)
+    items = [(n, prose(chance, 20)) for n in range(300)]
+    rows = [(n, f"{prose(chance, 30)} {items[n][1]} {items[-n - 1][1]}") for n in range(100)]
+    sizes = {"shard_bytes": 300, "block_bytes": 900}
+    marked = mark_contamination(documents(spark, rows), frame(spark, BENCHMARK, items), **sizes)
+    found = [(row.hit_spans, set(row.item_ids)) for row in in_order(marked, *RESULTS)]
+    assert found == [([(30, 70)], {str(n), str(299 - n)}) for n in range(100)]
+    assert indexed.value == 100 * (70 + 1)
+    assert len(written_plans) == 1 and "doc_id" not in written_plans[0]
+
+
 def test_empty_tables_mark_nothing(spark):
     assert in_order(mark_contamination(documents(spark, []), frame(spark, BENCHMARK, [(1, "a")])), *RESULTS) == []
     marked = mark_contamination(documents(spark, [(1, "a b"), (2, None)]), frame(spark, BENCHMARK, []))
