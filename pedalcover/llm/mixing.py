@@ -57,10 +57,11 @@ def plan_mix(
     number of words and `quality` to 1. The result depends on the seed but not on the partitioning.
 
     A null source is a source like any other. One without a positive weight gets nothing, and repeated
-    weights add up. A null or empty text has size 0. A document whose quality is null, NaN or not positive
-    is drawn last. Rows with the same id, null included, source and text are drawn together as one
-    document. An empty table gives an empty result. Other columns pass through unless they have a
-    result's name.
+    weights add up. A null or empty text has size 0. A very long one is counted whole, and taken if more than
+    half of it fits. A document whose quality is null, NaN or not positive is drawn last. Tied keys are
+    ordered by a hash of source and text, and then by id. Rows with the same id, null included, source and
+    text are drawn together as one document. An empty table gives an empty result. Other columns pass through
+    unless they have a result's name.
     """
     if not (0 <= budget_share < math.inf and 0 < max_epochs < math.inf):
         raise ValueError("budget_share must be at least 0, max_epochs positive, and both finite")

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 
@@ -53,6 +54,28 @@ def test_sources_meet_their_targets_in_whole_epochs_and_one_fraction(spark):
     assert sorted(mixed_rows(plan).select("row_no", "epoch").collect()) == repeats
 
 
+def test_the_documents_drawn_equal_a_plain_sort_and_prefix_sum(spark):
+    chance = random.Random(29)
+    rows = [(n, prose(chance, chance.randrange(1, 40)), chance.choice("aab")) for n in range(600)]
+    docs, weights = documents(spark, rows, SCHEMA), {"a": 1.0, "b": 0.8}
+    plan = plan_mix(docs, frame(spark, WEIGHTS, weights.items()), 1.1, 2, quality=F.expr("doc_id % 3"), seed=5)
+    variant = F.xxhash64("source", F.lit(False), "text", F.lit(False))
+    hashes = {n: rest for n, *rest in docs.select("doc_id", variant, F.xxhash64(F.lit(5), "doc_id", variant)).collect()}
+
+    def key(n):
+        uniform = (hashes[n][1] % 2**64 // 2**12 + 0.5) / 2**52
+        return -math.log(uniform) / (n % 3) if n % 3 else math.inf, hashes[n][0], n
+
+    sizes = {source: {n: len(text.split()) for n, text, own in rows if own == source} for source in weights}
+    targets, copies = plain_targets({s: sum(sizes[s].values()) for s in sizes}, weights, 1.1, 2), {}
+    for source, size in sizes.items():
+        epochs, left = divmod(targets[source], sum(size.values()))
+        for n in sorted(size, key=key):
+            copies[n], left = epochs + (size[n] / 2 < left), left - size[n]
+    assert [found.copies for found in in_order(plan, *RESULTS)] == [copies[n] for n in range(600)]
+    assert set(copies.values()) == {0, 1, 2}
+
+
 def test_quality_sets_the_odds_and_partitioning_changes_nothing(spark, no_broadcast):
     rows = [(n, "one word each", "web") for n in range(6000)] + [(-1, "", "unweighted")]
     docs, weights = documents(spark, rows, SCHEMA), frame(spark, WEIGHTS, [("web", 1.0), ("absent", 9.0)])

@@ -4,8 +4,10 @@ import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from pedalcover.llm import recipe
 from pedalcover.llm.rows import staged_rows
 from tests.building import table_rows
 from tests.llm.corpus import CLASHING_NAMES, ODD_DOCUMENTS, documents
@@ -44,6 +46,67 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root):
     assert sharded == mixed
 
 
+@pytest.fixture(scope="module")
+def odd_rows(data_root):
+    """By name, rows made from the sample's good texts, with ids that no label has."""
+    data_dir = data_root / "sf0.01"
+    good = {known["doc_id"] for known in table_rows(data_dir, "labels") if known["quality"]}
+    texts = [doc["text"] for doc in table_rows(data_dir, "documents") if doc["doc_id"] in good and doc["lang"] == "en"]
+    # Read backwards, a text keeps its words but holds no benchmark passage.
+    first, second, third, fourth, *_ = (" ".join(text.split()[::-1]) for text in texts if len(text) > 1500)
+    passage = table_rows(data_dir, "benchmark")[0]["text"]
+    return {
+        "null": (-1, None, None),
+        "empty": (-2, "", None),
+        "long": (-3, f"{first} " * (1_000_000 // len(first)), "long"),
+        "tied": (-4, second, "web"),
+        "tied, smaller id": (-5, second, "web"),
+        "tied, no id": (None, second, "web"),
+        **dict.fromkeys(["repeated", "repeated again"], (-6, third, "web")),
+        **dict.fromkeys(["leak", "leak again"], (-7, f"{fourth} {passage}", "web")),
+    }
+
+
+@pytest.fixture
+def alone(spark, data_root, odd_rows):
+    """Run one stage on the odd rows and any others, and count the rows that come out of each odd one."""
+
+    def run(stage, others=()):
+        rows = [*odd_rows.values(), *others]
+        docs = documents(spark, rows, "doc_id bigint, text string, source string")
+        result = stage(spark, docs, str(data_root / "sf0.01")).collect()
+        assert all(row[:3] == rows[row.row_no] and row["a.b"] == "a.b" for row in result)
+        return Counter(list(odd_rows)[row.row_no] for row in result if row.row_no < len(odd_rows))
+
+    return run
+
+
+def test_the_quality_stage_keeps_odd_rows_of_good_text_and_judges_null_as_empty(alone, odd_rows, data_root):
+    labelled = [(doc["doc_id"], doc["text"], None) for doc in table_rows(data_root / "sf0.01", "documents")]
+    kept = alone(corpus_pipeline.keep_good_text, labelled)
+    assert kept.pop("null", 0) == kept.pop("empty", 0)
+    assert kept == Counter(odd_rows.keys() - {"null", "empty"})
+    assert alone(corpus_pipeline.keep_good_text) == Counter(odd_rows.keys())
+
+
+def test_the_near_duplicate_stage_keeps_one_of_each_group_of_odd_rows(alone):
+    kept = [name.removesuffix(" again") for name in alone(corpus_pipeline.drop_near_duplicates).elements()]
+    assert sorted(kept) == ["empty", "leak", "long", "repeated", "tied, smaller id"]
+
+
+def test_the_decontamination_stage_drops_only_the_odd_rows_that_leak(alone, odd_rows):
+    assert alone(corpus_pipeline.drop_contaminated) == Counter(odd_rows.keys() - {"leak", "leak again"})
+
+
+def test_the_mixing_stage_repeats_a_small_source_and_takes_nothing_of_one_without_words(alone, odd_rows):
+    small = {name: recipe.MAX_EPOCHS for name, row in odd_rows.items() if row[2] == "web"}
+    assert alone(corpus_pipeline.mix_sources) == {"long": 1, **small}
+
+
+def test_the_sharding_stage_places_every_odd_row(alone, odd_rows):
+    assert alone(corpus_pipeline.shard) == Counter(odd_rows.keys())
+
+
 def test_an_empty_corpus_gives_no_shards(spark, data_root, tmp_path):
     for table in ("labels", "benchmark"):
         shutil.copyfile(data_root / "sf0.001" / f"{table}.parquet", tmp_path / f"{table}.parquet")

@@ -5,8 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pedalcover.llm.sharding import CommunicationMatrix, shuffle_into_shards, write_shards
+from tests.building import frame
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order
 
 
@@ -42,6 +44,26 @@ def test_every_odd_row_gets_a_slot_of_its_own(spark, shards):
     assert Counter(map(tuple, sharded.select("doc_id", "text").collect())) == Counter(rows)
 
 
+def test_places_equal_a_plain_exchange_by_the_same_matrix(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    senders, shards, each = 3, 9, 100
+    places = [sender << 33 | row for sender in range(senders) for row in range(each)]
+    keys = [F.xxhash64(F.lit(f"{step} 4"), "place") for step in ("sender", "receiver")]
+    numbered = frame(spark, "place bigint", zip(places))
+    sending, receiving = (dict(numbered.select("place", key).collect()) for key in keys)
+
+    inboxes = [[] for _ in range(shards)]
+    sizes = [len(range(shard, senders * each, shards)) for shard in range(shards)]
+    for sender, line in enumerate(all_lines([each] * senders, sizes, seed=4)):
+        own = range(sender * each, (sender + 1) * each)
+        permuted = sorted(own, key=lambda row: sending[places[row]])
+        for rank, row, shard in zip(own, permuted, np.repeat(range(shards), line), strict=True):
+            inboxes[shard].append((receiving[places[rank]], row))
+    expected = [(row, n, slot) for n, inbox in enumerate(inboxes) for slot, (_, row) in enumerate(sorted(inbox))]
+    rows = spark.range(senders * each, numPartitions=senders)
+    assert sorted(shuffle_into_shards(rows, shards, seed=4).collect()) == sorted(expected)
+
+
 def test_the_order_is_random_repeatable_and_survives_writing(spark, tmp_path):
     rows = spark.range(20_003, numPartitions=5)
     sharded = shuffle_into_shards(rows, 7)
