@@ -23,7 +23,7 @@ _WORDS_PER_CALL = 32
 
 
 class Encoder:
-    """A tokenizer file of the `tokenizers` library, with the ids of up to `memo_bytes` of recent words."""
+    """A tokenizer file of the `tokenizers` library, with the ids of about `memo_bytes` of earlier words."""
 
     def __init__(self, definition: str, special_tokens_as_text: bool = False, memo_bytes: int = 48 << 20) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -48,14 +48,17 @@ class Encoder:
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[first_words]
 
     def _remembered(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > self._memo_bytes:
-            self._words, self._ids = self._words[:0], self._ids[:0]
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
+        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._memo_bytes:
+            # The words that were met first are the frequent ones.
+            self._words, self._ids = (memo[: len(memo) * 3 // 4] for memo in (self._words, self._ids))
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        found = np.full(len(words), -1)
+        found[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(found < 0)
+        found[found < 0] = len(self._words) + np.arange(len(new))
         self._ids = pa.concat_arrays([self._ids, self._tokenised_together(new)])
-        return self._ids.take(places)
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(found)
 
     def _tokenised_together(self, words: pa.Array) -> pa.Array:
         """A call costs more than a word does, so words go in joined and their ids are parted again by bytes."""

@@ -61,12 +61,10 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = Encoder(definition.value, special_tokens_as_text)
+        encoder = _worker_encoder(shared.value, special_tokens_as_text)
         for batch in batches:
             for slab in text_slabs(batch["text"], _SLAB_BYTES):
                 yield _pieces(batch["doc_id"][slab], *encoder.encode(batch["text"][slab]), capacity, end_id)
@@ -133,6 +131,15 @@ def packed_sequences(placed: DataFrame, capacity: int = 1024, pad_id: int = 0) -
     )
 
 
+def _worker_encoder(shared: dict, special_tokens_as_text: bool) -> Encoder:
+    """A worker keeps its copy of a broadcast value from task to task, and with it the encoder and its words."""
+    if "encoder" not in shared:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        shared["encoder"] = Encoder(shared["definition"], special_tokens_as_text)
+    return shared["encoder"]
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int, end_id: int) -> pa.RecordBatch:
     ended, doc_tokens = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False), np.diff(bounds) + 1
     docs, numbers = spread(np.zeros_like(doc_tokens), -(-doc_tokens // capacity))
