@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,6 @@ _WHITE_SPACE = (
     *range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C),
     0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
-_MAY_END_WHITE_SPACE = np.isin(np.arange(256), [chr(point).encode()[-1] for point in _WHITE_SPACE])
 
 _IDS = pa.large_list(pa.uint32())
 _WORDS_PER_CALL = 32
@@ -25,13 +25,13 @@ _WORDS_PER_CALL = 32
 class Encoder:
     """A tokenizer file of the `tokenizers` library, with the ids of about `memo_bytes` of earlier words."""
 
-    def __init__(self, definition: str, special_tokens_as_text: bool = False, memo_bytes: int = 48 << 20) -> None:
+    def __init__(self, definition: str, special_tokens_as_text: bool = False, memo_bytes: int = 64 << 20) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_tokens_as_text
         self._token_bytes = _token_bytes(self._tokenizer) if _is_plain_byte_level(self._tokenizer) else None
-        self._memo_bytes = memo_bytes
+        self._parting, self._memo_bytes = _parting_pairs(self._tokenizer), memo_bytes
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,13 +40,18 @@ class Encoder:
             ids, first_words = self._tokenised(texts), np.arange(len(texts) + 1)
         else:
             content, offsets = laid_out(texts)
-            is_cut = _starts_afresh(content)
+            is_cut = self._starts_afresh(content)
             is_cut[offsets] = True
             cuts = np.flatnonzero(is_cut)
             words = _strings(content, cuts).dictionary_encode()
             ids, first_words = self._remembered(words.dictionary).take(words.indices), np.searchsorted(cuts, offsets)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[first_words]
 
+    def _starts_afresh(self, content: np.ndarray) -> np.ndarray:
+        marks = np.zeros(len(content) + 1, np.bool_)
+        marks[1:-1] = self._parting[content[:-1], content[1:]]
+        return marks
+
     def _remembered(self, words: pa.Array) -> pa.Array:
         while len(self._words) and self._words.nbytes + self._ids.nbytes > self._memo_bytes:
             # The words that were met first are the frequent ones.
@@ -63,7 +68,7 @@ class Encoder:
     def _tokenised_together(self, words: pa.Array) -> pa.Array:
         """A call costs more than a word does, so words go in joined and their ids are parted again by bytes."""
         content, offsets = laid_out(words)
-        begins_call = ~_starts_afresh(content)[offsets]
+        begins_call = ~self._starts_afresh(content)[offsets]
         begins_call[::_WORDS_PER_CALL] = True
         ids = self._tokenised(_strings(content, offsets[begins_call])).flatten()
         token_ends = np.cumsum(self._token_bytes[ids.to_numpy()])
@@ -75,7 +80,7 @@ class Encoder:
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    """Whether tokens spell out every byte, and a space behind a word parts them whatever stands on either side."""
+    """Whether tokens spell out every byte of a text that is split by the usual byte-level pattern alone."""
     model, splitter = tokenizer.model, tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -86,7 +91,7 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and None not in map(tokenizer.token_to_id, splitter.alphabet())
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and not any(token.single_word or token.lstrip or token.rstrip for token in added)
     )
 
 
@@ -97,12 +102,20 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
-def _starts_afresh(content: np.ndarray) -> np.ndarray:
-    """For each place in UTF-8 text and for its end, whether a space is there that surely follows no white space."""
-    spaces = np.flatnonzero(content[1:] == ord(" "))
-    marks = np.zeros(len(content) + 1, np.bool_)
-    marks[spaces + 1] = ~_MAY_END_WHITE_SPACE[content[spaces]]
-    return marks
+def _parting_pairs(tokenizer: Tokenizer) -> np.ndarray:
+    """For each two bytes, whether byte-level splitting starts afresh between them, whatever stands around them.
+
+    It does at a space that follows no white space, and where letters end, unless an added token goes on there.
+    """
+    parting = np.zeros((256, 256), np.bool_)
+    parting[:, ord(" ")] = True
+    parting[[chr(point).encode()[-1] for point in _WHITE_SPACE]] = False
+    is_letter = np.array([chr(point).isalpha() for point in range(128)])
+    parting[np.ix_(is_letter, ~is_letter)] = True
+    for token in tokenizer.get_added_tokens_decoder().values():
+        for pair in pairwise(token.content.encode()):
+            parting[pair] = False
+    return parting
 
 
 def _strings(content: np.ndarray, cuts: np.ndarray) -> pa.Array:

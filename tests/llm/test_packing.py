@@ -41,7 +41,8 @@ def plain_best_fit(lengths, capacity):
     return places
 
 
-fragments = [*" \n\t\r\x00\x1f\x85\xa0\u2009\u3000éра自\U0001f6b2'sA1.", " ", "  ", "'ll", " the", "<|endoftext|>"]
+fragments = [*" \n\t\r\x00\x1f\x85\xa0\u2009\u3000éра自\U0001f6b2'sA1."]
+fragments += [" ", "  ", "'ll", "'r", "e", " the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_NAME, "word_bpe_49k.json"])
