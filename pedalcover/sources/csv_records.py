@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalcover.operators.columns import with_columns_once
@@ -22,7 +22,7 @@ _REGULAR_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\uFFFF]*+)'
 _MOST_FIELDS = 20_000
 
 # The parser loses NUL characters inside quotes, so they pass through it under these stand-ins.
-_STAND_INS = {"\x01": "\x01a", "\x00": "\x01b"}
+_STAND_INS = {r"\u0001": r"\u0001a", r"\u0000": r"\u0001b"}
 
 # Spark's cast would also take Java's 12f, 40.7D and 0x1p3.
 _PLAIN_NUMBER = r"(?i)^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|inf|infinity)\s*$"
@@ -41,52 +41,45 @@ def with_fields(lists: DataFrame, fields: Sequence[Field], widths: Collection[in
     Empty fields, missing columns and unreadable numbers are null. Of two columns of one name the first counts.
     """
     carried = [name for name in lists.columns if name not in ("header", "records")]
-    measured = with_columns_once(lists, {"_width": F.expr(width_sql("header"))})
-    headed = with_columns_once(measured, {"_names": _values(F.col("header"), widths)})
-    places = F.array(*(F.array_position("_names", field.header).cast("int") - 1 for field in fields))
+    headed = _with_values(with_columns_once(lists, {"_width": F.expr(width_sql("header"))}), "header", widths)
+    places = F.array(*(F.array_position("_values", field.header) for field in fields))
     bound = with_columns_once(headed, {"_places": places})
     records = bound.select(*carried, "_width", "_places", F.explode_outer("records").alias("record"))
-    parsed = with_columns_once(records, {"_values": _values(F.col("record"), widths)})
-    typed = (_typed(F.get("_values", F.col("_places")[number]), field) for number, field in enumerate(fields))
-    return parsed.select(*typed, *carried, "record", F.isnotnull("_values").alias("is_record"))
+    typed = (_typed(f"get(_values, int(_places[{number}]) - 1)", field) for number, field in enumerate(fields))
+    parsed = _with_values(records, "record", widths)
+    return parsed.selectExpr(*typed, *carried, "record", "_values IS NOT NULL AS is_record")
 
 
-def _values(record: Column, widths: Collection[int]) -> Column:
-    """A record's fields as an array, or null unless it has `_width` of them."""
-    regular = record.rlike(rf"\A{_REGULAR_FIELD}(?:,{_REGULAR_FIELD}){{0,{_MOST_FIELDS}}}+\z")
-    tidy = F.when(regular, record).otherwise(_requoted(record))
+def _with_values(rows: DataFrame, record: str, widths: Collection[int]) -> DataFrame:
+    """Add `_values`: the fields of a record as an array, or null unless it has `_width` of them."""
+    regular = rf"\A{_REGULAR_FIELD}(?:,{_REGULAR_FIELD}){{0,{_MOST_FIELDS}}}+\z"
+    tidy = f"IF({record} RLIKE r'{regular}', {record}, {_requoted(record)})"
     for character, stand_in in _STAND_INS.items():
-        tidy = F.replace(tidy, F.lit(character), F.lit(stand_in))
+        tidy = f"replace({tidy}, '{character}', '{stand_in}')"
+    cases = " ".join(f"WHEN {width} THEN {_parsed(tidy, width)}" for width in sorted(widths) or [1])
+    return with_columns_once(rows, {"_values": F.expr(f"CASE _width {cases} END")})
 
-    def parsed(width: int) -> Column:
-        names = [f"field_{number}" for number in range(width)]
-        schema = ", ".join(f"{name} string" for name in [*names, "corrupt"])
-        most_columns = str(max(width, _MOST_FIELDS) + 2)
-        options = {"escape": '"', "columnNameOfCorruptRecord": "corrupt", "maxColumns": most_columns}
 
-        def listed(row: Column) -> Column:
-            return F.when(row["corrupt"].isNull(), F.array(*(row[name] for name in names)))
+def _parsed(record: str, width: int) -> str:
+    names = [f"field_{number}" for number in range(width)]
+    schema = ", ".join(f"{name} string" for name in [*names, "corrupt"])
+    options = f"""'escape', '"', 'columnNameOfCorruptRecord', 'corrupt', 'maxColumns', '{width + _MOST_FIELDS + 1}'"""
+    listed = f"IF(parsed.corrupt IS NULL, array({', '.join(f'parsed.{name}' for name in names)}), NULL)"
+    # Passing the parsed row through a function keeps it from being parsed again for each field.
+    return f"transform(array(from_csv({record}, '{schema}', map({options}))), parsed -> {listed})[0]"
 
-        # Passing the parsed row through a function keeps it from being parsed again for each field.
-        return F.when(F.col("_width") == width, F.transform(F.array(F.from_csv(tidy, schema, options)), listed)[0])
 
-    return F.coalesce(*map(parsed, sorted(widths)), F.lit(None).cast("array<string>"))
-
-
-def _requoted(record: Column) -> Column:
+def _requoted(record: str) -> str:
     """A record with every field in proper quotes, so that stray ones are text. One field too many is enough."""
-    quoted, rests = (F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), group) for group in (1, 2))
-
-    def whole(inside: Column, rest: Column) -> Column:
-        return F.concat(F.lit('"'), inside, F.replace(rest, F.lit('"'), F.lit('""')), F.lit('"'))
-
-    return F.array_join(F.slice(F.zip_with(quoted, rests, whole), 1, F.col("_width") + 1), ",")
+    insides, rests = (f"regexp_extract_all(',' || {record}, r'{_FIELD}', {group})" for group in (1, 2))
+    whole = """(inside, rest) -> concat('"', inside, replace(rest, '"', '""'), '"')"""
+    return f"array_join(slice(zip_with({insides}, {rests}, {whole}), 1, _width + 1), ',')"
 
 
-def _typed(text: Column, field: Field) -> Column:
+def _typed(text: str, field: Field) -> str:
     if field.type == "string":
         for character, stand_in in reversed(_STAND_INS.items()):
-            text = F.replace(text, F.lit(stand_in), F.lit(character))
+            text = f"replace({text}, '{stand_in}', '{character}')"
     elif field.type == "double":
-        text = F.when(text.rlike(_PLAIN_NUMBER), text)
-    return text.try_cast(field.type).alias(field.name)
+        text = f"IF({text} RLIKE r'{_PLAIN_NUMBER}', {text}, NULL)"
+    return f"try_cast({text} AS {field.type}) AS `{field.name}`"

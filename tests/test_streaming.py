@@ -141,7 +141,7 @@ def test_a_match_grows_when_a_ride_is_filed_again_across_midnight(spark, tmp_pat
         add_file(inbox, "crashes", crashes)
         streams = [stream_table(spark, str(inbox), table) for table in ("trips", "crashes")]
         matches.match_crashes_to_rides(*streams, lambda: frame(spark, "crash_vehicles", []), folder).awaitTermination()
-        return Store(spark, folder).read("matches").drop("crash_dt").collect()
+        return Store(spark, folder).read("matches").drop("crash_dt", "crash_day").collect()
 
     late_ride = {"at": "2025-06-06 23:50:00", "ride_id": "r"}
     assert run([trip("A", "B", **late_ride)], []) == []
