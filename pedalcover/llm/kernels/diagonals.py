@@ -3,12 +3,13 @@
 Compare a text with itself: word i matches each of its earlier occurrences j, on the diagonal of lag i - j.
 A diagonal with m matches in a row spans m + lag words of period lag. Only the diagonals that match at the
 present word are kept, and one that breaks off at a sufficient length is a run.
+
+A long lag needs a long diagonal. So the farther back an occurrence lies, the more of the words before it, its
+context, must match for it to be listed. That keeps the diagonals sparse even in a text of two distinct words.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -18,6 +19,9 @@ from pedalcover.llm.kernels.words import merged_spans
 
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Each band of lags has contexts this many times as wide as the band before it.
+_WIDENING = 4
+
 
 class Run(NamedTuple):
     start: int
@@ -39,64 +43,103 @@ class RunRule(NamedTuple):
         return min(map(self.matches_needed, range(1, self.min_words + 1)))
 
 
+class Band(NamedTuple):
+    """A range of lags. `gaps` chains the occurrences: it tells how far back each word last had the same context."""
+
+    shortest: int
+    longest: int
+    gaps: Sequence[int]
+
+
 def runs_of_texts(word_ids: np.ndarray, text_numbers: np.ndarray, rule: RunRule) -> Iterator[Run]:
     """The runs in several texts laid end to end, given the text that each word lies in.
 
-    A word's context is a hash of it and the words before it, as many as the shortest useful diagonal has
-    matches. Every word of a run lies in a context that its text holds twice, so other words are skipped.
+    A word's narrowest context is a hash of it and the words before it, as many as the shortest useful diagonal
+    has matches. Every word of a run lies in such a context that its text holds twice, so other words are skipped.
     """
     width = rule.fewest_matches
-    contexts = text_numbers.astype(np.uint64)
-    for back in range(min(width, len(word_ids))):
-        contexts *= _HASH_MULTIPLIER
-        contexts[back:] += word_ids[: len(word_ids) - back].astype(np.uint64)
+    contexts = _widened(text_numbers.astype(np.uint64) << np.uint64(32) | word_ids.astype(np.uint64), 1, width)
     order = np.argsort(contexts)
     twins = np.flatnonzero(np.diff(contexts[order]) == 0)
-    lasts = order[np.union1d(twins, twins + 1)]
+    lasts = np.union1d(order[twins], order[twins + 1])
     lasts = lasts[lasts >= width - 1]
     lasts = lasts[text_numbers[lasts] == text_numbers[lasts - width + 1]]
+    bands = list(lag_bands(contexts, lasts, rule))
 
     # Counting one place between texts keeps their stretches from merging.
     places = np.arange(len(word_ids)) + text_numbers
     firsts, stops = merged_spans(places[lasts] - width + 1, places[lasts] + 1)
     for first, stop in zip(np.searchsorted(places, firsts).tolist(), np.searchsorted(places, stops).tolist()):
         if stop - first >= rule.min_words:
-            for run in follow_diagonals(word_ids[first:stop].tolist(), contexts[first:stop].tolist(), rule):
+            own = [Band(shortest, longest, gaps[first:stop]) for shortest, longest, gaps in bands]
+            for run in follow_diagonals(word_ids[first:stop].tolist(), own, rule):
                 yield run._replace(start=first + run.start)
 
 
-def follow_diagonals(words: Sequence[int], contexts: Sequence[int], rule: RunRule) -> Iterator[Run]:
+def lag_bands(contexts: np.ndarray, places: np.ndarray, rule: RunRule) -> Iterator[Band]:
+    """The bands from the shortest lags up, given the narrowest contexts and the ordered places where they may recur.
+
+    A band's context matches throughout the last period that any of its lags needs. With two repeats that period
+    is the whole diagonal, so all lags share one band.
+    """
+    shortest, width, never = 1, rule.fewest_matches, len(contexts)
+    while len(places) and shortest * rule.min_repeats <= len(contexts):
+        order = places[np.argsort(contexts[places], kind="stable")]
+        twins = np.flatnonzero(np.diff(contexts[order]) == 0)
+        gaps = np.full(len(contexts), never, np.int32)
+        gaps[order[twins + 1]] = order[twins + 1] - order[twins]
+        longest = _WIDENING * width // (rule.min_repeats - 2) if rule.min_repeats > 2 else never
+        yield Band(shortest, longest, memoryview(gaps))
+        places, contexts = np.union1d(order[twins], order[twins + 1]), _widened(contexts, width, _WIDENING)
+        shortest, width = longest + 1, _WIDENING * width
+
+
+def follow_diagonals(words: Sequence[int], bands: Sequence[Band], rule: RunRule) -> Iterator[Run]:
     """Each run, as soon as the word behind it has been read.
 
     Earlier occurrences are listed by context and confirmed by word, so a hash collision costs only time.
     A diagonal that is taken up late counts back the matches that it already has.
 
-    Two runs overlap by less than the sum of their periods (Fine and Wilf, 1965). So inside a run, a longer
-    lag can only finish if it lacks less than one period. The others rest until that run is over, which keeps
-    a text that says one thing a million times from costing the square of that.
+    Inside a run no longer lag is taken up, which keeps a text that says one thing a million times from costing
+    the square of that. None is missed: two runs overlap by less than the sum of their periods (Fine and Wilf,
+    1965), so each longer period has a word at which no shorter one has been said three times. One may have
+    been said twice at every word, so with two repeats the end of a run also opens the way past shorter ones.
     """
-    occurrences: dict[int, list[int]] = defaultdict(list)
     needed = [rule.matches_needed(lag) for lag in range(len(words) // rule.min_repeats + 1)]
     matched: dict[int, int] = {}
-    for place, (word, context) in enumerate(zip(words, contexts)):
-        lags, reach = [lag for lag, count in matched.items() if count + lag > needed[lag]], len(needed) - 1
-        if lags:
-            periods = [lag for lag in lags if matched[lag] >= needed[lag]]
+    for place, word in enumerate(words):
+        lags, reach = list(matched), min(place, len(needed) - 1)
+        if periods := [lag for lag in lags if matched[lag] >= needed[lag]]:
             ended = [lag for lag in periods if words[place - lag] != word]
             yield from _runs_ending(place, ended, matched)
-            longest_ended = max(ended, default=0)
-            reach = min((lag - 1 for lag in periods if lag > longest_ended), default=reach)
-        earlier = occurrences[context]
-        lags += [place - other for other in earlier[bisect_left(earlier, place - reach) :]]
+            passed = max(ended, default=0) if rule.min_repeats == 2 else 0
+            reach = min((lag - 1 for lag in periods if lag > passed and lag not in ended), default=reach)
+        for shortest, longest, gaps in bands:
+            if shortest > reach or (lag := gaps[place]) > reach:
+                break
+            while lag <= longest and lag <= reach:
+                if lag >= shortest:
+                    lags.append(lag)
+                lag += gaps[place - lag]
         matched = {
             lag: matched[lag] + 1 if lag in matched else _matches_up_to(words, place, lag)
             for lag in lags
             if words[place - lag] == word
         }
-        earlier.append(place)
     yield from _runs_ending(len(words), [lag for lag, count in matched.items() if count >= needed[lag]], matched)
 
 
+def _widened(contexts: np.ndarray, width: int, times: int) -> np.ndarray:
+    """Hash each context of `width` words with those that adjoin it in front, into one `times` as wide."""
+    # Each width has a seed of its own. From zero, a lone word among words numbered 0 would hash alike at many places.
+    wider = np.full_like(contexts, width) * _HASH_MULTIPLIER
+    for back in range(0, min(times * width, len(contexts)), width):
+        wider[back:] ^= contexts[: len(contexts) - back]
+        wider *= _HASH_MULTIPLIER
+        wider ^= wider >> np.uint64(32)
+    return wider
+
+
 def _matches_up_to(words: Sequence[int], place: int, lag: int) -> int:
     first = place
     while first > lag and words[first - 1] == words[first - 1 - lag]:

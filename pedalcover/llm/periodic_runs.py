@@ -33,8 +33,8 @@ def collapse_periodic_runs(
     number from 0), length and period, ordered by start and then period. Runs may overlap or lie in one
     another. collapsed_text is the text without the n_dropped words that lie in any run after its first period.
 
-    A null or empty text has no words and stays as it is. A very long text is searched whole; the time grows
-    with its square only if it is made of a few short phrases in no fixed order. Repeated rows are treated
+    A null or empty text has no words and stays as it is. A very long text is searched whole, in a time that
+    grows about as n log n; only with `min_repeats` of 2 can it grow with the square. Repeated rows are treated
     alike, and an empty table gives an empty result. Other columns pass through, nulls included, unless they
     have a result's name.
     """

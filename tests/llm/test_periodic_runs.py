@@ -6,13 +6,14 @@ from itertools import groupby, product
 import numpy as np
 import pytest
 
-from pedalcover.llm.kernels.diagonals import RunRule, follow_diagonals, runs_of_texts
+from pedalcover.llm.kernels import diagonals
+from pedalcover.llm.kernels.diagonals import Band, RunRule, follow_diagonals, lag_bands, runs_of_texts
 from pedalcover.llm.periodic_runs import collapse_periodic_runs
 from pedalcover.llm.queries import run_report
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order, prose, words_of
 
 RESULTS = ("n_words", "runs", "n_dropped", "collapsed_text")
-RULES = [RunRule(6, 4), RunRule(1, 2), RunRule(3, 3), RunRule(12, 2)]
+RULES = [RunRule(6, 4), RunRule(1, 2), RunRule(3, 3), RunRule(12, 2), RunRule(12, 3), RunRule(1, 5)]
 
 
 def plain_runs(words, rule=RULES[0]):
@@ -40,10 +41,31 @@ def nested_repeats(chance, depth=3):
     return words
 
 
+def every_occurrence(words):
+    """One band that lists each earlier occurrence of a word, whatever stands before it."""
+    last, gaps = {}, []
+    for place, word in enumerate(words):
+        gaps.append(place - last.get(word, -len(words)))
+        last[word] = place
+    return [Band(1, len(words), gaps)]
+
+
+def runs_of(words, rule=RULES[0]):
+    return sorted(runs_of_texts(np.array(words), np.zeros(len(words), np.int64), rule))
+
+
+def self_similar(chance, length):
+    """Repeats at every scale, many of them just short of a run."""
+    before, words = [0], [1]
+    while len(words) < length:
+        before, words = words, words * chance.randint(1, 4) + before
+    return words[:length]
+
+
 @pytest.mark.parametrize("rule", RULES)
 def test_every_short_text_of_two_words_equals_brute_force(rule):
     for words in product(range(2), repeat=13):
-        assert sorted(follow_diagonals(words, words, rule)) == sorted(plain_runs(words, rule))
+        assert sorted(follow_diagonals(words, every_occurrence(words), rule)) == sorted(plain_runs(words, rule))
 
 
 @pytest.mark.parametrize("rule", RULES)
@@ -52,7 +74,8 @@ def test_nested_runs_equal_brute_force_even_if_all_contexts_collide(rule):
     texts, expected, base = [nested_repeats(chance) for _ in range(400)], [], 0
     for words in texts:
         runs = sorted(plain_runs(words, rule))
-        assert sorted(follow_diagonals(words, [0] * len(words), rule)) == runs
+        colliding = list(lag_bands(np.zeros(len(words), np.uint64), np.arange(len(words)), rule))
+        assert sorted(follow_diagonals(words, colliding, rule)) == runs
         expected += [(base + start, length, period) for start, length, period in runs]
         base += len(words)
     text_numbers = np.repeat(np.arange(len(texts)), [len(words) for words in texts])
@@ -61,9 +84,44 @@ def test_nested_runs_equal_brute_force_even_if_all_contexts_collide(rule):
 
 def test_a_run_is_given_out_as_soon_as_it_ends():
     words = [1, 2] * 4 + list(range(3, 100))
-    unread = iter(words)
-    assert next(follow_diagonals(words, unread, RULES[0])) == (0, 8, 2)
-    assert next(unread) == 4
+    up_to_the_next_word = [band._replace(gaps=band.gaps[:9]) for band in every_occurrence(words)]
+    assert next(follow_diagonals(words, up_to_the_next_word, RULES[0])) == (0, 8, 2)
+
+
+@pytest.mark.parametrize("rule", RULES)
+def test_long_periods_full_of_shorter_runs_equal_brute_force(rule):
+    chance = random.Random(36)
+    ends_of_bands = (85, 86, 128, 129, 160, 161)
+    for period in (*range(1, 45), *ends_of_bands):
+        for words in (nested_repeats(chance) * period, self_similar(chance, 2 * period), [0] * (period - 1) + [1]):
+            turn, length = chance.randrange(period), rule.min_repeats * period + chance.choice([-1, 0, 0, 1])
+            words = (words[-period:] * 8)[turn : turn + length] + [chance.randrange(3)] * chance.randrange(9)
+            assert runs_of(words, rule) == sorted(plain_runs(words, rule))
+
+
+HARD_TEXTS = {
+    "two words in no order": lambda chance, n: chance.choices(range(2), k=n),
+    "phrases in no order": lambda chance, n: [7 * p + w for p in chance.choices(range(3), k=n // 7) for w in range(7)],
+    "a long period of short runs": lambda chance, n: chance.choices(range(2), k=n // 4) * 4,
+    "a run that ends in another": lambda chance, n: ([1] + [0] * (n // 8)) * 4 + [0] * (n // 2),
+    "self-similar": self_similar,
+}
+
+
+@pytest.mark.parametrize("kind", HARD_TEXTS)
+def test_the_work_for_a_word_hardly_grows_with_its_text(kind, monkeypatch):
+    reads = []
+
+    class Counted(list):
+        def __getitem__(self, place):
+            reads[-1] += 1
+            return super().__getitem__(place)
+
+    monkeypatch.setattr(diagonals, "follow_diagonals", lambda words, *rest: follow_diagonals(Counted(words), *rest))
+    for length in (2000, 32_000):
+        reads.append(0)
+        assert runs_of(HARD_TEXTS[kind](random.Random(37), length))
+    assert reads[1] < 2 * 16 * reads[0]
 
 
 def test_documents_equal_brute_force(spark):
