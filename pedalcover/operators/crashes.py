@@ -9,7 +9,7 @@ from pedalcover.config import CrashScope
 from pedalcover.functions import bicycles, geo, times
 from pedalcover.operators.bloom import BloomFilter
 from pedalcover.operators.columns import with_columns_once
-from pedalcover.operators.joins import lookup_join
+from pedalcover.operators.joins import broadcast_limit, lookup_join
 from pedalcover.operators.staging import materialize, size_of
 from pedalcover.sources.schemas import CRASH_COLUMNS
 
@@ -22,9 +22,12 @@ def bike_collision_ids(vehicles: DataFrame) -> DataFrame:
 def bike_ids_in_scope(crashes: DataFrame, vehicles: DataFrame, scope: CrashScope = CrashScope()) -> DataFrame:
     """Like bike_collision_ids, but of collisions outside the scope hardly any are left to be shuffled.
 
-    Vehicles have no date or place of their own, so they are screened by a filter of the IDs in scope.
+    Vehicles have no date or place of their own, so they are screened by the IDs in scope: by the IDs themselves
+    while those fit the broadcast limit, and beyond it by a Bloom filter of them.
     """
     wanted, key = materialize(_in_scope(crashes, scope).select("collision_id")), F.col("collision_id").cast("long")
+    if size_of(wanted).bytes <= broadcast_limit(vehicles):
+        return bike_collision_ids(lookup_join(vehicles, wanted, ["collision_id"], how="semi"))
     return bike_collision_ids(BloomFilter.of(wanted, key, size_of(wanted).rows).keep(vehicles, key))
 
 
