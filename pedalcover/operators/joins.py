@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ _HASH_JOIN_FACTOR = 8
 # Keys are counted in this many hash buckets, which bounds the table of hot buckets.
 _KEY_BUCKETS = 1 << 16
 
+# Wanted keys reach a scan as at most about this many ranges, which bounds both the filter and what is collected.
+_KEY_RANGES = 64
+
 Names = Sequence[str] | Mapping[str, str]
 
 
@@ -93,6 +98,21 @@ def in_partitions_of(table: DataFrame, rows: DataFrame, partition: str) -> DataF
     return table.where(F.col(partition).isin(rows.agg(F.collect_set(partition)).first()[0]))
 
 
+def with_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored table whose integer key other rows have.
+
+    The keys are pushed to the scan as a few tight ranges. So of a table that is stored roughly in their order,
+    Parquet skips what lies between them, even if they include both its first and its last key.
+    """
+    keys, extent = measure(rows.select(key).dropna(), low=f"min(`{key}`)", high=f"max(`{key}`)")
+    if extent["low"] is None:
+        return table.limit(0)
+    width = (extent["high"] - extent["low"]) // _KEY_RANGES + 1
+    ranges = keys.groupBy(F.expr(f"`{key}` div {width}L")).agg(F.min(key), F.max(key)).collect()
+    in_ranges = reduce(or_, (F.col(key).between(low, high) for _, low, high in sorted(ranges)))
+    return lookup_join(table.where(in_ranges), keys, [key], how="semi")
+
+
 def broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 

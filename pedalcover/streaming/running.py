@@ -9,12 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalcover.functions.naming import named
 from pedalcover.operators.crashes import bike_collision_ids
-from pedalcover.operators.joins import in_partitions_of, lookup_join
+from pedalcover.operators.joins import in_partitions_of, lookup_join, with_keys_of
 from pedalcover.operators.staging import materialize
 from pedalcover.sources.store import Draft, Store
 
@@ -65,6 +64,5 @@ def fold_into(
 
 
 def bike_ids_for(crashes: DataFrame, vehicles: StoredTable) -> DataFrame:
-    """The collisions with a bicycle among new reports. Their IDs lie close together, so the scan skips to them."""
-    low, high = crashes.agg(F.min("collision_id"), F.max("collision_id")).first()
-    return bike_collision_ids(vehicles().where(F.col("collision_id").between(F.lit(low), F.lit(high))))
+    """The collisions with a bicycle among new reports. The scan skips to their IDs, those of late reports too."""
+    return bike_collision_ids(with_keys_of(vehicles(), crashes, "collision_id"))
