@@ -21,6 +21,7 @@ from pedalcover.ml.classifiers import BOOSTED, LOGISTIC
 from pedalcover.ml.station_hours import train_station_hours
 from pedalcover.ml.tariff import train_tariff
 from pedalcover.operators.portfolio import months_covered
+from pedalcover.operators.staging import releasing_working_folders
 from pedalcover.plans.catalog import QUERIES
 from pedalcover.plans.study import Study
 from pedalcover.session import build_session
@@ -348,7 +349,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pedalcover").setLevel(logging.INFO)
-    saved = args.command(Invocation(SparkSession.getActiveSession() or build_session(), args)) or []
+    spark = SparkSession.getActiveSession() or build_session()
+    with releasing_working_folders(spark):
+        saved = args.command(Invocation(spark, args)) or []
     for snapshot in saved if isinstance(saved, list) else [saved]:
         summary = {"store": snapshot.folder, "tables": sorted(snapshot.tables), **snapshot.figures}
         print(json.dumps(summary, default=str))

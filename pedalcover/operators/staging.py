@@ -1,26 +1,33 @@
 """Intermediate results: computed once, kept on shared storage, and measured on the way.
 
 Everything staged here lives under spark.checkpoint.dir, so it outlasts the loss of any executor.
-The measured size is what later decides whether a table may be broadcast.
+The measured size is what later decides whether a table may be broadcast. A job that has saved its results
+frees the tables that it staged on the way with `releasing_working_folders`.
 """
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from pedalcover.functions.naming import named
 
+log = logging.getLogger(__name__)
+
 _WORD_BYTES = 8
 
 
@@ -44,6 +51,7 @@ class Written:
 
 
 _sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+_working_folders: ContextVar[list[str]] = ContextVar("working_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,6 +72,34 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, label: str) -> str:
+    """A scratch folder that lasts only as long as the innermost `releasing_working_folders` block, if there is one."""
+    folder = scratch_folder(spark, label)
+    _working_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def releasing_working_folders(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the working folders that it made, and so the tables that it staged as Parquet.
+
+    Nothing else is touched: not the shared folder, nor what earlier code or another job's thread put there.
+    Frames that read those tables are of no use afterwards, so the block must save whatever is to last.
+    """
+    made: list[str] = []
+    outer = _working_folders.set(made)
+    try:
+        yield
+    finally:
+        _working_folders.reset(outer)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            try:
+                path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            except Py4JJavaError as refusal:
+                log.warning("could not remove %s: %s", folder, refusal.java_exception)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Checkpoint a frame, unless it is already staged or saved."""
     return measure(frame)[0]
@@ -114,12 +150,12 @@ def stage_table(frame: DataFrame) -> DataFrame:
 
     Loops need this: a checkpoint inherits its plan's size estimate, which every join multiplies.
     """
-    return write_table(frame, scratch_folder(frame.sparkSession, "table"))
+    return write_table(frame, working_folder(frame.sparkSession, "table"))
 
 
 def measure_table(frame: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
     """Stage a frame as Parquet and evaluate SQL aggregates over all of it in the same pass."""
-    return _observed(frame, totals, partial(_written, scratch_folder(frame.sparkSession, "table")))
+    return _observed(frame, totals, partial(_written, working_folder(frame.sparkSession, "table")))
 
 
 def size_of(frame: DataFrame) -> Size:
@@ -136,7 +172,7 @@ def with_size(frame: DataFrame, size: Size) -> DataFrame:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that one's short stages fill another's gaps."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 

@@ -3,7 +3,8 @@
 Files are cut into pieces of a bounded size, so that one huge file is read by many tasks. Each piece
 is cut into records, which Spark parses on their way to their table, without a shuffle. Damage can show up
 in an archive's final bytes, so an archive is verified before any of its records is let out: a small one in
-memory, and a large one while its members are unpacked. Nothing that was written has to be taken back.
+memory, and a large one while its members are unpacked. Nothing that was written has to be taken back, and
+the unpacked copies are removed once the records are in their table.
 """
 
 from __future__ import annotations
@@ -20,7 +21,15 @@ from pyspark.sql.types import StructType
 
 from pedalcover.functions.naming import named
 from pedalcover.operators.joins import lookup_join
-from pedalcover.operators.staging import Written, materialize, measure, scratch_folder, size_of, write_split
+from pedalcover.operators.staging import (
+    Written,
+    materialize,
+    measure,
+    releasing_working_folders,
+    size_of,
+    working_folder,
+    write_split,
+)
 from pedalcover.sources import file_tasks
 from pedalcover.sources.csv_records import width_sql, with_fields
 from pedalcover.sources.folders import Folder
@@ -110,16 +119,17 @@ class CsvLoad:
         )
         self._widths = set(extent["widths"])
         self._task_count = _tasks(self.spark, size_of(pieces).rows, extent["total"], self._piece_bytes)
-        if extent["members"]:
-            pieces = self._unpack_members(pieces)
-        if extent["largest"] > self._piece_bytes:
-            pieces = self._split_large(pieces)
-
-        cut = partial(file_tasks.cut_records, first_member_only=first_member_only)
-        parsed = with_fields(_run(self._spread(pieces), cut, _RECORD_LISTS), fields, self._widths)
-        parsed = parsed.withColumn("record", F.expr("IF(is_record, NULL, record)"))
-        wanted = parsed if fields else parsed.where("NOT is_record")
-        records, others = write_split(wanted, "is_record", folder or scratch_folder(self.spark, "load"))
+        folder = folder or working_folder(self.spark, "load")
+        with releasing_working_folders(self.spark):
+            if extent["members"]:
+                pieces = self._unpack_members(pieces)
+            if extent["largest"] > self._piece_bytes:
+                pieces = self._split_large(pieces)
+
+            cut = partial(file_tasks.cut_records, first_member_only=first_member_only)
+            parsed = with_fields(_run(self._spread(pieces), cut, _RECORD_LISTS), fields, self._widths)
+            parsed = parsed.withColumn("record", F.expr("IF(is_record, NULL, record)"))
+            records, others = write_split(parsed if fields else parsed.where("NOT is_record"), "is_record", folder)
         self.records: Written = records.select(*(field.name for field in fields), "file_path", "member_name")
         self._audit = others.rows
 
@@ -153,7 +163,7 @@ class CsvLoad:
 
     def _unpack_members(self, pieces: DataFrame) -> DataFrame:
         """Turn the members of large archives into plain files. Of a damaged archive only the damage stays."""
-        scratch = Folder(self.spark, scratch_folder(self.spark, "unpacked")).uri
+        scratch = Folder(self.spark, working_folder(self.spark, "unpacked")).uri
         unpack = partial(file_tasks.unpack_member, scratch_uri=scratch)
         members = self._spread(pieces.where("member_no IS NOT NULL"))
         unpacked, found = measure(_run(members, unpack, _PIECE), widths=_HEADER_WIDTHS)

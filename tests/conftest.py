@@ -8,6 +8,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from pedalcover.operators import staging
 from pedalcover.operators.joins import BROADCAST_LIMIT_SETTING
 from pedalcover.session import build_session
 
@@ -61,6 +62,14 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def shared(tmp_path_factory: pytest.TempPathFactory, monkeypatch: pytest.MonkeyPatch) -> str:
+    """A shared folder for this test's scratch alone. Other sessions may be writing to the configured one."""
+    folder = str(tmp_path_factory.mktemp("shared"))
+    monkeypatch.setattr(staging, "shared_folder", lambda _: folder)
+    return folder
+
+
 @pytest.fixture
 def no_broadcast(configure: Callable[[str, object], None]) -> None:
     """Make every lookup table count as too large to broadcast."""

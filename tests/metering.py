@@ -1,7 +1,8 @@
-"""Counting the rows that Spark reads and shuffles for a piece of work."""
+"""Counting the rows that Spark reads and shuffles for a piece of work, and the folders that it leaves."""
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -33,3 +34,11 @@ def metered(spark: SparkSession) -> Iterator[Work]:
         totals = context._jsc.sc().statusStore().lastStageAttempt(stage)
         work.rows_read_by_stage.append(totals.inputRecords())
         work.rows_shuffled += totals.shuffleWriteRecords()
+
+
+@contextmanager
+def new_folders(shared: str) -> Iterator[list[str]]:
+    """The sorted labels of the scratch folders that the block leaves. They are filled in when it ends."""
+    before, labels = set(os.listdir(shared)), []
+    yield labels
+    labels += sorted(name.rpartition("-")[0] for name in set(os.listdir(shared)) - before)
