@@ -2,12 +2,14 @@
 
 Each stage takes what the one before it kept, and all but the last return the columns that they got.
 Stages hand over through Parquet tables in spark.checkpoint.dir, so losing an executor never repeats
-a stage that has finished.
+a stage that has finished. Once a stage's table is written, the one before it and the stage's working tables
+are removed, so a run leaves one copy of the corpus. The input tables are only read.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pedalcover.llm import recipe
 from pedalcover.llm.mixing import mixed_rows
 from pedalcover.llm.rows import staged_rows
 from pedalcover.llm.sharding import write_shards
+from pedalcover.operators.staging import releasing_working_folders, working_folder
 from pedalcover.session import build_session
 
 _READ_BY_OPERATORS = ("doc_id", "text", "source")
@@ -73,10 +76,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Every stage reads texts of any length whole, and passes an empty table on as an empty table.
     """
-    docs = recipe.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged_rows(stage(spark, docs, sf_dir))
-    return docs
+    return _kept_by(STAGES, spark, sf_dir)
 
 
 def main() -> None:
@@ -84,7 +84,19 @@ def main() -> None:
     parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark as NAME.parquet")
     parser.add_argument("--to", required=True, help="new folder for the shards")
     args = parser.parse_args()
-    write_shards(run(build_session(), args.data), args.to)
+    spark = build_session()
+    with releasing_working_folders(spark):
+        write_shards(run(spark, args.data), args.to)
+
+
+def _kept_by(stages: Sequence[tuple[str, Callable[..., DataFrame]]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The table of the last of these stages. Its folder is taken outside the block, and so belongs to the caller."""
+    if not stages:
+        return recipe.read_corpus_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    folder = working_folder(spark, name)
+    with releasing_working_folders(spark):
+        return staged_rows(stage(spark, _kept_by(earlier, spark, sf_dir), sf_dir), folder)
 
 
 def _safe_names(docs: DataFrame) -> list[str]:

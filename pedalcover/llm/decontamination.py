@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pedalcover.llm.kernels.fm_index import FMIndex
 from pedalcover.llm.kernels.words import LOWER_ALPHANUMERIC, SPANS, Words, merged_spans, spread, text_slabs
 from pedalcover.llm.rows import column, text_or_empty, unused_name
-from pedalcover.operators.staging import materialize, size_of, stage_table
+from pedalcover.operators.staging import materialize, scratch_folder, size_of, write_table
 
 _FINDINGS = pa.struct({"n_words": pa.int64(), "spans": SPANS, "item_ids": pa.list_(pa.string()), "rest": pa.binary()})
 
@@ -110,7 +110,8 @@ def _distributed_blocks(items: DataFrame, window: int, count: int) -> Callable[[
     dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(count))).repartition(count, "block")
     made = dealt.groupBy("block").applyInArrow(lambda some: _block(some, window), from_arrow_schema(_BLOCK))
     names = []
-    for path in stage_table(made).inputFiles():
+    # Not a working folder: an executor that joins the session at any later time fetches all files ever added.
+    for path in write_table(made, scratch_folder(items.sparkSession, "phrases")).inputFiles():
         items.sparkSession.sparkContext.addFile(path)
         names.append(path.rpartition("/")[2])
 

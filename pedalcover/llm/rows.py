@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcover.operators.joins import lookup_join, with_totals
-from pedalcover.operators.staging import measure_table, size_of, stage_table, with_size
+from pedalcover.operators.staging import measure_table, size_of, stage_table, with_size, working_folder, write_table
 
 KEY = ["doc_id", "variant"]
 WORD = r"[^\x20\x09-\x0D]+"
@@ -53,9 +53,9 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def staged_rows(rows: DataFrame) -> DataFrame:
-    """Stage a caller's table on shared storage, whatever its columns are called."""
-    staged = stage_table(rows.toDF(*_neutral_names(rows)))
+def staged_rows(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Stage a caller's table in a new folder on shared storage, whatever its columns are called."""
+    staged = write_table(rows.toDF(*_neutral_names(rows)), folder or working_folder(rows.sparkSession, "table"))
     return with_size(staged.toDF(*rows.columns), size_of(staged))
 
 

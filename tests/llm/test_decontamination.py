@@ -11,8 +11,10 @@ from hypothesis import strategies as st
 from pedalcover.llm import decontamination
 from pedalcover.llm.decontamination import mark_contamination
 from pedalcover.llm.kernels.fm_index import FMIndex, suffix_array
+from pedalcover.operators.staging import releasing_working_folders
 from tests.building import frame
 from tests.llm.corpus import ODD_DOCUMENTS, covered, documents, in_order, prose
+from tests.metering import new_folders
 
 RESULTS = ("n_words", "hit_spans", "item_ids", "clean_text")
 BENCHMARK = "item_id bigint, text string"
@@ -86,6 +88,13 @@ def test_many_blocks_stream_past_one_index_per_shard_and_no_text_is_staged(spark
     assert len(written_plans) == 1 and "doc_id" not in written_plans[0]
 
 
+def test_the_blocks_that_new_executors_fetch_outlast_a_job(spark, shared):
+    benchmark = frame(spark, BENCHMARK, [(n, prose(random.Random(n), 20)) for n in range(20)])
+    with new_folders(shared) as left, releasing_working_folders(spark):
+        mark_contamination(documents(spark, [(1, "a b")]), benchmark, block_bytes=900).collect()
+    assert left == ["phrases"]
+
+
 def test_empty_tables_mark_nothing(spark):
     assert in_order(mark_contamination(documents(spark, []), frame(spark, BENCHMARK, [(1, "a")])), *RESULTS) == []
     marked = mark_contamination(documents(spark, [(1, "a b"), (2, None)]), frame(spark, BENCHMARK, []))

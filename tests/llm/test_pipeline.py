@@ -11,6 +11,7 @@ from pedalcover.llm import recipe
 from pedalcover.llm.rows import staged_rows
 from tests.building import table_rows
 from tests.llm.corpus import CLASHING_NAMES, ODD_DOCUMENTS, documents
+from tests.metering import new_folders
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root):
@@ -107,6 +108,14 @@ def test_the_sharding_stage_places_every_odd_row(alone, odd_rows):
     assert alone(corpus_pipeline.shard) == Counter(odd_rows.keys())
 
 
+def test_a_run_leaves_only_the_table_of_its_last_stage(spark, shared, data_root):
+    with new_folders(shared) as left:
+        shards = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
+    assert left == ["sharding"]
+    given = {(doc["doc_id"], doc["text"]) for doc in table_rows(data_root / "sf0.001", "documents")}
+    assert set() < {(row.doc_id, row.text) for row in shards.collect()} < given
+
+
 def test_an_empty_corpus_gives_no_shards(spark, data_root, tmp_path):
     for table in ("labels", "benchmark"):
         shutil.copyfile(data_root / "sf0.001" / f"{table}.parquet", tmp_path / f"{table}.parquet")
