@@ -179,12 +179,13 @@ def probe_block(storage: Storage, block: Task) -> Iterator[Task]:
         start = _next_line(source, block["start"], block["stop"])
         if start == block["stop"]:
             return
-        lines = source.read_at(_next_line(source, block["stop"], block["bytes"]) - start, start)
+        end = _next_line(source, block["stop"], block["bytes"])
+        lines = source.read_at(end - start, start) + b"\n"
     closing_record = _CLOSED_RECORD.match(b'"' + lines)
     yield {
         **block,
         "start": start,
-        "start_if_quoted": start + closing_record.end() - 1 if closing_record else None,
+        "start_if_quoted": min(start + closing_record.end() - 1, end) if closing_record else None,
         "ends_quoted": not _CLOSED_RECORDS.fullmatch(lines),
         "ends_quoted_if_quoted": not _CLOSED_RECORDS.fullmatch(b'"' + lines),
     }
@@ -198,7 +199,7 @@ def cut_records(storage: Storage, piece: Task, first_member_only: bool) -> Itera
         yield _damaged(piece, damage)
         return
     for origin, header, body in bodies:
-        records, broken = _records(body)
+        records, broken = _records(body, header is None)
         yield {**origin, "found_rows": len(records) + len(broken)}
         yield from ({**origin, "header": header, "records": some} for some in batched(records, _RECORDS_PER_ROW))
         yield from ({**origin, "records": some} for some in batched(broken, _RECORDS_PER_ROW))
@@ -219,10 +220,11 @@ def _header(chunks: Iterable[bytes]) -> tuple[bytes, int]:
     return bytes(header[0][:-1]), min(end - len(opening) + header.end(), end)
 
 
-def _records(body: bytes) -> tuple[list[bytes], list[str]]:
-    """The sound records, and the text of the broken ones with their bad bytes escaped."""
-    records = _RECORD.findall(body)
-    broken = [records.pop().rstrip(b"\r\n")] if records and not _CLOSED_RECORD.match(records[-1] + b"\n") else []
+def _records(body: bytes, left_open: bool) -> tuple[list[bytes], list[str]]:
+    """The sound records, and the broken ones with their bad bytes escaped. Each line of one left open is broken."""
+    records, broken = [body] if left_open else _RECORD.findall(body), []
+    if left_open or (records and not _CLOSED_RECORD.match(records[-1] + b"\n")):
+        broken = list(filter(None, records.pop().splitlines()))
     if not _is_utf8(body):
         records, broken = list(filter(_is_utf8, records)), [*filterfalse(_is_utf8, records), *broken]
     return records, [record.decode(errors="backslashreplace") for record in broken]
@@ -236,13 +238,14 @@ def _is_utf8(content: bytes) -> bool:
     return True
 
 
-def _bodies(storage: Storage, piece: Task) -> Iterator[tuple[Task, bytes, bytes]]:
+def _bodies(storage: Storage, piece: Task) -> Iterator[tuple[Task, bytes | None, bytes]]:
     """Origin, header and records of a range of a plain file, or of each CSV member of a small archive."""
     if piece["error"]:
         raise Damage(piece["error"])
     if piece["start"] is not None:
+        header = piece["headers"][0].encode() if piece["headers"] else None
         with storage.open(piece["uri"]) as source:
-            yield piece, piece["headers"][0].encode(), source.read_at(piece["bytes"], piece["start"])
+            yield piece, header, source.read_at(piece["bytes"], piece["start"])
         return
     for member in _members(storage, piece):
         content = b"".join(_member_chunks(storage, member))

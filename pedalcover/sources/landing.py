@@ -45,6 +45,7 @@ FILE_NAME = "substring_index(file_path, '/', -1)"
 _FILE = "file_path string, uri string, bytes bigint, modified_ns bigint"
 
 # A piece is a byte range of a plain file, or if start is null, an archive or one of its members.
+# A range without headers lies behind a quote that is never closed.
 _PIECE = (
     "file_path string, uri string, member_no int, member_name string, "
     "start bigint, bytes bigint, headers array<string>, error string"
@@ -88,10 +89,10 @@ class CsvLoad:
     kept exactly. Empty fields, missing columns and unreadable numbers are null. Without fields, records
     are only counted.
 
-    A record is rejected if its field count differs from its header's, if it is not UTF-8, or if a quote in
-    it is still open at the end of its file. A file is damaged, and contributes no record at all, if its
-    header cannot be read, or if it is an archive that cannot be read whole as UTF-8 text. A single record
-    of 2 GiB or more fails the load.
+    A record is rejected if its field count differs from its header's, or if it is not UTF-8. If a quote in
+    it is still open at the end of its file, each of its lines is rejected, so the count tells how much was lost.
+    A file is damaged, and contributes no record at all, if its header cannot be read, or if it is an archive
+    that cannot be read whole as UTF-8 text. A single record of 2 GiB or more fails the load.
     """
 
     def __init__(
@@ -179,6 +180,8 @@ class CsvLoad:
         scanned under both assumptions, in parallel. A block then keeps, flips or fixes the state,
         and a window over one row per block resolves it. See Ge et al., "Speculative Distributed
         CSV Data Parsing for Big Data Analytics" (2019), on such two-pass splitting.
+
+        The blocks behind a quote that is never closed stay pieces of their own, so no task gets all the rest.
         """
         step = self._piece_bytes
         large = F.expr(f"bytes > {step} AND start IS NOT NULL")
@@ -202,7 +205,10 @@ class CsvLoad:
         start = F.when(state % 2 == 1, F.col("start_if_quoted")).otherwise(F.col("start"))
         ranges = (
             probed.withColumn("flips", flips)
-            .withColumn("start", start)
+            .withColumn("record_start", start)
+            .withColumn("left_open", F.col("start") > F.max("record_start").over(Window.partitionBy("uri")))
+            .withColumn("headers", F.expr("IF(left_open, NULL, headers)"))
+            .withColumn("start", F.expr("IF(left_open, start, record_start)"))
             .where("start IS NOT NULL")
             .withColumn("bytes", F.coalesce(F.lead("start").over(in_order), "bytes") - F.col("start"))
         )

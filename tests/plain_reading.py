@@ -20,10 +20,13 @@ def landed_files(data_dir: Path, *tables: str) -> dict[str, bytes]:
 
 def read_csv(content: bytes, fields: Sequence[Field]) -> tuple[list[tuple], int]:
     """The accepted records and the number of rejected ones. A quote left open swallows the added last line."""
-    *lines, last = filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig") + "\nend", newline="")))
+    text = io.StringIO(content.decode("utf-8-sig") + "\nend", newline="").readlines()
+    reader = csv.reader(text)
+    closed = {reader.line_num: line for line in reader if reader.line_num < len(text)}
+    lines, swallowed = list(filter(None, closed.values())), text[max(closed, default=0) : -1]
     records = [dict(zip(lines[0], line, strict=True)) for line in lines[1:] if len(line) == len(lines[0])]
     rows = [tuple(_typed(record.get(field.header), field.type) for field in fields) for record in records]
-    return rows, len(lines[1:]) - len(records) + (last != ["end"])
+    return rows, len(lines[1:]) - len(records) + sum(bool(line.strip("\r\n")) for line in swallowed)
 
 
 def read_exports(files: Mapping[str, bytes], name: str, fields: Sequence[Field]) -> list[tuple]:

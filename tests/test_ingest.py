@@ -184,7 +184,7 @@ def test_size_does_not_decide_what_an_export_yields(spark, tmp_path, configure):
             saved.read("rejected_records").select("file_path", "record"),
             [
                 ("bad byte/vehicles.csv", '1,"V\\xe9lo\nde ville"'),
-                ("open quote/vehicles.csv", '"never closed\n' + records.decode().rstrip()),
+                *(("open quote/vehicles.csv", line) for line in ['"never closed', *records.decode().splitlines()]),
             ],
         )
 
@@ -196,7 +196,23 @@ def test_a_quote_left_open_in_the_last_field_is_quarantined_with_what_it_swallow
     landing = land(tmp_path / "landing", {"vehicles.csv": VEHICLE_HEADER + f"1,Taxi\n{swallowed}\n".encode()})
     saved = ingest.ingest_vehicles(spark, landing, str(tmp_path / "out"))
     assert saved.read("vehicles").collect() == [(1, "Taxi", "vehicles.csv")]
-    assert saved.read("rejected_records").collect() == [("vehicles.csv", None, swallowed)]
+    assert_same_rows(saved.read("rejected_records"), [("vehicles.csv", None, line) for line in swallowed.splitlines()])
+    assert saved.figures["rejected_records"] == 20_001
+
+
+def test_no_task_reads_all_that_follows_an_open_quote(spark, tmp_path, configure, monkeypatch):
+    configure(PIECE_BYTES_SETTING, 10_000)
+    cut = file_tasks._records
+
+    def cut_a_small_piece(body, *arguments):
+        if len(body) > 11_000:
+            raise MemoryError(len(body))
+        return cut(body, *arguments)
+
+    monkeypatch.setattr(file_tasks, "_records", cut_a_small_piece)
+    content = VEHICLE_HEADER + b"1,Taxi\r\n" * 2000 + b'2,"Bike\r\n' + b'3,""\r\n\r\n4,Van\r\n' * 10_000 + b"5,Bus"
+    load = CsvLoad(list_files(spark, land(tmp_path, {"vehicles.csv": content})), VEHICLE_FIELDS, archives=False)
+    assert load.manifest().select("accepted_rows", "rejected_rows").collect() == [(2000, 20_002)]
 
 
 def test_any_character_and_any_layout_survive_the_parser(spark, tmp_path):
