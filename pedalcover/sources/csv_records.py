@@ -3,6 +3,7 @@
 Spark's file reader binds columns by position under one schema, but landed files differ in their columns
 and in their order. So each record is parsed under a schema as wide as its header, whose corrupt-record
 column tells if it has more or fewer fields, and the header's names then say which field is which.
+A record without any quote needs no parser, and is split at its commas.
 """
 
 from __future__ import annotations
@@ -57,7 +58,9 @@ def _with_values(rows: DataFrame, record: str, widths: Collection[int]) -> DataF
     for character, stand_in in _STAND_INS.items():
         tidy = f"replace({tidy}, '{character}', '{stand_in}')"
     cases = " ".join(f"WHEN {width} THEN {_parsed(tidy, width)}" for width in sorted(widths) or [1])
-    return with_columns_once(rows, {"_values": F.expr(f"CASE _width {cases} END")})
+    unquoted = f"filter(array(split({record}, ',')), parts -> size(parts) = _width)"
+    values = f"""IF(contains({record}, '"'), {_restored(f"CASE _width {cases} END")}, get({unquoted}, 0))"""
+    return with_columns_once(rows, {"_values": F.expr(values)})
 
 
 def _parsed(record: str, width: int) -> str:
@@ -76,10 +79,17 @@ def _requoted(record: str) -> str:
     return f"array_join(slice(zip_with({insides}, {rests}, {whole}), 1, _width + 1), ',')"
 
 
+def _restored(values: str) -> str:
+    """Parsed fields with their own characters in place of the stand-ins."""
+    text = "value"
+    for character, stand_in in reversed(_STAND_INS.items()):
+        text = f"replace({text}, '{stand_in}', '{character}')"
+    return f"transform({values}, value -> {text})"
+
+
 def _typed(text: str, field: Field) -> str:
     if field.type == "string":
-        for character, stand_in in reversed(_STAND_INS.items()):
-            text = f"replace({text}, '{stand_in}', '{character}')"
+        text = f"nullif({text}, '')"
     elif field.type == "double":
         text = f"IF({text} RLIKE r'{_PLAIN_NUMBER}', {text}, NULL)"
     return f"try_cast({text} AS {field.type}) AS `{field.name}`"

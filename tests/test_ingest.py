@@ -245,6 +245,15 @@ def test_fields_are_parsed_by_spark_and_bound_by_each_header(spark, capsys):
     assert "from_csv" in plan and not re.search("Python|InArrow|Exchange", plan)
 
 
+def test_a_field_reads_the_same_with_and_without_quotes_in_its_record(spark):
+    texts = ["", " ", " a ", "#a", "\\", "\x00", "\x01", "\x01a", "\x01b", "\uffff", "null", "\U0001f6b2"]
+    forms = ["{},x", '"{}",x', '{},"x"', "{},", "{},x,", '{},"x",', "{}"]
+    records = [form.format(text) for form in forms for text in texts]
+    lists = frame(spark, "header string, records array<string>", [("a,b", records)])
+    parsed = with_fields(lists, [Field("a", "string", "a")], {2}).drop("record")
+    assert_same_rows(parsed, 4 * [(text or None, True) for text in texts] + 3 * len(texts) * [(None, False)])
+
+
 def test_only_plain_numbers_are_numbers(spark, tmp_path):
     texts = {"12f": None, "40.7D": None, "0x1p3": None, "NaN": None, " -7.5e1 ": -75.0, ".5": 0.5, "+3.": 3.0}
     files = list_files(spark, land(tmp_path, {"a.csv": csv_bytes(["t", "n"], zip(texts, texts, strict=True))}))
