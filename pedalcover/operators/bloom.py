@@ -36,8 +36,7 @@ class BloomFilter:
     @classmethod
     def of(cls, rows: DataFrame, key: Column, count: int) -> BloomFilter:
         """A filter for at most `count` distinct keys. At its size limit it stops growing and lets more through."""
-        limit = int(rows.sparkSession.conf.get(FILTER_LIMIT_SETTING, str(DEFAULT_FILTER_LIMIT)))
-        blocks = max(min(-(-count // _KEYS_PER_BLOCK), limit // _BLOCK_BYTES), 1)
+        blocks = max(-(-min(count, filter_capacity(rows)) // _KEYS_PER_BLOCK), 1)
         words = named(**{word: f"bit_or({bit})" for word, bit in _BITS.items()})
         return cls(_hashed(rows, key, blocks).groupBy("_block").agg(*words), blocks)
 
@@ -52,6 +51,12 @@ class BloomFilter:
         return self.mark(rows, key, "_maybe").where("_maybe").drop("_maybe")
 
 
+def filter_capacity(rows: DataFrame) -> int:
+    """The most keys that a filter within the size limit holds without letting more absent ones through."""
+    limit = int(rows.sparkSession.conf.get(FILTER_LIMIT_SETTING, str(DEFAULT_FILTER_LIMIT)))
+    return limit // _BLOCK_BYTES * _KEYS_PER_BLOCK
+
+
 def sparse_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """A left join, in which null matches null, for a lookup table of any size that few of the facts match.
 

@@ -14,19 +14,19 @@ from pedalcover.config import GROUND, Proximity
 from pedalcover.functions import geo, times
 from pedalcover.functions.naming import named
 from pedalcover.functions.numbers import finite
-from pedalcover.operators.bloom import BloomFilter, sparse_lookup
+from pedalcover.operators.bloom import BloomFilter, filter_capacity, sparse_lookup
 from pedalcover.operators.joins import broadcast_limit
 from pedalcover.operators.proximity import SpaceTimeGrid, TimeWindow, radius_join
-from pedalcover.operators.staging import materialize, size_of
+from pedalcover.operators.staging import materialize
 from pedalcover.operators.trips import with_parsed_times
 
 _JOURNEY = ("started_at", "start_lat", "start_lng", "ended_at", "end_lat", "end_lng")
 _START, _END = ("start_lat", "start_lng", "started_at"), ("end_lat", "end_lng", "ended_at")
 _SITE = ("latitude", "longitude", "crash_dt")
 
-# Cell edges in multiples of the reach. On average a site lies in 8, 3.4 or 2 of these cells, and in 27 of the filter's.
-_LIST_EDGES = (2, 4, 8)
-_FILTER_EDGE, _FILTER_CELLS_PER_SITE = 1, 27
+# Cell edges in multiples of the reach. On average a site lies in 27, 8, 3.4 or 2 of these cells.
+_FILTER_EDGES = (1, 2, 4, 8)
+_LIST_EDGES = _FILTER_EDGES[1:]
 # A site in a list of its own, with its cell's row.
 _LISTED_SITE_BYTES = 88
 
@@ -57,17 +57,23 @@ def with_crashes_near(
     `only_if` is a further SQL condition on crash_dt and the times of the ride.
     Crashes at one place and minute are one site. While the sites, listed by cell, fit the broadcast limit,
     each trip counts them where it lies; coarser cells repeat them less, so the finest that fit are used.
+    Beyond that limit a Bloom filter screens the trips, again on the finest cells that it can hold.
     """
     trips = with_parsed_times(trips, "started_at", "ended_at")
     located = bike_crashes.where(finite("latitude", "longitude") & F.isnotnull("crash_dt"))
     sites = materialize(located.groupBy(*_SITE).agg(*named(crashes="count(*)")))
-    grids = [SpaceTimeGrid(rule.radius_m, rule.window_s, edge) for edge in _LIST_EDGES]
-    entries = sites.agg(*(F.sum(grid.cells_reached(*_SITE)) for grid in grids)).first()
-    most_entries = broadcast_limit(trips) // _LISTED_SITE_BYTES
-    if fitting := [grid for grid, count in zip(grids, entries, strict=True) if (count or 0) <= most_entries]:
-        counted = _counted_in_place(trips, sites, fitting[0], rule, only_if)
+    grids = {edge: SpaceTimeGrid(rule.radius_m, rule.window_s, edge) for edge in _FILTER_EDGES}
+    reached = sites.agg(*(F.sum(grid.cells_reached(*_SITE)) for grid in grids.values())).first()
+    entries = {edge: count or 0 for edge, count in zip(grids, reached, strict=True)}
+
+    def finest(edges: Sequence[int], most_entries: int) -> int | None:
+        return next((edge for edge in edges if entries[edge] <= most_entries), None)
+
+    if edge := finest(_LIST_EDGES, broadcast_limit(trips) // _LISTED_SITE_BYTES):
+        counted = _counted_in_place(trips, sites, grids[edge], rule, only_if)
     else:
-        counted = _counted_by_journey(trips, sites, rule, only_if)
+        edge = finest(_FILTER_EDGES, filter_capacity(trips)) or max(_FILTER_EDGES)
+        counted = _counted_by_journey(trips, sites, grids[edge], entries[edge], rule, only_if)
     return counted.withColumn("accident_proximal", F.expr("int(crashes_near > 0)"))
 
 
@@ -91,10 +97,10 @@ def _counted_in_place(
     return trips.withColumn("crashes_near", F.expr(f"{at_start} + {at_end_only}")).drop("_at_start", "_at_end")
 
 
-def _counted_by_journey(trips: DataFrame, sites: DataFrame, rule: Proximity, only_if: str) -> DataFrame:
+def _counted_by_journey(
+    trips: DataFrame, sites: DataFrame, grid: SpaceTimeGrid, cell_count: int, rule: Proximity, only_if: str
+) -> DataFrame:
     """Shuffle the places and times of the trips in a cell with a crash, and whole only those with a crash near."""
-    grid = SpaceTimeGrid(rule.radius_m, rule.window_s, _FILTER_EDGE)
-    cell_count = _FILTER_CELLS_PER_SITE * size_of(sites).rows
     occupied = BloomFilter.of(grid.in_reached_cells(sites, *_SITE), F.col("cell"), cell_count)
     screened = trips.select(*_JOURNEY, grid.cell(*_START).alias("start_cell"), grid.cell(*_END).alias("end_cell"))
     screened = occupied.mark(occupied.mark(screened, F.col("start_cell"), "at_start"), F.col("end_cell"), "at_end")

@@ -118,6 +118,17 @@ def test_false_candidates_do_not_grow_with_the_crashes(trips, crashes, no_broadc
     assert journeys["other years"] <= journeys["given"] + slack
 
 
+@pytest.mark.parametrize(("bytes_per_crash", "most_let_through"), [(30, 0.03), (13, 0.07), (7, 0.15)])
+def test_a_filter_too_small_for_fine_cells_still_screens(
+    trips, crashes, no_broadcast, configure, staged, bytes_per_crash, most_let_through
+):
+    many = crashes["other years"]
+    configure(FILTER_LIMIT_SETTING, bytes_per_crash * size_of(many).rows)
+    assert counts_of(with_crashes_near(trips, many)) == plain_counts(trips, many)
+    (journeys,) = (t.count() for t in staged if set(t.columns) == {*ENDS[0], *ENDS[1]})
+    assert journeys < most_let_through * size_of(trips).rows
+
+
 def test_a_filter_that_is_full_changes_no_label(trips, crashes, no_broadcast, configure):
     configure(FILTER_LIMIT_SETTING, 0)
     assert counts_of(with_crashes_near(trips, crashes["given"])) == plain_counts(trips, crashes["given"])
