@@ -33,10 +33,17 @@ _SLAB_BYTES = 8 << 20
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 0, pad_id: int = 0
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 1024,
+    end_id: int = 0,
+    pad_id: int = 0,
+    special_tokens_as_text: bool = False,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
-    """The training sequences for a table of doc_id and text: the three steps below, one after the other."""
-    pieces = cut_into_pieces(docs, tokenizer_file, capacity, end_id)
+    """The training sequences for a table of ids and texts: the three steps below, one after the other."""
+    pieces = cut_into_pieces(docs, tokenizer_file, capacity, end_id, special_tokens_as_text, id_column, text_column)
     return packed_sequences(place_pieces(pieces, capacity), capacity, pad_id)
 
 
@@ -108,6 +115,9 @@ def packed_sequences(placed: DataFrame, capacity: int = 1024, pad_id: int = 0) -
 
     `placed` holds cut and placed pieces. A sequence is padded to the capacity unless its length is a power
     of two, which can be batched with others of that length as it is.
+
+    A full window is a sequence by itself and stays where it lies, so a document sends fewer than `capacity` ids
+    through this shuffle, however long it is. That reads `placed` twice, for its full and its shorter pieces.
     """
 
     @F.arrow_udf("array<int>")
@@ -117,9 +127,10 @@ def packed_sequences(placed: DataFrame, capacity: int = 1024, pad_id: int = 0) -
     def without_ids(piece: Column) -> Column:
         return piece.dropFields("ids")
 
-    sequences = placed.groupBy("sequence_id").agg(
-        *named(n_tokens="sum(length)", pieces="sort_array(collect_list(struct(offset, length, doc_id, start, ids)))")
-    )
+    piece, is_full = "struct(offset, length, doc_id, start, ids)", F.col("length") == capacity
+    gathered = named(n_tokens="sum(length)", pieces=f"sort_array(collect_list({piece}))")
+    alone = placed.where(is_full).select("sequence_id", *named(n_tokens="length", pieces=f"array({piece})"))
+    sequences = alone.union(placed.where(~is_full).groupBy("sequence_id").agg(*gathered))
     padded_bytes = F.expr(f"int(IF(bit_count(n_tokens) = 1, n_tokens, {capacity}))") * ID_TYPE.itemsize
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))

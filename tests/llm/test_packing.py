@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from dataclasses import astuple
 from functools import cache
 from pathlib import Path
 
@@ -14,11 +15,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pedalcover.llm.fill_in_middle import PLAIN, Sentinels, fill_in_middle
 from pedalcover.llm.kernels.best_fit import best_fit_decreasing
 from pedalcover.llm.kernels.token_ids import Encoder
-from pedalcover.llm.packing import cut_into_pieces, pack_documents, place_pieces
+from pedalcover.llm.packing import cut_into_pieces, pack_documents, packed_sequences, place_pieces
+from pedalcover.llm.periodic_runs import collapse_periodic_runs
 from pedalcover.llm.recipe import TOKENIZER_NAME, tokenizer_file
+from pedalcover.llm.rows import staged_rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order, prose
+from tests.metering import metered
 
 
 @cache
@@ -113,6 +118,32 @@ def test_sequences_give_back_every_odd_document(spark):
     assert sorted(sequence.sequence_id for sequence in sequences) == list(range(len(sequences)))
 
 
+def test_collapsed_and_infilled_texts_are_packed_with_one_id_for_each_sentinel(spark, tmp_path):
+    sentinels, tokenizer = Sentinels("<|prefix|>", "<|suffix|>", "<|middle|>"), Tokenizer.from_file(tokenizer_file())
+    tokenizer.add_special_tokens(list(astuple(sentinels)))
+    tokenizer.save(extended := str(tmp_path / "tokenizer.json"))
+    chance = random.Random(33)
+    rows = [(n, prose(chance, chance.randrange(80)) + " and so on" * (n % 9)) for n in range(60)] + [(60, None)]
+    collapsed = collapse_periodic_runs(documents(spark, rows, "page bigint, text string"))
+    infilled = fill_in_middle(collapsed, sentinels=sentinels, id_column="page", text_column="collapsed_text")
+
+    sequences = pack_documents(infilled, extended, 32, id_column="page", text_column="fim_text").collect()
+    pieces = sorted((p.doc_id, p.start, s.input_ids[p.offset :][: p.length]) for s in sequences for p in s.pieces)
+    for doc in infilled.collect():
+        *ids, end = (number for page, _, part in pieces if page == doc.page for number in part)
+        assert (tokenizer.decode(ids, skip_special_tokens=False), end) == (doc.fim_text, 0)
+        assert {ids.count(tokenizer.token_to_id(marker)) for marker in astuple(sentinels)} == {int(doc.form != PLAIN)}
+
+
+def test_full_windows_become_sequences_without_a_shuffle(spark):
+    docs = documents(spark, [(1, " a" * 4002), (2, " a" * 3), (3, " a" * 7)])
+    placed = staged_rows(place_pieces(cut_into_pieces(docs, tokenizer_file(), 8), 8))
+    with metered(spark) as work:
+        sequences = packed_sequences(placed, 8).collect()
+    assert Counter((row.n_tokens, len(row.pieces)) for row in sequences) == {(8, 1): 501, (7, 2): 1}
+    assert work.rows_shuffled <= 2
+
+
 def test_a_length_that_is_a_power_of_two_is_not_padded(spark):
     sequences = pack_documents(documents(spark, [(1, "a a a"), (2, "a a")]), tokenizer_file(), 6, pad_id=9)
     assert [row.input_ids for row in sorted(sequences.collect())] == [[64, 257, 257, 0], [64, 257, 0, 9, 9, 9]]
