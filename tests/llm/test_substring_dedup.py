@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from pedalcover.llm import substring_dedup
 from pedalcover.llm.kernels.suffix_automaton import SuffixAutomaton
 from pedalcover.llm.substring_dedup import AutomatonSizes, remove_repeated_spans
 from tests.llm.corpus import ODD_DOCUMENTS, covered, documents, in_order, prose, words_of
@@ -61,6 +62,23 @@ def test_colliding_signatures_and_shards_beyond_the_broadcast_change_nothing(spa
     assert_equals_brute_force(spark, rows, 5, tiny)
 
 
+def test_the_join_on_a_frequent_signature_is_split_among_tasks(spark, no_broadcast, configure, monkeypatch, capsys):
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        configure(f"spark.sql.adaptive.{setting}", 4000)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    configure("spark.sql.shuffle.partitions", 32)
+    staged, stage = [], substring_dedup.stage_table
+    monkeypatch.setattr(substring_dedup, "stage_table", lambda rows: staged.append(rows) or stage(rows))
+
+    text = "binary(IF(id % 3 = 0, 'all rights reserved', concat('this is ', id))) AS text"
+    passages = spark.range(0, 30_000, 1, 4).selectExpr("id AS doc_id", "xxhash64(id) AS variant", "0L AS start", text)
+    substring_dedup._shared_passages(passages, substring_dedup._signed_runs(passages, 3, 3, 0, 64), 3)
+    routes = staged[-1]
+    assert sorted(row.doc_id for row in routes.collect()) == list(range(0, 30_000, 3))
+    routes.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert in_order(remove_repeated_spans(documents(spark, [])), *RESULTS) == []
     with pytest.raises(ValueError):
