@@ -2,6 +2,9 @@
 
 The history remembers each collision's last amendment, withdrawals included. An older amendment
 that arrives later therefore undoes nothing.
+
+Rows are stored in the order in which they come, since a folder per id_range would take a shuffle and a sort
+of all of them. An export in the order of its reports still lets Parquet skip the ranges that a merge leaves alone.
 """
 
 from __future__ import annotations
@@ -14,11 +17,14 @@ from pedalcover.operators.joins import in_partitions_of
 from pedalcover.operators.staging import size_of
 from pedalcover.sources.store import Snapshot
 
+# id_range follows from collision_id. As part of the key, a filter on it is applied before batches are merged.
+_KEY = ("id_range", "collision_id")
+
 
 def store_crash_history(crashes: DataFrame, output_dir: str) -> Snapshot:
     """Start the history afresh from a full export, which has each collision once."""
     with Output.CRASH_HISTORY.store(crashes.sparkSession, output_dir).commit() as draft:
-        draft.replace("history", with_id_range(as_history(crashes)), ["id_range"])
+        draft.replace("history", with_id_range(as_history(crashes)))
         draft.figures = {"collisions_changed": draft.stored_rows("history")}
     return draft
 
@@ -27,7 +33,7 @@ def merge_amendments(amendments: DataFrame, output_dir: str) -> Snapshot:
     """Update, insert and withdraw collisions. Only the changed rows are written."""
     with Output.CRASH_HISTORY.store(amendments.sparkSession, output_dir).commit() as draft:
         history = in_partitions_of(draft.read("history"), with_id_range(amendments), "id_range")
-        changes = draft.upsert("history", with_id_range(effective_amendments(amendments, history)), ["collision_id"])
+        changes = draft.upsert("history", with_id_range(effective_amendments(amendments, history)), _KEY)
         draft.figures = {"collisions_changed": size_of(changes).rows}
     return draft
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from pedalcover.config import BoundingBox, ScoringRules
 from pedalcover.functions.naming import named
@@ -19,13 +19,14 @@ def repair_trips(
     """Replace `rides` and the quarantine `superseded_filings`, and count how the ends found their stations."""
     spark = trips.sparkSession
     standing, docks = concurrently(spark, lambda: stage_table(standing_filings(trips)), lambda: start_docks(trips))
+    ends = {f"{side}_{match}": f"count_if({side}_match = '{match}')" for side in SIDES for match in MATCHES}
+    counts = named(rides="count(*)", superseded_filings="coalesce(sum(filing_count - 1), 0)", **ends)
+    counted = Observation()
     with Output.REPAIRED_TRIPS.store(spark, output_dir).commit() as draft:
         tables = {
-            "rides": lambda rides: with_stations(rides, docks, box, rules),
+            "rides": lambda rides: with_stations(rides, docks, box, rules).observe(counted, *counts),
             "superseded_filings": lambda rides: superseded_filings(trips, rides),
         }
         draft.derive(standing, tables)
-        ends = {f"{side}_{match}": f"count_if({side}_match = '{match}')" for side in SIDES for match in MATCHES}
-        counts = named(rides="count(*)", superseded_filings="coalesce(sum(filing_count - 1), 0)", **ends)
-        draft.figures = draft.read("rides").agg(*counts).first().asDict()
+        draft.figures = counted.get
     return draft

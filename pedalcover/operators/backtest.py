@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,30 @@ from pedalcover.operators.distributions import roc_curve
 from pedalcover.operators.labels import with_crashes_near
 from pedalcover.operators.multipliers import temporal_multipliers
 from pedalcover.operators.pricing import PricingModel
-from pedalcover.operators.staging import concurrently, materialize, measure, scratch_folder, size_of, with_size
+from pedalcover.operators.staging import concurrently, materialize, scratch_folder, size_of, with_size, write_table
 from pedalcover.operators.station_risk import score_stations
 from pedalcover.operators.stations import dock_sightings, merge_docks, start_docks
 from pedalcover.operators.trips import route_counts, stack_months
 
+_TEST_MONTHS = range(2, 13)
+
+# Every running fit holds its plans and broadcast tables on Spark's driver.
+_FITS_AT_ONCE = 3
+
+# All that fitting and testing need to know about a ride.
+_RIDE_FACTS = (
+    "ride_id",
+    "started_at",
+    "ended_at",
+    "start_station_id",
+    "start_station_name",
+    "start_lat",
+    "start_lng",
+    "end_station_id",
+    "member_casual",
+    "accident_proximal",
+)
+
 
 def walk_forward(
     trips: DataFrame,
@@ -29,39 +49,49 @@ def walk_forward(
     """One row per test_month from February on, priced by a model of the trips and clean crashes before it.
 
     auc is the chance that a ride with a bicycle crash nearby pays more than one without. The trips are
-    parsed and labelled once and staged by month, so that each fit reads only the months that it may know.
-    Stations and routes come from counts per month, which are also made once.
+    parsed and labelled once. They, their counts of stations and routes, and the crashes are all staged by month,
+    so that each fit reads only the months that it may know.
     """
     spark, crashes = trips.sparkSession, materialize(crashes)
-    month_no = f"greatest(12 * (year({{0}}) - {year}) + month({{0}}), 0)".format
+    month_no = f"greatest(12 * (year({{0}}) - {year}) + month({{0}}), 0) AS month_no".format
     labelled = with_crashes_near(trips, crashes.where("is_bike_crash")).where(f"year(started_at) <= {year}")
-    labelled = labelled.withColumn("month_no", F.expr(month_no("started_at")))
-    folder = scratch_folder(spark, "backtest")
-    labelled.write.partitionBy("month_no").parquet(folder)
-    by_month = spark.read.schema(labelled.schema).parquet(folder)
-    sightings, routes = (materialize(count(by_month, ["month_no"])) for count in (dock_sightings, route_counts))
+    by_month = _staged_by_month(labelled.selectExpr(*_RIDE_FACTS, month_no("started_at")))
+    ever_known = f"month_no < {max(_TEST_MONTHS)}"
+    fitted_trips = by_month.where(ever_known)
+    sightings = write_table(dock_sightings(fitted_trips, ["month_no"]), scratch_folder(spark, "backtest"), ["month_no"])
+    routes = _staged_by_month(route_counts(fitted_trips, ["month_no"]))
+    fitted_crashes = _staged_by_month(crashes.selectExpr("*", month_no("crash_dt")).where(ever_known))
 
     def test(month: int) -> DataFrame:
-        known_trips, known_sightings, known_routes = (
-            rows.where(f"month_no < {month}") for rows in (by_month, sightings, routes)
+        known_trips, known_sightings, known_routes, known_crashes = (
+            rows.where(f"month_no < {month}") for rows in (by_month, sightings, routes, fitted_crashes)
         )
-        known_crashes = crashes.where(f"{month_no('crash_dt')} < {month}")
         docks = start_docks(known_trips, with_size(known_sightings, size_of(sightings)))
         scores = score_stations(merge_docks(docks), known_crashes, known_routes, rules)
         temporal = temporal_multipliers(known_crashes.where("is_bike_crash"))
         model = PricingModel.fit(known_trips, scores, temporal, tariff)
-        quotes = model.quote(by_month.where(f"month_no = {month}")).select("premium_cents", "accident_proximal")
-        quotes, totals = measure(quotes, trips="count(*)")
-        return roc_curve(quotes.where("premium_cents IS NOT NULL"), "premium_cents", "accident_proximal").agg(
-            *named(
-                test_month=str(month),
-                station_count=f"{size_of(model.stations).rows}L",
-                trip_count=f"{totals['trips']}L",
-                priced_trips="coalesce(sum(row_count), 0)",
-                avg_premium="sum(premium_cents * row_count) / sum(row_count) / 100",
-                proximal_trips="coalesce(sum(positives), 0)",
-                auc="max(auc)",
-            )
+        # Unpriced rides go without a label, so the curve counts them but leaves them out of its rates.
+        quotes = model.quote(by_month.where(f"month_no = {month}")).selectExpr(
+            "premium_cents", "IF(premium_cents IS NOT NULL, accident_proximal, NULL) AS label"
         )
+        priced = "sum(row_count) FILTER (WHERE premium_cents IS NOT NULL)"
+        figures = named(
+            test_month=str(month),
+            station_count=f"{size_of(model.stations).rows}L",
+            trip_count="coalesce(sum(row_count), 0)",
+            priced_trips=f"coalesce({priced}, 0)",
+            avg_premium=f"sum(premium_cents * row_count) / {priced} / 100",
+            proximal_trips="coalesce(sum(positives), 0)",
+            auc="max(auc)",
+        )
+        return materialize(roc_curve(quotes, "premium_cents", "label").agg(*figures))
+
+    tests = (partial(test, month) for month in _TEST_MONTHS)
+    return stack_months(row for some in batched(tests, _FITS_AT_ONCE) for row in concurrently(spark, *some))
+
 
-    return stack_months(concurrently(spark, *(partial(test, month) for month in range(2, 13))))
+def _staged_by_month(rows: DataFrame) -> DataFrame:
+    """Stage rows in a folder per month_no, without shuffling them."""
+    folder = scratch_folder(rows.sparkSession, "backtest")
+    rows.write.partitionBy("month_no").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

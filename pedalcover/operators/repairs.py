@@ -30,11 +30,11 @@ def standing_filings(trips: DataFrame) -> DataFrame:
     A later archive supersedes an earlier one, and within one the later end does. Other columns settle what
     is left, in table order, with null as the least value. Filings are reduced before they are shuffled.
     """
-    filings = _readable(trips)
-    rides = filings.where("ride_id IS NOT NULL").groupBy("ride_id")
+    # A number of its own keeps each row without an ID apart, and spreads such rows over the tasks.
+    filings = _readable(trips).withColumn("_unnamed", F.when(F.isnull("ride_id"), F.monotonically_increasing_id()))
+    rides = filings.groupBy("ride_id", "_unnamed")
     latest = rides.agg(F.max(F.struct(*_PRECEDENCE)).alias("filing"), *named(filing_count="count(*)"))
-    unnamed = filings.where("ride_id IS NULL").select("*", *named(filing_count="1L"))
-    return unnamed.unionByName(latest.select("ride_id", "filing.*", "filing_count"))
+    return latest.select("ride_id", "filing.*", "filing_count").select(*_LOG_COLUMNS, "filing_count")
 
 
 def superseded_filings(trips: DataFrame, standing: DataFrame) -> DataFrame:
