Read the amended crash history without shuffling unchanged rows

Symptom: merge_crash_amendments shuffled every column of every stored crash to apply a much smaller set of amendments.
Evidence: The plan ranked the export and its changes in one window; the profiler shows 4.05 MB of shuffle for 0.93 MB of input (sf0.1).
Fix: Anti-join the export with the changed IDs and append the changes. The IDs are broadcast only within the measured size limit; beyond it a size-capped Bloom filter screens the export. An ID-only count sends exports with repeated or null IDs through the full merge as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 296 -> 202 s, shuffle 0.78 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.22 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 50 MB; at 6 GB of input CPU 813 -> 434 s, shuffle 4.67 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.38 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 342 -> 232 s, shuffle 0.78 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 50 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalcover.jobs.layout import Output
+from pedalcover.operators.bloom import without_keys_of
 from pedalcover.operators.crashes import as_history, effective_amendments, standing_crashes, with_id_range
 from pedalcover.operators.joins import in_partitions_of
 from pedalcover.operators.staging import size_of
@@ -39,5 +40,20 @@ def merge_amendments(amendments: DataFrame, output_dir: str) -> Snapshot:
 
 
 def current_crashes(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The collisions as they now stand, each with the amendment_id that last changed it."""
-    return standing_crashes(Output.CRASH_HISTORY.store(spark, output_dir).read("history"))
+    """The collisions as they now stand, each with the amendment_id that last changed it.
+
+    Of the rows that no amendment replaces, only the IDs are shuffled. An export with repeated or missing IDs
+    needs the store's own merge, which ranks all rows.
+    """
+    saved = Output.CRASH_HISTORY.store(spark, output_dir).latest()
+    history = saved.read("history")
+    if len(saved.paths("history")) > 1:
+        exported, changes = (saved.read_batches("history", which) for which in (slice(1), slice(1, None)))
+        if _has_each_collision_once(exported):
+            history = without_keys_of(exported, changes, "collision_id").unionByName(changes)
+    return standing_crashes(history)
+
+
+def _has_each_collision_once(crashes: DataFrame) -> bool:
+    counts = crashes.groupBy("collision_id").count()
+    return not counts.where("count > 1 OR collision_id IS NULL").count()

@@ -71,5 +71,17 @@ def sparse_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], column
     return matched.unionByName(marked.where("NOT _maybe"), allowMissingColumns=True).drop("_maybe")
 
 
+def without_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored table whose key, of the same type, other rows lack. Few are expected to match.
+
+    Keys are broadcast only within the limit. Beyond it the table is read twice, and only likely matches are shuffled.
+    """
+    keys = materialize(rows.select(key))
+    if size_of(keys).bytes <= broadcast_limit(table):
+        return lookup_join(table, keys, [key], how="anti")
+    marked = BloomFilter.of(keys, F.col(key), size_of(keys).rows).mark(table, F.col(key), "_maybe")
+    return marked.where("NOT _maybe").unionByName(marked.where("_maybe").join(keys, key, "anti")).drop("_maybe")
+
+
 def _hashed(rows: DataFrame, key: Column, blocks: int) -> DataFrame:
     return rows.withColumn("_bits", F.xxhash64(key)).withColumn("_block", F.expr(f"pmod(xxhash64(_bits), {blocks})"))

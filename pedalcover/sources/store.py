@@ -64,6 +64,11 @@ class Snapshot:
         age = F.row_number().over(Window.partitionBy(*table.partition_by, *table.keys).orderBy(F.desc("batch")))
         return rows.withColumn("batch", age).where("batch = 1").select(schema.names)
 
+    def read_batches(self, name: str, which: slice) -> DataFrame:
+        """A table as if it had only some of its batches, which are counted from the oldest."""
+        part = replace(self.tables[name], batches=self.tables[name].batches[which])
+        return replace(self, tables={name: part}).read(name)
+
     def stored_rows(self, name: str) -> int:
         """Rows in the table's files, superseded rows of upserts included."""
         return self.tables[name].rows
