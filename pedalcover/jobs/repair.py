@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, Observation
 from pedalcover.config import BoundingBox, ScoringRules
 from pedalcover.functions.naming import named
 from pedalcover.jobs.layout import Output
-from pedalcover.operators.repairs import MATCHES, SIDES, standing_filings, superseded_filings, with_stations
+from pedalcover.operators.repairs import (
+    MATCHES,
+    SIDES,
+    standing_filings,
+    superseded_filings,
+    with_docked_ends,
+    with_stations,
+)
 from pedalcover.operators.staging import concurrently, stage_table
 from pedalcover.operators.stations import start_docks
 from pedalcover.sources.store import Snapshot
@@ -19,14 +26,17 @@ def repair_trips(
     """Replace `rides` and the quarantine `superseded_filings`, and count how the ends found their stations."""
     spark = trips.sparkSession
     standing, docks = concurrently(spark, lambda: stage_table(standing_filings(trips)), lambda: start_docks(trips))
+    docked = with_docked_ends(standing, docks, box)
+    # One pass finds the few rides that the quarantine and the search for nearest stations start from.
+    irregular = stage_table(docked.where("filing_count > 1 OR has_stray"))
     ends = {f"{side}_{match}": f"count_if({side}_match = '{match}')" for side in SIDES for match in MATCHES}
     counts = named(rides="count(*)", superseded_filings="coalesce(sum(filing_count - 1), 0)", **ends)
     counted = Observation()
     with Output.REPAIRED_TRIPS.store(spark, output_dir).commit() as draft:
         tables = {
-            "rides": lambda rides: with_stations(rides, docks, box, rules).observe(counted, *counts),
+            "rides": lambda rides: with_stations(docked, docks, box, rules, rides).observe(counted, *counts),
             "superseded_filings": lambda rides: superseded_filings(trips, rides),
         }
-        draft.derive(standing, tables)
+        draft.derive(irregular, tables)
         draft.figures = counted.get
     return draft

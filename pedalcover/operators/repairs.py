@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalcover.config import BoundingBox, ScoringRules
@@ -40,29 +40,39 @@ def standing_filings(trips: DataFrame) -> DataFrame:
 def superseded_filings(trips: DataFrame, standing: DataFrame) -> DataFrame:
     """The filings that standing_filings left out, each distinct one once with the number of its `copies`."""
     refiled = standing.where("filing_count > 1").select("ride_id", F.struct(*_PRECEDENCE).alias("standing"))
-    filings = sparse_lookup(_readable(trips), refiled, ["ride_id"], ["standing"]).where("standing IS NOT NULL")
+    matched = sparse_lookup(trips.select(*_LOG_COLUMNS), refiled, ["ride_id"], ["standing"])
+    filings = _readable(matched.where("standing IS NOT NULL"), "standing")
     counted = filings.groupBy(*_LOG_COLUMNS, (F.struct(*_PRECEDENCE) == F.col("standing")).alias("stands")).count()
     return counted.select(*_LOG_COLUMNS, *named(copies="count - int(stands)")).where("copies > 0")
 
 
+def with_docked_ends(rides: DataFrame, docks: DataFrame, box: BoundingBox = BoundingBox()) -> DataFrame:
+    """Add start_station and end_station where an end's ID gives them, and has_stray if a position has to."""
+    aliases = materialize(station_aliases(docks).select("start_station_id", "station_id"))
+    for side in SIDES:
+        own_id, station = f"{side}_station_id", f"{side}_station"
+        rides = lookup_join(rides, aliases, {own_id: "start_station_id"}, {station: "station_id"}, "left")
+    return rides.withColumn("has_stray", _stray("start", box).isNotNull() | _stray("end", box).isNotNull())
+
+
 def with_stations(
-    rides: DataFrame, docks: DataFrame, box: BoundingBox = BoundingBox(), rules: ScoringRules = ScoringRules()
+    rides: DataFrame,
+    docks: DataFrame,
+    box: BoundingBox = BoundingBox(),
+    rules: ScoringRules = ScoringRules(),
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """Add start_station and end_station, among those of the start_docks, and start_match and end_match.
 
     An end keeps its own ID if that is a station's, or takes the ID that its dock was merged into. Failing
     that, a position in the box goes to the nearest station within the scoring radius, the smallest ID on a
-    tie. Only the distinct positions that need it are searched. The rides are read more than once.
+    tie. Only the distinct positions that need it are searched. Finding them is a further pass over the rides,
+    unless `candidates` are at hand: rows of with_docked_ends among which are all with has_stray.
     """
-    aliases = materialize(station_aliases(docks).select("start_station_id", "station_id"))
-    for side in SIDES:
-        own_id, station = f"{side}_station_id", f"{side}_station"
-        rides = lookup_join(rides, aliases, {own_id: "start_station_id"}, {station: "station_id"}, "left")
-        is_stray = F.isnull(station) & geo.in_box(f"{side}_lat", f"{side}_lng", box)
-        position = F.struct(*named(latitude=f"{side}_lat", longitude=f"{side}_lng"))
-        rides = rides.withColumn(f"_stray_{side}", F.when(is_stray, position))
-
-    strays = rides.selectExpr("inline(array(_stray_start, _stray_end))").dropna().distinct()
+    if "has_stray" not in rides.columns:
+        rides = with_docked_ends(rides, docks, box)
+    stray_rides = (rides if candidates is None else candidates).where("has_stray")
+    strays = stray_rides.select(F.inline(F.array(*(_stray(side, box) for side in SIDES)))).dropna().distinct()
     nearest = materialize(
         near_stations(strays, merge_docks(docks), rules)
         .groupBy("latitude", "longitude")
@@ -70,7 +80,7 @@ def with_stations(
         .selectExpr("struct(latitude, longitude) AS _stray", "_nearest")
     )
     for side in SIDES:
-        rides = sparse_lookup(rides.withColumnRenamed(f"_stray_{side}", "_stray"), nearest, ["_stray"], ["_nearest"])
+        rides = sparse_lookup(rides.withColumn("_stray", _stray(side, box)), nearest, ["_stray"], ["_nearest"])
         station, (by_id, by_alias, by_position, unmatched) = F.col(f"{side}_station"), MATCHES
         match = F.when(station == F.col(f"{side}_station_id"), by_id).when(station.isNotNull(), by_alias)
         found = {
@@ -78,10 +88,16 @@ def with_stations(
             f"{side}_station": F.coalesce(station, "_nearest"),
         }
         rides = rides.withColumns(found).drop("_stray", "_nearest")
-    return rides
+    return rides.drop("has_stray")
+
+
+def _stray(side: str, box: BoundingBox) -> Column:
+    """The position of an end that lies in the box and has no station yet; otherwise null."""
+    is_stray = F.isnull(f"{side}_station") & geo.in_box(f"{side}_lat", f"{side}_lng", box)
+    return F.when(is_stray, F.struct(*named(latitude=f"{side}_lat", longitude=f"{side}_lng")))
 
 
-def _readable(trips: DataFrame) -> DataFrame:
+def _readable(trips: DataFrame, *keep: str) -> DataFrame:
     """The log with unreadable times and NaN coordinates as nulls."""
-    parsed = with_parsed_times(trips.select(*_LOG_COLUMNS), "started_at", "ended_at")
+    parsed = with_parsed_times(trips.select(*_LOG_COLUMNS, *keep), "started_at", "ended_at")
     return parsed.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in COORDINATES})

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pedalcover.jobs.repair import repair_trips
 from pedalcover.sources.schemas import TRIP_COLUMNS
-from tests.building import NAN, PLACES, frame, trip
+from pedalcover.sources.tables import read_table
+from tests.building import NAN, PLACES, add_file, frame, trip
 from tests.comparing import assert_same_rows
+from tests.metering import metered
 
 
 def test_the_greatest_filing_stands_and_all_others_are_quarantined(spark, tmp_path, either_join):
@@ -60,3 +62,21 @@ def test_each_end_takes_the_first_rule_that_finds_a_station(spark, tmp_path, eit
         ],
     )
     assert (saved.figures["start_id"], saved.figures["end_none"]) == (3, 4)
+
+
+def test_refiled_and_stray_rides_are_found_without_reading_the_others(spark, tmp_path):
+    odd = [trip(ride_id="both", start_station_id=None)] * 2 + [trip(ride_id=None, start_station_id=None)] * 2
+    add_file(tmp_path, "trips", [*odd, *(trip("A", "A", ride_id=f"{n:04d}") for n in range(400))])
+    with metered(spark) as work:
+        saved = repair_trips(read_table(spark, str(tmp_path), "trips"), str(tmp_path / "output"))
+    assert sum(rows >= 400 for rows in work.rows_read_by_stage) == 5
+    strays = saved.read("rides").where("start_match = 'nearest'")
+    assert_same_rows(strays.select("ride_id", "filing_count"), [("both", 2), (None, 1), (None, 1)])
+    assert_same_rows(saved.read("superseded_filings").select("ride_id", "copies"), [("both", 1)])
+
+
+def test_an_empty_log_gives_empty_tables(spark, tmp_path):
+    saved = repair_trips(frame(spark, "trips", []), str(tmp_path))
+    added = ["source_file", "filing_count", "start_station", "end_station", "start_match", "end_match"]
+    assert saved.read("rides").columns == [*TRIP_COLUMNS, *added]
+    assert saved.read("rides").count() == saved.read("superseded_filings").count() == 0
