@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalcover.config import MODEL_YEAR, ScoringRules, Tariff
 from pedalcover.functions.naming import named
 from pedalcover.operators.distributions import roc_curve
+from pedalcover.operators.grids import WEEK_CELL
 from pedalcover.operators.labels import with_crashes_near
 from pedalcover.operators.multipliers import temporal_multipliers
-from pedalcover.operators.pricing import PricingModel
-from pedalcover.operators.staging import concurrently, materialize, scratch_folder, size_of, with_size, write_table
+from pedalcover.operators.pricing import PricingModel, risk_counts
+from pedalcover.operators.staging import (
+    Size,
+    concurrently,
+    materialize,
+    scratch_folder,
+    size_of,
+    with_size,
+    write_table,
+)
 from pedalcover.operators.station_risk import score_stations
 from pedalcover.operators.stations import dock_sightings, merge_docks, start_docks
-from pedalcover.operators.trips import route_counts, stack_months
+from pedalcover.operators.trips import has_start, route_counts, stack_months
 
 _TEST_MONTHS = range(2, 13)
+_ROUTE = ("start_station_id", "end_station_id")
 
 # Every running fit holds its plans and broadcast tables on Spark's driver.
 _FITS_AT_ONCE = 3
@@ -49,8 +60,8 @@ def walk_forward(
     """One row per test_month from February on, priced by a model of the trips and clean crashes before it.
 
     auc is the chance that a ride with a bicycle crash nearby pays more than one without. The trips are
-    parsed and labelled once. They, their counts of stations and routes, and the crashes are all staged by month,
-    so that each fit reads only the months that it may know.
+    parsed and labelled once. One pass each gives the stations, route counts and risk counts of all months. These
+    and the crashes are staged by month, so that each fit reads only what it may know, and no trips.
     """
     spark, crashes = trips.sparkSession, materialize(crashes)
     month_no = f"greatest(12 * (year({{0}}) - {year}) + month({{0}}), 0) AS month_no".format
@@ -58,18 +69,24 @@ def walk_forward(
     by_month = _staged_by_month(labelled.selectExpr(*_RIDE_FACTS, month_no("started_at")))
     ever_known = f"month_no < {max(_TEST_MONTHS)}"
     fitted_trips = by_month.where(ever_known)
-    sightings = write_table(dock_sightings(fitted_trips, ["month_no"]), scratch_folder(spark, "backtest"), ["month_no"])
-    routes = _staged_by_month(route_counts(fitted_trips, ["month_no"]))
+    stations = _staged_by_month(_stations_before_each_month(fitted_trips))
+    routes = _staged_by_month(_running_route_counts(fitted_trips))
     fitted_crashes = _staged_by_month(crashes.selectExpr("*", month_no("crash_dt")).where(ever_known))
 
+    def scores_before(month: int) -> DataFrame:
+        known_stations = stations.where(f"month_no = {month}").drop("month_no")
+        known_routes = _before(routes, month).selectExpr(*_ROUTE, f"trips_before_{month} AS trip_count")
+        return materialize(score_stations(known_stations, _before(fitted_crashes, month), known_routes, rules))
+
+    def temporal_before(month: int) -> DataFrame:
+        return materialize(temporal_multipliers(_before(fitted_crashes, month).where("is_bike_crash")))
+
+    scores, temporal = _each_month(spark, scores_before), _each_month(spark, temporal_before)
+    counts = _staged_by_month(_risk_counts_before_each_month(fitted_trips, scores, temporal))
+
     def test(month: int) -> DataFrame:
-        known_trips, known_sightings, known_routes, known_crashes = (
-            rows.where(f"month_no < {month}") for rows in (by_month, sightings, routes, fitted_crashes)
-        )
-        docks = start_docks(known_trips, with_size(known_sightings, size_of(sightings)))
-        scores = score_stations(merge_docks(docks), known_crashes, known_routes, rules)
-        temporal = temporal_multipliers(known_crashes.where("is_bike_crash"))
-        model = PricingModel.fit(known_trips, scores, temporal, tariff)
+        known_counts = counts.where(f"month_no = {month}").drop("month_no")
+        model = PricingModel.fit(_before(by_month, month), scores[month], temporal[month], tariff, known_counts)
         # Unpriced rides go without a label, so the curve counts them but leaves them out of its rates.
         quotes = model.quote(by_month.where(f"month_no = {month}")).selectExpr(
             "premium_cents", "IF(premium_cents IS NOT NULL, accident_proximal, NULL) AS label"
@@ -86,8 +103,59 @@ def walk_forward(
         )
         return materialize(roc_curve(quotes, "premium_cents", "label").agg(*figures))
 
-    tests = (partial(test, month) for month in _TEST_MONTHS)
-    return stack_months(row for some in batched(tests, _FITS_AT_ONCE) for row in concurrently(spark, *some))
+    return stack_months(_each_month(spark, test).values())
+
+
+def _each_month(spark: SparkSession, step: Callable[[int], DataFrame]) -> dict[int, DataFrame]:
+    steps = (partial(step, month) for month in _TEST_MONTHS)
+    tables = (table for some in batched(steps, _FITS_AT_ONCE) for table in concurrently(spark, *some))
+    return dict(zip(_TEST_MONTHS, tables, strict=True))
+
+
+def _before(rows: DataFrame, month: int) -> DataFrame:
+    return rows.where(f"month_no < {month}")
+
+
+def _for_later_months(rows: DataFrame) -> DataFrame:
+    """Rows from before the last test month, each once for every test_month after its own."""
+    later = f"sequence(greatest(month_no + 1, {min(_TEST_MONTHS)}), {max(_TEST_MONTHS)})"
+    return rows.selectExpr("*", f"explode({later}) AS test_month")
+
+
+def _stations_before_each_month(trips: DataFrame) -> DataFrame:
+    """For each test month, as month_no, the stations of the trips before it."""
+    # With the month in its ID and name, a dock is placed and merged within that month only.
+    dock, name = F.struct("test_month", "start_station_id"), F.struct("start_station_id.test_month", "name")
+    sightings = write_table(dock_sightings(trips, ["month_no"]), scratch_folder(trips.sparkSession, "backtest"))
+    known_starts, known_sightings = (
+        _for_later_months(rows).withColumn("start_station_id", dock) for rows in (trips.where(has_start()), sightings)
+    )
+    size, months = size_of(sightings), len(_TEST_MONTHS)
+    docks = start_docks(known_starts, with_size(known_sightings, Size(months * size.rows, months * size.bytes)))
+    return merge_docks(docks.withColumn("name", name)).selectExpr(
+        "name.name", "station_id.start_station_id AS station_id", "latitude", "longitude", "name.test_month AS month_no"
+    )
+
+
+def _risk_counts_before_each_month(
+    trips: DataFrame, scores: Mapping[int, DataFrame], temporal: Mapping[int, DataFrame]
+) -> DataFrame:
+    """For each test month, as month_no, the risk_counts of the trips before it under that month's factors."""
+    all_scores, all_hours = (
+        stack_months(table.withColumn("test_month", F.lit(month)) for month, table in tables.items())
+        for tables in (scores, temporal)
+    )
+    # Spark builds a much smaller hash table for join keys that fit eight bytes together.
+    all_hours = all_hours.withColumns({name: F.col(name).cast("smallint") for name in WEEK_CELL})
+    counts = risk_counts(_for_later_months(trips), all_scores, all_hours, ["test_month"])
+    return counts.withColumnRenamed("test_month", "month_no")
+
+
+def _running_route_counts(trips: DataFrame) -> DataFrame:
+    """One row per route, with the month_no of its first trip and trips_before_N for each test month N."""
+    running = {f"trips_before_{month}": f"sum(IF(month_no < {month}, trip_count, 0))" for month in _TEST_MONTHS}
+    routes = route_counts(trips, ["month_no"]).groupBy(*_ROUTE).agg(*named(first_month="min(month_no)", **running))
+    return routes.withColumnRenamed("first_month", "month_no")
 
 
 def _staged_by_month(rows: DataFrame) -> DataFrame:

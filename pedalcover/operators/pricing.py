@@ -6,6 +6,7 @@ few lookups and arithmetic, the same for history, new rides and streams.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -62,6 +63,19 @@ def premium_cents(score: Column, tariff: Tariff = Tariff()) -> Column:
     return F.when(score.isNotNull(), F.floor(100 * clipped + 0.5 + 1e-7).cast("int"))
 
 
+def risk_counts(trips: DataFrame, station_risk: DataFrame, temporal: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The duration_counts of trips with a start, by rider type and at_station, with their range of risk.
+
+    That is all that a fit needs from the trips. `by` are columns of all three tables that keep several fits apart.
+    """
+    keys, found = {**{key: key for key in by}, **_START_KEY}, {**_START_COLUMNS, "at_station": "station_id"}
+    started = lookup_join(trips.where(has_start()), station_risk, keys, found, "left")
+    cell = {name: F.col(name).cast(temporal.schema[name].dataType) for name in WEEK_CELL}
+    timed = _with_temporal(with_start_parts(with_duration(started)).withColumns(cell), temporal, by)
+    timed = timed.withColumns({"risk": F.expr(_PLACE_AND_TIME), "at_station": F.expr("at_station IS NOT NULL")})
+    return multipliers.duration_counts(timed, [*by, "member_casual", "at_station"], ["risk"])
+
+
 @dataclass(frozen=True)
 class PricingModel:
     """Fitted factors, and the range of raw risk that the tariff is stretched over."""
@@ -77,21 +91,23 @@ class PricingModel:
 
     @classmethod
     def fit(
-        cls, trips: DataFrame, station_risk: DataFrame, temporal: DataFrame, tariff: Tariff = Tariff()
+        cls,
+        trips: DataFrame,
+        station_risk: DataFrame,
+        temporal: DataFrame,
+        tariff: Tariff = Tariff(),
+        counts: DataFrame | None = None,
     ) -> PricingModel:
         """Fit the rider multipliers and the raw risk range on the trips that get a premium.
 
         The range would seem to need a second pass, after the multipliers are known. But within a
         rider type the multiplier is constant, so the extremes of the other two factors give it.
         The same pass counts the trips with a start, whether at a known station or not.
+        `counts` are the risk_counts of the three tables, if those are at hand.
         """
         station_risk, temporal = materialize(station_risk), materialize(temporal)
-        found = {**_START_COLUMNS, "at_station": "station_id"}
-        started = lookup_join(trips.where(has_start()), station_risk, _START_KEY, found, "left")
-        timed = _with_temporal(with_start_parts(with_duration(started)), temporal)
-        timed = timed.withColumns({"risk": F.expr(_PLACE_AND_TIME), "at_station": F.expr("at_station IS NOT NULL")})
         counts, counted = measure(
-            multipliers.duration_counts(timed, ["member_casual", "at_station"], ["risk"]),
+            risk_counts(trips, station_risk, temporal) if counts is None else counts,
             started_trips="coalesce(sum(trips), 0)",
         )
         ends = "min_risk * coalesce(rider_multiplier, 1D), max_risk * coalesce(rider_multiplier, 1D)"
@@ -183,6 +199,6 @@ def reprice_with_weather(
     return factored.withColumn("weather_premium_usd", premium_cents(score, tariff) / 100)
 
 
-def _with_temporal(rides: DataFrame, temporal: DataFrame) -> DataFrame:
-    matched = lookup_join(rides, temporal, WEEK_CELL, ["temporal_multiplier"], "left")
+def _with_temporal(rides: DataFrame, temporal: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    matched = lookup_join(rides, temporal, [*by, *WEEK_CELL], ["temporal_multiplier"], "left")
     return matched.fillna(1.0, ["temporal_multiplier"])

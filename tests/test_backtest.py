@@ -7,8 +7,9 @@ from statistics import fmean
 
 from pedalcover.plans.pricing import walk_forward_backtest
 from pedalcover.sources.schemas import TRIP_COLUMNS
-from tests.building import add_file, table_rows
+from tests.building import add_file, bike_crash, table_rows, trip
 from tests.comparing import assert_same_rows, run_sql
+from tests.metering import metered
 
 
 def test_a_month_equals_pricing_by_a_model_of_the_earlier_tables(spark, data_root, tmp_path):
@@ -40,3 +41,27 @@ def test_a_month_equals_pricing_by_a_model_of_the_earlier_tables(spark, data_roo
     cents = [math.floor(min(200, max(50, 50 + 150 * (risk - low) / span)) + 0.5 + 1e-7) for risk in risks]
     august = walk_forward_backtest(spark, str(data_dir)).where("test_month = 8").drop("proximal_trips", "auc")
     assert_same_rows(august, [(8, len(stations), len(rides), len(cents), fmean(cents) / 100)])
+
+
+def test_earlier_trips_are_not_read_again_for_every_month(spark, tmp_path):
+    """Made-up rides. D and E lack a name, so they are one station. F ties on its name, and so merges into A."""
+    january, march = "2025-01-03 16:00:00", "2025-03-07 16:00:00"
+    name_of_a = trip("A")["start_station_name"]
+    log = [
+        *[trip("A", "A", at=january, ride_id="repeated")] * 2000,
+        trip("B", "B", at="2024-12-06 16:00:00", ride_id=None),
+        *(trip(at=january, start_station_id=dock, start_station_name=None) for dock in ("D", "E", None)),
+        *(trip(at=january, ride_id="tie", start_station_id="F", start_station_name=n) for n in (name_of_a, "zz")),
+        *(trip(place, place, at=march) for place in "ABC"),
+        trip("A", "A", at=march, member_casual=None),
+        trip(started_at="unreadable"),
+    ]
+    add_file(tmp_path, "trips", log)
+    add_file(tmp_path, "crashes", [bike_crash("A", "01/03/2025")])
+    add_file(tmp_path, "crash_vehicles", [])
+    with metered(spark) as work:
+        months = walk_forward_backtest(spark, str(tmp_path))
+    idle = (0, 0, None, 0, None)
+    expected = [(2, 3, *idle), (3, 3, 4, 2, (2.0 + 0.5) / 2, 0, None), *((month, 4, *idle) for month in range(4, 13))]
+    assert_same_rows(months, expected)
+    assert sum(rows >= 2000 for rows in work.rows_read_by_stage) <= 5
